@@ -1,0 +1,77 @@
+"""The command line: ``python -m clickmere <command> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from clickmere.commands import COMMANDS
+from clickmere.lakehouse import Lakehouse
+from clickmere.plans.catalog import named_queries
+from clickmere.session import build_session
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+_OPTIONS = {
+    "lake": {"help": "root folder of the lakehouse"},
+    "data": {"help": "folder of the input tables"},
+    "documents": {"help": "folder tree of Markdown files"},
+    "output": {"help": "Parquet folder to create"},
+    "run_time": {"type": _instant, "default": "now", "help": "ISO 8601, in UTC if without zone"},
+    "interval": {"help": 'time between micro-batches, such as "1 minute"'},
+    "version": {"type": int},
+    "dimensions": {"type": int, "help": "length of the model's embeddings"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each command function; parameters that are no option are positional."""
+    parser = argparse.ArgumentParser(prog="clickmere")
+    parser.add_argument("--rows", type=int, default=20, help="rows of a result to print")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    subcommands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    for command in COMMANDS:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
+        subcommand.set_defaults(command=command)
+        for parameter in inspect.signature(command).parameters.values():
+            _add_argument(subcommand, parameter)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Those with a run time are scheduled work, and log their cluster usage."""
+    arguments = vars(build_parser().parse_args(argv))
+    command, rows = arguments.pop("command"), arguments.pop("rows")
+    if command is None:
+        for name, query in named_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickmere").setLevel(logging.INFO)
+    spark, started = build_session(), datetime.now(UTC)
+    target = Lakehouse(spark, arguments.pop("lake")) if "lake" in arguments else spark
+    result = command(target, **arguments)
+    if result is not None:
+        result.show(rows, truncate=False)
+    if "run_time" in arguments:
+        target.log_usage(command.__name__, started, f"run time {arguments['run_time'].isoformat()}")
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name in _OPTIONS:
+        option = dict(_OPTIONS[parameter.name])
+        if parameter.default is not parameter.empty:
+            option["default"] = parameter.default
+        flag = "--" + parameter.name.replace("_", "-")
+        parser.add_argument(flag, required="default" not in option, **option)
+    elif parameter.name != "spark":
+        parser.add_argument(parameter.name)

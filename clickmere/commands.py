@@ -1,0 +1,216 @@
+"""The commands of the command line: jobs wired to the tables of one lakehouse.
+
+A function's parameters are its command's options, and a DataFrame that it returns is printed.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmere.jobs import enrichment, events, knowledge, requests, reviews, scoring, workflows
+from clickmere.lakehouse import Lakehouse
+from clickmere.operators.impact import context_pages
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS
+from clickmere.operators.model_calls import answer_from_pages
+from clickmere.operators.scores import current_anomalies
+from clickmere.operators.similarity import rank_by_vector
+from clickmere.plans.catalog import named_queries
+from clickmere.session import checkpoint
+from clickmere.sources.documents import read_document_tree
+from clickmere.sources.files import Files
+from clickmere.sources.inputs import read_input, stream_input
+from clickmere.sources.models import HostedModel
+from clickmere.sources.topic import stream_topic
+from clickmere.streaming import answers as answer_streams
+from clickmere.streaming import events as event_streams
+from clickmere.streaming.runner import drain
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
+    """Run a named query over the input tables; print it, or save it to a new Parquet folder."""
+    result = _pick(named_queries(), name)(spark, data)
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return None
+
+
+def show(lake: Lakehouse, name: str, version: int | None = None) -> DataFrame:
+    """Print a table of the lakehouse, as it is or as it was at a version."""
+    return _pick(lake.tables(), name).read(version)
+
+
+def history(lake: Lakehouse, name: str) -> DataFrame:
+    """Print the writes of a table of the lakehouse, newest first."""
+    writes = _pick(lake.tables(), name).history()[::-1]
+    return lake.spark.createDataFrame(writes, "version int, mode string, tag string, folder string")
+
+
+def load(lake: Lakehouse, data: str) -> None:
+    """Start the lakehouse from existing tables: those of the input tables that are present."""
+    targets = {
+        "bronze_events": lake.bronze,
+        "forest_nodes": lake.forests,
+        "scored_events": lake.scored,
+        "knowledge_chunks": lake.chunks,
+        "embedding_responses": lake.embedding_responses,
+        "search_questions": lake.questions,
+        "insight_responses": lake.insight_responses,
+        "judge_responses": lake.judge_responses,
+        "review_queue": lake.queue,
+    }
+    folder = Files(lake.spark, data)
+    for name, table in targets.items():
+        if folder.exists(f"{name}.parquet"):
+            table.append(read_input(lake.spark, data, name), batch=f"load {folder.root_uri()}")
+
+
+def hourly_ingest(lake: Lakehouse, data: str, run_time: datetime) -> DataFrame:
+    """Ingest the topic into Bronze, rebuild Silver, and print the monitor log."""
+    workflows.run_hourly_ingest(lake, stream_topic(lake.spark, data), run_time)
+    return events.monitor_history(lake)
+
+
+def stream(lake: Lakehouse, name: str, data: str, interval: str | None = None) -> None:
+    """Run a stream: at an interval until it is stopped, or else over what is available."""
+
+    def topic() -> DataFrame:
+        return stream_topic(lake.spark, data)
+
+    def arriving(table: str) -> DataFrame:
+        return stream_input(lake.spark, data, table)
+
+    starters = {
+        "bronze": lambda: event_streams.start_bronze_ingest(lake, topic(), interval),
+        "silver": lambda: event_streams.start_silver_upsert(lake, topic(), interval),
+        "values": lambda: event_streams.start_value_feed(lake, topic(), interval),
+        "preview": lambda: event_streams.start_console_preview(topic(), interval),
+        "traffic": lambda: event_streams.start_traffic_monitor(lake, topic(), interval),
+        "redeliveries": lambda: event_streams.start_redelivery_filter(lake, topic(), interval),
+        "watermark": lambda: event_streams.start_watermark_filter(lake, topic(), interval),
+        "anomalies": lambda: event_streams.start_anomaly_alerts(
+            lake, topic(), lake.forests.read(), interval
+        ),
+        "reviews": lambda: answer_streams.start_review_routing(
+            lake, arriving("insight_responses"), _anomalies(lake), interval
+        ),
+        "hallucinations": lambda: answer_streams.start_hallucination_alerts(
+            lake, arriving("insight_responses"), arriving("judge_responses"), interval
+        ),
+    }
+    drain(_pick(starters, name)())
+
+
+def train(lake: Lakehouse, run_time: datetime) -> DataFrame:
+    """Fit a forest on Silver and register it as the next version."""
+    nodes = scoring.train_and_register(lake, lake.silver.read(), run_time)
+    return nodes.groupBy("model_version", "max_samples", "score_offset").count()
+
+
+def score(lake: Lakehouse, run_time: datetime, version: int = scoring.PINNED_VERSION) -> None:
+    """Score Silver with a registered forest and add the run to the scored history."""
+    silver, registry = lake.silver.read(), lake.forests.read()
+    predictions = scoring.publish_predictions(lake, silver, registry, run_time, version)
+    scoring.record_predictions(lake, predictions, run_time)
+
+
+def score_recent(lake: Lakehouse, run_time: datetime) -> None:
+    """Label the last day's events with a forest fitted on just them."""
+    scoring.label_recent_events(lake, lake.silver.read(), run_time)
+
+
+def chunk(lake: Lakehouse, documents: str, run_time: datetime) -> None:
+    """Build the knowledge base from a tree of Markdown files, or merge them into it."""
+    job = knowledge.refresh_knowledge_base if lake.chunks.exists() else knowledge.build_knowledge_base
+    job(lake, read_document_tree(lake.spark, documents), run_time)
+    knowledge.publish_tfidf_index(lake, lake.chunks.read())
+
+
+def embed(lake: Lakehouse, run_time: datetime, dimensions: int = EMBEDDING_DIMENSIONS) -> None:
+    """Embed new and changed chunks, then publish the embedding table and the vector index."""
+    chunks, model = lake.chunks.read(), HostedModel.from_settings(lake.spark, "embedding")
+    requests.request_chunk_embeddings(lake, chunks, model, run_time)
+    embedded = knowledge.publish_embeddings(lake, chunks, lake.embedding_responses.read(), dimensions)
+    knowledge.publish_vector_index(lake, embedded)
+
+
+def search_words(lake: Lakehouse, text: str) -> DataFrame:
+    """Rank the knowledge base against a text by TF-IDF."""
+    return knowledge.search_tfidf_index(lake, text)
+
+
+def search_meaning(lake: Lakehouse, text: str) -> DataFrame:
+    """Rank the knowledge base against a text by embedding."""
+    (vector,) = HostedModel.from_settings(lake.spark, "embedding").embed([text])
+    return rank_by_vector(lake.embeddings.read(), vector)
+
+
+def explain(lake: Lakehouse, run_time: datetime) -> DataFrame:
+    """Have unexplained anomalies explained, publish the answers, and print their metrics."""
+    anomalies, model = checkpoint(_anomalies(lake)), HostedModel.from_settings(lake.spark, "chat")
+    requests.request_insights(lake, anomalies, model, run_time)
+    requests.request_rag_insights(lake, anomalies, lake.chunks.read(), model, run_time)
+    responses = lake.insight_responses.read()
+    enrichment.enrich_with_context(lake, responses, anomalies)
+    insights = enrichment.enrich_anomalies(lake, responses, anomalies)
+    return enrichment.log_evaluation(lake, insights, run_time)
+
+
+def grade(lake: Lakehouse, run_time: datetime) -> DataFrame:
+    """Have the judge grade the answers that lack a verdict, and publish the quality table."""
+    answers, model = lake.rag_insights.read(), HostedModel.from_settings(lake.spark, "chat")
+    requests.request_verdicts(lake, answers, model, run_time)
+    return enrichment.publish_quality(lake, lake.judge_responses.read(), answers)
+
+
+def answers_to_impact(lake: Lakehouse, run_time: datetime) -> DataFrame:
+    """Replace the queue from the stored answers, decide it by risk and publish its impact."""
+    responses = lake.insight_responses.read()
+    return workflows.run_answers_to_impact(lake, responses, _anomalies(lake), run_time)
+
+
+def update_queue(lake: Lakehouse, data: str, run_time: datetime) -> DataFrame:
+    """Add new risky anomalies and analysts' decisions to the queue, and publish its impact."""
+    reviews.top_up_queue(lake, lake.rag_insights.read(), run_time)
+    reviews.merge_decisions(lake, read_input(lake.spark, data, "review_decisions"))
+    return reviews.publish_impact(lake, lake.queue.read(), run_time)
+
+
+def ask(lake: Lakehouse, text: str) -> DataFrame:
+    """Answer an operator's question from the impact table."""
+    model = HostedModel.from_settings(lake.spark, "chat")
+    return answer_from_pages(context_pages(lake.impact.read()), text, model)
+
+
+COMMANDS = (
+    query,
+    show,
+    history,
+    load,
+    hourly_ingest,
+    stream,
+    train,
+    score,
+    score_recent,
+    chunk,
+    embed,
+    search_words,
+    search_meaning,
+    explain,
+    grade,
+    answers_to_impact,
+    update_queue,
+    ask,
+)
+
+
+def _anomalies(lake: Lakehouse) -> DataFrame:
+    return current_anomalies(lake.scored.read())
+
+
+def _pick[Choice](choices: dict[str, Choice], name: str) -> Choice:
+    if name not in choices:
+        raise SystemExit(f"Unknown name {name!r}. Choose from: {', '.join(sorted(choices))}")
+    return choices[name]

@@ -84,6 +84,11 @@ class Lakehouse:
         """A new, empty lakehouse in the session's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/lakehouse-{uuid4().hex}")
 
+    def tables(self) -> dict[str, Table]:
+        """All tables, written or not, by the name of their folder."""
+        tables = (value for value in vars(self).values() if isinstance(value, Table))
+        return {table.path.rpartition("/")[2]: table for table in tables}
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream of this name keeps its progress."""
         return f"{self.root}/stream_checkpoints/{name}"
@@ -109,6 +114,17 @@ class Lakehouse:
         )
         self.run_log.append(entry, batch=run_id)
 
+    def log_usage(self, task: str, started: datetime, notes: str) -> None:
+        """Record that ``task`` has occupied the cluster from ``started`` until now."""
+        entry = self.row(
+            task_name=task,
+            cluster_name=self.spark.sparkContext.master,
+            start_time=started,
+            end_time=datetime.now(UTC),
+            notes=notes,
+        )
+        self.cluster_log.append(entry)
+
     def artifact_path(self, run_id: str, name: str) -> str:
         """The folder of a run's JSON artifact."""
         return f"{self.root}/artifacts/{run_id}/{name}"

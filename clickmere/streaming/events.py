@@ -21,7 +21,7 @@ from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import is_anomalous
 from clickmere.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from clickmere.session import checkpoint
-from clickmere.streaming.runner import append_unseen, start_stream
+from clickmere.streaming.runner import append_unseen, start_stream, trigger_for
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,10 @@ def start_value_feed(
     return start_stream(lake, "value_feed", _valued(messages), lake.value_feed.append, interval)
 
 
-def start_console_preview(messages: DataFrame) -> StreamingQuery:
+def start_console_preview(messages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Print the first rows of each micro-batch of the live feed, with their texts uncut."""
-    return _valued(messages).writeStream.start(format="console", truncate=False)
+    writer = _valued(messages).writeStream.trigger(**trigger_for(interval))
+    return writer.start(format="console", truncate=False)
 
 
 def start_silver_upsert(

@@ -25,20 +25,20 @@ def start_stream(
     store: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``rows`` to ``store``, together with a name for the batch.
-
-    With an ``interval``, such as ``"1 minute"``, the stream runs until it is stopped. Without
-    one it handles everything that is available and then ends.
-    """
+    """Hand each micro-batch of ``rows`` to ``store``, together with a name for the batch."""
 
     def store_batch(batch: DataFrame, number: int) -> None:
         # A new checkpoint numbers its batches from 0 again, but under a new query id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, f"{name}/{query_id}/{number}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", lake.stream_checkpoint(name))
-    return writer.foreachBatch(store_batch).trigger(**trigger).start()
+    return writer.foreachBatch(store_batch).trigger(**trigger_for(interval)).start()
+
+
+def trigger_for(interval: str | None) -> dict[str, str | bool]:
+    """Run every ``interval``, such as ``"1 minute"``; without one, handle what is there and end."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def drain(query: StreamingQuery) -> None:

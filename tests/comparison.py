@@ -1,6 +1,8 @@
 """Comparing results with DuckDB statements and with each other."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(got, wanted), f"{got!r} != {wanted!r}"
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return its physical plan as adaptive execution left it."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
