@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmere.functions.compose import let, named_struct
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,8 +30,7 @@ def parse_object(text: Column, ddl_type: str) -> Column:
         whole = parsed["corrupt"].isNull() & (F.size(body) == 2) & F.get(body, 1).isNull()
         return F.when(whole, F.get(body, 0))
 
-    # The lambda names the parsed value, so that it is parsed once however often it is used.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return let(envelope, unwrap)
 
 
 def has_type(member: Column, variant_type: str) -> Column:
@@ -73,8 +74,7 @@ def member_types(text: Column) -> Column:
             .when(start.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        name = F.substr(member["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+        return named_struct(field_name=F.substr(member["key"], F.lit(2)), json_type=json_type)
 
     def first_of_each_key(members: Column) -> Column:
         keys = members["key"]
@@ -83,4 +83,4 @@ def member_types(text: Column) -> Column:
         )
 
     last_first = F.reverse(F.map_entries(parse_object(marked, "map<string, string>")))
-    return F.transform(F.transform(F.array(last_first), first_of_each_key)[0], describe)
+    return F.transform(let(last_first, first_of_each_key), describe)

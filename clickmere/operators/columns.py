@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.functions.compose import named_struct
+
 
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row, even if they are filtered on later.
@@ -10,5 +12,5 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse a JSON text again for every condition. It cannot do that to a generator.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    computed = df.withColumn("_once", named_struct(**columns))
+    return computed.select("*", F.inline(F.array("_once"))).drop("_once")
