@@ -1,4 +1,4 @@
-"""Reading, checking and rounding numbers."""
+"""Reading, checking, rounding and drawing numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def ratio_to_hundredths(numerator: Column, denominator: Column) -> Column:
     """
     hundredths = quotient(numerator * 200 + denominator, denominator * 2)
     return F.when(denominator > 0, hundredths / 100)
+
+
+def uniform_hash(*parts: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever ``parts`` are."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2.0**53

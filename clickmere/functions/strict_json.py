@@ -11,13 +11,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 
 def parse_object(text: Column, ddl_type: str) -> Column:
     """``text`` as the struct or map ``ddl_type``; null unless it is exactly one JSON object.
 
     ``from_json`` stops reading after the first value and so accepts trailing prose. Inside an
-    envelope that continues after it, anything that trails the object breaks the parse.
+    envelope that continues after it, anything that trails the object breaks the parse. Texts
+    without outer braces skip the parser, for which failing is far more work than succeeding.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit(",null]}")),
@@ -30,7 +32,7 @@ def parse_object(text: Column, ddl_type: str) -> Column:
         whole = parsed["corrupt"].isNull() & (F.size(body) == 2) & F.get(body, 1).isNull()
         return F.when(whole, F.get(body, 0))
 
-    return let(envelope, unwrap)
+    return F.when(text.rlike(_IN_BRACES), let(envelope, unwrap))
 
 
 def has_type(member: Column, variant_type: str) -> Column:
@@ -50,7 +52,7 @@ def as_written(member: Column, key: str, text: Column) -> Column:
     """
     spelling = F.regexp_extract(text, rf'"{key}"\s*+:\s*+(-?\d[\d.eE+-]*+)', 1)
     return (
-        F.when(text.contains(f'"{key}":"') | spelling.isin(F.lit(""), member), member)
+        F.when(member.isNull() | text.contains(f'"{key}":"'), member)
         .when(spelling.try_cast("double") == member.try_cast("double"), spelling)
         .otherwise(member)
     )

@@ -22,7 +22,13 @@ def strip(text: Column) -> Column:
 
 def strip_code_fences(text: Column) -> Column:
     """``text`` without the Markdown fences that language models like to put around JSON."""
-    return strip(F.regexp_replace(strip(text), _CODE_FENCES, ""))
+    is_bare = text.startswith("{") & text.endswith("}")
+    return F.when(is_bare, text).otherwise(strip(F.regexp_replace(strip(text), _CODE_FENCES, "")))
+
+
+def has_code_fence(text: Column) -> Column:
+    """Whether ``strip_code_fences`` finds a fence to remove; never null."""
+    return text.isNotNull() & strip(text).rlike(r"\A```|```\z")
 
 
 def words(text: Column) -> Column:

@@ -106,8 +106,7 @@ def label_recent_events(
     """
     run_id = run_id_for("recent", run_time)
     if not lake.recent_labels.has_batch(run_id):
-        recent = with_features(recent_or_newest(silver, run_time))
-        recent = checkpoint(recent.withColumn("forest", F.lit(0)))
+        recent = with_features(recent_or_newest(silver, run_time)).withColumn("forest", F.lit(0))
         scored = ForestScorer(fit_forests(recent, "forest", settings), "forest").score(recent)
         rows = scored.select(
             *EVENT_COLUMNS,
@@ -145,7 +144,7 @@ def predict_harm(lake: Lakehouse, current: DataFrame, training_end: datetime) ->
 
     The model is stored with its quality on the later events that have a confirmed label.
     """
-    current = checkpoint(current)
+    current = checkpoint(current.select(*EVENT_COLUMNS, "anomaly_score", "true_label"))
     is_earlier = F.col("timestamp") < training_end
     model = fit_harm_model(current.where(is_earlier))
     predicted = model.predict(current.where(~is_earlier))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.numbers import read_double
 from clickmere.functions.strict_json import has_type, is_absent, parse_object
-from clickmere.functions.text import strip, strip_code_fences
+from clickmere.functions.text import has_code_fence, strip_code_fences
 from clickmere.operators.columns import with_columns_once
 
 RISK_LEVELS = ("low", "medium", "high")
@@ -105,23 +105,20 @@ def validate(responses: DataFrame, schema: AnswerSchema) -> DataFrame:
     ddl_type = "struct<" + ", ".join(f"{name}: variant" for name in schema) + ">"
     parsed = responses.withColumn("_cleaned", strip_code_fences(raw))
     parsed = parsed.withColumn("_body", parse_object(cleaned, ddl_type))
+    members = {name: F.col(f"_body.{name}") for name in schema}
     malformed = (
         F.when(cleaned.isNull() | (cleaned == ""), "empty")
         .when(body.isNull(), "not_an_object")
-        .when(F.exists(F.array(*(body[name] for name in schema)), is_absent), "missing_field")
+        .when(F.exists(F.array(*members.values()), is_absent), "missing_field")
     )
-    typed = with_columns_once(
-        parsed,
-        **{name: kind.read(body[name]) for name, kind in schema.items()},
-        outcome=malformed,
-        fenced=~cleaned.eqNullSafe(strip(raw)),
-    ).drop("_cleaned", "_body")
+    fields = {name: kind.read(members[name]) for name, kind in schema.items()}
+    typed = with_columns_once(parsed, **fields, outcome=malformed).drop("_cleaned", "_body")
 
     checked = sorted(schema, key=lambda name: _FAULT_ORDER.index(schema[name]))
     faults = (F.when(F.col(name).isNull(), schema[name].fault) for name in checked)
     valid = is_valid()
     return typed.withColumn("outcome", F.coalesce("outcome", *faults, F.lit(VALID))).withColumns(
-        {name: F.when(valid, F.col(name)) for name in schema}
+        {**{name: F.when(valid, F.col(name)) for name in schema}, "fenced": has_code_fence(raw)}
     )
 
 

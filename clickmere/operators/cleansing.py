@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.numbers import is_finite, read_double
 from clickmere.functions.times import floor_time
-from clickmere.operators.ranking import best_per_key
+from clickmere.operators.ranking import first_per_key
 from clickmere.schemas import EVENT_COLUMNS
+from clickmere.session import checkpoint
 
 # The event types that Silver accepts, in alphabetical order.
 EVENT_TYPES = ("click", "purchase", "view")
@@ -34,7 +35,8 @@ def valid_events(raw: DataFrame) -> DataFrame:
 
 def latest_versions(events: DataFrame) -> DataFrame:
     """One row per event id: the latest, then the first type by name, then the largest value."""
-    return best_per_key(events.select(*EVENT_COLUMNS), ["event_id"], _precedence())
+    order = (merit.desc() for merit in _merits())
+    return first_per_key(events.select(*EVENT_COLUMNS), ["event_id"], *order)
 
 
 def cleanse(raw: DataFrame) -> DataFrame:
@@ -70,12 +72,15 @@ def recent_or_newest(
     period: timedelta = RECENT_PERIOD,
     fallback_rows: int = FALLBACK_ROWS,
 ) -> DataFrame:
-    """The events of the last ``period``; if there are none, the newest, as ``used_fallback``."""
-    recent = silver.where(F.col("timestamp") >= run_time - period)
+    """The events of the last ``period``; if there are none, the newest, as ``used_fallback``.
+
+    The selection is checkpointed, so it can be read many times without going back to Silver.
+    """
+    recent = checkpoint(silver.where(F.col("timestamp") >= run_time - period))
     if not recent.isEmpty():
         return recent.withColumn("used_fallback", F.lit(False))
     newest = silver.orderBy(F.desc("timestamp"), "event_id").limit(fallback_rows)
-    return newest.withColumn("used_fallback", F.lit(True))
+    return checkpoint(newest).withColumn("used_fallback", F.lit(True))
 
 
 def cleansing_losses(raw: DataFrame) -> DataFrame:
@@ -134,10 +139,14 @@ def missing_features(events: DataFrame) -> DataFrame:
     )
 
 
-def _precedence() -> Column:
-    """Of two versions of an event, the one with the greater precedence wins."""
+def _merits() -> list[Column]:
+    """What decides between versions of an event, most important first. The greater one wins."""
     type_rank = -F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type"))
-    return F.struct("timestamp", type_rank.alias("type_rank"), "value")
+    return [F.col("timestamp"), type_rank, F.col("value")]
+
+
+def _precedence() -> Column:
+    return F.struct(*_merits())
 
 
 def _with_replaced_time(versions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.functions.numbers import uniform_hash
 from clickmere.functions.vectors import is_nonzero
 from clickmere.operators.similarity import unit_rows
 from clickmere.session import checkpoint
@@ -49,8 +50,7 @@ def fit_clusters(
     Each pass over the stored ``vectors`` shuffles only per-task sums. Fitting ends when moving
     the anchors to the centres would change the cluster of at most a ``tolerance`` share of rows.
     """
-    sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding")
-    sample = sample.limit(count * _SAMPLE_PER_CLUSTER).toArrow()["embedding"]
+    sample = _distinct_sample(vectors, count * _SAMPLE_PER_CLUSTER)
     if not len(sample):
         return Clusters(np.empty((0, 0)), np.empty((0, 0)))
 
@@ -93,6 +93,17 @@ def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return closeness(points, anchors).argmax(axis=1)
 
 
+def _distinct_sample(vectors: DataFrame, size: int) -> pa.ChunkedArray:
+    """The ``size`` distinct vectors with the lowest hashes.
+
+    Only about twice as many pass the first filter, so the rest are never shuffled or sorted.
+    """
+    ticket = uniform_hash("embedding")
+    distinct = vectors.agg(F.approx_count_distinct(ticket)).first()[0]
+    drawn = vectors.select("embedding").where(ticket * distinct < 2 * size + 128).distinct()
+    return drawn.orderBy(ticket, "embedding").limit(size).toArrow()["embedding"]
+
+
 def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-off draws."""
     random = np.random.default_rng(_SEED)

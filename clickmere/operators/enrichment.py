@@ -13,7 +13,7 @@ from clickmere.operators.answers import (
     validate,
 )
 from clickmere.operators.joins import lookup
-from clickmere.operators.ranking import best_per_key
+from clickmere.operators.ranking import latest_per_key
 from clickmere.schemas import SCORED_COLUMNS
 
 GRADES = ("relevance_score", "groundedness_score", "completeness_score")
@@ -27,7 +27,8 @@ def checked_responses(responses: DataFrame, task: str) -> DataFrame:
 
 def anomaly_answers(responses: DataFrame, anomalies: DataFrame, task: str) -> DataFrame:
     """The checked responses, valid or not, that concern one of ``anomalies``, with its columns."""
-    return lookup(checked_responses(responses, task), anomalies, ["event_id"])
+    events = anomalies.select(*SCORED_COLUMNS)
+    return lookup(checked_responses(responses, task), events, ["event_id"])
 
 
 def as_insights(answers: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def rejected_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def latest_answers(insights: DataFrame) -> DataFrame:
     """Each event's most recent answer."""
-    return best_per_key(insights, ["event_id"], "enrichment_ts", "response_id")
+    return latest_per_key(insights, ["event_id"], "enrichment_ts", "response_id")
 
 
 def backlog(responses: DataFrame, anomalies: DataFrame, task: str) -> DataFrame:

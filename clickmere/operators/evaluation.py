@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.numbers import ratio_to_hundredths
 from clickmere.operators.answers import INSIGHT_SCHEMA, RISK_LEVELS
+from clickmere.operators.context import shown_documents
 from clickmere.operators.enrichment import GRADES, checked_responses, latest_answers
 from clickmere.operators.joins import lookup
-from clickmere.operators.ranking import best_per_key
+from clickmere.operators.ranking import latest_per_key
 
 
 def validity_rate(insights: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def risk_shift(insights: DataFrame, rag_insights: DataFrame) -> DataFrame:
     """How events' latest valid answers without and with retrieved context differ in risk."""
 
     def latest(answers: DataFrame, name: str) -> DataFrame:
-        needed = answers.select("event_id", "response_id", "enrichment_ts", "risk_level", "confidence")
-        return latest_answers(needed).selectExpr(
+        return latest_answers(answers).selectExpr(
             "event_id", f"risk_level AS {name}_risk", f"confidence AS {name}_confidence"
         )
 
@@ -77,9 +77,7 @@ def risk_shift(insights: DataFrame, rag_insights: DataFrame) -> DataFrame:
 
 def check_citations(rag_insights: DataFrame, chunks: DataFrame) -> DataFrame:
     """Whether each answer cites a document that it was shown, another real one, or neither."""
-    source_lines = F.lit(r"(?dm)^Source: (.*)")
-    shown = F.regexp_extract_all(F.coalesce("rag_context", F.lit("")), source_lines, 1)
-    citations = rag_insights.withColumn("shown", F.array_distinct(shown))
+    citations = rag_insights.withColumn("shown", shown_documents(F.col("rag_context")))
     known = chunks.selectExpr("source_doc AS source_document", "true AS is_known").distinct()
     verdict = (
         F.when(F.array_contains("shown", F.col("source_document")), "shown")
@@ -109,7 +107,7 @@ def quality_summary(quality: DataFrame) -> DataFrame:
 
 def quality_by_document(quality: DataFrame) -> DataFrame:
     """The quality of the answers that cite each document, by their latest verdicts."""
-    latest = _latest_verdicts(quality, "source_document", "event_id", "groundedness_score")
+    latest = _latest_verdicts(quality)
     return latest.groupBy("source_document").agg(
         F.count("*").alias("judged_answers"),
         F.count_distinct("event_id").alias("event_count"),
@@ -122,9 +120,12 @@ def calibration(rag_insights: DataFrame, quality: DataFrame) -> DataFrame:
     """Per model and tenth of stated confidence, the quality that the latest verdicts found."""
     limits = F.lit([tenth / 10 for tenth in range(1, 10)])
     band = F.size(F.filter(limits, lambda limit: limit <= F.col("confidence")))
+    verdicts = _latest_verdicts(quality).select(
+        "response_id", "judge_id", "overall_quality_score", "hallucination_detected"
+    )
     return (
         rag_insights.select("response_id", "llm_model", "confidence", band.alias("confidence_band"))
-        .join(_latest_verdicts(quality), "response_id", "left")
+        .join(verdicts, "response_id", "left")
         .groupBy("llm_model", "confidence_band")
         .agg(
             F.count("*").alias("answers"),
@@ -135,12 +136,8 @@ def calibration(rag_insights: DataFrame, quality: DataFrame) -> DataFrame:
     )
 
 
-def _latest_verdicts(quality: DataFrame, *columns: str) -> DataFrame:
-    order = ["evaluation_ts", "judge_id"]
-    needed = quality.select(
-        "response_id", "overall_quality_score", "hallucination_detected", *order, *columns
-    )
-    return best_per_key(needed, ["response_id"], *order)
+def _latest_verdicts(quality: DataFrame) -> DataFrame:
+    return latest_per_key(quality, ["response_id"], "evaluation_ts", "judge_id")
 
 
 def _mean_quality() -> list[Column]:

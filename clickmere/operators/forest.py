@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmere.functions.numbers import is_finite
+from clickmere.functions.numbers import is_finite, uniform_hash
 from clickmere.operators.columns import with_columns_once
 from clickmere.operators.isolation_trees import (
     EULER_GAMMA,
@@ -217,16 +217,12 @@ def _sample_candidates(events: DataFrame, key: str, settings: ForestSettings) ->
     """
     dealt = 2 * settings.max_samples + 128
     pool_size = F.least(F.col("count"), F.lit(max(dealt, settings.trees * settings.max_samples)))
-
-    def uniform(*parts: Column | str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2.0**53
-
     return (
         lookup_small(events, events.groupBy(key).count(), [key])
-        .withColumn("ticket", uniform(F.lit(settings.seed), "event_id"))
+        .withColumn("ticket", uniform_hash(F.lit(settings.seed), "event_id"))
         .where(F.col("ticket") < pool_size / F.col("count"))
         .withColumn("tree_index", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
-        .withColumn("draw", uniform("ticket", "tree_index"))
+        .withColumn("draw", uniform_hash("ticket", "tree_index"))
         .where(F.col("draw") < dealt / pool_size)
         .select(key, "tree_index", "draw", *FEATURES)
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.text import words
 from clickmere.operators.columns import with_columns_once
+from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.joins import collect_if_small, lookup, lookup_small
-from clickmere.operators.ranking import top_per_key, top_rows
+from clickmere.operators.ranking import first_per_key, top_per_key, top_rows
 from clickmere.operators.scores import is_anomalous
 from clickmere.session import checkpoint
 
@@ -16,23 +17,13 @@ from clickmere.session import checkpoint
 HIGH_VALUE = 60
 HIGH_VALUE_TERMS = ["high", "suspicious", "fraud", "repeated"]
 
-CONTEXT_CHUNKS = 3
-
 # Up to this many terms, it is cheapest to look for each of them in every chunk.
 MAX_SCANNED_TERMS = 256
 
 # The length of the word fragments on which terms meet the vocabulary.
 _FRAGMENT_CHARS = 8
 
-
-def event_terms() -> Column:
-    """The search terms of a scored event: its type, and words for what is unusual about it."""
-    none = F.array().cast("array<string>")
-    return F.concat(
-        F.array(F.lower("event_type")),
-        F.when(is_anomalous(), F.lit(["anomaly"])).otherwise(none),
-        F.when(F.col("value") >= HIGH_VALUE, F.lit(HIGH_VALUE_TERMS)).otherwise(none),
-    )
+_PLACE = ["source_doc", "chunk_index"]
 
 
 def matching_documents(chunks: DataFrame, searches: DataFrame, key: str) -> DataFrame:
@@ -41,45 +32,58 @@ def matching_documents(chunks: DataFrame, searches: DataFrame, key: str) -> Data
     ``searches`` has one row per ``key``, and lower-case terms. The result has one row per search
     and document: its first matching chunk, and the numbers of matching chunks and terms.
     """
-    wanted = searches.select(key, F.explode(F.array_distinct("query_terms")).alias("term"))
-    hits = _term_hits(chunks, wanted.select("term").distinct())
-    return (
-        lookup_small(hits, wanted, ["term"])
-        .groupBy(key, "source_doc")
-        .agg(
-            F.min_by("chunk_id", "chunk_index").alias("first_chunk_id"),
-            F.count_distinct("chunk_id").alias("matching_chunks"),
-            F.size(F.collect_set("term")).cast("bigint").alias("matched_terms"),
-        )
+    # Each term of a search is a bit, so the terms found in a document merge without being listed.
+    longest = searches.agg(F.max(F.size("query_terms"))).first()[0] or 0
+    bit_sets = {
+        f"terms_{n}": F.expr(f"if(term_no div 64 = {n}, shiftleft(1L, term_no), 0)")
+        for n in range(longest // 64 + 1)
+    }
+    matches = _matches(chunks, searches, key).withColumns(bit_sets)
+    per_chunk = matches.groupBy(key, "chunk_id", *_PLACE).agg(
+        *(F.bit_or(name).alias(name) for name in bit_sets)
+    )
+    documents = per_chunk.groupBy(key, "source_doc").agg(
+        F.min("chunk_index").alias("chunk_index"),
+        F.count("*").alias("matching_chunks"),
+        sum(F.bit_count(F.bit_or(name)) for name in bit_sets).cast("bigint").alias("matched_terms"),
+    )
+    ids = chunks.groupBy(*_PLACE).agg(F.min("chunk_id").alias("first_chunk_id"))
+    return lookup_small(documents, ids, _PLACE).select(
+        key, "source_doc", "first_chunk_id", "matching_chunks", "matched_terms"
     )
 
 
 def term_reach(events: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each event's search terms, with the numbers of chunks and documents that they reach."""
-    searches, documents = _search_once_per_term_list(events, chunks)
-    reach = documents.groupBy("query_terms").agg(
-        F.sum("matching_chunks").alias("matching_chunks"), F.count("*").alias("matching_docs")
+    events, searches = _searches_of(events)
+    reach = (
+        _matches(chunks, searches, "profile")
+        .dropDuplicates(["profile", "chunk_id", "source_doc"])
+        .groupBy("profile")
+        .agg(F.count("*").alias("chunks"), F.count_distinct("source_doc").alias("documents"))
     )
-    return (
-        lookup_small(searches, reach, ["query_terms"], "left")
-        .select("event_id", "query_terms", "matching_chunks", "matching_docs")
-        .fillna(0)
+    return lookup_small(events, searches.join(reach, "profile", "left"), ["profile"]).selectExpr(
+        "event_id",
+        "query_terms",
+        "coalesce(chunks, 0) AS matching_chunks",
+        "coalesce(documents, 0) AS matching_docs",
     )
 
 
 def event_contexts(events: DataFrame, chunks: DataFrame) -> DataFrame:
     """Prompt context per event: the first matching chunk of its first matching documents."""
-    searches, documents = _search_once_per_term_list(events, chunks)
-    documents = checkpoint(documents.selectExpr("query_terms", "source_doc", "first_chunk_id"))
-    first = top_per_key(documents, ["query_terms"], CONTEXT_CHUNKS, "source_doc")
-    shown = first.selectExpr("query_terms", "rank_no", "first_chunk_id AS chunk_id")
+    events, searches = _searches_of(events)
+    matches = _matches(chunks, searches, "profile").select("profile", "chunk_id", *_PLACE)
+    documents = first_per_key(matches, ["profile", "source_doc"], "chunk_index", "chunk_id")
+    documents = checkpoint(documents)
+    shown = top_per_key(documents, ["profile"], CONTEXT_CHUNKS, "source_doc")
     contexts = (
-        lookup_small(chunks, shown, ["chunk_id"])
-        .groupBy("query_terms")
+        lookup_small(chunks, shown.select("profile", "rank_no", "chunk_id"), ["chunk_id"])
+        .groupBy("profile")
         .agg(in_rank_order(F.col("source_doc")).alias("source_docs"), context_text())
-        .join(documents.groupBy("query_terms").count(), "query_terms")
+        .join(documents.groupBy("profile").count(), "profile")
     )
-    return lookup_small(searches, contexts, ["query_terms"], "left").selectExpr(
+    return lookup_small(events, contexts, ["profile"], "left").selectExpr(
         "event_id",
         "coalesce(count, 0) AS matching_docs",
         "coalesce(source_docs, array()) AS source_docs",
@@ -90,26 +94,37 @@ def event_contexts(events: DataFrame, chunks: DataFrame) -> DataFrame:
 def keyword_context(chunks: DataFrame, keyword: str) -> str:
     """Prompt context from the first chunks that mention ``keyword``; empty if none does."""
     matches = chunks.where(F.lower("chunk_text").contains(keyword.lower()))
-    first = top_rows(matches, CONTEXT_CHUNKS, "source_doc", "chunk_index")
+    first = top_rows(matches, CONTEXT_CHUNKS, *_PLACE, "chunk_id")
     return first.agg(context_text()).first().rag_context
 
 
-def in_rank_order(value: Column) -> Column:
-    """Aggregate the few top-ranked rows of a group into an array, by ``rank_no``."""
-    return F.sort_array(F.collect_list(F.struct("rank_no", value.alias("value"))))["value"]
+def _searches_of(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each event's ``profile``, and the search terms of each profile.
 
-
-def context_text() -> Column:
-    """Aggregate top-ranked chunks into ``rag_context``: each under a line that names its source."""
-    block = F.concat(F.lit("Source: "), "source_doc", F.lit("\n"), "chunk_text")
-    return F.array_join(in_rank_order(block), "\n\n").alias("rag_context")
+    An event is searched for by its type and by words for what is unusual about it. Events share
+    a handful of such profiles, so the chunks are searched per profile and not per event.
+    """
+    profile = F.struct(
+        F.lower("event_type").alias("event_type"),
+        is_anomalous().alias("is_anomalous"),
+        (F.col("value") >= HIGH_VALUE).alias("is_high"),
+    )
+    none = F.array().cast("array<string>")
+    terms = F.concat(
+        F.array("profile.event_type"),
+        F.when(F.col("profile.is_anomalous"), F.lit(["anomaly"])).otherwise(none),
+        F.when(F.col("profile.is_high"), F.lit(HIGH_VALUE_TERMS)).otherwise(none),
+    )
+    profiled = checkpoint(events.select("event_id", profile.alias("profile")))
+    searches = profiled.select("profile").distinct().withColumn("query_terms", terms)
+    return profiled, checkpoint(searches)
 
 
-def _search_once_per_term_list(events: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Events share a handful of term lists, so the chunks are searched per list, not per event."""
-    searches = checkpoint(events.select("event_id", event_terms().alias("query_terms")))
-    term_lists = checkpoint(searches.select("query_terms").distinct())
-    return searches, matching_documents(chunks, term_lists, "query_terms")
+def _matches(chunks: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+    """A row for each search, term of that search (``term_no``) and chunk that contains it."""
+    terms = F.posexplode(F.array_distinct("query_terms")).alias("term_no", "term")
+    wanted = searches.select(key, terms)
+    return lookup_small(_term_hits(chunks, wanted.select("term").distinct()), wanted, ["term"])
 
 
 def _term_hits(chunks: DataFrame, terms: DataFrame) -> DataFrame:
@@ -120,7 +135,9 @@ def _term_hits(chunks: DataFrame, terms: DataFrame) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps(few["term"].to_pylist())), "array<string>")
     lowered = with_columns_once(chunks, lowered=F.lower("chunk_text"))
     found = F.filter(listed, lambda term: F.col("lowered").contains(term))
-    return lowered.select("chunk_id", "source_doc", "chunk_index", F.explode(found).alias("term"))
+    # One row per chunk is shuffled here, so that grouping its many matches needs no shuffle.
+    per_chunk = with_columns_once(lowered, found=found).select("chunk_id", *_PLACE, "found")
+    return per_chunk.repartition("chunk_id").withColumn("term", F.explode("found")).drop("found")
 
 
 def _hits_through_vocabulary(chunks: DataFrame, terms: DataFrame) -> DataFrame:
@@ -153,5 +170,5 @@ def _hits_through_vocabulary(chunks: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         candidates.join(chunks, "chunk_id")
         .where(~F.col("term").rlike(r"\s") | F.lower("chunk_text").contains(F.col("term")))
-        .select("chunk_id", "source_doc", "chunk_index", "term")
+        .select("chunk_id", *_PLACE, "term")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmere.functions.text import paragraph_chunks
 from clickmere.functions.vectors import is_usable
 from clickmere.operators.joins import lookup
-from clickmere.operators.ranking import best_per_key, top_per_key
+from clickmere.operators.ranking import first_per_key, latest_per_key
 
 # The folders that hold documents, and the type of the documents in each.
 DOC_TYPES = {"incidents": "incident", "playbooks": "playbook"}
@@ -26,7 +26,7 @@ def select_documents(files: DataFrame) -> DataFrame:
     documents = files.withColumns({"source_doc": name, "doc_type": doc_type}).where(
         F.col("file_path").endswith(".md") & F.col("doc_type").isNotNull()
     )
-    newest = top_per_key(documents, ["source_doc"], 1, F.desc("modified_ts"), "file_path")
+    newest = first_per_key(documents, ["source_doc"], F.desc("modified_ts"), "file_path")
     return newest.select("source_doc", "doc_type", "file_text")
 
 
@@ -82,7 +82,7 @@ def embedded_chunks(
 ) -> DataFrame:
     """Each chunk with the newest usable embedding that the service returned for it, if any."""
     usable = usable_embeddings(responses, dimensions)
-    newest = best_per_key(usable, ["chunk_id"], "received_ts", "call_id")
+    newest = latest_per_key(usable, ["chunk_id"], "received_ts", "call_id")
     return chunks.join(newest, "chunk_id").select(
         "chunk_id", "source_doc", "doc_type", "chunk_text", "embedding"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmere.functions.compose import let, named_struct
+from clickmere.functions.compose import named_struct
 from clickmere.functions.numbers import is_finite, read_double
 from clickmere.functions.strict_json import as_written, has_type, member_types, parse_object
 from clickmere.functions.times import from_epoch_seconds, read_iso_time
@@ -33,11 +33,25 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Payloads in the plain layout are cut at their quotes, which gives the same fields as the JSON
     parser in a third of the time.
     """
-    text, pieces = F.col("_text"), F.col("_pieces")
-    decoded = messages.withColumn("_text", _payload_text())
-    decoded = decoded.withColumn("_pieces", F.when(text.rlike(_PLAIN_PAYLOAD), F.split(text, '"')))
-    event = F.when(pieces.isNotNull(), _cut_event(pieces)).otherwise(_parsed_event(text))
-    return with_columns_once(decoded, _event=event).select(*messages.columns, "_event.*")
+    text, is_plain, body = F.col("_text"), F.col("_is_plain"), F.col("_body")
+    decoded = (
+        messages.withColumn("_text", _payload_text())
+        .withColumn("_is_plain", text.isNotNull() & text.rlike(_PLAIN_PAYLOAD))
+        .withColumn("_body", F.when(~is_plain, parse_object(text, PAYLOAD_TYPE)))
+    )
+    cut, parsed = _cut_fields(F.when(is_plain, text)), _parsed_fields(body, text)
+    fields = {name: F.coalesce(cut[name], parsed[name]) for name in EVENT_COLUMNS}
+    time = body["timestamp"]
+    seconds = F.when(has_type(time, "BIGINT"), time.try_cast("bigint"))
+    event = with_columns_once(
+        decoded.withColumns({f"_{name}": field for name, field in fields.items()}),
+        event_id=F.col("_event_id"),
+        event_type=F.col("_event_type"),
+        timestamp=F.coalesce(from_epoch_seconds(seconds), read_iso_time(F.col("_timestamp"))),
+        value=F.col("_value"),
+        is_object=is_plain | body.isNotNull(),
+    )
+    return event.select(*messages.columns, *EVENT_COLUMNS, "is_object")
 
 
 def with_fault_reason(parsed: DataFrame) -> DataFrame:
@@ -76,30 +90,18 @@ def _payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def _parsed_event(text: Column) -> Column:
-    def read(body: Column) -> Column:
-        time = body["timestamp"]
-        seconds = F.when(has_type(time, "BIGINT"), time.try_cast("bigint"))
-        return named_struct(
-            event_id=as_written(body["event_id"], "event_id", text),
-            event_type=as_written(body["event_type"], "event_type", text),
-            timestamp=F.coalesce(from_epoch_seconds(seconds), read_iso_time(time.cast("string"))),
-            value=as_written(body["value"], "value", text),
-            is_object=body.isNotNull(),
-        )
-
-    return let(parse_object(text, PAYLOAD_TYPE), read)
+def _cut_fields(plain_text: Column) -> dict[str, Column]:
+    """Each member makes four pieces, the last being its text; a bare number stays by its colon."""
+    pieces = F.split(plain_text, '"')
+    fields = {name: F.get(pieces, 4 * place + 3) for place, name in enumerate(EVENT_COLUMNS)}
+    bare_number = F.btrim(F.get(pieces, 14), F.lit(": }"))
+    return {**fields, "value": F.coalesce(fields["value"], bare_number)}
 
 
-def _cut_event(pieces: Column) -> Column:
-    """Each member makes four pieces, the last being its text; a bare number stays by its colon."""
-    return named_struct(
-        event_id=pieces[3],
-        event_type=pieces[7],
-        timestamp=read_iso_time(pieces[11]),
-        value=F.coalesce(F.get(pieces, 15), F.btrim(pieces[14], F.lit(": }"))),
-        is_object=F.lit(True),
-    )
+def _parsed_fields(body: Column, text: Column) -> dict[str, Column]:
+    texts = (name for name in EVENT_COLUMNS if name != "timestamp")
+    fields = {name: as_written(body[name], name, text) for name in texts}
+    return {**fields, "timestamp": body["timestamp"].cast("string")}
 
 
 def _plain_types(text: Column) -> Column:

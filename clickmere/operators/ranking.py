@@ -1,4 +1,8 @@
-"""Best and first rows. Every task reduces its own rows before the shuffle, so hot keys are safe."""
+"""The first rows of a table, or of each of its keys.
+
+Spark applies the limit of a ranked window before the shuffle as well as after it. Each task
+sends only its own first rows of a key, so a key that holds most of the table burdens no task.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def best_per_key(df: DataFrame, keys: Sequence[str], *merit: Column | str) -> DataFrame:
-    """Per key, the one row with the greatest ``merit``; nulls count as smallest."""
-    others = [name for name in df.columns if name not in keys]
-    best = F.max_by(F.struct(*others), F.struct(*merit)).alias("best")
-    columns = (f"`{name}`" if name in keys else f"best.`{name}`" for name in df.columns)
-    return df.groupBy(*keys).agg(best).selectExpr(*columns)
+def first_per_key(df: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key, the one row that comes first in ``order``."""
+    return top_per_key(df, keys, 1, *order).drop("rank_no")
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
+    """Per key, the one row with the greatest ``recency``, such as a time and then an id."""
+    return first_per_key(df, keys, *map(F.desc, recency))
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:

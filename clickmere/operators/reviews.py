@@ -10,7 +10,7 @@ from clickmere.functions.times import micros_between, utc_date
 from clickmere.operators.components import connected_components
 from clickmere.operators.joins import lookup
 from clickmere.operators.ordering import exact_quantiles, with_position
-from clickmere.operators.ranking import best_per_key
+from clickmere.operators.ranking import latest_per_key
 from clickmere.operators.scores import distinct_predictions, is_anomalous
 from clickmere.session import checkpoint
 
@@ -85,7 +85,7 @@ def apply_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     ``applied_decision_id`` names the decision that changed the row.
     """
     usable = decisions.where(_own_fault().isNull())
-    latest = best_per_key(usable, ["review_id"], "reviewed_ts", "decision_id").select(
+    latest = latest_per_key(usable, ["review_id"], "reviewed_ts", "decision_id").select(
         "review_id", F.struct("decision_id", *DECISION_COLUMNS).alias("decision")
     )
     stored_ts = F.col("reviewed_ts")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.times import floor_time, utc_date
 from clickmere.operators.joins import lookup, lookup_small
-from clickmere.operators.ranking import best_per_key
-from clickmere.schemas import SCORED_COLUMNS
+from clickmere.operators.ranking import latest_per_key
 
 ANOMALOUS, NORMAL = -1, 1
 
@@ -29,19 +28,14 @@ def predicted_label(flag: Column) -> Column:
     return (flag < LABEL_THRESHOLD).cast("int")
 
 
-def current_scores(scored: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each event's row from its latest run; all of them by default."""
-    columns = columns or tuple(scored.columns)
-    needed = dict.fromkeys(["event_id", "inference_ts", "run_id", *columns])
-    latest = best_per_key(scored.select(*needed), ["event_id"], "inference_ts", "run_id")
-    return latest.select(*columns)
+def current_scores(scored: DataFrame) -> DataFrame:
+    """Each event's row from its latest run."""
+    return latest_per_key(scored, ["event_id"], "inference_ts", "run_id")
 
 
-def current_anomalies(scored: DataFrame, *columns: str) -> DataFrame:
-    """The events that their latest run flagged, by default with the event and score columns."""
-    columns = columns or SCORED_COLUMNS
-    current = current_scores(scored, *dict.fromkeys([*columns, "anomaly_flag"]))
-    return current.where(is_anomalous()).select(*columns)
+def current_anomalies(scored: DataFrame) -> DataFrame:
+    """The events that their latest run flagged."""
+    return current_scores(scored).where(is_anomalous())
 
 
 def distinct_predictions(scored: DataFrame) -> DataFrame:
@@ -52,7 +46,7 @@ def distinct_predictions(scored: DataFrame) -> DataFrame:
 def flag_distribution(scored: DataFrame) -> DataFrame:
     """Per flag: the stored rows that have it, and the events that have it now."""
     rows = scored.selectExpr("anomaly_flag", "false AS is_current").unionByName(
-        current_scores(scored, "anomaly_flag").withColumn("is_current", F.lit(True))
+        current_scores(scored).selectExpr("anomaly_flag", "true AS is_current")
     )
     counts = rows.groupBy("anomaly_flag").agg(
         F.count_if(~F.col("is_current")).alias("stored_rows"),

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmere.operators.clustering import Clusters, closeness, fit_clusters, with_cluster
+from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.joins import lookup_small
-from clickmere.operators.keywords import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.similarity import nearest_chunks, nearest_within_cells, unit_rows
 from clickmere.session import checkpoint
 
@@ -32,7 +32,9 @@ class VectorIndex(NamedTuple):
     members: DataFrame
 
 
-def search(questions: DataFrame, embedded: DataFrame, count: int = RESULTS_PER_QUESTION) -> DataFrame:
+def search(
+    questions: DataFrame, embedded: DataFrame, count: int = RESULTS_PER_QUESTION
+) -> DataFrame:
     """The ``count`` chunks closest to each question, with the texts of both."""
     best = nearest_chunks(questions, embedded, count).join(
         questions.select("question_id", "query_text"), "question_id"
@@ -99,9 +101,8 @@ def build_index(embedded: DataFrame) -> VectorIndex:
             "cluster_no AS cell", "chunk_id", "embedding"
         )
     )
-    anchors = embedded.sparkSession.createDataFrame(
-        list(enumerate(centres.tolist())), "cell int, anchor array<double>"
-    )
+    numbered = pa.table({"cell": range(len(centres)), "anchor": centres.tolist()})
+    anchors = embedded.sparkSession.createDataFrame(numbered, "cell int, anchor array<double>")
     sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
     return VectorIndex(anchors.join(sizes, "cell"), members)
 

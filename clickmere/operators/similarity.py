@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.vectors import SIMILARITY_STEPS, best_match_first, cosine
 from clickmere.operators.joins import collect_if_small
-from clickmere.operators.ranking import top_per_key
+from clickmere.operators.ranking import first_per_key, top_per_key
 
 MAX_BROADCAST_QUESTIONS = 50_000
 
@@ -67,7 +67,7 @@ def nearest_within_cells(
     else:
         matches = _match_by_broadcast(few, chunks, count)
     if one_per != "chunk_id":
-        matches = top_per_key(matches, ["question_id", "unit"], 1, *best_match_first())
+        matches = first_per_key(matches, ["question_id", "unit"], *best_match_first())
     best = top_per_key(matches, ["question_id"], count, *best_match_first())
     return best.select("question_id", "rank_no", "chunk_id", "cosine_similarity")
 

@@ -48,7 +48,7 @@ def rag_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that still lack a valid explanation: all that the next run has to ask for."""
-    anomalies = views.anomalies(spark, data_dir, "event_id", "anomaly_score")
+    anomalies = views.anomalies(spark, data_dir).select("event_id", "anomaly_score")
     return backlog(views.responses(spark, data_dir), anomalies, "insight")
 
 

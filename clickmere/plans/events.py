@@ -14,6 +14,7 @@ from clickmere.operators.messages import schema_drift
 from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
+from clickmere.session import checkpoint
 from clickmere.sources.inputs import read_input
 from clickmere.sources.topic import stream_topic
 
@@ -77,7 +78,7 @@ def silver_recent_clicks(
 
 def silver_recent_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a scoring run would select: on time the last day, and years later the newest events."""
-    silver = views.silver(spark, data_dir)
+    silver = checkpoint(views.silver(spark, data_dir))
     on_time, years_later = (
         cleansing.recent_or_newest(silver, run_time).select(F.lit(run_time).alias("run_time"), "*")
         for run_time in (RUN_TIME, datetime(2030, 1, 1, tzinfo=UTC))

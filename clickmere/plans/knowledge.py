@@ -16,8 +16,6 @@ from clickmere.sources.inputs import read_input
 
 DEFAULT_SEARCH = "suspicious high value click activity with possible fraud"
 
-_SEARCHED_BY = ("event_id", "event_type", "value", "anomaly_flag")
-
 
 def knowledge_base_build(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
@@ -40,14 +38,12 @@ def knowledge_chunks_refresh(
 
 def retrieval_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search terms of every scored event, and how much of the knowledge base they reach."""
-    events = views.current(spark, data_dir, *_SEARCHED_BY)
-    return keywords.term_reach(events, views.chunks(spark, data_dir))
+    return keywords.term_reach(views.current(spark, data_dir), views.chunks(spark, data_dir))
 
 
 def incident_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident and playbook context, found by keywords, for every high-value anomaly."""
-    anomalies = views.anomalies(spark, data_dir, *_SEARCHED_BY)
-    high_value = anomalies.where(F.col("value") >= keywords.HIGH_VALUE)
+    high_value = views.anomalies(spark, data_dir).where(F.col("value") >= keywords.HIGH_VALUE)
     return keywords.event_contexts(high_value, views.chunks(spark, data_dir))
 
 

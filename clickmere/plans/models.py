@@ -10,7 +10,6 @@ from clickmere.lakehouse import Lakehouse
 from clickmere.operators.forest import compare_versions, with_features
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
-from clickmere.schemas import EVENT_COLUMNS
 from clickmere.sources.inputs import read_input
 
 
@@ -56,6 +55,6 @@ def anomaly_label_classifier(
     spark: SparkSession, data_dir: str, training_end: datetime = datetime(2025, 3, 10, tzinfo=UTC)
 ) -> DataFrame:
     """How likely each later event is to be harmful, learned from earlier confirmed labels."""
-    current = views.current(spark, data_dir, *EVENT_COLUMNS, "anomaly_score", "true_label")
+    current = views.current(spark, data_dir)
     predicted = scoring.predict_harm(Lakehouse.scratch(spark), current, training_end)
     return predicted.select("event_id", "true_label", "harm_probability", "predicted_label")

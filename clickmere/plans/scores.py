@@ -17,13 +17,14 @@ from clickmere.sources.inputs import read_input
 
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most anomalous events, by the score of their latest run."""
-    return top_rows(views.anomalies(spark, data_dir), count, "anomaly_score", "event_id")
+    anomalies = views.anomalies(spark, data_dir).select(*SCORED_COLUMNS)
+    return top_rows(anomalies, count, "anomaly_score", "event_id")
 
 
 def latest_anomalies(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The anomalies that happened last, with the run that flagged them."""
     columns = [*EVENT_COLUMNS, "anomaly_score", "inference_ts", "run_id"]
-    anomalies = views.anomalies(spark, data_dir, *columns)
+    anomalies = views.anomalies(spark, data_dir).select(*columns)
     return top_rows(anomalies, count, F.desc("timestamp"), "event_id")
 
 
@@ -50,44 +51,41 @@ def inference_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_spike_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of hours with twice the expected share of anomalies: candidate incidents."""
-    columns = ["event_id", "timestamp", "anomaly_score", "anomaly_flag"]
-    return scores.spike_periods(views.current(spark, data_dir, *columns))
+    return scores.spike_periods(views.current(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flags against confirmed labels, in four cells."""
-    current = views.current(spark, data_dir, "true_label", "anomaly_flag")
+    current = views.current(spark, data_dir)
     predicted = scores.predicted_label(F.col("anomaly_flag"))
     return labels.confusion_counts(current.withColumn("predicted_label", predicted))
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against confirmed labels at every possible score threshold."""
-    return labels.threshold_sweep(views.current(spark, data_dir, "true_label", "anomaly_score"))
+    return labels.threshold_sweep(views.current(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current scores in thirty bins of equal width."""
-    return distributions.histogram(views.current(spark, data_dir, "anomaly_score"), "anomaly_score")
+    return distributions.histogram(views.current(spark, data_dir), "anomaly_score")
 
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of the current scores, at two hundred points."""
-    return distributions.density(views.current(spark, data_dir, "anomaly_score"), "anomaly_score")
+    return distributions.density(views.current(spark, data_dir), "anomaly_score")
 
 
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the cut-off that a contamination of 1, 5, 10 or 20 percent would give."""
-    current = views.current(spark, data_dir, "event_type", "anomaly_score")
-    return distributions.score_cutoffs(current, [1, 5, 10, 20])
+    return distributions.score_cutoffs(views.current(spark, data_dir), [1, 5, 10, 20])
 
 
 def value_drift_daily(
     spark: SparkSession, data_dir: str, baseline_end: datetime = datetime(2025, 2, 24, tzinfo=UTC)
 ) -> DataFrame:
     """How far each day's values have moved from those of a baseline period: a sign to retrain."""
-    current = views.current(spark, data_dir, "event_type", "timestamp", "value")
-    return distributions.daily_drift(current, baseline_end)
+    return distributions.daily_drift(views.current(spark, data_dir), baseline_end)
 
 
 def score_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,14 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse(read_input(spark, data_dir, "bronze_events"))
 
 
-def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored event as its latest run saw it."""
-    return current_scores(read_input(spark, data_dir, "scored_events"), *columns)
+    return current_scores(read_input(spark, data_dir, "scored_events"))
 
 
-def anomalies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that their latest run flagged."""
-    return current_anomalies(read_input(spark, data_dir, "scored_events"), *columns)
+    return current_anomalies(read_input(spark, data_dir, "scored_events"))
 
 
 def chunks(spark: SparkSession, data_dir: str) -> DataFrame:

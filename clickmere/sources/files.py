@@ -9,8 +9,11 @@ class Files:
     """Lists, reads and creates text files below one folder. It never removes any."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        apache = spark._jvm.org.apache
+        hadoop = apache.hadoop.fs
+        self._path = hadoop.Path
+        self._paths_of = hadoop.FileUtil.stat2Paths
+        self._print_array = apache.commons.lang3.ArrayUtils.toString
         self._root = self._path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,10 +25,16 @@ class Files:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._path(self._root, name))
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The sorted names of the direct subfolders that contain a file of this name."""
-        matches = self._system.globStatus(self._path(self._root, f"*/{name}")) or []
-        return sorted(match.getPath().getParent().getName() for match in matches)
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names directly in the folder that match a glob pattern."""
+        matches = self._system.globStatus(self._path(self._root, pattern))
+        # Printed as "{path,path}", all paths leave the JVM with one call, not several for each.
+        printed = self._print_array(self._paths_of(matches))
+        return sorted(entry[:-1] for entry in printed.split(f"{self.root_uri()}/")[1:])
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(self._root, name)).getLength()
 
     def read(self, name: str) -> str:
         """The text of a file."""

@@ -3,7 +3,8 @@
 Plain ``mode("overwrite")`` deletes a table before its replacement exists, and cannot read the
 table that it replaces. Here every write goes to a new folder and counts only once its schema
 file lies beside the data. A table is its last replacement plus the appends since. Nothing is
-ever deleted, so running readers keep their view. A table has one writer at a time.
+ever deleted, so running readers keep their view. A table has one writer at a time; a write
+that finds itself overtaken by another one fails instead of hiding it.
 """
 
 from __future__ import annotations
@@ -23,14 +24,20 @@ from clickmere.sources.files import Files
 _SCHEMA_FILE = "_schema.json"
 _REPLACE, _APPEND = "replace", "append"
 
-# Upserts that may pile up before the table is rewritten with one row per key.
+# Each time this many upserts have piled up, the table is rewritten with one row per key, provided
+# that they amount to the share below of the rest. A large table thus waits for enough changes.
 MAX_PENDING_UPSERTS = 16
+COMPACTION_SHARE = 0.25
 
 
 class SchemaChanged(ValueError):
     """A write does not fit the columns of the stored table."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table during a write, which was therefore abandoned."""
+
+
 class Write(NamedTuple):
     """One finished write of a table."""
 
@@ -58,15 +65,24 @@ class Table:
         self.path = path
         self._partition_by = list(partition_by)
         self._combine = combine
+        self._finished: set[str] = set()
 
     def history(self) -> list[Write]:
         """All finished writes, oldest first."""
         writes = []
-        for folder in self._files.folders_holding(_SCHEMA_FILE):
-            version, mode, batch_tag, _ = folder.removeprefix("write=").split("-")
-            writes.append(Write(int(version), mode, batch_tag, folder))
+        for folder in self._files.names("write=*"):
+            if folder in self._finished or self._files.exists(f"{folder}/{_SCHEMA_FILE}"):
+                self._finished.add(folder)
+                version, mode, batch_tag, _ = folder.removeprefix("write=").split("-")
+                writes.append(Write(int(version), mode, batch_tag, folder))
         return writes
 
+    def live_writes(self, version: int | None = None) -> list[Write]:
+        """The writes that make up the table now, or at ``version``."""
+        writes = [write for write in self.history() if version is None or write.version <= version]
+        start = max((i for i, write in enumerate(writes) if write.mode == _REPLACE), default=0)
+        return writes[start:]
+
     def version(self) -> int:
         """The number of the latest write, 0 before the first."""
         return max((write.version for write in self.history()), default=0)
@@ -81,7 +97,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the write numbered ``version``."""
-        writes = self._live_writes(version)
+        writes = self.live_writes(version)
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         schema = self._schema_after(writes[-1])
@@ -102,42 +118,47 @@ class Table:
         if not self.has_batch(batch):
             self._write(rows, _APPEND, self._widened_schema(rows, new_columns), batch)
 
-    def missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+    def missing(
+        self, rows: DataFrame, keys: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
         """The rows whose keys are not stored; ``among`` narrows the stored rows to search."""
         if not self.exists():
             return rows
         stored = self.read() if among is None else self.read().where(among)
         return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], new_columns: bool = False) -> None:
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], new_columns: bool = False
+    ) -> None:
         """Add the rows, one per key, whose keys are not stored. Stored rows never change."""
         self.append(self.missing(rows, keys), new_columns=new_columns)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Combine ``rows``, one per key, with the stored rows.
 
-        An upsert costs as much as its own rows, since readers do the combining. Only when
-        ``MAX_PENDING_UPSERTS`` have piled up is the whole table rewritten.
+        An upsert writes only its own rows, and readers do the combining. The whole table is
+        rewritten so rarely that this, too, costs in proportion to the upserted rows.
         """
         if self._combine is None:
             raise TypeError(f"The table at {self.path} has no rule for combining rows.")
         self.append(rows, batch)
-        if len(self._live_writes()) > MAX_PENDING_UPSERTS:
+        if self._is_due_for_compaction():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the appends since the last replacement as one write, with the same rows."""
-        if len(self._live_writes()) > 1:
+        if len(self.live_writes()) > 1:
             self.replace(self.read())
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
-    def _live_writes(self, version: int | None = None) -> list[Write]:
-        writes = [write for write in self.history() if version is None or write.version <= version]
-        start = max((i for i, write in enumerate(writes) if write.mode == _REPLACE), default=0)
-        return writes[start:]
+    def _is_due_for_compaction(self) -> bool:
+        base, *pending = (write.folder for write in self.live_writes())
+        if not pending or len(pending) % MAX_PENDING_UPSERTS:
+            return False
+        return sum(map(self._files.size, pending)) >= COMPACTION_SHARE * self._files.size(base)
 
     def _schema_after(self, write: Write) -> StructType:
         return StructType.fromJson(json.loads(self._files.read(f"{write.folder}/{_SCHEMA_FILE}")))
@@ -157,9 +178,12 @@ class Table:
     def _write(
         self, rows: DataFrame, mode: str, schema: StructType, batch: str | None = None
     ) -> None:
+        before = self.version()
         # The random ending keeps a retry apart from whatever a failed attempt left behind.
-        folder = f"write={self.version() + 1:010d}-{mode}-{_tag(batch)}-{uuid4().hex[:8]}"
+        folder = f"write={before + 1:010d}-{mode}-{_tag(batch)}-{uuid4().hex[:8]}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
+        if self.version() != before:
+            raise ConcurrentWrite(f"The table at {self.path} changed during this write.")
         self._files.create(f"{folder}/{_SCHEMA_FILE}", schema.json())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmere.functions.times import micros
 from clickmere.lakehouse import Lakehouse
+from clickmere.operators.ranking import first_per_key
 from clickmere.sources.tables import Table
 
 
@@ -63,8 +64,8 @@ def near_times(
 ) -> Column:
     """Whether ``stored_time`` lies within ``margin`` of the span of ``time`` in the batch.
 
-    A table that a stream appends to is roughly in time order, so Parquet statistics let this
-    filter skip nearly all of it.
+    ``append_unseen`` writes its files in time order, so Parquet statistics let this filter skip
+    the pages outside that span.
     """
     first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     if first is None:
@@ -73,13 +74,15 @@ def near_times(
     return F.col(stored_time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], time: str, batch: str) -> None:
+def append_unseen(
+    table: Table, rows: DataFrame, keys: Sequence[str], time: str, batch: str
+) -> None:
     """Append one row per key that the table lacks. All copies of a row must share their ``time``.
 
     The table is the memory of the stream. Unlike watermarked state it never forgets, so a copy
     is recognised however late it comes.
     """
-    unseen = rows.dropDuplicates(list(keys))
+    unseen = first_per_key(rows, keys, time)
     if table.exists():
         unseen = table.missing(unseen, keys, among=near_times(rows, time, time))
-    table.append(unseen, batch, new_columns=True)
+    table.append(unseen.sortWithinPartitions(time), batch, new_columns=True)

@@ -22,8 +22,8 @@ def test_only_the_latest_run_decides_what_is_an_anomaly(frame):
     same_instant = (*prediction("tied", -0.3)[:-1], "run-z")
     rows = [prediction("cleared"), prediction("cleared", 0.2, run=1), prediction("tied", 0.3)]
     rows += [prediction("flagged", 0.1), *[prediction("flagged", -0.2, run=1)] * 2, same_instant]
-    found = scores.current_anomalies(frame("scored_events", rows), "event_id", "anomaly_score")
-    assert tuples(found) == [("flagged", -0.2), ("tied", -0.3)]
+    found = scores.current_anomalies(frame("scored_events", rows))
+    assert tuples(found, "event_id", "anomaly_score") == [("flagged", -0.2), ("tied", -0.3)]
 
 
 def test_appends_never_repeat_or_change_stored_predictions(frame, lake):
@@ -66,7 +66,7 @@ def test_the_density_is_exact_far_out_in_a_gap(frame):
 
 
 def test_cutoffs_are_scores_close_to_their_percentile(spark, data_dir):
-    current = views.current(spark, data_dir, "event_type", "anomaly_score").toPandas()
+    current = views.current(spark, data_dir).select("event_type", "anomaly_score").toPandas()
     cutoffs = tuples(approx_score_cutoffs(spark, data_dir))
     assert len(cutoffs) == 4 * current.event_type.nunique()
     for event_type, percent, count, cutoff in cutoffs:
@@ -93,7 +93,7 @@ def test_the_roc_area_counts_ties_half(frame, many_partitions):
 
 
 def test_the_classifier_beats_the_raw_score_and_any_constant_on_later_events(spark, data_dir):
-    current = views.current(spark, data_dir, "event_id", "timestamp", "anomaly_score")
+    current = views.current(spark, data_dir).drop("true_label")
     later = current.where(F.col("timestamp") >= datetime(2025, 3, 10, tzinfo=UTC))
     found = models.anomaly_label_classifier(spark, data_dir).join(later, "event_id").toPandas()
     assert len(found) == later.count()

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickmere.sources import tables
-from clickmere.sources.tables import SchemaChanged, Table
-from tests.rows import tuples
+from clickmere.sources.tables import ConcurrentWrite, SchemaChanged, Table
+from tests.rows import NOW, tuples
 
 COUNTS = "key string, n bigint"
 
@@ -85,3 +87,32 @@ def test_upserts_are_combined_and_compaction_still_knows_their_batches(
 
     assert tuples(totals.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
     assert [write.mode for write in totals.history()].count("replace") == 1
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_upserts(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    large = Table(spark, str(tmp_path / "large"), combine=lambda rows: rows.distinct())
+    large.replace(spark.range(5_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+    large.upsert(frame(COUNTS, [("new", 1)]))
+    assert [write.mode for write in large.history()] == ["replace", "append"]
+
+
+def test_an_overtaken_write_fails_and_hides_nothing(spark, table, frame, monkeypatch):
+    table.append(frame(COUNTS, [("a", 1)]))
+    write_parquet = DataFrameWriter.parquet
+
+    def write_while_another_appends(writer, path):
+        monkeypatch.undo()
+        Table(spark, table.path, ["key"]).append(frame(COUNTS, [("b", 2)]))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_appends)
+    with pytest.raises(ConcurrentWrite):
+        table.replace(table.read())
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_stored_times_carry_the_statistics_that_filters_skip_by(table, frame):
+    table.append(frame("key string, time timestamp", [("a", NOW)]))
+    (file,) = Path(table.path).glob("*/key=a/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.max == NOW
