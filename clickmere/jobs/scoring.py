@@ -15,8 +15,8 @@ from clickmere.operators.forest import (
     ForestScorer,
     ForestSettings,
     fit_forests,
+    load_scorer,
     newest_version,
-    registered_forest,
     with_features,
 )
 from clickmere.operators.isolation_trees import FEATURES
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 # The registered forest that batch inference uses unless it is told otherwise.
 PINNED_VERSION = 9
 
+_FOLDER_NAME = r"\A[\w-]{1,64}\z"
+
 
 class NoTrainingData(ValueError):
     """No event has the features that a model needs."""
@@ -67,9 +69,8 @@ def publish_predictions(
     version: int = PINNED_VERSION,
 ) -> DataFrame:
     """Score Silver with a registered forest, replace the predictions table and return it."""
-    scorer = ForestScorer(registered_forest(registry, version), "model_version")
-    scored = scorer.score(with_features(silver).withColumn("model_version", F.lit(version)))
-    predictions = lake.predictions.replace(scored.drop("model_version"))
+    score = load_scorer(registry, version)
+    predictions = lake.predictions.replace(score(with_features(silver)))
     parameters = {"model_version": version, "features": ",".join(FEATURES)}
     metrics = {"scored_rows": predictions.count()}
     lake.log_run(run_id_for("inference", run_time), run_time, parameters, metrics)
@@ -83,14 +84,23 @@ def record_predictions(lake: Lakehouse, predictions: DataFrame, run_time: dateti
 
 
 def append_scores(lake: Lakehouse, scored: DataFrame) -> None:
-    """Add the predictions that the scored history lacks. They may bring new columns."""
-    keys = ["run_id", "event_id"]
-    lake.scored.append_missing(distinct_predictions(scored), keys, new_columns=True)
+    """Add the predictions that the scored history lacks. They may bring new columns.
+
+    An event type that cannot name a folder, such as an empty or very long one, is stored in a
+    column of its own instead, from where ``scored_history`` puts it back.
+    """
+    event_type = F.col("event_type")
+    fits = event_type.rlike(_FOLDER_NAME)
+    rows = distinct_predictions(scored).withColumns(
+        {"event_type": F.when(fits, event_type), "odd_event_type": F.when(~fits, event_type)}
+    )
+    lake.scored.append_missing(rows, ["run_id", "event_id"], new_columns=True)
 
 
 def scored_history(lake: Lakehouse) -> DataFrame:
-    """The scored history. Folder names cannot tell an empty event type from none, so mend that."""
-    return lake.scored.read().fillna("", "event_type")
+    """All predictions that ``append_scores`` has stored."""
+    event_type = F.coalesce("event_type", "odd_event_type")
+    return lake.scored.read().withColumn("event_type", event_type).drop("odd_event_type")
 
 
 def label_recent_events(

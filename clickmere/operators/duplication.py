@@ -48,7 +48,8 @@ def hot_event_ids(raw: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(event_id, {tracked})").alias("sketch"),
         )
     )
-    merged = groups.agg(
+    # Sketches cannot be combined from no rows at all, and a grouped aggregate does not try.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

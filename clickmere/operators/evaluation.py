@@ -93,6 +93,24 @@ def check_citations(rag_insights: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
+def document_usage(rag_insights: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per document of the knowledge base, how many answers were shown it and how many cite it."""
+    mentioned = F.array_union("shown", F.array("source_document"))
+    is_cited = F.col("source_doc") == F.col("source_document")
+    usage = (
+        rag_insights.withColumn("shown", shown_documents(F.col("rag_context")))
+        .withColumn("source_doc", F.explode(mentioned))
+        .groupBy("source_doc")
+        .agg(
+            F.count_if(F.array_contains("shown", F.col("source_doc"))).alias("times_shown"),
+            F.count_if(is_cited).alias("times_cited"),
+            F.max(F.when(is_cited, F.col("enrichment_ts"))).alias("last_cited_ts"),
+        )
+    )
+    documents = chunks.groupBy("source_doc").agg(F.count("*").alias("chunks"))
+    return documents.join(usage, "source_doc", "left").fillna(0)
+
+
 def quality_summary(quality: DataFrame) -> DataFrame:
     """One row with the mean grades and the number of hallucinations over all verdicts."""
     verdicts = F.count("*")
@@ -116,6 +134,26 @@ def quality_by_document(quality: DataFrame) -> DataFrame:
     )
 
 
+def regrading_consistency(verdicts: DataFrame) -> DataFrame:
+    """Per judge model, how far its graded verdicts agree when it sees an answer again."""
+    quality, detected = F.col("overall_quality_score"), F.col("hallucination_detected")
+    answers = verdicts.groupBy("judge_model", "response_id").agg(
+        F.count("*").alias("verdicts"),
+        (F.max(quality) - F.min(quality)).alias("spread"),
+        (F.bool_or(detected) == F.bool_and(detected)).alias("is_unanimous"),
+    )
+    return (
+        answers.where(F.col("verdicts") > 1)
+        .groupBy("judge_model")
+        .agg(
+            F.count("*").alias("regraded_answers"),
+            F.avg("spread").alias("avg_quality_spread"),
+            F.max("spread").alias("max_quality_spread"),
+            F.avg(F.col("is_unanimous").cast("int")).alias("hallucination_agreement"),
+        )
+    )
+
+
 def calibration(rag_insights: DataFrame, quality: DataFrame) -> DataFrame:
     """Per model and tenth of stated confidence, the quality that the latest verdicts found."""
     limits = F.lit([tenth / 10 for tenth in range(1, 10)])

@@ -8,6 +8,7 @@ any number of forests are trained or applied in the same pass.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,13 +60,19 @@ def newest_version(registry: DataFrame) -> int | None:
     return registry.agg(F.max("model_version")).first()[0]
 
 
-def registered_forest(registry: DataFrame, version: int | None) -> DataFrame:
-    """The nodes of one model version; raises ``UnknownModel`` if it is not registered."""
+def load_scorer(registry: DataFrame, version: int | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that scores events with one model version; ``UnknownModel`` if it is absent."""
     nodes = registry.where(F.col("model_version") == version)
     if nodes.isEmpty():
         wanted = "any forest" if version is None else f"version {version}"
         raise UnknownModel(f"The model registry does not hold {wanted}.")
-    return nodes
+    scorer = ForestScorer(nodes, "model_version")
+
+    def score(events: DataFrame) -> DataFrame:
+        addressed = events.withColumn("model_version", F.lit(version).cast("bigint"))
+        return scorer.score(addressed).drop("model_version")
+
+    return score
 
 
 def with_features(events: DataFrame) -> DataFrame:
@@ -168,29 +175,9 @@ class ForestScorer:
         return lookup(events, scores, point).select(*events.columns, "anomaly_score")
 
 
-def compare_versions(events: DataFrame, registry: DataFrame, pinned: int) -> DataFrame:
-    """Per other model version and event type, how its verdicts differ from the pinned one's."""
-    key = "model_version"
-    others = registry.where(F.col(key) != pinned)
-    pinned_scorer = ForestScorer(registered_forest(registry, pinned), key)
-    baseline = pinned_scorer.score(events.withColumn(key, F.lit(pinned))).select(
-        "event_type",
-        *FEATURES,
-        F.col("anomaly_score").alias("pinned_score"),
-        others.agg(F.collect_set(key)).scalar().alias("versions"),
-    )
-    compared = ForestScorer(others, key).score(baseline.withColumn(key, F.explode("versions")))
-    by_pinned, by_other = F.col("pinned_score") < 0, F.col("anomaly_score") < 0
-    return compared.groupBy(key, "event_type").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(by_pinned & by_other).alias("both_flagged"),
-        F.count_if(by_pinned & ~by_other).alias("only_pinned"),
-        F.count_if(~by_pinned & by_other).alias("only_other"),
-        F.avg(F.abs(F.col("anomaly_score") - F.col("pinned_score"))).alias("mean_score_gap"),
-    )
-
-
-def _load_if_small(nodes: DataFrame, key: str) -> dict[object, tuple[list[TreeGrid], int, float]] | None:
+def _load_if_small(
+    nodes: DataFrame, key: str
+) -> dict[object, tuple[list[TreeGrid], int, float]] | None:
     """Per key the grids, ``max_samples`` and ``score_offset``, unless they are too large."""
     header = [key, "tree_index", "max_samples", "score_offset"]
     table = collect_if_small(nodes.select(*header, *Node._fields), MAX_BROADCAST_NODES)

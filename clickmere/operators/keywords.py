@@ -1,6 +1,7 @@
 """Keyword retrieval: finding the chunks that contain search terms as plain substrings."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def matching_documents(chunks: DataFrame, searches: DataFrame, key: str) -> Data
 
 def term_reach(events: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each event's search terms, with the numbers of chunks and documents that they reach."""
-    events, searches = _searches_of(events)
+    events, searches = _searches_of(events, ["event_id"])
     reach = (
         _matches(chunks, searches, "profile")
         .dropDuplicates(["profile", "chunk_id", "source_doc"])
@@ -70,9 +71,14 @@ def term_reach(events: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def event_contexts(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Prompt context per event: the first matching chunk of its first matching documents."""
-    events, searches = _searches_of(events)
+def event_contexts(
+    events: DataFrame, chunks: DataFrame, keep: Sequence[str] = ("event_id",)
+) -> DataFrame:
+    """Prompt context per event: the first matching chunk of its first matching documents.
+
+    Of the events' own columns, the result has those in ``keep``.
+    """
+    events, searches = _searches_of(events, keep)
     matches = _matches(chunks, searches, "profile").select("profile", "chunk_id", *_PLACE)
     documents = first_per_key(matches, ["profile", "source_doc"], "chunk_index", "chunk_id")
     documents = checkpoint(documents)
@@ -84,7 +90,7 @@ def event_contexts(events: DataFrame, chunks: DataFrame) -> DataFrame:
         .join(documents.groupBy("profile").count(), "profile")
     )
     return lookup_small(events, contexts, ["profile"], "left").selectExpr(
-        "event_id",
+        *keep,
         "coalesce(count, 0) AS matching_docs",
         "coalesce(source_docs, array()) AS source_docs",
         "coalesce(rag_context, '') AS rag_context",
@@ -98,7 +104,7 @@ def keyword_context(chunks: DataFrame, keyword: str) -> str:
     return first.agg(context_text()).first().rag_context
 
 
-def _searches_of(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _searches_of(events: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each event's ``profile``, and the search terms of each profile.
 
     An event is searched for by its type and by words for what is unusual about it. Events share
@@ -115,7 +121,7 @@ def _searches_of(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("profile.is_anomalous"), F.lit(["anomaly"])).otherwise(none),
         F.when(F.col("profile.is_high"), F.lit(HIGH_VALUE_TERMS)).otherwise(none),
     )
-    profiled = checkpoint(events.select("event_id", profile.alias("profile")))
+    profiled = checkpoint(events.select(*keep, profile.alias("profile")))
     searches = profiled.select("profile").distinct().withColumn("query_terms", terms)
     return profiled, checkpoint(searches)
 

@@ -1,6 +1,5 @@
-"""How late events are: against the clock, against the broker and against each other."""
+"""How late events are: against the clock, and against their arrival at the broker."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,14 +9,10 @@ from clickmere.functions.numbers import is_finite, quotient, read_double
 from clickmere.functions.times import floor_time, micros, micros_between
 from clickmere.operators.cleansing import has_known_type, valid_events
 from clickmere.operators.ordering import exact_quantiles
-from clickmere.session import checkpoint
 
 LATENESS_LIMIT = timedelta(minutes=5)
 TRAFFIC_WINDOW = timedelta(minutes=5)
 
-# Consecutive offsets of a topic partition that one task puts in order.
-OFFSETS_PER_BLOCK = 2**16
-
 
 def delay_micros() -> Column:
     """The time that a parsed message took from the event to the broker."""
@@ -70,40 +65,6 @@ def hourly_delays(parsed: DataFrame) -> DataFrame:
     )
 
 
-def losses_by_limit(parsed: DataFrame, limits_in_minutes: Sequence[int]) -> DataFrame:
-    """Per topic partition and limit, the messages that a watermark with that limit would drop.
-
-    A message is lost if it lies further than the limit behind the greatest event time before it
-    in its partition. That running maximum is taken within blocks of offsets and carried between
-    the blocks, so a busy partition is spread over many tasks.
-    """
-    block = ["msg_partition", "block"]
-    timed = (
-        parsed.where(F.col("timestamp").isNotNull())
-        .select("msg_partition", "msg_offset", F.unix_micros("timestamp").alias("time"))
-        .withColumn("block", quotient(F.col("msg_offset"), OFFSETS_PER_BLOCK))
-    )
-    timed = checkpoint(timed)
-    carried = (
-        timed.groupBy(*block)
-        .agg(F.max("time").alias("time"))
-        .select(*block, _earlier_maximum(["msg_partition"], "block").alias("carried"))
-    )
-    high_mark = F.greatest("carried", _earlier_maximum(block, "msg_offset"))
-    behind = timed.join(carried, block).withColumn("behind", high_mark - F.col("time"))
-
-    def losses(minutes: int) -> Column:
-        lost = F.count_if(F.col("behind") > micros(timedelta(minutes=minutes)))
-        return F.struct(
-            F.lit(minutes).alias("limit_minutes"),
-            F.count("*").alias("messages"),
-            lost.alias("lost_messages"),
-        )
-
-    limits = F.array(*map(losses, limits_in_minutes)).alias("limits")
-    return behind.groupBy("msg_partition").agg(limits).select("msg_partition", F.inline("limits"))
-
-
 def staleness_history(
     parsed: DataFrame, first_run: datetime, runs: int, interval: timedelta = timedelta(hours=1)
 ) -> DataFrame:
@@ -139,7 +100,9 @@ def staleness_history(
            AS (run, added, stale, newest)"""
     )
     per_run = changes.groupBy("run").agg(
-        F.sum("added").alias("added"), F.sum("stale").alias("stale"), F.max("newest").alias("newest")
+        F.sum("added").alias("added"),
+        F.sum("stale").alias("stale"),
+        F.max("newest").alias("newest"),
     )
     all_runs = parsed.sparkSession.range(runs, numPartitions=1).toDF("run")
     so_far = Window.orderBy("run")
@@ -172,8 +135,3 @@ def combine_traffic(windows: DataFrame) -> DataFrame:
         F.sum("late_messages").alias("late_messages"),
         F.max("max_value").alias("max_value"),
     )
-
-
-def _earlier_maximum(group: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.max("time").over(earlier)

@@ -84,6 +84,26 @@ def run_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def rerun_changes(scored: DataFrame) -> DataFrame:
+    """Per run that scored events again, how its verdicts differ from each event's previous one."""
+    # Without the copies, this window holds one row per run.
+    by_run = Window.partitionBy("event_id").orderBy("inference_ts", "run_id")
+    was_anomalous, score = F.col("was_anomalous"), F.col("anomaly_score")
+    return (
+        distinct_predictions(scored)
+        .withColumn("was_anomalous", F.lag(is_anomalous()).over(by_run))
+        .withColumn("change", score - F.lag(score).over(by_run))
+        .where(was_anomalous.isNotNull())
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("rescored_events"),
+            F.count_if(is_anomalous() & ~was_anomalous).alias("newly_flagged"),
+            F.count_if(~is_anomalous() & was_anomalous).alias("cleared"),
+            F.avg(F.abs("change")).alias("mean_score_change"),
+        )
+    )
+
+
 def spike_periods(current: DataFrame, min_anomalies: int = 2, one_in: int = 5) -> DataFrame:
     """Runs of consecutive hours in which at least one event in ``one_in`` is an anomaly."""
     worst = F.when(is_anomalous(), F.struct("anomaly_score", "event_id"))

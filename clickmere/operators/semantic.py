@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from clickmere.operators.clustering import Clusters, closeness, fit_clusters, with_cluster
 from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.joins import lookup_small
+from clickmere.operators.ranking import top_per_key
 from clickmere.operators.similarity import nearest_chunks, nearest_within_cells, unit_rows
 from clickmere.session import checkpoint
 
 RESULTS_PER_QUESTION = 10
 
+# Added to every rank in a fusion, so that no single first place outweighs an agreement.
+_FUSION_DAMPING = 60
+
 # An index has the square root of its rows as cells, up to this number.
 MAX_INDEX_CELLS = 2_048
 
@@ -91,6 +95,25 @@ def method_overlap(questions: DataFrame, by_words: DataFrame, by_meaning: DataFr
     )
 
 
+def fuse_rankings(
+    by_words: DataFrame, by_meaning: DataFrame, count: int = RESULTS_PER_QUESTION
+) -> DataFrame:
+    """Merge the results of both methods by reciprocal rank (Cormack, Clarke and Büttcher, 2009).
+
+    Ranks need no common scale, as similarities would. A chunk that both methods find goes first.
+    """
+    hit = ["question_id", "chunk_id", "source_doc"]
+    ranks = ["word_rank", "meaning_rank"]
+    words, meaning = (
+        results.select(*hit, F.col("rank_no").alias(rank))
+        for results, rank in zip((by_words, by_meaning), ranks)
+    )
+    score = sum(F.coalesce(1 / (_FUSION_DAMPING + F.col(rank)), F.lit(0.0)) for rank in ranks)
+    fused = words.join(meaning, hit, "full").withColumn("fusion_score", score)
+    best = top_per_key(fused, ["question_id"], count, F.desc("fusion_score"), "chunk_id")
+    return best.select("question_id", "rank_no", "chunk_id", "source_doc", *ranks, "fusion_score")
+
+
 def build_index(embedded: DataFrame) -> VectorIndex:
     """Group the vectors into cells of similar direction, without regard to any question."""
     vectors = checkpoint(embedded.select("chunk_id", "embedding"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from clickmere.jobs import enrichment as jobs
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators import evaluation, prompts
-from clickmere.operators.enrichment import backlog, checked_verdicts, graded_verdicts
-from clickmere.operators.keywords import keyword_context
+from clickmere.operators.enrichment import backlog
+from clickmere.operators.keywords import event_contexts, keyword_context
 from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
+from clickmere.schemas import SCORED_COLUMNS
 from clickmere.sources.inputs import read_input
 
 
@@ -29,6 +30,13 @@ def rag_prompts(
     return prompts.for_rag(views.anomalies(spark, data_dir), F.lit(context))
 
 
+def incident_rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retrieval-augmented prompt for every anomaly, with context found by its own terms."""
+    anomalies, chunks = views.anomalies(spark, data_dir), views.chunks(spark, data_dir)
+    with_context = event_contexts(anomalies, chunks, keep=SCORED_COLUMNS)
+    return prompts.for_rag(with_context, F.col("rag_context"))
+
+
 def judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grading prompt for every valid retrieval-augmented answer."""
     return prompts.for_judge(views.rag_insights(spark, data_dir))
@@ -98,6 +106,12 @@ def rag_citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.check_citations(views.rag_insights(spark, data_dir), chunks)
 
 
+def knowledge_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is shown to the model and cited, to find those that nobody needs."""
+    chunks = read_input(spark, data_dir, "knowledge_chunks")
+    return evaluation.document_usage(views.rag_insights(spark, data_dir), chunks)
+
+
 def judge_quality_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the judge's verdicts and publish them with an overall score, best first."""
     verdicts, answers = views.judge_responses(spark, data_dir), views.rag_insights(spark, data_dir)
@@ -109,6 +123,11 @@ def judge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.quality_summary(views.quality(spark, data_dir))
 
 
+def judge_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each judge model grades the same answer alike, and so how much one verdict means."""
+    return evaluation.regrading_consistency(views.verdicts(spark, data_dir))
+
+
 def quality_by_source_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judged quality per cited document, to find those behind weak or hallucinated answers."""
     return evaluation.quality_by_document(views.quality(spark, data_dir))
@@ -116,5 +135,5 @@ def quality_by_source_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's stated confidence predicts the quality that the judge finds."""
-    verdicts = graded_verdicts(checked_verdicts(views.judge_responses(spark, data_dir)))
-    return evaluation.calibration(views.rag_insights(spark, data_dir), verdicts)
+    answers, verdicts = views.rag_insights(spark, data_dir), views.verdicts(spark, data_dir)
+    return evaluation.calibration(answers, verdicts)

@@ -3,7 +3,7 @@
 from string import Formatter
 
 from clickmere.operators import prompts
-from clickmere.plans.knowledge_sql import CONTEXT_BLOCK
+from clickmere.plans.knowledge_sql import CONTEXT_BLOCK, EVENT_CONTEXTS
 from clickmere.plans.views_sql import (
     ANOMALIES,
     CHECKED_RESPONSES,
@@ -11,6 +11,7 @@ from clickmere.plans.views_sql import (
     QUALITY,
     RAG_INSIGHTS,
     RUN_TIME,
+    VALID_VERDICTS,
     stripped,
 )
 
@@ -47,6 +48,10 @@ RAG_PROMPTS = rf"""
     SELECT *, {_filled(prompts.RAG_TEMPLATE)} AS prompt
     FROM (SELECT *, coalesce((FROM context), '') AS rag_context FROM ({_EVENT_BLOCKS}))"""
 
+INCIDENT_RAG_PROMPTS = f"""
+    SELECT event_id, event_block, rag_context, {_filled(prompts.RAG_TEMPLATE)} AS prompt
+    FROM ({_EVENT_BLOCKS}) JOIN ({EVENT_CONTEXTS}) USING (event_id)"""
+
 JUDGE_PROMPTS = rf"""
     SELECT *, {_filled(prompts.JUDGE_TEMPLATE)} AS prompt
     FROM (
@@ -121,6 +126,28 @@ RAG_CITATION_CHECK = rf"""
             IF starts_with(line, 'Source: ')] AS shown
         FROM ({RAG_INSIGHTS}))"""
 
+KNOWLEDGE_USAGE = rf"""
+    WITH answers AS MATERIALIZED ({RAG_INSIGHTS}),
+    lines AS (SELECT response_id, unnest(string_split(rag_context, E'\n')) AS line FROM answers)
+    SELECT source_doc, count(*) AS chunks,
+        (SELECT count(DISTINCT response_id) FROM lines WHERE line = 'Source: ' || source_doc)
+            AS times_shown,
+        (SELECT count(*) FROM answers WHERE source_document = source_doc) AS times_cited,
+        (SELECT max(enrichment_ts) FROM answers WHERE source_document = source_doc) AS last_cited_ts
+    FROM knowledge_chunks GROUP BY source_doc"""
+
+JUDGE_CONSISTENCY = f"""
+    SELECT judge_model, count(*) AS regraded_answers, avg(spread) AS avg_quality_spread,
+        max(spread) AS max_quality_spread, avg((findings = 1)::INT) AS hallucination_agreement
+    FROM (
+        SELECT judge_model, max(overall) - min(overall) AS spread,
+            count(DISTINCT hallucination_detected) AS findings
+        FROM (
+            SELECT *, round((relevance + groundedness + completeness) / 3, 2) AS overall
+            FROM ({VALID_VERDICTS}))
+        GROUP BY judge_model, response_id HAVING count(*) > 1)
+    GROUP BY judge_model"""
+
 JUDGE_QUALITY_EVAL = f"{QUALITY} ORDER BY overall_quality_score DESC, judge_id"
 
 JUDGE_SUMMARY = f"""

@@ -9,7 +9,7 @@ from clickmere.functions.numbers import read_double
 from clickmere.jobs import events as jobs
 from clickmere.jobs.workflows import run_hourly_ingest
 from clickmere.lakehouse import Lakehouse
-from clickmere.operators import cleansing, duplication, lateness
+from clickmere.operators import cleansing, duplication, lateness, offsets
 from clickmere.operators.messages import schema_drift
 from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
@@ -149,7 +149,12 @@ def ingest_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic partition limits of 1 to 120 minutes would lose."""
-    return lateness.losses_by_limit(views.parsed_messages(spark, data_dir), [1, 5, 30, 120])
+    return offsets.losses_by_limit(views.parsed_messages(spark, data_dir), [1, 5, 30, 120])
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets missing from each topic partition: messages that may be lost before ingest."""
+    return offsets.offset_gaps(read_input(spark, data_dir, "topic_messages"))
 
 
 def monitor_history_backfill(

@@ -149,6 +149,16 @@ LATENESS_LIMIT_AUDIT = f"""
         FROM ({PARSED_MESSAGES}) WHERE timestamp IS NOT NULL)
     GROUP BY ALL"""
 
+TOPIC_OFFSET_GAPS = """
+    SELECT msg_partition, count(*) AS messages, min(msg_offset) AS first_offset,
+        max(msg_offset) AS last_offset,
+        last_offset - first_offset + 1 - messages AS missing_offsets,
+        count(*) FILTER (step > 1) AS gaps, coalesce(max(step) - 1, 0) AS longest_gap
+    FROM (
+        SELECT *, lead(msg_offset) OVER in_order - msg_offset AS step FROM topic_messages
+        WINDOW in_order AS (PARTITION BY msg_partition ORDER BY msg_offset))
+    GROUP BY msg_partition"""
+
 MONITOR_HISTORY_BACKFILL = f"""
     WITH runs AS (
         SELECT to_timestamp(epoch(TIMESTAMP '2025-04-08 00:30:15') + range * 3600) AS run_time

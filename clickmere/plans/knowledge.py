@@ -10,6 +10,7 @@ from clickmere.jobs import knowledge as jobs
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators import keywords, semantic, tfidf
 from clickmere.operators.clustering import topic_clusters
+from clickmere.operators.similarity import rank_by_vector
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
 from clickmere.sources.inputs import read_input
@@ -94,6 +95,14 @@ def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_search_results(Lakehouse.scratch(spark), questions, embedded)
 
 
+def embedding_full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole knowledge base ranked by meaning against the question saved last, best first."""
+    question = views.embedded_questions(spark, data_dir).orderBy(F.desc("question_id")).first()
+    text, vector = (question.query_text, question.embedding) if question else ("", [])
+    ranking = rank_by_vector(views.embedded(spark, data_dir), vector)
+    return ranking.select(F.lit(text).alias("query_text"), "*").where(F.lit(question is not None))
+
+
 def approx_embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a vector index, then answer the saved questions from a small part of it each."""
     lake = Lakehouse.scratch(spark)
@@ -111,12 +120,19 @@ def semantic_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question by question, how far word search and embedding search agree."""
     questions = read_input(spark, data_dir, "search_questions")
-    by_meaning = semantic.search(
-        views.embedded_questions(spark, data_dir), views.embedded(spark, data_dir)
-    )
-    return semantic.method_overlap(questions, tfidf_batch_search(spark, data_dir), by_meaning)
+    return semantic.method_overlap(questions, *_results_of_both_methods(spark, data_dir))
+
+
+def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best chunks for each saved question by words and by meaning together."""
+    return semantic.fuse_rankings(*_results_of_both_methods(spark, data_dir))
 
 
 def embedding_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks grouped into sixteen topics by meaning, to browse and to narrow searches."""
     return topic_clusters(views.embedded(spark, data_dir))
+
+
+def _results_of_both_methods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    questions, embedded = views.embedded_questions(spark, data_dir), views.embedded(spark, data_dir)
+    return tfidf_batch_search(spark, data_dir), semantic.search(questions, embedded)

@@ -18,7 +18,8 @@ KNOWLEDGE_BASE_BUILD = rf"""
             [s FOR s IN [{stripped("p")} FOR p IN string_split(text, E'\n\n')] IF s <> ''] AS todo
         FROM ({_DOCUMENTS})
         UNION ALL
-        SELECT source_doc, doc_type, if(fits, concat_ws(E'\n\n', nullif(open, ''), todo[1]), todo[1]),
+        SELECT source_doc, doc_type,
+            if(fits, concat_ws(E'\n\n', nullif(open, ''), todo[1]), todo[1]),
             if(fits, done, list_append(done, open)), todo[2:]
         FROM (SELECT *, length(open) + length(todo[1]) <= 900 AS fits FROM packing)
         WHERE len(todo) > 0)
@@ -59,8 +60,9 @@ RETRIEVAL_TERMS = f"""
         SELECT query_terms, count(*) AS chunks, count(DISTINCT source_doc) AS docs
         FROM ({_CHUNKS_PER_TERM_LIST}) GROUP BY query_terms) USING (query_terms)"""
 
-INCIDENT_CONTEXT_RETRIEVE = rf"""
-    SELECT event_id, coalesce(len(docs), 0) AS matching_docs, coalesce(docs[:3], []) AS source_docs,
+EVENT_CONTEXTS = rf"""
+    SELECT event_id, value, anomaly_flag, coalesce(len(docs), 0) AS matching_docs,
+        coalesce(docs[:3], []) AS source_docs,
         coalesce(array_to_string(blocks[:3], E'\n\n'), '') AS rag_context
     FROM ({_SEARCHES}) LEFT JOIN (
         SELECT query_terms, list(source_doc ORDER BY source_doc) AS docs,
@@ -68,7 +70,10 @@ INCIDENT_CONTEXT_RETRIEVE = rf"""
         FROM (
             SELECT query_terms, source_doc, arg_min({CONTEXT_BLOCK}, chunk_index) AS block
             FROM ({_CHUNKS_PER_TERM_LIST}) GROUP BY ALL)
-        GROUP BY query_terms) USING (query_terms)
+        GROUP BY query_terms) USING (query_terms)"""
+
+INCIDENT_CONTEXT_RETRIEVE = f"""
+    SELECT event_id, matching_docs, source_docs, rag_context FROM ({EVENT_CONTEXTS})
     WHERE anomaly_flag = -1 AND value >= 60"""
 
 
@@ -135,6 +140,10 @@ _ALL_SIMILARITIES = f"""
 
 EMBEDDING_SEARCH = f"SELECT * FROM ({_ALL_SIMILARITIES}) WHERE rank_no <= 10"
 
+EMBEDDING_FULL_RANKING = f"""
+    SELECT query_text, chunk_id, source_doc, doc_type, chunk_text, cosine_similarity
+    FROM ({_ALL_SIMILARITIES}) QUALIFY question_id = max(question_id) OVER ()"""
+
 SEMANTIC_CONTEXT_RETRIEVE = rf"""
     SELECT question_id, list(chunk_id ORDER BY rank_no)[:3] AS chunk_ids,
         arg_min(cosine_similarity, rank_no) AS best_similarity,
@@ -156,3 +165,15 @@ SEARCH_METHOD_OVERLAP = f"""
     LEFT JOIN ({TFIDF_BATCH_SEARCH}) AS words USING (question_id)
     LEFT JOIN ({EMBEDDING_SEARCH}) AS meaning USING (question_id)
     GROUP BY question_id"""
+
+HYBRID_SEARCH = f"""
+    SELECT question_id, row_number() OVER (
+            PARTITION BY question_id ORDER BY fusion_score DESC, chunk_id)::INT AS rank_no,
+        * EXCLUDE (question_id)
+    FROM (
+        SELECT question_id, chunk_id, source_doc, words.rank_no AS word_rank,
+            meaning.rank_no AS meaning_rank,
+            coalesce(1 / (60 + word_rank), 0) + coalesce(1 / (60 + meaning_rank), 0) AS fusion_score
+        FROM ({TFIDF_BATCH_SEARCH}) AS words
+        FULL JOIN ({EMBEDDING_SEARCH}) AS meaning USING (question_id, chunk_id, source_doc))
+    QUALIFY rank_no <= 10"""

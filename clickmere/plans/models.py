@@ -3,16 +3,25 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmere.jobs import scoring
 from clickmere.jobs.scoring import PINNED_VERSION
 from clickmere.lakehouse import Lakehouse
-from clickmere.operators.forest import compare_versions, with_features
+from clickmere.operators.forest import with_features
+from clickmere.operators.forest_reports import anomaly_causes, compare_versions
+from clickmere.operators.isolation_trees import FEATURES
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
 from clickmere.sources.inputs import read_input
 
 
+def silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature vector of every usable Silver event, as the anomaly models see it."""
+    events = with_features(views.silver(spark, data_dir))
+    return events.select("event_id", *FEATURES, F.array(*FEATURES).alias("features_array"))
+
+
 def forest_train_register(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -27,7 +36,8 @@ def gold_batch_inference(
 ) -> DataFrame:
     """Publish the score and flag that a registered forest gives each Silver event."""
     silver, registry = views.silver(spark, data_dir), read_input(spark, data_dir, "forest_nodes")
-    return scoring.publish_predictions(Lakehouse.scratch(spark), silver, registry, run_time, version)
+    lake = Lakehouse.scratch(spark)
+    return scoring.publish_predictions(lake, silver, registry, run_time, version)
 
 
 def gold_recent_fit_score(
@@ -51,6 +61,14 @@ def model_version_comparison(
     return compare_versions(with_features(views.silver(spark, data_dir)), registry, pinned)
 
 
+def anomaly_feature_causes(
+    spark: SparkSession, data_dir: str, version: int = PINNED_VERSION
+) -> DataFrame:
+    """Whether each anomaly is flagged for its value or for its time; the latter means retrain."""
+    registry = read_input(spark, data_dir, "forest_nodes")
+    return anomaly_causes(with_features(views.silver(spark, data_dir)), registry, version)
+
+
 def anomaly_label_classifier(
     spark: SparkSession, data_dir: str, training_end: datetime = datetime(2025, 3, 10, tzinfo=UTC)
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results of ``plans.models`` that registered forests determine."""
+"""DuckDB statements of the results of ``plans.models`` that involve no training."""
 
 from clickmere.plans.views_sql import SILVER
 
@@ -39,6 +39,11 @@ def forest_scores(events: str, is_wanted_version: str) -> str:
         ) USING (value, timestamp_unix)"""
 
 
+SILVER_FEATURES = f"""
+    SELECT event_id, value, floor(epoch_us(timestamp) / 1e6)::BIGINT AS timestamp_unix,
+        [value, timestamp_unix] AS features_array
+    FROM ({SILVER}) WHERE isfinite(value)"""
+
 GOLD_BATCH_INFERENCE = f"""
     SELECT event_id, event_type, timestamp, value, timestamp_unix, anomaly_score,
         if(anomaly_score < 0, -1, 1) AS anomaly_flag
@@ -55,3 +60,15 @@ MODEL_VERSION_COMPARISON = f"""
             AS pinned
         FROM ({forest_scores(SILVER, "true")}))
     WHERE model_version <> 9 GROUP BY ALL"""
+
+_AT_USUAL_VALUE = f"""
+    SELECT event_id, timestamp, quantile_disc(value, 0.5) OVER (PARTITION BY event_type) AS value
+    FROM ({SILVER}) AS silver WHERE isfinite(silver.value)"""
+
+ANOMALY_FEATURE_CAUSES = f"""
+    SELECT event_id, event_type, seen.value, seen.anomaly_score, usual.value AS usual_value,
+        usual.anomaly_score AS score_at_usual_value,
+        if(usual.anomaly_score < 0, 'timestamp', 'value') AS cause
+    FROM ({GOLD_BATCH_INFERENCE}) AS seen
+    JOIN ({forest_scores(_AT_USUAL_VALUE, "model_version = 9")}) AS usual USING (event_id)
+    WHERE anomaly_flag = -1"""

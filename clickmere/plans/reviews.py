@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmere.jobs import reviews as jobs
 from clickmere.jobs.workflows import run_answers_to_impact
 from clickmere.lakehouse import Lakehouse
-from clickmere.operators import reviews
+from clickmere.operators import review_reports as reports
 from clickmere.operators.impact import incident_totals
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
@@ -48,7 +48,8 @@ def review_queue_top_up(
     """Add newly explained risky anomalies to the stored queue; returns the added reviews."""
     answers = views.rag_insights(spark, data_dir)
     added = jobs.top_up_queue(_lake_with_queue(spark, data_dir), answers, run_time)
-    return added.select("event_id", "response_id", "review_id", "risk_level", "confidence", *_REVIEW)
+    ids = ["event_id", "response_id", "review_id"]
+    return added.select(*ids, "risk_level", "confidence", *_REVIEW)
 
 
 def review_auto_decide(
@@ -70,25 +71,40 @@ def pending_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pending reviews, numbered in working order: urgent first, then the oldest."""
     shown = [*_FINDING, "recommended_action", "review_priority", "review_created_ts"]
     queue = _queue(spark, data_dir).select("review_id", "review_status", *shown)
-    return reviews.in_working_order(queue).select("review_id", "queue_position", *shown)
+    return reports.in_working_order(queue).select("review_id", "queue_position", *shown)
 
 
 def review_turnaround(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """How long reviews have waited or took to decide, by priority and status."""
-    return reviews.turnaround(_queue(spark, data_dir), run_time)
+    return reports.turnaround(_queue(spark, data_dir), run_time)
+
+
+def review_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews opened, closed and left open per day and priority, to see if analysts keep up."""
+    return reports.daily_backlog(_queue(spark, data_dir))
+
+
+def outdated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending reviews whose event is no longer an anomaly, and which analysts can put aside."""
+    return reports.cleared_since_queued(_queue(spark, data_dir), views.current(spark, data_dir))
+
+
+def auto_decision_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often analysts decide as the automatic rule would, to tell where it can be trusted."""
+    return reports.agreement_with_rule(_queue(spark, data_dir))
 
 
 def review_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related reviews bundled into cases, so that an analyst handles each incident once."""
-    return reviews.case_groups(_queue(spark, data_dir))
+    return reports.case_groups(_queue(spark, data_dir))
 
 
 def anomaly_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per anomaly that traces it through scoring, explanation, judging and review."""
     names = ("scored_events", "insight_responses", "judge_responses", "review_queue")
-    return reviews.audit_trail(*(read_input(spark, data_dir, name) for name in names))
+    return reports.audit_trail(*(read_input(spark, data_dir, name) for name in names))
 
 
 def business_impact_build(
@@ -108,7 +124,8 @@ def ops_assistant_context(
     spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION
 ) -> DataFrame:
     """The impact report as pages of fifty reviews; a prompt per page is stored beside them."""
-    pages = jobs.publish_ops_prompts(Lakehouse.scratch(spark), views.impact(spark, data_dir), question)
+    impact = views.impact(spark, data_dir)
+    pages = jobs.publish_ops_prompts(Lakehouse.scratch(spark), impact, question)
     return pages.drop("question", "prompt")
 
 

@@ -2,7 +2,7 @@
 
 from clickmere.operators.reviews import AUTO_ANALYST, AUTO_NOTES
 from clickmere.plans.enrichment_sql import LATEST_RAG_INSIGHTS
-from clickmere.plans.views_sql import ANOMALIES, RAG_INSIGHTS, RUN_TIME, utc_date
+from clickmere.plans.views_sql import ANOMALIES, CURRENT, RAG_INSIGHTS, RUN_TIME, utc_date
 
 _FINDING = "event_id, risk_level, confidence, related_incident"
 _REVIEW = (
@@ -84,6 +84,35 @@ REVIEW_TURNAROUND = f"""
             FROM review_queue)
         GROUP BY ALL)"""
 
+REVIEW_BACKLOG_DAILY = f"""
+    WITH lives AS (
+        SELECT review_priority, {utc_date("review_created_ts")} AS first_day,
+            if(review_status = 'pending', NULL, greatest(first_day, {utc_date("reviewed_ts")}))
+                AS last_day
+        FROM review_queue)
+    SELECT review_priority, queue_date, count(*) FILTER (first_day = queue_date) AS opened,
+        count(*) FILTER (last_day = queue_date) AS closed,
+        count(*) FILTER (last_day IS NULL OR last_day > queue_date) AS open_reviews
+    FROM (SELECT DISTINCT review_priority, unnest([first_day, last_day]) AS queue_date FROM lives)
+    JOIN lives USING (review_priority) WHERE first_day <= queue_date GROUP BY ALL"""
+
+OUTDATED_REVIEWS = f"""
+    SELECT review_id, event_id, review_priority, review_queue.anomaly_score AS queued_score,
+        latest.anomaly_score, run_id, inference_ts
+    FROM review_queue JOIN ({CURRENT}) AS latest USING (event_id)
+    WHERE review_status = 'pending' AND latest.anomaly_flag <> -1"""
+
+AUTO_DECISION_AGREEMENT = f"""
+    SELECT llm_model, risk_level, count(*) AS decided_reviews,
+        count(*) FILTER (review_status = 'approved') AS approved,
+        count(*) FILTER (review_status = 'escalated') AS escalated,
+        count(*) FILTER (review_status = 'dismissed') AS dismissed,
+        if(risk_level = 'high', escalated, approved) / decided_reviews AS agreement_rate
+    FROM review_queue
+    WHERE review_status IN ('approved', 'escalated', 'dismissed')
+        AND risk_level IN ('high', 'medium') AND reviewed_by IS DISTINCT FROM '{AUTO_ANALYST}'
+    GROUP BY llm_model, risk_level"""
+
 REVIEW_CASE_GROUPS = f"""
     WITH RECURSIVE
     memberships AS (

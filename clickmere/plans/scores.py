@@ -5,8 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmere.jobs.scoring import append_scores, scored_history
-from clickmere.lakehouse import Lakehouse
 from clickmere.operators import distributions, labels, scores
 from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
@@ -49,6 +47,11 @@ def inference_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.run_metrics(_scored(spark, data_dir))
 
 
+def rerun_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many earlier verdicts each rerun overturned, to see how stable the flags are."""
+    return scores.rerun_changes(_scored(spark, data_dir))
+
+
 def anomaly_spike_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of hours with twice the expected share of anomalies: candidate incidents."""
     return scores.spike_periods(views.current(spark, data_dir))
@@ -106,15 +109,5 @@ def score_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scored_append_once(
-    spark: SparkSession, data_dir: str, labelled_from: datetime = datetime(2025, 3, 3, tzinfo=UTC)
-) -> DataFrame:
-    """Load the history in two overlapping appends, of which only the second has ``true_label``."""
-    lake, scored = Lakehouse.scratch(spark), _scored(spark, data_dir)
-    append_scores(lake, scored.where(F.col("inference_ts") < labelled_from).drop("true_label"))
-    append_scores(lake, scored)
-    return scored_history(lake).select("run_id", *SCORED_COLUMNS, "true_label", "inference_ts")
-
-
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "scored_events")

@@ -38,6 +38,18 @@ INFERENCE_RUN_METRICS = """
     FROM (SELECT *, count(*) AS copies FROM scored_events GROUP BY ALL)
     GROUP BY run_id ORDER BY 2 DESC, 1 DESC"""
 
+RERUN_FLAG_CHANGES = f"""
+    SELECT run_id, count(*) AS rescored_events,
+        count(*) FILTER (anomaly_flag = -1 AND previous.anomaly_flag <> -1) AS newly_flagged,
+        count(*) FILTER (anomaly_flag <> -1 AND previous.anomaly_flag = -1) AS cleared,
+        avg(abs(anomaly_score - previous.anomaly_score)) AS mean_score_change
+    FROM (
+        SELECT later.*, arg_max(earlier, (earlier.inference_ts, earlier.run_id)) AS previous
+        FROM {_PREDICTIONS} AS later JOIN {_PREDICTIONS} AS earlier USING (event_id)
+        WHERE (earlier.inference_ts, earlier.run_id) < (later.inference_ts, later.run_id)
+        GROUP BY ALL)
+    GROUP BY run_id"""
+
 ANOMALY_SPIKE_PERIODS = f"""
     WITH events AS (SELECT *, epoch({floored("timestamp", 3600)}) AS hour FROM ({CURRENT})),
     spikes AS (
@@ -130,9 +142,3 @@ SCORE_FEATURE_JOIN = f"""
     SELECT run_id, event.event_id, prediction.event_id AS matched_event_id, value, timestamp_unix,
         prediction.anomaly_score, prediction.anomaly_flag
     FROM featured AS event JOIN featured AS prediction USING (run_id, value, timestamp_unix)"""
-
-SCORED_APPEND_ONCE = f"""
-    SELECT run_id, event_id, event_type, timestamp, value, anomaly_score, anomaly_flag,
-        if(inference_ts < TIMESTAMPTZ '2025-03-03 00:00:00+00', NULL, true_label) AS true_label,
-        inference_ts
-    FROM {_PREDICTIONS}"""

@@ -77,10 +77,15 @@ def rag_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.as_rag_insights(_anomaly_answers(spark, data_dir, "rag"))
 
 
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judge's valid verdicts, whatever answer they concern."""
+    return enrichment.graded_verdicts(enrichment.checked_verdicts(judge_responses(spark, data_dir)))
+
+
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid verdicts on those answers."""
-    verdicts, answers = judge_responses(spark, data_dir), rag_insights(spark, data_dir)
-    return enrichment.as_quality_scores(enrichment.answer_verdicts(verdicts, answers))
+    """The valid verdicts on valid retrieval-augmented answers about anomalies."""
+    raw, answers = judge_responses(spark, data_dir), rag_insights(spark, data_dir)
+    return enrichment.as_quality_scores(enrichment.answer_verdicts(raw, answers))
 
 
 def impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.cleansing import cleanse, valid_events
-from clickmere.operators.forest import (
-    ForestScorer,
-    newest_version,
-    registered_forest,
-    with_features,
-)
+from clickmere.operators.forest import load_scorer, newest_version, with_features
 from clickmere.operators.lateness import LATENESS_LIMIT, arrived_late, traffic_windows
 from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import is_anomalous
@@ -125,17 +120,15 @@ def rows_lost_to_watermark(query: StreamingQuery) -> int:
 def start_anomaly_alerts(
     lake: Lakehouse, messages: DataFrame, registry: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an alert for each message that the newest forest, as of the start, finds anomalous."""
-    version = newest_version(registry)
-    scorer = ForestScorer(registered_forest(registry, version), "model_version")
+    """Append an alert for each message that the newest forest at the start finds anomalous."""
+    score = load_scorer(registry, newest_version(registry))
 
     def store(rows: DataFrame, batch: str) -> None:
-        anomalies = scorer.score(rows).where(is_anomalous())
+        anomalies = score(rows).where(is_anomalous())
         alerts = anomalies.select(*POSITION_COLUMNS, *EVENT_COLUMNS, "anomaly_score")
         lake.anomaly_alerts.append(alerts, batch)
 
     events = with_features(valid_events(_raw_events(messages)))
-    events = events.withColumn("model_version", F.lit(version))
     return start_stream(lake, "anomaly_alerts", events, store, interval)
 
 

@@ -5,8 +5,8 @@ import pytest
 from clickmere.jobs import reviews as jobs
 from clickmere.jobs import workflows
 from clickmere.jobs.enrichment import enrich_with_context
-from clickmere.operators import impact, reviews
-from clickmere.operators.scores import current_anomalies
+from clickmere.operators import impact, review_reports, reviews
+from clickmere.operators.scores import current_anomalies, current_scores
 from tests.rows import NOW, answer, at, prediction, response, tuples
 
 
@@ -125,4 +125,37 @@ def test_cases_follow_chains_of_events_and_same_day_citations(frame, many_partit
     ]
     chained = [(name, "a", 5) for name in "abcde"]
     alone = [(name, name, 1) for name in ("empty 1", "empty 2", "next day")]
-    assert tuples(reviews.case_groups(frame("review_queue", rows))) == chained + alone
+    assert tuples(review_reports.case_groups(frame("review_queue", rows))) == chained + alone
+
+
+def test_the_backlog_never_closes_a_review_before_it_opens(frame):
+    rows = [
+        review("waiting", reviewed_ts=at(days=1)),
+        review("decided", review_status="approved", reviewed_ts=at(days=3)),
+        review("undated", review_status="dismissed"),
+        review("misdated", review_status="approved", reviewed_ts=at(days=-5)),
+    ]
+    found = review_reports.daily_backlog(frame("review_queue", rows))
+    assert tuples(found, "queue_date", "opened", "closed", "open_reviews") == [
+        (NOW.date(), 4, 2, 2),
+        (at(days=3).date(), 0, 1, 1),
+    ]
+
+
+def test_only_a_later_normal_score_makes_a_pending_review_outdated(frame):
+    scored = [prediction("cleared"), prediction("cleared", 0.2, run=1), prediction("flagged")]
+    rows = [review(name) for name in ("cleared", "flagged", "never scored")]
+    rows += [review("decided", event_id="cleared", review_status="approved")]
+    current = current_scores(frame("scored_events", scored))
+    found = review_reports.cleared_since_queued(frame("review_queue", rows), current)
+    assert tuples(found, "review_id", "anomaly_score", "run_id") == [("cleared", 0.2, "run-1")]
+
+
+def test_the_automatic_rule_does_not_count_as_agreeing_with_itself(frame):
+    decisions = [("escalated", None), ("dismissed", "ana"), ("escalated", reviews.AUTO_ANALYST)]
+    rows = [
+        review(str(i), risk_level="high", review_status=status, reviewed_by=analyst)
+        for i, (status, analyst) in enumerate([*decisions, ("pending", "")])
+    ]
+    found = review_reports.agreement_with_rule(frame("review_queue", rows))
+    assert tuples(found, "decided_reviews", "agreement_rate") == [(2, 0.5)]

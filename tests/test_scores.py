@@ -28,12 +28,19 @@ def test_only_the_latest_run_decides_what_is_an_anomaly(frame):
 
 def test_appends_never_repeat_or_change_stored_predictions(frame, lake):
     first = prediction("a", label=1, event_type="")
-    both = frame("scored_events", [first, first, prediction("a", run=1, label=0, event_type="a/b ")])
+    later = [prediction("a", run=1, label=0, event_type="a/b "), prediction("a", run=2)]
+    later += [prediction("a", run=3, event_type="ü" * 300)]
+    both = frame("scored_events", [first, first, *later])
     scoring.append_scores(lake, frame("scored_events", [first]).drop("true_label"))
     for _ in range(2):
         scoring.append_scores(lake, both)
     found = tuples(scoring.scored_history(lake), "run_id", "event_type", "true_label")
-    assert found == [("run-0", "", None), ("run-1", "a/b ", 0)]
+    assert found == [
+        ("run-0", "", None),
+        ("run-1", "a/b ", 0),
+        ("run-2", "click", None),
+        ("run-3", "ü" * 300, None),
+    ]
 
 
 def test_spikes_continue_over_midnight_and_end_at_a_quiet_or_empty_hour(frame):

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from clickmere.jobs import events as jobs
-from clickmere.operators import cleansing, duplication, lateness
+from clickmere.operators import cleansing, duplication, lateness, offsets
 from clickmere.operators.messages import parse_messages
 from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, message, payload, records, tuples
@@ -126,17 +126,25 @@ def test_the_backfill_equals_replaying_every_run(frame, lake):
 
 
 def test_the_high_mark_is_carried_between_blocks_of_offsets(frame, monkeypatch):
-    monkeypatch.setattr(lateness, "OFFSETS_PER_BLOCK", 16)
+    monkeypatch.setattr(offsets, "OFFSETS_PER_BLOCK", 16)
     chance = random.Random(3)
     minutes = [i + chance.choice([0, 0, 0, -2, -6, 9]) for i in range(120)]
     rows = [message(i * 3, payload(timestamp=at(minutes=m))) for i, m in enumerate(minutes)]
     rows += [message(0, payload(), partition=1), message(1, None, partition=2)]
-    found = lateness.losses_by_limit(parse_messages(frame("topic_messages", rows)), [1, 5])
+    found = offsets.losses_by_limit(parse_messages(frame("topic_messages", rows)), [1, 5])
 
     def lost(limit):
         return sum(m < max(minutes[: i + 1]) - limit for i, m in enumerate(minutes))
 
-    assert tuples(found) == [(0, 1, 120, lost(1)), (0, 5, 120, lost(5)), (1, 1, 1, 0), (1, 5, 1, 0)]
+    busy, quiet = [(0, 1, 120, lost(1)), (0, 5, 120, lost(5))], [(1, 1, 1, 0), (1, 5, 1, 0)]
+    assert tuples(found) == busy + quiet
+
+
+def test_offset_gaps_are_found_within_and_between_blocks(frame, monkeypatch):
+    monkeypatch.setattr(offsets, "OFFSETS_PER_BLOCK", 4)
+    rows = [message(offset, None) for offset in (2, 3, 4, 6, 7, 21)]
+    found = offsets.offset_gaps(frame("topic_messages", rows + [message(9, None, partition=1)]))
+    assert tuples(found) == [(0, 6, 2, 21, 14, 2, 13), (1, 1, 9, 9, 0, 0, 0)]
 
 
 def test_distinct_ids_are_estimated_within_five_percent(spark):
