@@ -1,4 +1,8 @@
-"""The command line: ``python -m clickmere <command> --help``."""
+"""The command line: ``python -m clickmere <command> --help``.
+
+Each command is a function that wires jobs to the tables of one lakehouse. Its parameters are
+the command's options, and a DataFrame that it returns is printed.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,17 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from clickmere.commands import COMMANDS
+from clickmere.cli import answers, events, knowledge, scoring, tables
 from clickmere.lakehouse import Lakehouse
 from clickmere.plans.catalog import named_queries
 from clickmere.session import build_session
 
+COMMANDS = [
+    command
+    for module in (tables, events, scoring, knowledge, answers)
+    for command in module.COMMANDS
+]
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -21,12 +31,16 @@ def _instant(text: str) -> datetime:
 
 _OPTIONS = {
     "lake": {"help": "root folder of the lakehouse"},
-    "data": {"help": "folder of the input tables"},
+    "data": {"help": "folder of the input tables; for a query also the root of a lakehouse"},
     "documents": {"help": "folder tree of Markdown files"},
     "output": {"help": "Parquet folder to create"},
     "run_time": {"type": _instant, "default": "now", "help": "ISO 8601, in UTC if without zone"},
     "interval": {"help": 'time between micro-batches, such as "1 minute"'},
+    "first_run": {"type": _instant, "help": "time of the earliest run to add"},
+    "runs": {"type": int, "help": "number of runs to add"},
+    "training_end": {"type": _instant, "help": "time of the first event not to learn from"},
     "version": {"type": int},
+    "newest_by": {"help": "column to sort by, greatest first"},
     "dimensions": {"type": int, "help": "length of the model's embeddings"},
 }
 

@@ -44,17 +44,18 @@ def refresh_knowledge_base(lake: Lakehouse, files: DataFrame, run_time: datetime
 
 def publish_tfidf_index(lake: Lakehouse, chunks: DataFrame) -> DataFrame:
     """Replace the table of hashed TF-IDF vectors, keep the fitted weights, and return it."""
-    weights = tfidf.fit_bucket_weights(chunks)
-    vectors = lake.chunk_vectors.replace(tfidf.with_hashed_vectors(chunks.drop("created_at"), weights))
-    fitted = lake.spark.createDataFrame(pa.table({"idf": [weights]}))
-    lake.bucket_weights.replace(fitted.withColumn("vectors_version", F.lit(lake.chunk_vectors.version())))
+    index = tfidf.hashed_index(chunks.drop("created_at"))
+    vectors = lake.chunk_vectors.replace(index.vectors)
+    fitted = {"idf": [index.bucket_weights], "vectors_version": [lake.chunk_vectors.version()]}
+    lake.bucket_weights.replace(lake.spark.createDataFrame(pa.table(fitted)))
     return vectors
 
 
 def search_tfidf_index(lake: Lakehouse, query: str) -> DataFrame:
     """All chunks of the published TF-IDF index by their similarity to ``query``, best first."""
     fitted = lake.bucket_weights.read().first()
-    return tfidf.rank_by_text(lake.chunk_vectors.read(fitted.vectors_version), fitted.idf, query)
+    vectors = lake.chunk_vectors.read(fitted.vectors_version)
+    return tfidf.rank_by_text(tfidf.HashedIndex(vectors, fitted.idf), query)
 
 
 def publish_embeddings(
@@ -83,7 +84,8 @@ def publish_vector_index(lake: Lakehouse, embedded: DataFrame) -> None:
     cells, members = semantic.build_index(embedded)
     order = ["cell", "chunk_id"]
     lake.index_members.replace(members.repartitionByRange(*order).sortWithinPartitions(*order))
-    lake.index_cells.replace(cells.withColumn("members_version", F.lit(lake.index_members.version())))
+    members_version = F.lit(lake.index_members.version())
+    lake.index_cells.replace(cells.withColumn("members_version", members_version))
 
 
 def stored_vector_index(lake: Lakehouse) -> semantic.VectorIndex:

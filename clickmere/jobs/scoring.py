@@ -30,8 +30,6 @@ log = logging.getLogger(__name__)
 # The registered forest that batch inference uses unless it is told otherwise.
 PINNED_VERSION = 9
 
-_FOLDER_NAME = r"\A[\w-]{1,64}\z"
-
 
 class NoTrainingData(ValueError):
     """No event has the features that a model needs."""
@@ -79,28 +77,16 @@ def publish_predictions(
 
 def record_predictions(lake: Lakehouse, predictions: DataFrame, run_time: datetime) -> None:
     """Add published predictions to the scored history, as the run of ``run_time``."""
-    stamps = {"inference_ts": F.lit(run_time), "run_id": F.lit(run_id_for("inference", run_time))}
-    append_scores(lake, predictions.select(*SCORED_COLUMNS).withColumns(stamps))
+    run_id = run_id_for("inference", run_time)
+    stamps = {"inference_ts": F.lit(run_time), "run_id": F.lit(run_id)}
+    rows = predictions.select(*SCORED_COLUMNS).withColumns(stamps)
+    lake.scored.append(rows, batch=run_id, new_columns=True)
 
 
 def append_scores(lake: Lakehouse, scored: DataFrame) -> None:
-    """Add the predictions that the scored history lacks. They may bring new columns.
-
-    An event type that cannot name a folder, such as an empty or very long one, is stored in a
-    column of its own instead, from where ``scored_history`` puts it back.
-    """
-    event_type = F.col("event_type")
-    fits = event_type.rlike(_FOLDER_NAME)
-    rows = distinct_predictions(scored).withColumns(
-        {"event_type": F.when(fits, event_type), "odd_event_type": F.when(~fits, event_type)}
-    )
-    lake.scored.append_missing(rows, ["run_id", "event_id"], new_columns=True)
-
-
-def scored_history(lake: Lakehouse) -> DataFrame:
-    """All predictions that ``append_scores`` has stored."""
-    event_type = F.coalesce("event_type", "odd_event_type")
-    return lake.scored.read().withColumn("event_type", event_type).drop("odd_event_type")
+    """Add the predictions that the scored history lacks. They may bring new columns."""
+    keys = ["run_id", "event_id"]
+    lake.scored.append_missing(distinct_predictions(scored), keys, new_columns=True)
 
 
 def label_recent_events(
@@ -159,6 +145,7 @@ def predict_harm(lake: Lakehouse, current: DataFrame, training_end: datetime) ->
     model = fit_harm_model(current.where(is_earlier))
     predicted = model.predict(current.where(~is_earlier))
 
+    roc_area = area_under_roc(predicted, F.col("harm_probability"))
     error = F.col("harm_probability") - F.col("true_label")
     entry = confirmed(predicted).agg(
         F.lit(training_end).alias("training_end"),
@@ -167,7 +154,7 @@ def predict_harm(lake: Lakehouse, current: DataFrame, training_end: datetime) ->
         F.lit(model.intercept).alias("intercept"),
         constant_map(model.weights, "double").alias("weights"),
         F.count("*").alias("held_out_rows"),
-        F.lit(area_under_roc(predicted, F.col("harm_probability"))).cast("double").alias("roc_area"),
+        F.lit(roc_area).cast("double").alias("roc_area"),
         F.avg(error * error).alias("mean_squared_error"),
     )
     lake.harm_models.append(entry, batch=run_id_for("harm", training_end))

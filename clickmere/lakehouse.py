@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from clickmere.operators.cleansing import latest_versions
 from clickmere.operators.lateness import combine_traffic
 from clickmere.session import shared_folder
 from clickmere.sources.files import Files
-from clickmere.sources.tables import Table
+from clickmere.sources.tables import FreelyPartitionedTable, Table
 
 
 class Lakehouse:
@@ -23,8 +22,8 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        def table(name: str, **layout) -> Table:
-            return Table(spark, f"{self.root}/{name}", **layout)
+        def table(name: str, kind: type[Table] = Table, **layout) -> Table:
+            return kind(spark, f"{self.root}/{name}", **layout)
 
         self.bronze = table("bronze_events")
         self.value_feed = table("value_feed")
@@ -41,7 +40,7 @@ class Lakehouse:
         self.harm_models = table("harm_models")
         self.predictions = table("gold_anomaly_predictions")
         self.recent_labels = table("gold_events_scored", partition_by=["event_type"])
-        self.scored = table("scored_events", partition_by=["event_type"])
+        self.scored = table("scored_events", FreelyPartitionedTable, partition_by=["event_type"])
 
         self.chunks = table("knowledge_chunks")
         self.chunk_changes = table("knowledge_chunk_changes")
@@ -63,7 +62,7 @@ class Lakehouse:
         self.quality = table("ai_quality_eval_metrics")
         self.quarantined_verdicts = table("quarantined_verdicts")
 
-        self.queue = table("human_review_queue")
+        self.queue = table("review_queue")
         self.quarantined_decisions = table("quarantined_decisions")
         self.impact = table("business_impact_metrics")
         self.ops_prompts = table("ops_assistant_prompts")
@@ -81,8 +80,8 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
-        """A new, empty lakehouse in the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/lakehouse-{uuid4().hex}")
+        """A new, empty lakehouse in the shared folder, which lasts as long as the application."""
+        return cls(spark, Files(spark, shared_folder(spark)).make_temporary_folder("lakehouse"))
 
     def tables(self) -> dict[str, Table]:
         """All tables, written or not, by the name of their folder."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, Tokenizer
@@ -19,31 +20,34 @@ from clickmere.session import checkpoint
 HASH_BUCKETS = 256
 
 
-def fit_bucket_weights(chunks: DataFrame) -> list[float]:
-    """The inverse document frequency of each hash bucket."""
-    if chunks.isEmpty():
-        return [0.0] * HASH_BUCKETS
-    return IDF(inputCol="counts").fit(_with_bucket_counts(chunks)).idf.toArray().tolist()
+class HashedIndex(NamedTuple):
+    """Chunks with their ``normalized_features``, and the weight of each bucket in those."""
 
+    vectors: DataFrame
+    bucket_weights: list[float]
 
-def with_hashed_vectors(chunks: DataFrame, bucket_weights: Sequence[float]) -> DataFrame:
-    """Add ``normalized_features``, the unit-length TF-IDF vector of ``chunk_text``."""
-    weigh = ElementwiseProduct(scalingVec=bucket_weights, inputCol="counts", outputCol="weighted")
-    scale = Normalizer(inputCol="weighted", outputCol="unit")
-    vectors = PipelineModel([weigh, scale]).transform(_with_bucket_counts(chunks))
-    return vectors.select(*chunks.columns, vector_to_array("unit").alias("normalized_features"))
 
+def hashed_index(chunks: DataFrame) -> HashedIndex:
+    """Vectorise each ``chunk_text`` by hashed term counts times inverse document frequency."""
+    counted = checkpoint(_with_bucket_counts(chunks))
+    if counted.isEmpty():
+        weights = [0.0] * HASH_BUCKETS
+    else:
+        weights = IDF(inputCol="counts").fit(counted).idf.toArray().tolist()
+    return HashedIndex(_with_unit_vectors(counted, weights), weights)
 
-def rank_by_text(vectors: DataFrame, bucket_weights: Sequence[float], query: str) -> DataFrame:
-    """All vectorised chunks by their ``cosine_similarity`` to ``query``, best first.
+
+def rank_by_text(index: HashedIndex, query: str) -> DataFrame:
+    """All indexed chunks by their ``cosine_similarity`` to ``query``, best first.
 
     Only the few buckets that the query uses enter the dot product, as constants.
     """
-    question = vectors.sparkSession.range(1, numPartitions=1).select(F.lit(query).alias("chunk_text"))
-    weights = with_hashed_vectors(question, bucket_weights).first().normalized_features
+    one_row = index.vectors.sparkSession.range(1, numPartitions=1)
+    asked = _with_bucket_counts(one_row.withColumn("chunk_text", F.lit(query)))
+    weights = _with_unit_vectors(asked, index.bucket_weights).first().normalized_features
     products = (F.col("normalized_features")[i] * w for i, w in enumerate(weights) if w)
     similarity = F.least(sum(products, F.lit(0.0)), F.lit(1.0))
-    return vectors.select(
+    return index.vectors.select(
         "chunk_id", "source_doc", "doc_type", "chunk_text", similarity.alias("cosine_similarity")
     ).orderBy(F.desc("cosine_similarity"), "chunk_id")
 
@@ -94,4 +98,15 @@ def search_by_words(questions: DataFrame, chunks: DataFrame, count: int) -> Data
 def _with_bucket_counts(chunks: DataFrame) -> DataFrame:
     split = Tokenizer(inputCol="chunk_text", outputCol="tokens")
     count = HashingTF(numFeatures=HASH_BUCKETS, inputCol="tokens", outputCol="counts")
-    return PipelineModel([split, count]).transform(chunks)
+    return PipelineModel([split, count]).transform(chunks).drop("tokens")
+
+
+def _with_unit_vectors(counted: DataFrame, bucket_weights: Sequence[float]) -> DataFrame:
+    weigh = ElementwiseProduct(scalingVec=bucket_weights, inputCol="counts", outputCol="weighted")
+    scale = Normalizer(inputCol="weighted", outputCol="unit")
+    return (
+        PipelineModel([weigh, scale])
+        .transform(counted)
+        .withColumn("normalized_features", vector_to_array("unit"))
+        .drop("counts", "weighted", "unit")
+    )

@@ -1,6 +1,6 @@
-"""Named queries: functions of ``(spark, data_dir)`` over a folder of input tables.
+"""Named queries: functions of ``(spark, data_dir)``.
 
-A query that runs a job does so in a new lakehouse in the shared folder and returns what the job
-stored, so it never changes its inputs. The ``*_sql`` modules state the same results in DuckDB
-SQL, as an independent check.
+``data_dir`` is a folder of input tables or the root of a lakehouse, and is only read. A query
+that runs a job does so in a temporary lakehouse in the shared folder and returns what the job
+stored. The ``*_sql`` modules state the same results in DuckDB SQL, as an independent check.
 """

@@ -14,7 +14,6 @@ from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
 from clickmere.schemas import SCORED_COLUMNS
-from clickmere.sources.inputs import read_input
 
 
 def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def rag_prompts(
     spark: SparkSession, data_dir: str, keyword: str = prompts.CONTEXT_KEYWORD
 ) -> DataFrame:
     """The retrieval-augmented prompt for every anomaly, with context found by one keyword."""
-    context = keyword_context(read_input(spark, data_dir, "knowledge_chunks"), keyword)
+    context = keyword_context(views.table(spark, data_dir, "knowledge_chunks"), keyword)
     return prompts.for_rag(views.anomalies(spark, data_dir), F.lit(context))
 
 
@@ -102,13 +101,13 @@ def rag_risk_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rag_citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each retrieval-augmented answer cites a document that it was really shown."""
-    chunks = read_input(spark, data_dir, "knowledge_chunks")
+    chunks = views.table(spark, data_dir, "knowledge_chunks")
     return evaluation.check_citations(views.rag_insights(spark, data_dir), chunks)
 
 
 def knowledge_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is shown to the model and cited, to find those that nobody needs."""
-    chunks = read_input(spark, data_dir, "knowledge_chunks")
+    chunks = views.table(spark, data_dir, "knowledge_chunks")
     return evaluation.document_usage(views.rag_insights(spark, data_dir), chunks)
 
 

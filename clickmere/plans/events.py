@@ -15,19 +15,18 @@ from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
 from clickmere.session import checkpoint
-from clickmere.sources.inputs import read_input
 from clickmere.sources.topic import stream_topic
 
 
 def bronze_newest_events(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The newest raw events, as stored, to see that ingestion is keeping up."""
     ties = map(F.asc_nulls_last, ("event_id", "event_type", "value"))
-    return top_rows(read_input(spark, data_dir, "bronze_events"), count, F.desc("timestamp"), *ties)
+    return top_rows(views.table(spark, data_dir, "bronze_events"), count, F.desc("timestamp"), *ties)
 
 
 def silver_cleanse(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild the Silver table: the latest valid version of every Bronze event."""
-    bronze = read_input(spark, data_dir, "bronze_events")
+    bronze = views.table(spark, data_dir, "bronze_events")
     return jobs.rebuild_silver(Lakehouse.scratch(spark), bronze, run_time)
 
 
@@ -54,7 +53,7 @@ def hourly_ingest_workflow(
 ) -> DataFrame:
     """One hourly run on top of the existing Bronze rows; returns Silver with late events marked."""
     lake = Lakehouse.scratch(spark)
-    lake.bronze.append(read_input(spark, data_dir, "bronze_events"))
+    lake.bronze.append(views.table(spark, data_dir, "bronze_events"))
     silver = run_hourly_ingest(lake, stream_topic(spark, data_dir), run_time)
     return silver.withColumn("is_late", lateness.is_stale(run_time))
 
@@ -88,17 +87,17 @@ def silver_recent_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every event without its redeliveries, and when it was replaced."""
-    return cleansing.version_history(read_input(spark, data_dir, "bronze_events"))
+    return cleansing.version_history(views.table(spark, data_dir, "bronze_events"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile Bronze with Silver by the number of rows that each cleansing rule removes."""
-    return cleansing.cleansing_losses(read_input(spark, data_dir, "bronze_events"))
+    return cleansing.cleansing_losses(views.table(spark, data_dir, "bronze_events"))
 
 
 def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events lack a model feature, in Bronze and in Silver."""
-    bronze = read_input(spark, data_dir, "bronze_events")
+    bronze = views.table(spark, data_dir, "bronze_events")
     layers = {
         "bronze": bronze.withColumn("value", read_double(F.col("value"))),
         "silver": cleansing.cleanse(bronze),
@@ -112,12 +111,12 @@ def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows beside estimated distinct ids per day and trailing week, to watch duplication."""
-    return duplication.distinct_events_by_day(read_input(spark, data_dir, "bronze_events"))
+    return duplication.distinct_events_by_day(views.table(spark, data_dir, "bronze_events"))
 
 
 def approx_hot_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold a thousandth of Bronze or more, of which Silver keeps one row each."""
-    return duplication.hot_event_ids(read_input(spark, data_dir, "bronze_events"))
+    return duplication.hot_event_ids(views.table(spark, data_dir, "bronze_events"))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def lateness_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets missing from each topic partition: messages that may be lost before ingest."""
-    return offsets.offset_gaps(read_input(spark, data_dir, "topic_messages"))
+    return offsets.offset_gaps(views.table(spark, data_dir, "topic_messages"))
 
 
 def monitor_history_backfill(

@@ -14,7 +14,6 @@ from clickmere.plans import views
 from clickmere.plans.reviews import DEFAULT_QUESTION
 from clickmere.plans.views import RUN_TIME
 from clickmere.session import checkpoint
-from clickmere.sources.inputs import read_input
 from clickmere.sources.models import ChatModel, EmbeddingModel, HostedModel
 
 
@@ -27,7 +26,7 @@ def model_prompt_calls(
     """Send all insight, retrieval-augmented and judge prompts; one row per stored raw answer."""
     model = model or HostedModel.from_settings(spark, "chat")
     lake, anomalies = Lakehouse.scratch(spark), checkpoint(views.anomalies(spark, data_dir))
-    chunks = read_input(spark, data_dir, "knowledge_chunks")
+    chunks = views.table(spark, data_dir, "knowledge_chunks")
     requests.request_insights(lake, anomalies, model, run_time)
     requests.request_rag_insights(lake, anomalies, chunks, model, run_time)
     requests.request_verdicts(lake, views.rag_insights(spark, data_dir), model, run_time)
@@ -50,7 +49,7 @@ def chunk_embedding_calls(
 ) -> DataFrame:
     """Embed every knowledge chunk and saved question; one row per stored vector."""
     model = model or HostedModel.from_settings(spark, "embedding")
-    lake, questions = Lakehouse.scratch(spark), read_input(spark, data_dir, "search_questions")
+    lake, questions = Lakehouse.scratch(spark), views.table(spark, data_dir, "search_questions")
     requests.request_chunk_embeddings(lake, views.chunks(spark, data_dir), model, run_time)
     questions = requests.request_question_embeddings(lake, questions, model)
 

@@ -13,7 +13,6 @@ from clickmere.operators.clustering import topic_clusters
 from clickmere.operators.similarity import rank_by_vector
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
-from clickmere.sources.inputs import read_input
 
 DEFAULT_SEARCH = "suspicious high value click activity with possible fraud"
 
@@ -22,7 +21,7 @@ def knowledge_base_build(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Cut incident reports and playbooks into paragraph chunks and publish the chunk table."""
-    files = read_input(spark, data_dir, "knowledge_files")
+    files = views.table(spark, data_dir, "knowledge_files")
     return jobs.build_knowledge_base(Lakehouse.scratch(spark), files, run_time)
 
 
@@ -31,8 +30,8 @@ def knowledge_chunks_refresh(
 ) -> DataFrame:
     """Merge new and revised files into the chunk table; ``action`` tells what to embed again."""
     lake = Lakehouse.scratch(spark)
-    lake.chunks.append(read_input(spark, data_dir, "knowledge_chunks"))
-    files = read_input(spark, data_dir, "knowledge_files")
+    lake.chunks.append(views.table(spark, data_dir, "knowledge_chunks"))
+    files = views.table(spark, data_dir, "knowledge_files")
     changes = jobs.refresh_knowledge_base(lake, files, run_time)
     return changes.select("source_doc", "chunk_index", "doc_type", "chunk_text", "action")
 
@@ -50,7 +49,7 @@ def incident_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_chunk_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved question, every document that mentions any of its words."""
-    questions = read_input(spark, data_dir, "search_questions")
+    questions = views.table(spark, data_dir, "search_questions")
     searches = questions.select("question_id", words(F.col("query_text")).alias("query_terms"))
     return keywords.matching_documents(views.chunks(spark, data_dir), searches, "question_id")
 
@@ -63,9 +62,7 @@ def tfidf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH) -> DataFrame:
     """The whole knowledge base ranked against one text by hashed TF-IDF cosine, best first."""
-    chunks = views.chunks(spark, data_dir)
-    weights = tfidf.fit_bucket_weights(chunks)
-    return tfidf.rank_by_text(tfidf.with_hashed_vectors(chunks, weights), weights, query)
+    return tfidf.rank_by_text(tfidf.hashed_index(views.chunks(spark, data_dir)), query)
 
 
 def tfidf_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +73,21 @@ def tfidf_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best chunks for each saved question by the TF-IDF cosine of their words."""
-    questions = read_input(spark, data_dir, "search_questions")
+    questions = views.table(spark, data_dir, "search_questions")
     chunks = views.chunks(spark, data_dir)
     return tfidf.search_by_words(questions, chunks, semantic.RESULTS_PER_QUESTION)
 
 
 def embedding_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each chunk with its newest usable embedding."""
-    chunks = read_input(spark, data_dir, "knowledge_chunks")
-    responses = read_input(spark, data_dir, "embedding_responses")
+    chunks = views.table(spark, data_dir, "knowledge_chunks")
+    responses = views.table(spark, data_dir, "embedding_responses")
     return jobs.publish_embeddings(Lakehouse.scratch(spark), chunks, responses)
 
 
 def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten chunks closest in meaning to each saved question."""
-    questions = read_input(spark, data_dir, "search_questions")
+    questions = views.table(spark, data_dir, "search_questions")
     embedded = views.embedded(spark, data_dir)
     return jobs.publish_search_results(Lakehouse.scratch(spark), questions, embedded)
 
@@ -119,7 +116,7 @@ def semantic_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question by question, how far word search and embedding search agree."""
-    questions = read_input(spark, data_dir, "search_questions")
+    questions = views.table(spark, data_dir, "search_questions")
     return semantic.method_overlap(questions, *_results_of_both_methods(spark, data_dir))
 
 

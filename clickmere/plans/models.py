@@ -13,7 +13,6 @@ from clickmere.operators.forest_reports import anomaly_causes, compare_versions
 from clickmere.operators.isolation_trees import FEATURES
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
-from clickmere.sources.inputs import read_input
 
 
 def silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def forest_train_register(
 ) -> DataFrame:
     """Train an isolation forest on Silver and register it as the next version; one row per node."""
     lake = Lakehouse.scratch(spark)
-    lake.forests.append(read_input(spark, data_dir, "forest_nodes"))
+    lake.forests.append(views.table(spark, data_dir, "forest_nodes"))
     return scoring.train_and_register(lake, views.silver(spark, data_dir), run_time)
 
 
@@ -35,7 +34,7 @@ def gold_batch_inference(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, version: int = PINNED_VERSION
 ) -> DataFrame:
     """Publish the score and flag that a registered forest gives each Silver event."""
-    silver, registry = views.silver(spark, data_dir), read_input(spark, data_dir, "forest_nodes")
+    silver, registry = views.silver(spark, data_dir), views.table(spark, data_dir, "forest_nodes")
     lake = Lakehouse.scratch(spark)
     return scoring.publish_predictions(lake, silver, registry, run_time, version)
 
@@ -57,7 +56,7 @@ def model_version_comparison(
     spark: SparkSession, data_dir: str, pinned: int = PINNED_VERSION
 ) -> DataFrame:
     """What would change, per event type, if another registered forest replaced the pinned one."""
-    registry = read_input(spark, data_dir, "forest_nodes")
+    registry = views.table(spark, data_dir, "forest_nodes")
     return compare_versions(with_features(views.silver(spark, data_dir)), registry, pinned)
 
 
@@ -65,7 +64,7 @@ def anomaly_feature_causes(
     spark: SparkSession, data_dir: str, version: int = PINNED_VERSION
 ) -> DataFrame:
     """Whether each anomaly is flagged for its value or for its time; the latter means retrain."""
-    registry = read_input(spark, data_dir, "forest_nodes")
+    registry = views.table(spark, data_dir, "forest_nodes")
     return anomaly_causes(with_features(views.silver(spark, data_dir)), registry, version)
 
 

@@ -11,7 +11,7 @@ from clickmere.operators import review_reports as reports
 from clickmere.operators.impact import incident_totals
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
-from clickmere.sources.inputs import read_input
+from clickmere.sources.inputs import read_input, spread
 
 DEFAULT_QUESTION = "Which anomalies should we look at first, and what should we do about them?"
 
@@ -62,7 +62,7 @@ def review_auto_decide(
 
 def review_decisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge analysts' decisions into the stored queue; returns the whole queue."""
-    decisions = read_input(spark, data_dir, "review_decisions")
+    decisions = table(spark, data_dir, "review_decisions")
     merged = jobs.merge_decisions(_lake_with_queue(spark, data_dir), decisions)
     return merged.select("review_id", "event_id", *_REVIEW, "applied_decision_id")
 
@@ -104,7 +104,7 @@ def review_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per anomaly that traces it through scoring, explanation, judging and review."""
     names = ("scored_events", "insight_responses", "judge_responses", "review_queue")
-    return reports.audit_trail(*(read_input(spark, data_dir, name) for name in names))
+    return reports.audit_trail(*(table(spark, data_dir, name) for name in names))
 
 
 def business_impact_build(
@@ -139,7 +139,7 @@ def anomaly_to_impact_workflow(
 
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "review_queue")
+    return table(spark, data_dir, "review_queue")
 
 
 def _lake_with_queue(spark: SparkSession, data_dir: str) -> Lakehouse:

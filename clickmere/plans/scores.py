@@ -10,7 +10,6 @@ from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
 from clickmere.schemas import EVENT_COLUMNS, SCORED_COLUMNS
 from clickmere.session import checkpoint
-from clickmere.sources.inputs import read_input
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -110,4 +109,4 @@ def score_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "scored_events")
+    return views.table(spark, data_dir, "scored_events")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmere.lakehouse import Lakehouse
 from clickmere.plans import views
-from clickmere.sources.inputs import read_input, stream_input
+from clickmere.sources.inputs import stream_input
 from clickmere.sources.topic import stream_topic
 from clickmere.streaming import answers, events
 from clickmere.streaming.runner import drain
@@ -55,7 +55,7 @@ def stream_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each message that the newest registered forest finds anomalous."""
     lake = Lakehouse.scratch(spark)
-    registry = read_input(spark, data_dir, "forest_nodes")
+    registry = views.table(spark, data_dir, "forest_nodes")
     drain(events.start_anomaly_alerts(lake, stream_topic(spark, data_dir), registry))
     return lake.anomaly_alerts.read()
 

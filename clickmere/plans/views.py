@@ -3,22 +3,33 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from clickmere.lakehouse import Lakehouse
 from clickmere.operators import enrichment
 from clickmere.operators.cleansing import cleanse
 from clickmere.operators.impact import with_impact
 from clickmere.operators.knowledge import embedded_chunks, usable_embeddings
 from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import current_anomalies, current_scores
-from clickmere.sources.inputs import read_input
+from clickmere.schemas import INPUT_SCHEMAS
+from clickmere.sources.inputs import read_input, spread
 
 # The default run time of the queries. It is fixed, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 4, 8, tzinfo=UTC)
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared columns, from a lakehouse or from a plain folder."""
+    stored = Lakehouse(spark, data_dir).tables().get(name)
+    if stored and stored.exists():
+        return stored.read().to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    return read_input(spark, data_dir, name)
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, spread over the cores for parsing."""
-    return read_input(spark, data_dir, "topic_messages", spread=True)
+    return spread(table(spark, data_dir, "topic_messages"))
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,44 +38,45 @@ def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleansed Bronze events."""
-    return cleanse(read_input(spark, data_dir, "bronze_events"))
+    """The curated events: a lakehouse's Silver table, or else Bronze cleansed on the fly."""
+    stored = Lakehouse(spark, data_dir).silver
+    return stored.read() if stored.exists() else cleanse(table(spark, data_dir, "bronze_events"))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored event as its latest run saw it."""
-    return current_scores(read_input(spark, data_dir, "scored_events"))
+    return current_scores(table(spark, data_dir, "scored_events"))
 
 
 def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that their latest run flagged."""
-    return current_anomalies(read_input(spark, data_dir, "scored_events"))
+    return current_anomalies(table(spark, data_dir, "scored_events"))
 
 
 def chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The knowledge chunks, spread over the cores for work on their texts."""
-    return read_input(spark, data_dir, "knowledge_chunks", spread=True)
+    return spread(table(spark, data_dir, "knowledge_chunks"))
 
 
 def embedded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The knowledge chunks that have a usable embedding, with it."""
-    vectors = read_input(spark, data_dir, "embedding_responses")
-    return embedded_chunks(read_input(spark, data_dir, "knowledge_chunks"), vectors)
+    vectors = table(spark, data_dir, "embedding_responses")
+    return embedded_chunks(table(spark, data_dir, "knowledge_chunks"), vectors)
 
 
 def embedded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved questions that have a usable embedding."""
-    return usable_embeddings(read_input(spark, data_dir, "search_questions"))
+    return usable_embeddings(table(spark, data_dir, "search_questions"))
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language models' raw answers about events."""
-    return read_input(spark, data_dir, "insight_responses", spread=True)
+    return spread(table(spark, data_dir, "insight_responses"))
 
 
 def judge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judge's raw verdicts."""
-    return read_input(spark, data_dir, "judge_responses", spread=True)
+    return spread(table(spark, data_dir, "judge_responses"))
 
 
 def insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,7 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews with their business impact."""
-    return with_impact(read_input(spark, data_dir, "review_queue"), RUN_TIME)
+    return with_impact(table(spark, data_dir, "review_queue"), RUN_TIME)
 
 
 def _anomaly_answers(spark: SparkSession, data_dir: str, task: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists, reads and creates text files below one folder. It never removes any."""
+    """Lists, reads and creates text files below one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         apache = spark._jvm.org.apache
@@ -36,6 +36,13 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(self._root, name)).getLength()
 
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Make a subfolder with a new random name, to be removed when the application ends."""
+        folder = self._path(self._root, f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return folder.toString()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(self._root, name))

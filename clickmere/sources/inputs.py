@@ -6,16 +6,9 @@ from clickmere.schemas import INPUT_SCHEMAS
 from clickmere.session import setting
 
 
-def read_input(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    ``spread`` is for costly work per row: a table with too few file splits to occupy the cores
-    is dealt out over all of them. Larger tables are never shuffled for it.
-    """
-    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    if spread and _leaves_cores_idle(table):
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,5 +26,16 @@ def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Prepare a scanned table for costly work per row.
+
+    One with too few file splits to occupy the cores is dealt out over all of them. Larger tables
+    are never shuffled for it.
+    """
+    if _leaves_cores_idle(table):
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    return table
+
+
 def _leaves_cores_idle(table: DataFrame) -> bool:
     return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism

@@ -17,7 +17,8 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickmere.sources.files import Files
 
@@ -100,10 +101,7 @@ class Table:
         writes = self.live_writes(version)
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        schema = self._schema_after(writes[-1])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
-        rows = rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        rows = self._scan(writes, self._schema_after(writes[-1]))
         return self._combine(rows) if self._combine and len(writes) > 1 else rows
 
     def replace(self, rows: DataFrame, keep_schema: bool = False) -> DataFrame:
@@ -160,6 +158,11 @@ class Table:
             return False
         return sum(map(self._files.size, pending)) >= COMPACTION_SHARE * self._files.size(base)
 
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _schema_after(self, write: Write) -> StructType:
         return StructType.fromJson(json.loads(self._files.read(f"{write.folder}/{_SCHEMA_FILE}")))
 
@@ -187,6 +190,32 @@ class Table:
         self._files.create(f"{folder}/{_SCHEMA_FILE}", schema.json())
 
 
+class FreelyPartitionedTable(Table):
+    """A table partitioned by one column that may hold any text.
+
+    A text that cannot name a folder, such as an empty or very long one, goes to the partition
+    for nulls and travels in a hidden column. Filters on the column still skip other partitions.
+    """
+
+    _FOLDER_NAME = r"\A[\w-]{1,64}\z"
+    _HIDDEN = "_partition_text"
+
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        (name,) = self._partition_by
+        rows = super()._scan(writes, StructType([*schema, StructField(self._HIDDEN, StringType())]))
+        restored = rows.where(F.col(name).isNull()).withColumn(name, F.col(self._HIDDEN))
+        return rows.where(F.col(name).isNotNull()).union(restored).drop(self._HIDDEN)
+
+    def _write(
+        self, rows: DataFrame, mode: str, schema: StructType, batch: str | None = None
+    ) -> None:
+        (name,) = self._partition_by
+        text = F.col(name)
+        fits = text.rlike(self._FOLDER_NAME) & ~text.startswith("_")
+        stored = rows.withColumns({name: F.when(fits, text), self._HIDDEN: F.when(~fits, text)})
+        super()._write(stored, mode, schema, batch)
+
+
 def _tag(batch: str | None) -> str:
     return "none" if batch is None else sha256(batch.encode()).hexdigest()[:24]
 

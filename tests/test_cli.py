@@ -4,13 +4,15 @@ import os
 
 import pytest
 
-from clickmere import cli, commands
+from clickmere import cli
+from clickmere.jobs.events import rebuild_silver
 from clickmere.plans.catalog import named_queries
-from clickmere.plans.events_sql import HOURLY_INGEST_WORKFLOW
+from clickmere.plans.events_sql import BRONZE_NEWEST_EVENTS, HOURLY_INGEST_WORKFLOW
 from clickmere.plans.scores_sql import TOP_ANOMALIES
+from clickmere.sources.models import HostedModel
 from tests.comparison import assert_same_rows, run_sql
 from tests.fakes import FakeModel
-from tests.rows import answer, tuples, verdict
+from tests.rows import NOW, answer, tuples, verdict
 
 
 @pytest.fixture(autouse=True)
@@ -18,6 +20,23 @@ def use_the_test_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
+@pytest.fixture
+def data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def run(lake, monkeypatch, capsys):
+    """Runs a command on the test's lakehouse and returns what it printed."""
+
+    def run_command(*words, model=None):
+        monkeypatch.setattr(HostedModel, "from_settings", lambda *_: model)
+        cli.main(["--rows", "1", *words, "--lake", lake.root])
+        return capsys.readouterr().out
+
+    return run_command
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
@@ -32,17 +51,11 @@ def test_a_query_can_be_saved_and_an_unknown_one_is_refused(spark, data_dir, tmp
         cli.main(["query", "top", "--data", data_dir])
 
 
-def test_the_commands_feed_each_other(lake, tmp_path, monkeypatch, capsys):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_the_commands_feed_each_other(lake, tmp_path, data, run):
     documents = tmp_path / "kb"
     (documents / "playbooks").mkdir(parents=True)
     (documents / "playbooks" / "new.md").write_text("zebra crossing")
 
-    def run(*words, model=None):
-        monkeypatch.setattr(commands.HostedModel, "from_settings", lambda *_: model)
-        cli.main(["--rows", "1", *words, "--lake", lake.root])
-        return capsys.readouterr().out
-
     run("load", "--data", data)
     run("hourly-ingest", "--data", data, "--run-time", "2025-04-11")
     assert_same_rows(lake.silver.read(), run_sql(HOURLY_INGEST_WORKFLOW, data).drop(["is_late"]))
@@ -55,6 +68,7 @@ def test_the_commands_feed_each_other(lake, tmp_path, monkeypatch, capsys):
     assert "new_0" in run("search-words", "zebra crossing")
     run("embed", "--dimensions", "1", model=FakeModel())
     assert "cosine_similarity" in run("search-meaning", "zebra", model=FakeModel())
+    assert "rank_no" in run("search-saved", "--dimensions", "1", model=FakeModel())
 
     run("explain", model=FakeModel(answer()))
     run("grade", model=FakeModel(verdict()))
@@ -66,3 +80,30 @@ def test_the_commands_feed_each_other(lake, tmp_path, monkeypatch, capsys):
 
     assert "append" in run("history", "cluster_logs")
     assert "hourly_ingest" in run("show", "cluster_logs", "--version", "1")
+
+
+def test_archived_messages_are_merged_sorted_out_and_replayed(lake, data, run):
+    run("load", "--data", data)
+    rebuild_silver(lake, lake.bronze.read(), NOW)
+    run("merge-messages", "--data", data)
+    run("compact", "silver_events")
+    assert [write.mode for write in lake.silver.history()] == ["replace", "append", "replace"]
+    assert_same_rows(lake.silver.read(), run_sql(HOURLY_INGEST_WORKFLOW, data).drop(["is_late"]))
+
+    assert "reason" in run("quarantine", "--data", data)
+    run("backfill-monitor", "--data", data, "--first-run", "2025-04-09T12:00", "--runs", "3")
+    newest = max(tuples(lake.monitor_log.read(), "run_time", "silver_rows"))
+    assert f"|{newest[1]} " in run("show", "monitor_logs", "--newest-by", "run_time")
+
+
+def test_named_queries_read_the_tables_of_a_lakehouse(spark, lake, data, frame, run):
+    run("load", "--data", data)
+    queries = named_queries()
+    for name, statement in (
+        ("top_anomalies", TOP_ANOMALIES),
+        ("bronze_newest_events", BRONZE_NEWEST_EVENTS),
+    ):
+        assert_same_rows(queries[name](spark, lake.root), run_sql(statement, data))
+
+    rebuild_silver(lake, frame("bronze_events", [("stored", "click", NOW, "1")]), NOW)
+    assert tuples(queries["silver_newest_events"](spark, lake.root), "event_id") == [("stored",)]

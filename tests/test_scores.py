@@ -34,7 +34,7 @@ def test_appends_never_repeat_or_change_stored_predictions(frame, lake):
     scoring.append_scores(lake, frame("scored_events", [first]).drop("true_label"))
     for _ in range(2):
         scoring.append_scores(lake, both)
-    found = tuples(scoring.scored_history(lake), "run_id", "event_type", "true_label")
+    found = tuples(lake.scored.read(), "run_id", "event_type", "true_label")
     assert found == [
         ("run-0", "", None),
         ("run-1", "a/b ", 0),
