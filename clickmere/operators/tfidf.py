@@ -62,12 +62,13 @@ def vocabulary(chunks: DataFrame) -> DataFrame:
 def term_weights(texts: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
     """Per text and known term: its count ``tf``, its ``df``, and its unit-length ``weight``.
 
-    Moving the texts to their key first shuffles less than moving their words would, and serves
-    both the counting and the normalising.
+    Shuffling and sorting the texts by their key costs far less than doing so with their words,
+    and serves both the counting and the normalising.
     """
     counts = (
         texts.select(key, text)
         .repartition(key)
+        .sortWithinPartitions(key)
         .select(key, F.explode(words(F.col(text))).alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
