@@ -27,7 +27,7 @@ def build_queue(lake: Lakehouse, rag_insights: DataFrame, run_time: datetime) ->
 
 
 def top_up_queue(lake: Lakehouse, rag_insights: DataFrame, run_time: datetime) -> DataFrame:
-    """Queue the events that have no review and whose latest answer is risky; return the new rows."""
+    """Queue the events without a review whose latest answer is risky, and return the new rows."""
     queue = lake.queue.read()
     reviews = open_reviews(latest_answers(rag_insights), run_time)
     unqueued = reviews.join(queue.select("event_id").distinct(), "event_id", "left_anti")
@@ -66,5 +66,5 @@ def publish_impact(lake: Lakehouse, queue: DataFrame, run_time: datetime) -> Dat
 
 
 def publish_ops_prompts(lake: Lakehouse, impact: DataFrame, question: str) -> DataFrame:
-    """Store and return the pages of the impact report, each with a prompt that asks ``question``."""
+    """Store and return the pages of the impact report, each with a prompt for ``question``."""
     return lake.ops_prompts.replace(for_operator(context_pages(impact), question))

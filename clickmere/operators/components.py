@@ -48,7 +48,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether only stars are left: a node that points at a root is on no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or("points").alias("points"))
+    degrees = ends.groupBy("end").agg(
+        F.count("*").alias("edges"), F.bool_or("points").alias("points")
+    )
     return degrees.where("points AND edges > 1").isEmpty()
 
 

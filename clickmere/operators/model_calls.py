@@ -23,7 +23,9 @@ TEXTS_PER_REQUEST = 64
 NOTES_PER_PROMPT = 20
 
 
-def with_answers(prompts: DataFrame, model: ChatModel, system_prompt: str | None = None) -> DataFrame:
+def with_answers(
+    prompts: DataFrame, model: ChatModel, system_prompt: str | None = None
+) -> DataFrame:
     """Add the model's ``raw_response`` to each ``prompt``, or the ``call_error`` that it met."""
 
     def ask(prompt: str) -> tuple[str | None, str | None]:

@@ -21,7 +21,8 @@ from clickmere.sources.topic import stream_topic
 def bronze_newest_events(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The newest raw events, as stored, to see that ingestion is keeping up."""
     ties = map(F.asc_nulls_last, ("event_id", "event_type", "value"))
-    return top_rows(views.table(spark, data_dir, "bronze_events"), count, F.desc("timestamp"), *ties)
+    bronze = views.table(spark, data_dir, "bronze_events")
+    return top_rows(bronze, count, F.desc("timestamp"), *ties)
 
 
 def silver_cleanse(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

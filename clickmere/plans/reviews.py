@@ -11,7 +11,6 @@ from clickmere.operators import review_reports as reports
 from clickmere.operators.impact import incident_totals
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
-from clickmere.sources.inputs import read_input, spread
 
 DEFAULT_QUESTION = "Which anomalies should we look at first, and what should we do about them?"
 
@@ -104,7 +103,7 @@ def review_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per anomaly that traces it through scoring, explanation, judging and review."""
     names = ("scored_events", "insight_responses", "judge_responses", "review_queue")
-    return reports.audit_trail(*(table(spark, data_dir, name) for name in names))
+    return reports.audit_trail(*(views.table(spark, data_dir, name) for name in names))
 
 
 def business_impact_build(
@@ -139,7 +138,7 @@ def anomaly_to_impact_workflow(
 
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "review_queue")
+    return views.table(spark, data_dir, "review_queue")
 
 
 def _lake_with_queue(spark: SparkSession, data_dir: str) -> Lakehouse:

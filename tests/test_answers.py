@@ -111,7 +111,8 @@ def test_evaluations_accumulate_and_leave_their_metrics_as_json(spark, frame, la
     for run_time in (NOW, at(days=1), at(days=1)):
         run_id = jobs.log_evaluation(lake, insights, run_time).first().run_id
 
-    logged = tuples(lake.evaluation_log.read(), "run_timestamp", "invalid_outputs", "avg_confidence")
+    log = lake.evaluation_log.read()
+    logged = tuples(log, "run_timestamp", "invalid_outputs", "avg_confidence")
     assert logged == [(NOW, 1, 0.0), (at(days=1), 1, 0.0)]
     ((line,),) = tuples(spark.read.text(lake.artifact_path(run_id, "enrichment_metrics")))
     assert json.loads(line)["structured_output_validity_pct"] == 0
@@ -127,7 +128,8 @@ def test_invalid_verdicts_are_quarantined_and_the_rest_come_best_first(frame, la
         judgement(4, 99, verdict()),
     ]
     quality = jobs.publish_quality(lake, frame("judge_responses", rows * 2), judged)
-    assert [(r.judge_id, r.overall_quality_score) for r in quality.collect()] == [(2, 4.67), (1, 4.33)]
+    delivered = [(row.judge_id, row.overall_quality_score) for row in quality.collect()]
+    assert delivered == [(2, 4.67), (1, 4.33)]
     assert tuples(lake.quarantined_verdicts.read(), "judge_id", "raw_response") == [(3, "prose")]
 
 
@@ -138,7 +140,8 @@ def test_a_citation_must_equal_a_whole_source_line(frame):
         None,
     ]
     rows = [(i, "e", "a.md", text) for i, text in enumerate(contexts)] + [(3, "e", "A.md", "")]
-    cited = frame("response_id int, event_id string, source_document string, rag_context string", rows)
+    schema = "response_id int, event_id string, source_document string, rag_context string"
+    cited = frame(schema, rows)
     known = frame("knowledge_chunks", [chunk("a.md", 0, ""), chunk("a.md", 1, "")])
     found = evaluation.check_citations(cited, known)
     assert tuples(found, "response_id", "shown_docs", "verdict") == [

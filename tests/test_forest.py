@@ -168,5 +168,6 @@ def test_a_repeated_labelling_run_stores_its_rows_and_records_once(spark, frame,
     assert extreme.predicted_label == 1
     assert lake.recent_labels.read().count() == 100
     assert tuples(lake.run_log.read(), "metrics.num_rows") == [(100,)]
-    for name, rows in {"sample_predictions": 5, "confusion_matrix": 4, "score_distribution": 2}.items():
+    artifacts = {"sample_predictions": 5, "confusion_matrix": 4, "score_distribution": 2}
+    for name, rows in artifacts.items():
         assert spark.read.json(lake.artifact_path(extreme.run_id, name)).count() == rows

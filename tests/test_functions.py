@@ -30,7 +30,8 @@ def texts_of(*pieces):
 
 
 def test_doubles_are_read_from_plain_spellings_only(spark):
-    readable = {" 1.5 ": 1.5, "+2": 2, "-.5e1": -5, "7.": 7, "Infinity": math.inf, "1e999": math.inf}
+    readable = {" 1.5 ": 1.5, "+2": 2, "-.5e1": -5, "7.": 7}
+    readable |= {"Infinity": math.inf, "1e999": math.inf}
     unreadable = ["", " ", "hello world", "1,5", "--1", "5d", "1f", "0x1p3", "1.2.3", "٣", None]
     assert_maps(spark, numbers.read_double, readable | dict.fromkeys(unreadable))
     assert math.isnan(*apply(spark, numbers.read_double, ["NaN"]))
@@ -94,7 +95,8 @@ def test_chunks_hold_all_paragraphs_and_are_as_full_as_allowed(spark, documents)
         paragraphs = list(filter(None, map(str.strip, pieces)))
         opens_long = bool(paragraphs) and len(paragraphs[0]) > limit
 
-        assert [p for chunk in chunks for p in chunk.split("\n\n")] == [""] * opens_long + paragraphs
+        held = [paragraph for chunk in chunks for paragraph in chunk.split("\n\n")]
+        assert held == [""] * opens_long + paragraphs
         assert all(len(chunk) <= limit + 2 or "\n\n" not in chunk for chunk in chunks)
         for chunk, following in zip(chunks, chunks[1:]):
             assert len(chunk) + len(following.split("\n\n")[0]) > limit

@@ -113,6 +113,7 @@ def test_terms_match_as_plain_substrings(frame, either_matcher):
         [" "],
         ["ärger "],
         ["understanding", "understandable"],
+        ["view", *(f"absent{n}" for n in range(63)), "under", "x"],
         [],
     ]
     searches = frame("search int, query_terms array<string>", enumerate(term_lists))
@@ -121,7 +122,8 @@ def test_terms_match_as_plain_substrings(frame, either_matcher):
     expected = []
     for search, terms in enumerate(term_lists):
         for document in ("0.md", "1.md"):
-            hits = {(c[0], t) for c in chunks if c[1] == document for t in terms if t in c[4].lower()}
+            own = [(row[0], row[4].lower()) for row in chunks if row[1] == document]
+            hits = {(chunk_id, term) for chunk_id, text in own for term in terms if term in text}
             if hits:
                 ids, matched = map(set, zip(*hits))
                 expected.append((search, document, min(ids), len(ids), len(matched)))
@@ -131,7 +133,8 @@ def test_terms_match_as_plain_substrings(frame, either_matcher):
 def test_contexts_show_the_first_match_of_the_first_three_documents(frame):
     chunks = [chunk(f"{name}.md", i, f"Fraud {name}{i}") for name in "daCb" for i in (10, 2)]
     events = [prediction("high", value=60.0), prediction("low", value=59.9)]
-    found = keywords.event_contexts(frame("scored_events", events), frame("knowledge_chunks", chunks))
+    knowledge = frame("knowledge_chunks", chunks)
+    found = keywords.event_contexts(frame("scored_events", events), knowledge)
     context = "Source: C.md\nFraud C2\n\nSource: a.md\nFraud a2\n\nSource: b.md\nFraud b2"
     assert tuples(found) == [("high", 4, ["C.md", "a.md", "b.md"], context), ("low", 0, [], "")]
     assert keywords.keyword_context(frame("knowledge_chunks", chunks), "click") == ""
@@ -167,7 +170,8 @@ def test_the_hashed_queries_equal_a_computation_text_by_text(spark, data_dir):
     vectors = tuples(plans.tfidf_index_build(spark, data_dir), "chunk_id", "normalized_features")
     np.testing.assert_allclose([vector for _, vector in vectors], expected, atol=1e-12)
 
-    ranked = {r["chunk_id"]: r["cosine_similarity"] for r in records(plans.tfidf_search(spark, data_dir))}
+    results = records(plans.tfidf_search(spark, data_dir))
+    ranked = {row["chunk_id"]: row["cosine_similarity"] for row in results}
     similarities = expected @ hashed_vectors([plans.DEFAULT_SEARCH], texts)[0]
     assert ranked == pytest.approx(dict(zip(ids, similarities)), abs=1e-12)
     assert list(ranked.values()) == sorted(ranked.values(), reverse=True)

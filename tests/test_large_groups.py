@@ -94,13 +94,15 @@ def test_salting_crowded_features_changes_no_match(spark, monkeypatch):
         "string(id) AS event_id",
     )
     predictions = events.withColumnRenamed("event_id", "matched_event_id")
-    assert_same_rows(scores.join_on_features(events, predictions), events.join(predictions, features))
+    salted = scores.join_on_features(events, predictions)
+    assert_same_rows(salted, events.join(predictions, features))
 
 
 def test_components_follow_long_chains_and_large_stars(frame):
     nodes = [f"{n:04d}" for n in random.Random(4).sample(range(10_000), 903)]
     chain, star, ring = nodes[:600], nodes[600:900], nodes[900:]
-    links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring)]
+    links = [*zip(chain, chain[1:]), *((star[0], node) for node in star)]
+    links += zip(ring, ring[1:] + ring)
 
     found = connected_components(frame("a string, b string", links + links[:50]))
     expected = [(n, min(group)) for group in (chain, star, ring) for n in group if n != min(group)]

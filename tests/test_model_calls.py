@@ -90,7 +90,8 @@ def test_refused_and_revised_chunks_are_embedded_by_the_next_run(frame, lake):
     chunks = frame("knowledge_chunks", rows).coalesce(1)
     requests.request_chunk_embeddings(lake, chunks, FakeModel(refused="tricky"), NOW)
     rows[2] = (*rows[2][:-2], "3", at(hours=1))
-    requests.request_chunk_embeddings(lake, frame("knowledge_chunks", rows), FakeModel(), at(hours=2))
+    revised = frame("knowledge_chunks", rows)
+    requests.request_chunk_embeddings(lake, revised, FakeModel(), at(hours=2))
 
     assert tuples(lake.embedding_responses.read(), "received_ts", "chunk_id", "embedding") == [
         (NOW, "a_0", [3.0]),
@@ -129,4 +130,5 @@ def test_the_hosted_queries_cover_their_whole_inputs(spark, data_dir):
     assert tuples(vectors, "subject_id", "embedding") == lengths
 
     reply = hosted.ops_assistant_answer(spark, data_dir, FakeModel()).first()
-    assert reply.answer.count("Event ID: ") == reply.reviews == views.impact(spark, data_dir).count()
+    assert reply.answer.count("Event ID: ") == reply.reviews
+    assert reply.reviews == views.impact(spark, data_dir).count()

@@ -62,7 +62,8 @@ def test_the_latest_usable_decision_applies_once(frame, lake):
 
 
 def test_a_top_up_adds_only_unqueued_events_whose_latest_answer_is_risky(frame, lake):
-    stored = lake.queue.replace(frame("review_queue", [review("queued", review_status="dismissed")]))
+    dismissed = review("queued", review_status="dismissed")
+    stored = lake.queue.replace(frame("review_queue", [dismissed]))
     rows = [
         response(1, answer(), "queued"),
         response(2, answer(), "calmed"),
@@ -71,7 +72,8 @@ def test_a_top_up_adds_only_unqueued_events_whose_latest_answer_is_risky(frame,
         response(5, "prose", "new"),
     ]
     scored = frame("scored_events", map(prediction, ["queued", "calmed", "new"]))
-    insights = enrich_with_context(lake, frame("insight_responses", rows), current_anomalies(scored))
+    responses = frame("insight_responses", rows)
+    insights = enrich_with_context(lake, responses, current_anomalies(scored))
 
     added = jobs.top_up_queue(lake, insights, NOW)
     assert tuples(added, "event_id", "response_id", "review_priority") == [("new", 4, "normal")]
@@ -82,7 +84,8 @@ def test_a_top_up_adds_only_unqueued_events_whose_latest_answer_is_risky(frame,
 
 def test_the_decision_chain_stops_at_a_failure_and_resumes(frame, lake, monkeypatch):
     rows = [response(1, answer()), response(2, answer(risk_level="low")), response(3, "prose")]
-    inputs = frame("insight_responses", rows), current_anomalies(frame("scored_events", [prediction("e")]))
+    anomalies = current_anomalies(frame("scored_events", [prediction("e")]))
+    inputs = frame("insight_responses", rows), anomalies
 
     def fail(*_):
         raise OSError("stopped")
@@ -93,7 +96,8 @@ def test_the_decision_chain_stops_at_a_failure_and_resumes(frame, lake, monkeypa
     assert not lake.impact.exists()
 
     found = workflows.run_answers_to_impact(lake, *inputs, NOW)
-    assert tuples(found, "response_id", "review_status", "priority_score") == [(1, "escalated", 100)]
+    decided = tuples(found, "response_id", "review_status", "priority_score")
+    assert decided == [(1, "escalated", 100)]
     assert (lake.rag_insights.read().count(), lake.quarantined_answers.read().count()) == (2, 1)
 
 

@@ -114,7 +114,9 @@ def test_the_classifier_beats_the_raw_score_and_any_constant_on_later_events(spa
 
 
 def test_later_labels_do_not_reach_the_classifier(frame, lake):
-    earlier = [prediction(str(i), label=int(i > 20), time=at(hours=-i), value=i) for i in range(1, 40)]
+    earlier = [
+        prediction(str(i), label=int(i > 20), time=at(hours=-i), value=i) for i in range(1, 40)
+    ]
 
     def predict(label):
         later = [prediction("small", label=label), prediction("large", label=0, value=90.0)]

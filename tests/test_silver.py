@@ -119,7 +119,8 @@ def test_the_backfill_equals_replaying_every_run(frame, lake):
 
     expected = []
     for run_time in (at(hours=hour) for hour in range(6)):
-        times = {event: time for event, time, arrival in sorted(sent) if arrival <= run_time}.values()
+        latest = {event: time for event, time, arrival in sorted(sent) if arrival <= run_time}
+        times = latest.values()
         late = sum(time < run_time - timedelta(minutes=5) for time in times)
         expected.append((run_time, len(times), late, max(times, default=None), late == 0))
     assert tuples(lake.monitor_log.read()) == expected
@@ -173,3 +174,7 @@ def test_hot_ids_are_found_among_many_rare_ones(spark):
     found = dict(tuples(duplication.hot_event_ids(raw)))
     hot = {name: counts[name] for name in ("", "stuck")}
     assert found == pytest.approx(hot, abs=counts.total() / 2000)
+
+
+def test_without_ids_none_is_hot(frame):
+    assert duplication.hot_event_ids(frame("bronze_events", [{}])).collect() == []

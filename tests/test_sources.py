@@ -62,7 +62,9 @@ def test_kafka_options_come_from_settings(spark, monkeypatch):
 
 
 def test_kafka_records_get_the_layout_of_the_archive(frame):
-    kafka = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    kafka = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = from_kafka(frame(kafka, [(b"web", b"{}", "clicks", 3, 70, NOW)]))
     assert messages.dtypes == frame("topic_messages", []).dtypes
     assert tuples(messages) == [(70, 3, "web", b"{}", NOW)]

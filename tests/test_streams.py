@@ -80,7 +80,8 @@ def test_the_hourly_run_can_be_repeated(lake, frame, arrive):
 
 
 def test_a_running_feed_handles_what_has_arrived_before_it_stops(spark, lake, arrive):
-    topic = arrive("topic_messages", [message(0, payload(value="")), message(1, payload(value=None))])
+    rows = [message(0, payload(value="")), message(1, payload(value=None))]
+    topic = arrive("topic_messages", rows)
     events.start_value_feed(lake, topic, interval="100 milliseconds")
     arrive("topic_messages", [message(2, b'{"value":"x"}')])
     stop_all(spark)
@@ -98,12 +99,14 @@ def test_an_older_version_that_arrives_later_replaces_nothing(lake, arrive, cras
 
 
 def test_a_message_counts_in_its_window_however_late(lake, arrive, crash_after_write):
-    first = [message(0, payload(), at(minutes=5)), message(1, payload(timestamp=at(days=9), value="x"))]
+    ahead = payload(timestamp=at(days=9), value="x")
+    first = [message(0, payload(), at(minutes=5)), message(1, ahead)]
     topic = arrive("topic_messages", first)
     crash_after_write(lake.traffic, lambda: events.start_traffic_monitor(lake, topic))
     straggler = message(2, payload(timestamp=at(seconds=299), value="7"), at(days=30))
     drain(events.start_traffic_monitor(lake, arrive("topic_messages", [straggler])))
-    assert tuples(lake.traffic.read()) == [(NOW, "click", 2, 1, 7.0), (at(days=9), "click", 1, 0, None)]
+    windows = tuples(lake.traffic.read())
+    assert windows == [(NOW, "click", 2, 1, 7.0), (at(days=9), "click", 1, 0, None)]
 
 
 def test_redeliveries_are_recognised_in_any_later_batch(lake, arrive, crash_after_write):
@@ -127,7 +130,9 @@ def test_redeliveries_are_recognised_in_any_later_batch(lake, arrive, crash_afte
     "query, max_delay_seconds",
     [(streams.stream_redelivery_dedup, 300), (streams.stream_watermark_dedup, float("inf"))],
 )
-def test_deduplication_keeps_one_real_message_per_version(spark, data_dir, query, max_delay_seconds):
+def test_deduplication_keeps_one_real_message_per_version(
+    spark, data_dir, query, max_delay_seconds
+):
     sent = {
         tuple(row[name] for name in EVENT_COLUMNS)
         for row in records(valid_events(views.parsed_messages(spark, data_dir)))
@@ -166,7 +171,9 @@ def test_alerts_use_the_newest_forest_and_need_one(lake, frame, arrive, crash_af
         events.start_anomaly_alerts(lake, topic, frame("forest_nodes", []))
 
     registry = frame("forest_nodes", stump(1, 0.0) + stump(2, 50.0))
-    crash_after_write(lake.anomaly_alerts, lambda: events.start_anomaly_alerts(lake, topic, registry))
+    crash_after_write(
+        lake.anomaly_alerts, lambda: events.start_anomaly_alerts(lake, topic, registry)
+    )
     drain(events.start_anomaly_alerts(lake, topic, registry))
     assert tuples(lake.anomaly_alerts.read(), "msg_offset") == [(1,), (2,)]
 
@@ -177,7 +184,8 @@ def test_a_redelivered_answer_opens_no_second_review(lake, frame, arrive, crash_
     stream = arrive("insight_responses", first * 2)
     crash_after_write(lake.queue, lambda: answers.start_review_routing(lake, stream, anomalies))
     later = response(4, answer(risk_level="medium"), time=at(days=90))
-    drain(answers.start_review_routing(lake, arrive("insight_responses", [later, *first]), anomalies))
+    redelivered = arrive("insight_responses", [later, *first])
+    drain(answers.start_review_routing(lake, redelivered, anomalies))
 
     queued = tuples(lake.queue.read(), "response_id", "review_priority")
     assert queued == [(1, "urgent"), (4, "normal")]
@@ -191,7 +199,8 @@ def test_answers_and_verdicts_pair_up_whichever_comes_first(lake, arrive, crash_
         inputs = arrive("insight_responses", responses), arrive("judge_responses", judgements)
         return answers.start_hallucination_alerts(lake, *inputs)
 
-    early = [response(1, None), response(3, None, task="insight"), response(4, None, time=at(days=60))]
+    early = [response(1, None), response(3, None, task="insight")]
+    early += [response(4, None, time=at(days=60))]
     crash_after_write(lake.seen_answers, lambda: start(early, [judgement(20, 2, risky)]))
     on_first = [
         judgement(10, 1, detected, at(hours=24)),
