@@ -57,7 +57,7 @@ def log_evaluation(
     )
     lake.evaluation_log.append(entries, batch=run_id)
     lake.save_artifact(run_id, "enrichment_metrics", entries)
-    return lake.evaluation_log.read().where(F.col("run_id") == run_id)
+    return lake.evaluation_log.read_batch(run_id)
 
 
 def publish_quality(

@@ -39,8 +39,9 @@ def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> DataFrame:
 
 def monitor_silver(lake: Lakehouse, silver: DataFrame, run_time: datetime) -> DataFrame:
     """Count stale events, report them, add the figures to the monitor log and return them."""
-    entry = checkpoint(staleness(silver, run_time))
-    lake.monitor_log.append(entry, batch=run_id_for("monitor", run_time), new_columns=True)
+    run_id = run_id_for("monitor", run_time)
+    lake.monitor_log.append(staleness(silver, run_time), batch=run_id, new_columns=True)
+    entry = lake.monitor_log.read_batch(run_id)
     health = entry.first()
     if health.healthy:
         log.info("Silver is healthy: no event is late.")

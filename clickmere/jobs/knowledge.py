@@ -17,6 +17,7 @@ from clickmere.operators.knowledge import (
     select_documents,
     usable_embeddings,
 )
+from clickmere.operators.vector_index import VectorIndex, build_index
 from clickmere.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -81,15 +82,16 @@ def publish_search_results(
 
 def publish_vector_index(lake: Lakehouse, embedded: DataFrame) -> None:
     """Store the index for approximate search, sorted so that closed cells are not even read."""
-    cells, members = semantic.build_index(embedded)
+    cells, members, reach = build_index(embedded)
     order = ["cell", "chunk_id"]
     lake.index_members.replace(members.repartitionByRange(*order).sortWithinPartitions(*order))
-    members_version = F.lit(lake.index_members.version())
-    lake.index_cells.replace(cells.withColumn("members_version", members_version))
+    header = {"members_version": F.lit(lake.index_members.version()), "reach": F.lit(reach)}
+    lake.index_cells.replace(cells.withColumns(header))
+    log.info("A search of the vector index will look at about %d vectors.", reach)
 
 
-def stored_vector_index(lake: Lakehouse) -> semantic.VectorIndex:
+def stored_vector_index(lake: Lakehouse) -> VectorIndex:
     """The published index. The cells name their members, so a half-done rebuild stays unseen."""
     cells = lake.index_cells.read()
-    version = cells.agg(F.max("members_version")).first()[0]
-    return semantic.VectorIndex(cells, lake.index_members.read(version))
+    version, reach = cells.select("members_version", "reach").first() or (None, 0)
+    return VectorIndex(cells, lake.index_members.read(version), reach)

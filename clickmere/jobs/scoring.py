@@ -41,7 +41,7 @@ def train_and_register(
     run_time: datetime,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fit a forest on Silver, register it as the next version and return the newest nodes."""
+    """Fit a forest on Silver, register it as the next version and return its nodes."""
     silver = checkpoint(silver.select("event_id", "timestamp", "value"))
     audit = missing_features(silver).first()
     log.info("Feature audit before training: %s", audit.asDict())
@@ -49,14 +49,15 @@ def train_and_register(
         raise NoTrainingData(f"None of {audit.total_rows} events has a time and a finite value.")
 
     run_id = run_id_for("training", run_time)
-    version = (newest_version(lake.forests.read()) or 0) if lake.forests.exists() else 0
     if not lake.forests.has_batch(run_id):
-        version += 1
-        events = with_features(silver).withColumn("model_version", F.lit(version).cast("bigint"))
+        newest = newest_version(lake.forests.read()) if lake.forests.exists() else None
+        version = F.lit((newest or 0) + 1).cast("bigint")
+        events = with_features(silver).withColumn("model_version", version)
         lake.forests.append(fit_forests(events, "model_version", settings), batch=run_id)
-    parameters = {"model_version": version, **_parameters(settings)}
+    nodes = lake.forests.read_batch(run_id)
+    parameters = {"model_version": nodes.first().model_version, **_parameters(settings)}
     lake.log_run(run_id, run_time, parameters, {"training_rows": audit.usable_rows})
-    return lake.forests.read().where(F.col("model_version") == version)
+    return nodes
 
 
 def publish_predictions(
@@ -115,7 +116,7 @@ def label_recent_events(
         )
         lake.recent_labels.append(rows, batch=run_id, new_columns=True)
 
-    labelled = lake.recent_labels.read().where(F.col("run_id") == run_id)
+    labelled = lake.recent_labels.read_batch(run_id)
     metrics = labelled.selectExpr("count(*) AS num_rows", "avg(anomaly_score) AS avg_anomaly_score")
     lake.log_run(run_id, run_time, _parameters(settings), metrics.first().asDict())
     lake.save_artifact(run_id, "sample_predictions", labelled.orderBy("event_id").limit(5))

@@ -50,7 +50,7 @@ def fit_clusters(
     Each pass over the stored ``vectors`` shuffles only per-task sums. Fitting ends when moving
     the anchors to the centres would change the cluster of at most a ``tolerance`` share of rows.
     """
-    sample = _distinct_sample(vectors, count * _SAMPLE_PER_CLUSTER)
+    sample = distinct_sample(vectors, count * _SAMPLE_PER_CLUSTER)
     if not len(sample):
         return Clusters(np.empty((0, 0)), np.empty((0, 0)))
 
@@ -89,11 +89,7 @@ def closeness(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (points @ anchors.T - (anchors * anchors).sum(axis=1) / 2).round(14)
 
 
-def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return closeness(points, anchors).argmax(axis=1)
-
-
-def _distinct_sample(vectors: DataFrame, size: int) -> pa.ChunkedArray:
+def distinct_sample(vectors: DataFrame, size: int) -> pa.ChunkedArray:
     """The ``size`` distinct vectors with the lowest hashes.
 
     Only about twice as many pass the first filter, so the rest are never shuffled or sorted.
@@ -104,6 +100,10 @@ def _distinct_sample(vectors: DataFrame, size: int) -> pa.ChunkedArray:
     return drawn.orderBy(ticket, "embedding").limit(size).toArrow()["embedding"]
 
 
+def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    return closeness(points, anchors).argmax(axis=1)
+
+
 def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-off draws."""
     random = np.random.default_rng(_SEED)

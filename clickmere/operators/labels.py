@@ -14,7 +14,6 @@ from clickmere.functions.numbers import is_finite
 from clickmere.functions.times import utc_hour
 from clickmere.operators.cleansing import EVENT_TYPES
 from clickmere.operators.ordering import with_running_totals
-from clickmere.session import checkpoint
 
 HARMLESS, HARMFUL = 0, 1
 LABELS = (HARMLESS, HARMFUL)

@@ -52,6 +52,7 @@ def flag_distribution(scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_current")).alias("stored_rows"),
         F.count_if("is_current").alias("current_events"),
     )
+    # This window holds one row per flag.
     all_events = F.sum("current_events").over(Window.partitionBy())
     return counts.withColumn("current_share", F.col("current_events") / all_events)
 

@@ -1,40 +1,18 @@
-"""Search by meaning: exact results, prompt context, and an index for approximate results."""
+"""Search by meaning: exact results, prompt context, and its interplay with word search."""
 
-from __future__ import annotations
-
-import math
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmere.operators.clustering import Clusters, closeness, fit_clusters, with_cluster
 from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.joins import lookup_small
 from clickmere.operators.ranking import top_per_key
-from clickmere.operators.similarity import nearest_chunks, nearest_within_cells, unit_rows
-from clickmere.session import checkpoint
+from clickmere.operators.similarity import nearest_chunks
 
 RESULTS_PER_QUESTION = 10
 
 # Added to every rank in a fusion, so that no single first place outweighs an agreement.
 _FUSION_DAMPING = 60
 
-# An index has the square root of its rows as cells, up to this number.
-MAX_INDEX_CELLS = 2_048
-
-# However small the index, a question is compared with this many chunks per wanted result.
-_MIN_COMPARED_PER_RESULT = 12
-
-
-class VectorIndex(NamedTuple):
-    """An inverted file: ``cells`` has each cell's anchor and size, ``members`` its vectors."""
-
-    cells: DataFrame
-    members: DataFrame
-
 
 def search(
     questions: DataFrame, embedded: DataFrame, count: int = RESULTS_PER_QUESTION
@@ -112,46 +90,3 @@ def fuse_rankings(
     fused = words.join(meaning, hit, "full").withColumn("fusion_score", score)
     best = top_per_key(fused, ["question_id"], count, F.desc("fusion_score"), "chunk_id")
     return best.select("question_id", "rank_no", "chunk_id", "source_doc", *ranks, "fusion_score")
-
-
-def build_index(embedded: DataFrame) -> VectorIndex:
-    """Group the vectors into cells of similar direction, without regard to any question."""
-    vectors = checkpoint(embedded.select("chunk_id", "embedding"))
-    cell_count = min(math.isqrt(vectors.count()) + 1, MAX_INDEX_CELLS)
-    centres = fit_clusters(vectors, cell_count, max_passes=2).centres
-    members = checkpoint(
-        with_cluster(vectors, Clusters(centres, centres)).selectExpr(
-            "cluster_no AS cell", "chunk_id", "embedding"
-        )
-    )
-    numbered = pa.table({"cell": range(len(centres)), "anchor": centres.tolist()})
-    anchors = embedded.sparkSession.createDataFrame(numbered, "cell int, anchor array<double>")
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
-    return VectorIndex(anchors.join(sizes, "cell"), members)
-
-
-def search_index(
-    questions: DataFrame, index: VectorIndex, count: int = RESULTS_PER_QUESTION, share: float = 0.15
-) -> DataFrame:
-    """Approximately the ``count`` closest chunks of each question, with their true similarities.
-
-    A question opens the cells nearest to it until they hold ``share`` of the index. A larger
-    share finds more of the exact results, and 1 finds them all.
-    """
-    cells = index.cells.orderBy("cell").limit(MAX_INDEX_CELLS).toArrow().to_pydict()
-    wanted = max(share * sum(cells["size"]), count * _MIN_COMPARED_PER_RESULT)
-    shared = questions.sparkSession.sparkContext.broadcast(
-        [np.array(cells[name]) for name in ("cell", "anchor", "size")]
-    )
-
-    @F.arrow_udf("array<int>")
-    def cells_to_open(embedding: pa.Array) -> pa.Array:
-        numbers, anchors, sizes = shared.value
-        orders = np.argsort(-closeness(unit_rows(embedding), anchors), axis=1, kind="stable")
-        needed = (sizes[orders].cumsum(axis=1) < wanted).sum(axis=1) + 1
-        opened = [numbers[order[:n]].tolist() for order, n in zip(orders, needed)]
-        return pa.array(opened, pa.list_(pa.int32()))
-
-    opened = cells_to_open("embedding") if cells["cell"] else F.array().cast("array<int>")
-    probes = questions.withColumn("cell", F.explode(opened))
-    return nearest_within_cells(probes, index.members, count)

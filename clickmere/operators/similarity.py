@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickmere.functions.vectors import SIMILARITY_STEPS, best_match_first, cosine
 from clickmere.operators.joins import collect_if_small
@@ -100,8 +102,11 @@ def _match_by_tiles(questions: DataFrame, chunks: DataFrame, count: int) -> Data
         return F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def match(asking: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(asking) or not len(members):
+            return no_matches
         return _best_matches(asking, members, count)
 
+    no_matches = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA)).empty_table()
     tile = ["cell", "question_block", "chunk_block"]
     questions = questions.withColumn("question_block", one_of(question_blocks, "question_id"))
     chunks = chunks.withColumn("chunk_block", one_of(chunk_blocks, "chunk_id"))

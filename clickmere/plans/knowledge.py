@@ -11,6 +11,7 @@ from clickmere.lakehouse import Lakehouse
 from clickmere.operators import keywords, semantic, tfidf
 from clickmere.operators.clustering import topic_clusters
 from clickmere.operators.similarity import rank_by_vector
+from clickmere.operators.vector_index import search_index
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
 
@@ -105,7 +106,7 @@ def approx_embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     jobs.publish_vector_index(lake, views.embedded(spark, data_dir))
     questions = views.embedded_questions(spark, data_dir)
-    return semantic.search_index(questions, jobs.stored_vector_index(lake))
+    return search_index(questions, jobs.stored_vector_index(lake))
 
 
 def semantic_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:

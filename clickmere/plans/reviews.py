@@ -61,7 +61,7 @@ def review_auto_decide(
 
 def review_decisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge analysts' decisions into the stored queue; returns the whole queue."""
-    decisions = table(spark, data_dir, "review_decisions")
+    decisions = views.table(spark, data_dir, "review_decisions")
     merged = jobs.merge_decisions(_lake_with_queue(spark, data_dir), decisions)
     return merged.select("review_id", "event_id", *_REVIEW, "applied_decision_id")
 

@@ -70,12 +70,18 @@ class HostedModel:
         turns = [("system", system_prompt), ("user", prompt)]
         messages = [{"role": role, "content": text} for role, text in turns if text is not None]
         reply = self._post("chat/completions", {"messages": messages, "temperature": 0})
-        return reply["choices"][0]["message"]["content"]
+        match reply:
+            case {"choices": [{"message": {"content": str(text)}}, *_]}:
+                return text
+        raise CallFailed(f"{self.name} replied without a text.")
 
     def embed(self, texts: Sequence[str]) -> list[list[float]]:
         """Embed several texts with one request."""
         reply = self._post("embeddings", {"input": list(texts)})
-        return [item["embedding"] for item in sorted(reply["data"], key=lambda item: item["index"])]
+        items = sorted(reply.get("data", []), key=lambda item: item["index"])
+        if len(items) != len(texts):
+            raise CallFailed(f"{self.name} returned {len(items)} vectors for {len(texts)} texts.")
+        return [item["embedding"] for item in items]
 
     def _post(self, route: str, body: dict) -> dict:
         request = urllib.request.Request(
@@ -96,6 +102,6 @@ class HostedModel:
                 if error.code not in _TRANSIENT:
                     raise
                 failure = error
-            except (OSError, HTTPException) as error:
+            except (OSError, HTTPException, json.JSONDecodeError) as error:
                 failure = error
         raise CallFailed(f"{self.name} gave no answer in {self.attempts} attempts: {failure}")

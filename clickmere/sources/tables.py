@@ -104,6 +104,13 @@ class Table:
         rows = self._scan(writes, self._schema_after(writes[-1]))
         return self._combine(rows) if self._combine and len(writes) > 1 else rows
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """Just the rows that this unit of work stored."""
+        writes = [write for write in self.history() if write.batch_tag == _tag(batch)]
+        if not writes:
+            raise FileNotFoundError(f"The table at {self.path} has no batch {batch!r}.")
+        return self._scan(writes, self._schema_after(writes[-1]))
+
     def replace(self, rows: DataFrame, keep_schema: bool = False) -> DataFrame:
         """Replace all rows and return the stored table; ``rows`` may be derived from it."""
         if keep_schema:

@@ -83,8 +83,8 @@ def start_redelivery_filter(
         rows = checkpoint(rows)
         on_time = rows.where(~arrived_late()).select(*EVENT_COLUMNS)
         append_unseen(lake.first_deliveries, on_time, _DELIVERY_KEY, "timestamp", batch)
-        late = rows.where(arrived_late())
-        lake.late_messages.append(late, batch)
+        lake.late_messages.append(rows.where(arrived_late()), batch)
+        late = lake.late_messages.read_batch(batch)
         log.info("Batch %s set %d late messages aside.", batch, late.count())
 
     events = valid_events(parse_messages(messages))

@@ -1,12 +1,15 @@
 """Comparing results with DuckDB statements and with each other."""
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from clickmere.schemas import INPUT_SCHEMAS
@@ -32,6 +35,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(got, wanted), f"{got!r} != {wanted!r}"
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """Start ``run`` for the parameters of each selected test of a module, several at a time.
+
+    Small queries mostly wait, so this is much faster than running them in turn. The function
+    that is yielded takes the same parameters, and returns or raises what ``run`` did.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    calls = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    pool = ThreadPoolExecutor(4)
+    started = {frozenset(call.items()): pool.submit(run, **call) for call in calls}
+    try:
+        yield lambda **call: started[frozenset(call.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(df: DataFrame) -> str:
     """Run ``df`` and return its physical plan as adaptive execution left it."""
     df.collect()

@@ -15,11 +15,16 @@ def at(**offset):
     return NOW + timedelta(**offset)
 
 
-def make_frame(spark, ddl, rows):
-    """A DataFrame from tuples, or from dicts whose missing columns are null."""
+def make_table(ddl, rows):
+    """An Arrow table from tuples, or from dicts whose missing columns are null."""
     schema = StructType.fromDDL(ddl)
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def make_frame(spark, ddl, rows):
+    """Like ``make_table``, as a DataFrame."""
+    return spark.createDataFrame(make_table(ddl, rows), ddl)
 
 
 def records(df):

@@ -1,10 +1,12 @@
 """Embeddings: the table, exact and approximate search, and topics."""
 
+import math
+
 import numpy as np
 import pytest
 
 from clickmere.jobs import knowledge as jobs
-from clickmere.operators import semantic, similarity
+from clickmere.operators import semantic, similarity, vector_index
 from clickmere.operators.clustering import topic_clusters
 from clickmere.plans import knowledge as plans
 from clickmere.plans import views
@@ -94,10 +96,39 @@ def test_an_index_opened_fully_gives_the_exact_results(
 ):
     jobs.publish_vector_index(lake, frame(EMBEDDED, odd_chunks))
     questions = frame("search_questions", odd_questions)
-    found = semantic.search_index(questions, jobs.stored_vector_index(lake), 4, share=1)
+    index = jobs.stored_vector_index(lake)._replace(reach=len(odd_chunks))
+    found = vector_index.search_index(questions, index, 4)
     assert_same_rows(found, frame(RESULTS, compare_all(odd_questions, odd_chunks, 4)))
 
 
+@pytest.mark.parametrize("subject_weight, most_reach", [(2, 400), (0, math.inf)])
+def test_an_index_searches_as_far_as_its_vectors_require(frame, subject_weight, most_reach):
+    random = np.random.default_rng(5)
+    subjects = random.normal(size=(20, 32)) * subject_weight
+    vectors = subjects[random.integers(20, size=2_030)] + random.normal(size=(2_030, 32))
+    vectors = vectors.astype(np.float32).tolist()
+    chunks = [(f"c{i}", "a.md", vector) for i, vector in enumerate(vectors[30:])]
+    questions = [(i, "", vector) for i, vector in enumerate(vectors[:30])]
+
+    index = vector_index.build_index(frame(EMBEDDED, chunks))
+    found = vector_index.search_index(frame("search_questions", questions), index)
+    exact = {(row[0], row[2]) for row in compare_all(questions, chunks, 10)}
+    assert len(exact & set(tuples(found, "question_id", "chunk_id"))) >= 0.9 * len(exact)
+    assert index.reach <= most_reach
+
+
+def test_a_chunk_that_both_methods_find_leads_the_fused_ranking(frame):
+    schema = "question_id bigint, rank_no int, chunk_id string, source_doc string"
+    by_words = frame(schema, [(1, 1, "w", "a.md"), (1, 9, "both", "a.md")])
+    by_meaning = frame(schema, [(1, 1, "m", "a.md"), (1, 10, "both", "a.md"), (2, 1, "w", "a.md")])
+    fused = semantic.fuse_rankings(by_words, by_meaning, count=2)
+    assert tuples(fused, "question_id", "rank_no", "chunk_id", "word_rank") == [
+        (1, 1, "both", 9),
+        (1, 2, "m", None),
+        (2, 1, "w", None),
+    ]
+
+
 def test_one_vector_ranks_all_chunks(frame, odd_questions, odd_chunks):
     ranked = similarity.rank_by_vector(frame(EMBEDDED, odd_chunks), odd_questions[3][2])
     expected = compare_all(odd_questions[3:4], odd_chunks, len(odd_chunks))

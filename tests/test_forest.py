@@ -11,7 +11,6 @@ from clickmere.jobs import scoring
 from clickmere.operators import forest
 from clickmere.operators.forest import ForestScorer, ForestSettings, UnknownModel, with_features
 from clickmere.plans import models, views
-from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, records, tuples
 
 SILVER = "event_id string, event_type string, timestamp timestamp, value double"

@@ -59,6 +59,14 @@ def test_only_a_fault_of_all_requests_stops_the_job(endpoint, statuses, error):
     assert len(sent) == len(statuses)
 
 
+def test_an_incomplete_reply_fails_only_its_own_call(endpoint):
+    endpoint({"choices": []}, {"data": [{"index": 0, "embedding": [1.0]}]})
+    with pytest.raises(CallFailed):
+        SERVICE.chat("question")
+    with pytest.raises(CallFailed):
+        SERVICE.embed(["first", "second"])
+
+
 def test_embeddings_come_back_in_the_order_of_their_texts(endpoint):
     endpoint({"data": [{"index": 1, "embedding": [2.0]}, {"index": 0, "embedding": [1.0]}]})
     assert SERVICE.embed(["first", "second"]) == [[1.0], [2.0]]

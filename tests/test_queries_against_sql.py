@@ -1,12 +1,18 @@
-"""Every query that has a DuckDB statement returns the same rows as that statement."""
+"""Every query that has a DuckDB statement returns the same rows as that statement.
+
+This holds on the sample tables, on tables full of odd rows, and on empty ones.
+"""
 
 import importlib
 import importlib.util
 
 import pytest
 
+from clickmere.jobs.scoring import NoTrainingData
+from clickmere.plans import hosted, models
 from clickmere.plans.catalog import named_queries
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, running_ahead
+from tests.odd_tables import OddTables, forest_nodes, write_tables
 
 
 def statement_of(query):
@@ -16,15 +22,46 @@ def statement_of(query):
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-STATED_QUERIES = [query for query in named_queries().values() if statement_of(query)]
+OFFLINE_QUERIES = [q for q in named_queries().values() if q.__module__ != hosted.__name__]
+STATED_QUERIES = [query for query in OFFLINE_QUERIES if statement_of(query)]
+OTHER_QUERIES = [query for query in OFFLINE_QUERIES if not statement_of(query)]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), OddTables(1).tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {"forest_nodes": forest_nodes()}),
+    }
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    with running_ahead(request, run) as result:
+        yield result
 
 
 def test_most_queries_have_a_statement():
     assert len(STATED_QUERIES) >= 0.8 * len(named_queries())
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("query", STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query):
-    expected = run_sql(statement_of(query), data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+def test_query_matches_its_statement(result_of, folders, query, tables):
+    expected = run_sql(statement_of(query), folders[tables])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(result_of(query=query, tables=tables), expected)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("query", OTHER_QUERIES)
+def test_query_without_a_statement_has_rows_if_its_input_does(result_of, query, tables):
+    if (query, tables) == (models.forest_train_register, "empty"):
+        with pytest.raises(NoTrainingData):
+            result_of(query=query, tables=tables)
+    else:
+        assert (result_of(query=query, tables=tables).num_rows > 0) == (tables == "odd")

@@ -10,7 +10,7 @@ from clickmere.jobs import scoring
 from clickmere.operators import distributions, labels, scores
 from clickmere.plans import models, views
 from clickmere.plans.scores import approx_score_cutoffs
-from tests.rows import NOW, at, prediction, records, tuples
+from tests.rows import NOW, at, prediction, tuples
 
 
 def roc_area_by_comparing(suspicion, label):
@@ -135,3 +135,9 @@ def test_with_one_label_or_none_the_classifier_is_constant(frame, lake, label, p
     rows = [prediction("earlier", label=label, time=at(days=-1)), prediction("later")]
     predicted = scoring.predict_harm(lake, frame("scored_events", rows), NOW)
     assert tuples(predicted, "event_id", "harm_probability") == [("later", probability)]
+
+
+def test_a_rerun_is_compared_with_the_run_just_before_it(frame):
+    rows = [prediction("e", score, run) for run, score in enumerate([-0.5, 0.25, -0.25])]
+    found = scores.rerun_changes(frame("scored_events", rows * 2 + [prediction("once", run=1)]))
+    assert tuples(found) == [("run-1", 1, 0, 1, 0.75), ("run-2", 1, 1, 0, 0.5)]

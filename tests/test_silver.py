@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from clickmere.jobs import events as jobs
-from clickmere.operators import cleansing, duplication, lateness, offsets
+from clickmere.operators import cleansing, duplication, offsets
 from clickmere.operators.messages import parse_messages
 from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, message, payload, records, tuples
