@@ -21,7 +21,8 @@ from clickmere.operators.forest import (
 )
 from clickmere.operators.isolation_trees import FEATURES
 from clickmere.operators.labels import area_under_roc, confirmed, confusion_counts, fit_harm_model
-from clickmere.operators.scores import distinct_predictions, predicted_label
+from clickmere.operators.ranking import one_per_key
+from clickmere.operators.scores import predicted_label
 from clickmere.schemas import EVENT_COLUMNS, SCORED_COLUMNS
 from clickmere.session import checkpoint
 
@@ -42,7 +43,9 @@ def train_and_register(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit a forest on Silver, register it as the next version and return its nodes."""
-    silver = checkpoint(silver.select("event_id", "timestamp", "value"))
+    newest = newest_version(lake.forests.read()) if lake.forests.exists() else None
+    version = F.lit((newest or 0) + 1).cast("bigint").alias("model_version")
+    silver = checkpoint(silver.select(version, "event_id", "timestamp", "value"))
     audit = missing_features(silver).first()
     log.info("Feature audit before training: %s", audit.asDict())
     if not audit.usable_rows:
@@ -50,10 +53,8 @@ def train_and_register(
 
     run_id = run_id_for("training", run_time)
     if not lake.forests.has_batch(run_id):
-        newest = newest_version(lake.forests.read()) if lake.forests.exists() else None
-        version = F.lit((newest or 0) + 1).cast("bigint")
-        events = with_features(silver).withColumn("model_version", version)
-        lake.forests.append(fit_forests(events, "model_version", settings), batch=run_id)
+        forest = fit_forests(with_features(silver), "model_version", settings)
+        lake.forests.append(forest, batch=run_id)
     nodes = lake.forests.read_batch(run_id)
     parameters = {"model_version": nodes.first().model_version, **_parameters(settings)}
     lake.log_run(run_id, run_time, parameters, {"training_rows": audit.usable_rows})
@@ -86,8 +87,8 @@ def record_predictions(lake: Lakehouse, predictions: DataFrame, run_time: dateti
 
 def append_scores(lake: Lakehouse, scored: DataFrame) -> None:
     """Add the predictions that the scored history lacks. They may bring new columns."""
-    keys = ["run_id", "event_id"]
-    lake.scored.append_missing(distinct_predictions(scored), keys, new_columns=True)
+    keys = ["event_id", "run_id"]
+    lake.scored.append_missing(one_per_key(scored, keys), keys, new_columns=True)
 
 
 def label_recent_events(
@@ -103,7 +104,7 @@ def label_recent_events(
     """
     run_id = run_id_for("recent", run_time)
     if not lake.recent_labels.has_batch(run_id):
-        recent = with_features(recent_or_newest(silver, run_time)).withColumn("forest", F.lit(0))
+        recent = with_features(recent_or_newest(silver.withColumn("forest", F.lit(0)), run_time))
         scored = ForestScorer(fit_forests(recent, "forest", settings), "forest").score(recent)
         rows = scored.select(
             *EVENT_COLUMNS,

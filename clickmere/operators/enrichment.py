@@ -13,7 +13,7 @@ from clickmere.operators.answers import (
     validate,
 )
 from clickmere.operators.joins import lookup
-from clickmere.operators.ranking import latest_per_key
+from clickmere.operators.ranking import latest_per_key, one_per_key
 from clickmere.schemas import SCORED_COLUMNS
 
 GRADES = ("relevance_score", "groundedness_score", "completeness_score")
@@ -22,7 +22,7 @@ GRADES = ("relevance_score", "groundedness_score", "completeness_score")
 def checked_responses(responses: DataFrame, task: str) -> DataFrame:
     """Each distinct response of a task, validated against the task's schema."""
     of_task = responses.where(F.col("task") == task)
-    return validate(of_task, TASK_SCHEMAS[task]).dropDuplicates(["response_id"])
+    return one_per_key(validate(of_task, TASK_SCHEMAS[task]), ["response_id"])
 
 
 def anomaly_answers(responses: DataFrame, anomalies: DataFrame, task: str) -> DataFrame:
@@ -71,7 +71,7 @@ def rejected_answers(answers: DataFrame) -> DataFrame:
 
 def checked_verdicts(judge_responses: DataFrame) -> DataFrame:
     """Each distinct response of the judge, validated."""
-    return validate(judge_responses, VERDICT_SCHEMA).dropDuplicates(["judge_id"])
+    return one_per_key(validate(judge_responses, VERDICT_SCHEMA), ["judge_id"])
 
 
 def answer_verdicts(judge_responses: DataFrame, rag_insights: DataFrame) -> DataFrame:

@@ -87,8 +87,8 @@ def fit_forests(
     """Fit one forest per ``key`` and return their nodes.
 
     ``events`` needs unique ids and the features. It is read three times (to count, to sample and
-    to place the threshold), so it should be stored or checkpointed. Samples are drawn by hashing
-    the ids: the forests depend on the rows alone, not on their order or partitioning.
+    to place the threshold), so it should be checkpointed, key included. Samples are drawn by
+    hashing the ids: the forests depend on the rows alone, not on their order or partitioning.
     """
     key_type = events.schema[key].dataType.simpleString()
 

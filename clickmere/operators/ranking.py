@@ -17,6 +17,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], *order: Column | str) -> D
     return top_per_key(df, keys, 1, *order).drop("rank_no")
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, any one row. For rows with texts this is faster than ``dropDuplicates``."""
+    return first_per_key(df, keys, *keys)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
     """Per key, the one row with the greatest ``recency``, such as a time and then an id."""
     return first_per_key(df, keys, *map(F.desc, recency))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmere.schemas import INPUT_SCHEMAS
 from clickmere.session import setting
 
+BATCH_BYTES_PER_CORE = 2**30
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -14,11 +16,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, starting with the oldest.
 
-    The setting ``stream.max_files`` limits the files per micro-batch.
+    A backlog is worked off in micro-batches of bounded size, so that a failure repeats little.
+    The setting ``stream.max_files`` bounds them by their number of files instead.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files := setting(spark, "stream.max_files"):
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
     if _leaves_cores_idle(read_input(spark, folder, name)):

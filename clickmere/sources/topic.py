@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from clickmere.session import setting
 from clickmere.sources.inputs import stream_input
 
+BATCH_MESSAGES_PER_CORE = 10_000_000
+
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -20,14 +22,19 @@ def stream_topic(spark: SparkSession, archive_folder: str) -> DataFrame:
 
 
 def kafka_options(spark: SparkSession) -> dict[str, str]:
-    """Source options from the ``topic.*`` settings; a user name turns on SASL over TLS."""
+    """Source options from the ``topic.*`` settings; a user name turns on SASL over TLS.
+
+    Micro-batches are bounded, and a busy topic partition is read by several tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    max_messages = setting(spark, "topic.max_messages") or cores * BATCH_MESSAGES_PER_CORE
     options = {
         "kafka.bootstrap.servers": setting(spark, "topic.servers", required=True),
         "subscribe": setting(spark, "topic.name", required=True),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_messages),
+        "minPartitions": str(cores),
     }
-    if max_messages := setting(spark, "topic.max_messages"):
-        options["maxOffsetsPerTrigger"] = max_messages
     if username := setting(spark, "topic.username"):
         password = setting(spark, "topic.password", required=True)
         login = setting(spark, "topic.login_module") or _PLAIN_LOGIN

@@ -12,8 +12,9 @@ from clickmere.functions.times import micros, micros_between
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.answers import VERDICT_SCHEMA, validate
 from clickmere.operators.enrichment import anomaly_answers, as_rag_insights, rejected_answers
-from clickmere.operators.joins import lookup
+from clickmere.operators.joins import lookup, lookup_small
 from clickmere.operators.reviews import open_reviews
+from clickmere.schemas import SCORED_COLUMNS
 from clickmere.session import checkpoint
 from clickmere.streaming.runner import append_unseen, near_times, start_stream
 
@@ -31,10 +32,12 @@ def start_review_routing(
 
     ``anomalies`` is a batch DataFrame, and is fixed when the stream starts.
     """
-    anomalies = checkpoint(anomalies)
+    anomalies = checkpoint(anomalies.select(*SCORED_COLUMNS))
 
     def store(rows: DataFrame, batch: str) -> None:
-        answers = checkpoint(anomaly_answers(rows, anomalies, "rag"))
+        # A batch concerns few anomalies. Picking them first spares the others a shuffle.
+        concerned = lookup_small(anomalies, rows.select("event_id").distinct(), ["event_id"])
+        answers = checkpoint(anomaly_answers(rows, concerned, "rag"))
         rejected = rejected_answers(answers)
         append_unseen(lake.quarantined_answers, rejected, ["response_id"], "enrichment_ts", batch)
         reviews = open_reviews(as_rag_insights(answers), datetime.now(UTC))
@@ -59,22 +62,7 @@ def start_hallucination_alerts(
         verdicts = rows.where("judge_id IS NOT NULL").select("judge_id", "response_id", *_VERDICT)
         append_unseen(lake.seen_answers, answers, ["response_id"], "enrichment_ts", batch)
         append_unseen(lake.seen_verdicts, verdicts, ["judge_id"], "evaluation_ts", batch)
-
-        times = rows.select(F.coalesce("enrichment_ts", "evaluation_ts").alias("time"))
-        answer_is_near, verdict_is_near = (
-            near_times(times, "time", name, ALERT_WINDOW)
-            for name in ("enrichment_ts", "evaluation_ts")
-        )
-        pairs = lookup(
-            lake.seen_verdicts.read().where(verdict_is_near),
-            lake.seen_answers.read().where(answer_is_near),
-            ["response_id"],
-        )
-        wait = micros_between(F.col("enrichment_ts"), F.col("evaluation_ts"))
-        alerts = pairs.where(wait.between(0, micros(ALERT_WINDOW)))
-        alerts = alerts.select("judge_id", *_ANSWER, *_VERDICT)
-        table = lake.hallucination_alerts
-        table.append(table.missing(alerts, ["judge_id"], among=verdict_is_near), batch)
+        lake.hallucination_alerts.append(_pairs_completed_by(lake, batch), batch)
 
     answers = responses.where("task = 'rag'").select(*_ANSWER)
     verdicts = (
@@ -84,3 +72,21 @@ def start_hallucination_alerts(
     )
     both = answers.unionByName(verdicts, allowMissingColumns=True)
     return start_stream(lake, "hallucination_alerts", both, store, interval)
+
+
+def _pairs_completed_by(lake: Lakehouse, batch: str) -> DataFrame:
+    """The timely pairs of answer and verdict of which this batch brought at least one side."""
+    new_answers = lake.seen_answers.read_batch(batch)
+    new_verdicts = lake.seen_verdicts.read_batch(batch)
+    answers = lake.seen_answers.read().where(
+        near_times(new_verdicts, "evaluation_ts", "enrichment_ts", ALERT_WINDOW)
+    )
+    verdicts = lake.seen_verdicts.read().where(
+        near_times(new_answers, "enrichment_ts", "evaluation_ts", ALERT_WINDOW)
+    )
+    pairs = lookup(new_verdicts, answers, ["response_id"]).unionByName(
+        lookup(verdicts, new_answers, ["response_id"])
+    )
+    wait = micros_between(F.col("enrichment_ts"), F.col("evaluation_ts"))
+    timely = pairs.where(wait.between(0, micros(ALERT_WINDOW)))
+    return timely.select("judge_id", *_ANSWER, *_VERDICT).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmere.functions.times import micros
 from clickmere.lakehouse import Lakehouse
-from clickmere.operators.ranking import first_per_key
+from clickmere.operators.ranking import one_per_key
 from clickmere.sources.tables import Table
 
 
@@ -82,7 +82,7 @@ def append_unseen(
     The table is the memory of the stream. Unlike watermarked state it never forgets, so a copy
     is recognised however late it comes.
     """
-    unseen = first_per_key(rows, keys, time)
+    unseen = one_per_key(rows, keys)
     if table.exists():
         unseen = table.missing(unseen, keys, among=near_times(rows, time, time))
     table.append(unseen.sortWithinPartitions(time), batch, new_columns=True)

@@ -47,10 +47,13 @@ def test_session_settings_override_the_environment(spark, configure, monkeypatch
 def test_kafka_options_come_from_settings(spark, monkeypatch):
     monkeypatch.setenv("CLICKMERE_TOPIC_SERVERS", "broker.invalid:9092")
     monkeypatch.setenv("CLICKMERE_TOPIC_NAME", "clicks")
+    monkeypatch.setenv("CLICKMERE_TOPIC_MAX_MESSAGES", "500")
     assert kafka_options(spark) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "clicks",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
 
     # These credentials are made up for the test.
