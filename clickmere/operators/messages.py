@@ -15,7 +15,7 @@ from clickmere.schemas import EVENT_COLUMNS
 PAYLOAD_TYPE = "struct<event_id: string, event_type: string, timestamp: variant, value: string>"
 
 # The plain layout of nearly all payloads: just the declared keys, in order and without escapes.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_TEXT = r'"[^"\\\x00-\x1f]*"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
 _PLAIN_PAYLOAD = (
     rf'\A\{{"event_id": ?{_TEXT}, ?"event_type": ?{_TEXT}, ?"timestamp": ?{_TEXT},'

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmere.operators.ordering import page_text, paginate
 from clickmere.operators.prompts import OPS_MERGE_TEMPLATE, for_operator
-from clickmere.session import checkpoint
+from clickmere.session import checkpoint, setting
 from clickmere.sources.models import CallFailed, ChatModel, EmbeddingModel
 
 REQUESTS_PER_TASK = 8
@@ -100,4 +100,7 @@ def answer_from_pages(pages: DataFrame, question: str, model: ChatModel) -> Data
 
 
 def _with_reply(rows: DataFrame, reply: Column) -> DataFrame:
-    return rows.withColumn("reply", reply).select(*rows.columns, "reply.*")
+    """A call is slow however small its row, so the rows are dealt out by a number of tasks."""
+    spark = rows.sparkSession
+    tasks = int(setting(spark, "model.tasks") or spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks).withColumn("reply", reply).select(*rows.columns, "reply.*")

@@ -50,7 +50,8 @@ def chunk_embedding_calls(
     """Embed every knowledge chunk and saved question; one row per stored vector."""
     model = model or HostedModel.from_settings(spark, "embedding")
     lake, questions = Lakehouse.scratch(spark), views.table(spark, data_dir, "search_questions")
-    requests.request_chunk_embeddings(lake, views.chunks(spark, data_dir), model, run_time)
+    texts = views.table(spark, data_dir, "knowledge_chunks")
+    requests.request_chunk_embeddings(lake, texts, model, run_time)
     questions = requests.request_question_embeddings(lake, questions, model)
 
     reply = ["embedding", "call_error"]
