@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from clickmere.cli import answers, events, knowledge, scoring, tables
+from clickmere.errors import ClickmereError
 from clickmere.lakehouse import Lakehouse
 from clickmere.plans.catalog import named_queries
 from clickmere.session import build_session
@@ -73,7 +74,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("clickmere").setLevel(logging.INFO)
     spark, started = build_session(), datetime.now(UTC)
     target = Lakehouse(spark, arguments.pop("lake")) if "lake" in arguments else spark
-    result = command(target, **arguments)
+    try:
+        result = command(target, **arguments)
+    except ClickmereError as error:
+        raise SystemExit(str(error)) from error
     if result is not None:
         result.show(rows, truncate=False)
     if "run_time" in arguments:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.errors import NoTrainingData
 from clickmere.lakehouse import Lakehouse, constant_map, run_id_for
 from clickmere.operators.cleansing import missing_features, recent_or_newest
 from clickmere.operators.forest import (
@@ -32,10 +33,6 @@ log = logging.getLogger(__name__)
 PINNED_VERSION = 9
 
 
-class NoTrainingData(ValueError):
-    """No event has the features that a model needs."""
-
-
 def train_and_register(
     lake: Lakehouse,
     silver: DataFrame,

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.errors import UnknownModel
 from clickmere.functions.numbers import is_finite, uniform_hash
 from clickmere.operators.columns import with_columns_once
 from clickmere.operators.isolation_trees import (
@@ -51,10 +52,6 @@ class ForestSettings:
     seed: int = 42
 
 
-class UnknownModel(LookupError):
-    """The registry lacks the requested forest."""
-
-
 def newest_version(registry: DataFrame) -> int | None:
     """The greatest registered model version, if there is any."""
     return registry.agg(F.max("model_version")).first()[0]

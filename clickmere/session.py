@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmere.errors import MissingSetting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -38,7 +40,7 @@ def setting(spark: SparkSession, name: str, required: bool = False) -> str | Non
     variable = "CLICKMERE_" + name.upper().replace(".", "_")
     value = spark.conf.get(key, None) or os.environ.get(variable)
     if required and not value:
-        raise ValueError(f"Set {key} or the environment variable {variable}.")
+        raise MissingSetting(f"Set {key} or the environment variable {variable}.")
     return value
 
 
@@ -53,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        raise MissingSetting(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickmere-"))
     return context.getCheckpointDir()
 

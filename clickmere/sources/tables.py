@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clickmere.errors import ConcurrentWrite, MissingTable, SchemaChanged
 from clickmere.sources.files import Files
 
 _SCHEMA_FILE = "_schema.json"
@@ -31,14 +32,6 @@ MAX_PENDING_UPSERTS = 16
 COMPACTION_SHARE = 0.25
 
 
-class SchemaChanged(ValueError):
-    """A write does not fit the columns of the stored table."""
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table during a write, which was therefore abandoned."""
-
-
 class Write(NamedTuple):
     """One finished write of a table."""
 
@@ -100,7 +93,7 @@ class Table:
         """The table as it is now, or as it was after the write numbered ``version``."""
         writes = self.live_writes(version)
         if not writes:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
+            raise MissingTable(f"No table has been written to {self.path}.")
         rows = self._scan(writes, self._schema_after(writes[-1]))
         return self._combine(rows) if self._combine and len(writes) > 1 else rows
 
@@ -108,7 +101,7 @@ class Table:
         """Just the rows that this unit of work stored."""
         writes = [write for write in self.history() if write.batch_tag == _tag(batch)]
         if not writes:
-            raise FileNotFoundError(f"The table at {self.path} has no batch {batch!r}.")
+            raise MissingTable(f"The table at {self.path} has no batch {batch!r}.")
         return self._scan(writes, self._schema_after(writes[-1]))
 
     def replace(self, rows: DataFrame, keep_schema: bool = False) -> DataFrame:

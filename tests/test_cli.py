@@ -107,3 +107,22 @@ def test_named_queries_read_the_tables_of_a_lakehouse(spark, lake, data, frame,
 
     rebuild_silver(lake, frame("bronze_events", [("stored", "click", NOW, "1")]), NOW)
     assert tuples(queries["silver_newest_events"](spark, lake.root), "event_id") == [("stored",)]
+
+
+def test_a_command_that_lacks_a_table_or_a_setting_says_which(data, lake, monkeypatch):
+    with pytest.raises(SystemExit, match="silver_events"):
+        cli.main(["train", "--lake", lake.root])
+    monkeypatch.setenv("CLICKMERE_TOPIC_SERVERS", "broker.invalid:9092")
+    with pytest.raises(SystemExit, match="CLICKMERE_TOPIC_NAME"):
+        cli.main(["stream", "bronze", "--lake", lake.root, "--data", data])
+
+
+def test_the_other_models_and_the_preview_run_from_the_command_line(lake, data, run):
+    run("load", "--data", data)
+    rebuild_silver(lake, lake.bronze.read(), NOW)
+    run("stream", "preview", "--data", data)
+    run("score-recent", "--run-time", NOW.isoformat())
+    assert "anomaly_flag" in run("score-by-type")
+    assert "harm_probability" in run("predict-harm", "--training-end", "2025-03-10")
+    assert "priority_score" in run("answers-to-impact")
+    assert lake.recent_labels.exists() and lake.type_forests.exists() and lake.harm_models.exists()

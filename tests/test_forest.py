@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickmere.errors import NoTrainingData, UnknownModel
 from clickmere.jobs import scoring
 from clickmere.operators import forest
-from clickmere.operators.forest import ForestScorer, ForestSettings, UnknownModel, with_features
+from clickmere.operators.forest import ForestScorer, ForestSettings, with_features
 from clickmere.plans import models, views
 from tests.rows import NOW, at, records, tuples
 
@@ -151,7 +152,7 @@ def test_each_training_run_registers_one_version_and_keeps_the_earlier(frame, la
 
 def test_missing_rows_and_models_are_reported_clearly(frame, lake):
     silver = frame(SILVER, [("a", "click", NOW, None), ("b", "click", NOW, math.inf)])
-    with pytest.raises(scoring.NoTrainingData, match="None of 2 events"):
+    with pytest.raises(NoTrainingData, match="None of 2 events"):
         scoring.train_and_register(lake, silver, NOW)
     with pytest.raises(UnknownModel, match="version 9"):
         scoring.publish_predictions(lake, silver, frame("forest_nodes", []), NOW)

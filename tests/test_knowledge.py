@@ -5,12 +5,12 @@ import struct
 import numpy as np
 import pytest
 
+from clickmere.errors import SchemaChanged
 from clickmere.jobs import knowledge as jobs
 from clickmere.operators import joins, keywords, tfidf
 from clickmere.plans import knowledge as plans
 from clickmere.plans.knowledge_sql import KEYWORD_CHUNK_FILTER, TFIDF_BATCH_SEARCH
 from clickmere.sources.inputs import read_input
-from clickmere.sources.tables import SchemaChanged
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import NOW, at, chunk, prediction, records, tuples
 

@@ -8,7 +8,7 @@ import importlib.util
 
 import pytest
 
-from clickmere.jobs.scoring import NoTrainingData
+from clickmere.errors import NoTrainingData
 from clickmere.plans import hosted, models
 from clickmere.plans.catalog import named_queries
 from tests.comparison import assert_same_rows, run_sql, running_ahead

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from clickmere.errors import ConcurrentWrite, SchemaChanged
 from clickmere.sources import tables
-from clickmere.sources.tables import ConcurrentWrite, SchemaChanged, Table
+from clickmere.sources.tables import Table
 from tests.rows import NOW, tuples
 
 COUNTS = "key string, n bigint"
