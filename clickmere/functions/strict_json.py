@@ -11,6 +11,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NEXT_NUMBER = rf'\G(?<before>(?:[^"\d-]++|{_STRING_LITERAL})*+)(?<number>[\d.eE+-]++)'
+_REPRINTED_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
 _IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 
@@ -45,17 +47,20 @@ def is_absent(member: Column) -> Column:
     return member.isNull() | F.is_variant_null(member)
 
 
-def as_written(member: Column, key: str, text: Column) -> Column:
-    """A member parsed as a string, with numbers spelled as in the JSON ``text``.
+def parse_spellings(text: Column, ddl_type: str) -> Column:
+    """Like ``parse_object``, with every number read as the string that spells it.
 
-    Spark prints numbers afresh, which would turn 12.50 into 12.5 and 1e3 into 1000.0.
+    Spark prints numbers afresh, which turns 12.50 into 12.5 and 1e3 into 1000.0. The result is
+    null, and costs no parse, if no member of ``text`` is a number that this could happen to.
     """
-    spelling = F.regexp_extract(text, rf'"{key}"\s*+:\s*+(-?\d[\d.eE+-]*+)', 1)
-    return (
-        F.when(member.isNull() | text.contains(f'"{key}":"'), member)
-        .when(spelling.try_cast("double") == member.try_cast("double"), spelling)
-        .otherwise(member)
-    )
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '${before}"${number}"')
+    return F.when(text.rlike(_REPRINTED_NUMBER), parse_object(quoted, ddl_type))
+
+
+def as_written(member: Column, spelling: Column) -> Column:
+    """A string member from ``parse_object``, or its ``spelling`` if it was a number."""
+    is_nested = F.left(member, F.lit(1)).isin("{", "[")
+    return F.when(~is_nested & spelling.isNotNull(), spelling).otherwise(member)
 
 
 def member_types(text: Column) -> Column:

@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from clickmere.session import checkpoint
+
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -37,11 +39,16 @@ def lookup_small(
 ) -> DataFrame:
     """Like ``lookup``, for a dimension that is usually small.
 
-    Measuring it beforehand spares ``facts`` the shuffle that Spark would have started by the
-    time it knew the size.
+    The dimension is checkpointed and measured first, and broadcast only if it is within the
+    limits. That spares ``facts`` the shuffle which Spark would have started by the time it knew.
     """
-    rows = collect_if_small(dimension, MAX_BROADCAST_ROWS)
-    if rows is None:
-        return lookup(facts, dimension, keys, how)
-    measured = facts.sparkSession.createDataFrame(rows, dimension.schema)
-    return facts.join(F.broadcast(measured), list(keys), how)
+    dimension = checkpoint(dimension)
+    if _fits_a_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup(facts, dimension, keys, how)
+
+
+def _fits_a_broadcast(df: DataFrame) -> bool:
+    """Rows are measured as JSON, whose keys stand in for the overhead of a row in memory."""
+    rows, size = df.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.compose import named_struct
 from clickmere.functions.numbers import is_finite, read_double
-from clickmere.functions.strict_json import as_written, has_type, member_types, parse_object
+from clickmere.functions.strict_json import (
+    as_written,
+    has_type,
+    member_types,
+    parse_object,
+    parse_spellings,
+)
 from clickmere.functions.times import from_epoch_seconds, read_iso_time
 from clickmere.operators.cleansing import has_known_type
 from clickmere.operators.columns import with_columns_once
@@ -31,15 +37,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     No message is dropped.
 
     Payloads in the plain layout are cut at their quotes, which gives the same fields as the JSON
-    parser in a third of the time.
+    parser in a fraction of the time.
     """
     text, is_plain, body = F.col("_text"), F.col("_is_plain"), F.col("_body")
     decoded = (
         messages.withColumn("_text", _payload_text())
         .withColumn("_is_plain", text.isNotNull() & text.rlike(_PLAIN_PAYLOAD))
         .withColumn("_body", F.when(~is_plain, parse_object(text, PAYLOAD_TYPE)))
+        .withColumn("_spellings", F.when(~is_plain, parse_spellings(text, PAYLOAD_TYPE)))
     )
-    cut, parsed = _cut_fields(F.when(is_plain, text)), _parsed_fields(body, text)
+    cut, parsed = _cut_fields(F.when(is_plain, text)), _parsed_fields(body, F.col("_spellings"))
     fields = {name: F.coalesce(cut[name], parsed[name]) for name in EVENT_COLUMNS}
     time = body["timestamp"]
     seconds = F.when(has_type(time, "BIGINT"), time.try_cast("bigint"))
@@ -98,9 +105,9 @@ def _cut_fields(plain_text: Column) -> dict[str, Column]:
     return {**fields, "value": F.coalesce(fields["value"], bare_number)}
 
 
-def _parsed_fields(body: Column, text: Column) -> dict[str, Column]:
+def _parsed_fields(body: Column, spellings: Column) -> dict[str, Column]:
     texts = (name for name in EVENT_COLUMNS if name != "timestamp")
-    fields = {name: as_written(body[name], name, text) for name in texts}
+    fields = {name: as_written(body[name], spellings[name]) for name in texts}
     return {**fields, "timestamp": body["timestamp"].cast("string")}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.times import floor_time, utc_date
 from clickmere.operators.joins import lookup, lookup_small
-from clickmere.operators.ranking import latest_per_key
+from clickmere.operators.ranking import first_per_key, latest_per_key
 
 ANOMALOUS, NORMAL = -1, 1
 
@@ -86,21 +86,23 @@ def run_metrics(scored: DataFrame) -> DataFrame:
 
 
 def rerun_changes(scored: DataFrame) -> DataFrame:
-    """Per run that scored events again, how its verdicts differ from each event's previous one."""
-    # Without the copies, this window holds one row per run.
-    by_run = Window.partitionBy("event_id").orderBy("inference_ts", "run_id")
-    was_anomalous, score = F.col("was_anomalous"), F.col("anomaly_score")
+    """Per run that scored events again, how its verdicts differ from each event's first one."""
+    first = first_per_key(scored, ["event_id"], "inference_ts", "run_id").select(
+        "event_id",
+        F.col("run_id").alias("first_run"),
+        F.col("anomaly_score").alias("first_score"),
+        is_anomalous().alias("was_anomalous"),
+    )
+    was_anomalous, change = F.col("was_anomalous"), F.col("anomaly_score") - F.col("first_score")
     return (
-        distinct_predictions(scored)
-        .withColumn("was_anomalous", F.lag(is_anomalous()).over(by_run))
-        .withColumn("change", score - F.lag(score).over(by_run))
-        .where(was_anomalous.isNotNull())
+        lookup(distinct_predictions(scored), first, ["event_id"])
+        .where(F.col("run_id") != F.col("first_run"))
         .groupBy("run_id")
         .agg(
             F.count("*").alias("rescored_events"),
             F.count_if(is_anomalous() & ~was_anomalous).alias("newly_flagged"),
             F.count_if(~is_anomalous() & was_anomalous).alias("cleared"),
-            F.avg(F.abs("change")).alias("mean_score_change"),
+            F.avg(F.abs(change)).alias("mean_score_change"),
         )
     )
 

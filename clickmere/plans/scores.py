@@ -47,7 +47,7 @@ def inference_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many earlier verdicts each rerun overturned, to see how stable the flags are."""
+    """How many first verdicts each rerun overturned, to see how stable the flags are."""
     return scores.rerun_changes(_scored(spark, data_dir))
 
 

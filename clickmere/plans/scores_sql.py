@@ -40,14 +40,14 @@ INFERENCE_RUN_METRICS = """
 
 RERUN_FLAG_CHANGES = f"""
     SELECT run_id, count(*) AS rescored_events,
-        count(*) FILTER (anomaly_flag = -1 AND previous.anomaly_flag <> -1) AS newly_flagged,
-        count(*) FILTER (anomaly_flag <> -1 AND previous.anomaly_flag = -1) AS cleared,
-        avg(abs(anomaly_score - previous.anomaly_score)) AS mean_score_change
+        count(*) FILTER (anomaly_flag = -1 AND first_flag <> -1) AS newly_flagged,
+        count(*) FILTER (anomaly_flag <> -1 AND first_flag = -1) AS cleared,
+        avg(abs(anomaly_score - first_score)) AS mean_score_change
     FROM (
-        SELECT later.*, arg_max(earlier, (earlier.inference_ts, earlier.run_id)) AS previous
-        FROM {_PREDICTIONS} AS later JOIN {_PREDICTIONS} AS earlier USING (event_id)
-        WHERE (earlier.inference_ts, earlier.run_id) < (later.inference_ts, later.run_id)
-        GROUP BY ALL)
+        SELECT *, first_value(anomaly_flag) OVER runs AS first_flag,
+            first_value(anomaly_score) OVER runs AS first_score
+        FROM {_PREDICTIONS} WINDOW runs AS (PARTITION BY event_id ORDER BY inference_ts, run_id)
+        QUALIFY row_number() OVER runs > 1)
     GROUP BY run_id"""
 
 ANOMALY_SPIKE_PERIODS = f"""

@@ -1,6 +1,8 @@
 """The command line, from loading a lakehouse to its impact table."""
 
 import os
+import re
+from pathlib import Path
 
 import pytest
 
@@ -43,6 +45,14 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed == {name: query.__doc__ for name, query in named_queries().items()}
 
 
+def test_every_query_and_command_is_documented():
+    root = Path(__file__).parents[1]
+    documented = re.findall(r"^\| `(\w+)`", (root / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(named_queries())
+    readme = (root / "README.md").read_text(encoding="utf-8").replace("-", "_")
+    assert [c.__name__ for c in cli.COMMANDS if f"`{c.__name__}`" not in readme] == []
+
+
 def test_a_query_can_be_saved_and_an_unknown_one_is_refused(spark, data_dir, tmp_path):
     output = str(tmp_path / "top")
     cli.main(["query", "top_anomalies", "--data", data_dir, "--output", output])

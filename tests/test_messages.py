@@ -1,5 +1,7 @@
 """Parsing payloads. The broken payloads here are made up for the tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 from clickmere.jobs.events import sort_out_messages
@@ -43,6 +45,40 @@ def test_other_json_values_keep_their_text(frame):
     assert_parsed(frame, cases)
 
 
+def test_a_nested_or_earlier_member_lends_no_spelling_to_the_one_that_counts(frame):
+    values = {
+        b'{"device":{"value":1.00},"value": "1.0"}': "1.0",
+        b'{"value":2.50,"device":{"value":"x"}}': "2.50",
+        b'{"value":3.0,"note":"\\": 4.0","v\\u0061lue":3.00}': "3.00",
+    }
+    assert_parsed(frame, {body: (None, None, None, value) for body, value in values.items()})
+
+
+def test_any_layout_gives_the_fields_that_python_reads(frame):
+    chance = random.Random(6)
+    scalars = ["null", "7", "-0", "0.50", "1E+2", "1e999", '""', '"a: }"', '"ü"', '"\\n\\"7"', "01"]
+    cases = {}
+    for _ in range(600):
+        keys = chance.choice([EVENT_COLUMNS, chance.choices([*EVENT_COLUMNS, "extra"], k=4)])
+        colon, comma = chance.choice([(":", ","), (": ", ", "), (" :\n", " ,")])
+        texts = (f'"{NOW}"' if key == "timestamp" else chance.choice(scalars) for key in keys)
+        body = "{" + comma.join(f'"{key}"{colon}{text}' for key, text in zip(keys, texts)) + "}"
+        try:
+            event = json.loads(body, parse_int=str, parse_float=str)
+        except json.JSONDecodeError:
+            event = {}
+        if "timestamp" in event:
+            event["timestamp"] = datetime.fromisoformat(event["timestamp"])
+        cases[body.encode()] = tuple(map(event.get, EVENT_COLUMNS))
+    assert_parsed(frame, cases)
+
+
+def test_a_huge_payload_is_parsed_whole(frame):
+    text = 'line "7"\n' * 100_000
+    body = json.dumps({"tags": [1.5, "a"] * 100_000, "event_id": 2.5, "value": text}).encode()
+    assert tuples(parse_messages(topic(frame, [body])), "event_id", "value") == [("2.5", text)]
+
+
 def test_anything_but_one_object_gives_nulls(frame):
     whole = payload()
     broken = [None, b"", b"alive", b"7", b"null", b"\x83\xa7", whole[:-1], whole[:30]]

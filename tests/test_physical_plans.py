@@ -35,11 +35,13 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, data_dir):
     assert "anomaly_score" not in columns
 
 
-def test_json_is_parsed_once_however_many_filters_follow(spark, data_dir):
+def test_filters_on_parsed_fields_do_not_repeat_the_parsing(spark, data_dir):
     events = valid_events(parse_messages(read_input(spark, data_dir, "topic_messages")))
     answers = validate(read_input(spark, data_dir, "insight_responses"), RAG_SCHEMA)
-    for parsed in (events, answers.where(is_valid()).where("risk_level = 'high'")):
-        assert final_plan(parsed).count("from_json(") == 1
+    risky = answers.where(is_valid()).where("risk_level = 'high'")
+    assert final_plan(risky).count("from_json(") == 1
+    # Messages have a second parse, for the few that hold a number whose spelling needs it.
+    assert final_plan(events).count("from_json(") == 2
 
 
 def test_scoring_is_one_pass_through_python_without_a_shuffle(spark, data_dir):

@@ -137,7 +137,7 @@ def test_with_one_label_or_none_the_classifier_is_constant(frame, lake, label, p
     assert tuples(predicted, "event_id", "harm_probability") == [("later", probability)]
 
 
-def test_a_rerun_is_compared_with_the_run_just_before_it(frame):
+def test_a_rerun_is_compared_with_the_first_run_of_each_event(frame):
     rows = [prediction("e", score, run) for run, score in enumerate([-0.5, 0.25, -0.25])]
     found = scores.rerun_changes(frame("scored_events", rows * 2 + [prediction("once", run=1)]))
-    assert tuples(found) == [("run-1", 1, 0, 1, 0.75), ("run-2", 1, 1, 0, 0.5)]
+    assert tuples(found) == [("run-1", 1, 0, 1, 0.75), ("run-2", 1, 0, 0, 0.25)]
