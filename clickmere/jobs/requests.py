@@ -1,29 +1,42 @@
-"""Jobs that ask hosted models for what is still missing, and store the raw replies."""
+"""Jobs that ask hosted models for what is still missing, and store the raw replies.
 
+Replies cost money, so they are stored part by part and a stop loses only the part in progress.
+A run asks for nothing twice, even when it is resumed; what failed is left to the next run.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmere.lakehouse import Lakehouse, run_id_for
+from clickmere.lakehouse import Lakehouse
 from clickmere.operators import prompts
 from clickmere.operators.answers import is_valid
-from clickmere.operators.enrichment import backlog, checked_verdicts
+from clickmere.operators.enrichment import checked_responses, checked_verdicts
 from clickmere.operators.keywords import keyword_context
 from clickmere.operators.model_calls import with_answers, with_embeddings
+from clickmere.session import checkpoint
 from clickmere.sources.models import ChatModel, EmbeddingModel
 from clickmere.sources.tables import Table
 
+REPLIES_PER_PART = 1_000_000
+
 
 def request_insights(
     lake: Lakehouse, anomalies: DataFrame, model: ChatModel, run_time: datetime
 ) -> None:
     """Ask for a plain explanation of every anomaly that has no valid one yet."""
-    asked = prompts.for_insights(_unanswered(lake, anomalies, "insight")).selectExpr(
-        "event_id", "string(NULL) AS rag_context", "user_prompt AS prompt"
-    )
-    answers = with_answers(asked, model, prompts.INSIGHT_SYSTEM_PROMPT)
-    _store_answers(lake, answers, "insight", model, run_time)
+
+    def ask(events: DataFrame) -> DataFrame:
+        asked = prompts.for_insights(events).selectExpr(
+            "event_id", "string(NULL) AS rag_context", "user_prompt AS prompt"
+        )
+        answers = with_answers(asked, model, prompts.INSIGHT_SYSTEM_PROMPT)
+        return _as_responses(answers, "insight", model, run_time)
+
+    waiting = _unexplained(lake, anomalies, "insight", run_time)
+    _ask_in_parts(lake.insight_responses, "response_id", waiting, "event_id", ask)
 
 
 def request_rag_insights(
@@ -31,49 +44,58 @@ def request_rag_insights(
 ) -> None:
     """Ask for an incident-aware explanation of every anomaly that has no valid one yet."""
     context = F.lit(keyword_context(chunks, prompts.CONTEXT_KEYWORD))
-    asked = prompts.for_rag(_unanswered(lake, anomalies, "rag"), context)
-    _store_answers(lake, with_answers(asked, model), "rag", model, run_time)
+
+    def ask(events: DataFrame) -> DataFrame:
+        answers = with_answers(prompts.for_rag(events, context), model)
+        return _as_responses(answers, "rag", model, run_time)
+
+    waiting = _unexplained(lake, anomalies, "rag", run_time)
+    _ask_in_parts(lake.insight_responses, "response_id", waiting, "event_id", ask)
 
 
 def request_verdicts(
     lake: Lakehouse, rag_insights: DataFrame, model: ChatModel, run_time: datetime
 ) -> None:
     """Ask the judge to grade every retrieval-augmented answer that has no valid verdict yet."""
-    table = lake.judge_responses
+
+    def ask(answers: DataFrame) -> DataFrame:
+        return with_answers(prompts.for_judge(answers), model).select(
+            "response_id",
+            F.lit(model.name).alias("judge_model"),
+            F.lit(prompts.PROMPT_VERSIONS["judge"]).alias("eval_version"),
+            "raw_response",
+            F.lit(run_time).alias("evaluation_ts"),
+            "call_error",
+        )
+
+    table, waiting = lake.judge_responses, rag_insights
     if table.exists():
-        judged = checked_verdicts(table.read()).where(is_valid()).select("response_id").distinct()
-        rag_insights = rag_insights.join(judged, "response_id", "left_anti")
-    verdicts = with_answers(prompts.for_judge(rag_insights), model).select(
-        _new_ids(table, "judge_id"),
-        "response_id",
-        F.lit(model.name).alias("judge_model"),
-        F.lit(prompts.PROMPT_VERSIONS["judge"]).alias("eval_version"),
-        "raw_response",
-        F.lit(run_time).alias("evaluation_ts"),
-        "call_error",
-    )
-    table.append(verdicts, batch=run_id_for("judge", run_time), new_columns=True)
+        is_settled = is_valid() | (F.col("evaluation_ts") == run_time)
+        waiting = _without(waiting, checked_verdicts(table.read()).where(is_settled), "response_id")
+    _ask_in_parts(table, "judge_id", waiting, "response_id", ask)
 
 
 def request_chunk_embeddings(
     lake: Lakehouse, chunks: DataFrame, model: EmbeddingModel, run_time: datetime
 ) -> None:
     """Embed every chunk that has received no vector since its text was written."""
-    table = lake.embedding_responses
+
+    def ask(texts: DataFrame) -> DataFrame:
+        return with_embeddings(texts, "chunk_text", model).select(
+            "chunk_id", "embedding", F.lit(run_time).alias("received_ts"), "call_error"
+        )
+
+    table, waiting = lake.embedding_responses, chunks
     if table.exists():
-        received = table.read().where(F.size("embedding") > 0)
-        latest = received.groupBy("chunk_id").agg(F.max("received_ts").alias("embedded_ts"))
-        chunks = chunks.join(latest, "chunk_id", "left").where(
-            "embedded_ts IS NULL OR embedded_ts < created_at"
+        received = F.col("received_ts")
+        calls = table.read().groupBy("chunk_id").agg(
+            F.max(F.when(F.size("embedding") > 0, received)).alias("embedded_ts"),
+            F.bool_or(received == run_time).alias("in_this_run"),
         )
-    responses = with_embeddings(chunks, "chunk_text", model).select(
-        _new_ids(table, "call_id"),
-        "chunk_id",
-        "embedding",
-        F.lit(run_time).alias("received_ts"),
-        "call_error",
-    )
-    table.append(responses, batch=run_id_for("embedding", run_time), new_columns=True)
+        waiting = chunks.join(calls, "chunk_id", "left").where(
+            "(in_this_run OR embedded_ts >= created_at) IS NOT TRUE"
+        )
+    _ask_in_parts(table, "call_id", waiting, "chunk_id", ask)
 
 
 def request_question_embeddings(
@@ -84,17 +106,20 @@ def request_question_embeddings(
     return lake.questions.replace(with_embeddings(texts, "query_text", model))
 
 
-def _unanswered(lake: Lakehouse, anomalies: DataFrame, task: str) -> DataFrame:
+def _unexplained(lake: Lakehouse, anomalies: DataFrame, task: str, run_time: datetime) -> DataFrame:
     if not lake.insight_responses.exists():
         return anomalies
-    return backlog(lake.insight_responses.read(), anomalies, task)
+    answers = checked_responses(lake.insight_responses.read(), task)
+    is_settled = is_valid() | (F.col("enrichment_ts") == run_time)
+    return _without(anomalies, answers.where(is_settled), "event_id")
 
 
-def _store_answers(
-    lake: Lakehouse, answers: DataFrame, task: str, model: ChatModel, run_time: datetime
-) -> None:
-    responses = answers.select(
-        _new_ids(lake.insight_responses, "response_id"),
+def _without(rows: DataFrame, settled: DataFrame, key: str) -> DataFrame:
+    return rows.join(settled.select(key).distinct(), key, "left_anti")
+
+
+def _as_responses(answers: DataFrame, task: str, model: ChatModel, run_time: datetime) -> DataFrame:
+    return answers.select(
         "event_id",
         F.lit(task).alias("task"),
         F.lit(model.name).alias("llm_model"),
@@ -104,10 +129,16 @@ def _store_answers(
         F.lit(run_time).alias("enrichment_ts"),
         "call_error",
     )
-    lake.insight_responses.append(responses, batch=run_id_for(task, run_time), new_columns=True)
 
 
-def _new_ids(table: Table, name: str) -> Column:
-    """Unique numbers above those that the table already has in this column."""
-    greatest = table.read().agg(F.max(name)).first()[0] if table.exists() else None
-    return (F.monotonically_increasing_id() + (greatest or 0) + 1).alias(name)
+def _ask_in_parts(
+    table: Table, id_name: str, waiting: DataFrame, key: str, ask: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the replies to all ``waiting`` rows, with ids above those that the table has."""
+    waiting = checkpoint(waiting)
+    parts = waiting.count() // REPLIES_PER_PART + 1
+    for part in range(parts):
+        greatest = table.read().agg(F.max(id_name)).first()[0] if table.exists() else None
+        new_id = F.monotonically_increasing_id() + (greatest or 0) + 1
+        replies = ask(waiting.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part))
+        table.append(replies.select(new_id.alias(id_name), "*"), new_columns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmere.functions.text import words
 from clickmere.operators.columns import with_columns_once
 from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
-from clickmere.operators.joins import collect_if_small, lookup, lookup_small
+from clickmere.operators.joins import collect_if_small, lookup_small
 from clickmere.operators.ranking import first_per_key, top_per_key, top_rows
 from clickmere.operators.scores import is_anomalous
 from clickmere.session import checkpoint
@@ -172,7 +172,7 @@ def _hits_through_vocabulary(chunks: DataFrame, terms: DataFrame) -> DataFrame:
         .select("word", "term")
         .distinct()
     )
-    candidates = lookup(postings, word_terms, ["word"]).select("chunk_id", "term").distinct()
+    candidates = lookup_small(postings, word_terms, ["word"]).select("chunk_id", "term").distinct()
     return (
         candidates.join(chunks, "chunk_id")
         .where(~F.col("term").rlike(r"\s") | F.lower("chunk_text").contains(F.col("term")))

@@ -32,6 +32,16 @@ def test_positions_continue_across_slices(frame, either_join):
     assert numbered.count() == len(rows)
 
 
+def test_positions_are_the_same_after_all_shuffle_output_is_lost(spark, either_join):
+    rows = spark.range(20_000, numPartitions=5).selectExpr("id * 7919 % 20000 AS n")
+    numbered = ordering.with_position(rows, [], "n")
+    before = sorted(numbered.collect())
+
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(numbered.collect()) == before == [(n, n + 1) for n in range(20_000)]
+
+
 def test_running_totals_continue_across_slices(frame, either_join):
     weights = random.Random(2).choices(range(-3, 9), k=300)
     totals = ordering.with_running_totals(frame("n int, w int", enumerate(weights)), "n", total="w")

@@ -93,9 +93,33 @@ def test_a_later_run_asks_only_for_what_is_still_missing(frame, lake):
     assert tuples(lake.judge_responses.read(), "response_id") == tuples(explained, "response_id")
 
 
-def test_refused_and_revised_chunks_are_embedded_by_the_next_run(frame, lake):
+def test_a_stopped_run_keeps_its_finished_parts_and_asks_only_for_the_rest(
+    frame, lake, monkeypatch
+):
+    monkeypatch.setattr(requests, "REPLIES_PER_PART", 10)
+    anomalies = frame("scored_events", [prediction(f"e{n}") for n in range(25)])
+    table, model = lake.insight_responses, FakeModel("never valid")
+    append = table.append
+
+    def append_and_stop(*arguments, **options):
+        append(*arguments, **options)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "append", append_and_stop)
+        requests.request_insights(lake, anomalies, model, NOW)
+    assert 0 < table.read().count() < 25
+
+    requests.request_insights(lake, anomalies, model, NOW)
+    assert tuples(table.read(), "event_id") == tuples(anomalies, "event_id")
+    assert len(set(tuples(table.read(), "response_id"))) == 25
+
+
+def test_refused_and_revised_chunks_are_embedded_by_the_next_run(frame, lake, configure):
+    # With one task the refused text shares its request with the others.
+    configure({"spark.clickmere.model.tasks": "1"})
     rows = [chunk("a.md", index, text) for index, text in enumerate(["one", "tricky", "three"])]
-    chunks = frame("knowledge_chunks", rows).coalesce(1)
+    chunks = frame("knowledge_chunks", rows)
     requests.request_chunk_embeddings(lake, chunks, FakeModel(refused="tricky"), NOW)
     rows[2] = (*rows[2][:-2], "3", at(hours=1))
     revised = frame("knowledge_chunks", rows)
