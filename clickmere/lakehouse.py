@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from clickmere.sources.tables import FreelyPartitionedTable, Table
 class Lakehouse:
     """Names every stored table and its layout. Creating one reads and writes nothing."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | PathLike):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
         def table(name: str, kind: type[Table] = Table, **layout) -> Table:
             return kind(spark, f"{self.root}/{name}", **layout)
@@ -33,7 +34,12 @@ class Lakehouse:
         self.late_messages = table("late_messages")
         self.fresh_events = table("fresh_events")
         self.traffic = table("traffic_windows", combine=combine_traffic)
-        self.silver = table("silver_events", partition_by=["event_type"], combine=latest_versions)
+        self.silver = table(
+            "silver_events",
+            partition_by=["event_type"],
+            sort_by=["timestamp"],
+            combine=latest_versions,
+        )
 
         self.forests = table("forest_nodes")
         self.type_forests = table("event_type_forest_nodes")

@@ -17,6 +17,9 @@ from clickmere.session import checkpoint
 
 OFFSETS_PER_BLOCK = 2**16
 
+# Sparse offsets make nearly as many blocks as messages, so the blocks are cut into blocks again.
+_BLOCK_LEVELS = 2
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition, its range of offsets and the holes in that range."""
@@ -55,19 +58,20 @@ def losses_by_limit(parsed: DataFrame, limits_in_minutes: Sequence[int]) -> Data
     )
 
 
-def _with_high_mark(messages: DataFrame, column: str) -> DataFrame:
+def _with_high_mark(rows: DataFrame, column: str, levels: int = _BLOCK_LEVELS) -> DataFrame:
     """Add ``high_mark``: the greatest ``column`` at a lower offset of the same partition."""
 
-    def earlier_maximum(group: Sequence[str], order: str) -> Column:
-        in_order = Window.partitionBy(*group).orderBy(order)
+    def earlier_maximum(*group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy("msg_offset")
         return F.max(column).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
+    if not levels:
+        return rows.withColumn("high_mark", earlier_maximum("msg_partition"))
     block = ["msg_partition", "block"]
-    messages = messages.withColumn("block", quotient(F.col("msg_offset"), OFFSETS_PER_BLOCK))
-    carried = (
-        messages.groupBy(*block)
-        .agg(F.max(column).alias(column))
-        .select(*block, earlier_maximum(["msg_partition"], "block").alias("carried"))
+    rows = rows.withColumn("block", quotient(F.col("msg_offset"), OFFSETS_PER_BLOCK))
+    maxima = rows.groupBy(*block).agg(F.max(column)).toDF("msg_partition", "msg_offset", "maximum")
+    carried = _with_high_mark(maxima, "maximum", levels - 1).selectExpr(
+        "msg_partition", "msg_offset AS block", "high_mark AS carried"
     )
-    high_mark = F.greatest("carried", earlier_maximum(block, "msg_offset"))
-    return messages.join(carried, block).withColumn("high_mark", high_mark).drop("block", "carried")
+    high_mark = F.greatest("carried", earlier_maximum(*block))
+    return rows.join(carried, block).withColumn("high_mark", high_mark).drop("block", "carried")

@@ -46,6 +46,7 @@ class Table:
 
     ``batch`` names a unit of work, such as a run or a micro-batch: the second write of a batch
     does nothing. ``combine`` reduces rows to one per key and makes ``upsert`` available.
+    ``sort_by`` orders each file, so that filters on those columns skip most of it.
     """
 
     def __init__(
@@ -53,11 +54,13 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._combine = combine
         self._finished: set[str] = set()
 
@@ -184,6 +187,8 @@ class Table:
         before = self.version()
         # The random ending keeps a retry apart from whatever a failed attempt left behind.
         folder = f"write={before + 1:010d}-{mode}-{_tag(batch)}-{uuid4().hex[:8]}"
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
         if self.version() != before:
             raise ConcurrentWrite(f"The table at {self.path} changed during this write.")

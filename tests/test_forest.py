@@ -11,7 +11,9 @@ from clickmere.errors import NoTrainingData, UnknownModel
 from clickmere.jobs import scoring
 from clickmere.operators import forest
 from clickmere.operators.forest import ForestScorer, ForestSettings, with_features
+from clickmere.operators.forest_reports import anomaly_causes
 from clickmere.plans import models, views
+from tests.odd_tables import forest_nodes
 from tests.rows import NOW, at, records, tuples
 
 SILVER = "event_id string, event_type string, timestamp timestamp, value double"
@@ -171,3 +173,10 @@ def test_a_repeated_labelling_run_stores_its_rows_and_records_once(spark, frame,
     artifacts = {"sample_predictions": 5, "confusion_matrix": 4, "score_distribution": 2}
     for name, rows in artifacts.items():
         assert spark.read.json(lake.artifact_path(extreme.run_id, name)).count() == rows
+
+
+def test_an_anomaly_is_put_down_to_its_value_only_if_a_usual_value_clears_it(frame):
+    rows = ordinary_events(9, mean=20.0)
+    rows += [("large", "click", NOW, 500.0), ("far ahead", "click", at(days=9_000), 20.0)]
+    found = anomaly_causes(featured(frame, rows), frame("forest_nodes", forest_nodes()), 9)
+    assert tuples(found, "event_id", "cause") == [("far ahead", "timestamp"), ("large", "value")]

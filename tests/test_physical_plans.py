@@ -1,5 +1,8 @@
-"""Properties of the physical plans on which the speed at scale rests."""
+"""Properties of the physical plans and files on which the speed at scale rests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from clickmere.jobs.scoring import append_scores
@@ -59,3 +62,12 @@ def test_a_filter_on_the_event_type_skips_the_other_partitions(spark, data_dir,
         plan = final_plan(table.read().where("event_type = 'click'"))
         assert "PartitionFilters: []" not in plan
         assert "= click)]" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+
+def test_silver_files_are_in_time_order(spark, data_dir, lake):
+    lake.silver.replace(views.silver(spark, data_dir))
+    files = list(Path(lake.silver.path).rglob("*.parquet"))
+    assert files
+    for file in files:
+        times = pq.ParquetFile(file).read()["timestamp"].to_pylist()
+        assert times == sorted(times)

@@ -141,3 +141,10 @@ def test_a_rerun_is_compared_with_the_first_run_of_each_event(frame):
     rows = [prediction("e", score, run) for run, score in enumerate([-0.5, 0.25, -0.25])]
     found = scores.rerun_changes(frame("scored_events", rows * 2 + [prediction("once", run=1)]))
     assert tuples(found) == [("run-1", 1, 0, 1, 0.75), ("run-2", 1, 0, 0, 0.25)]
+
+
+@pytest.mark.parametrize("values, low, high", [((1.0, 1.0), 0.49, 0.51), ((1.0, 1e300), 0.9, 1)])
+def test_the_classifier_copes_with_constant_and_with_separating_features(frame, values, low, high):
+    rows = [prediction(str(label), label=label, value=value) for label, value in enumerate(values)]
+    model = labels.fit_harm_model(frame("scored_events", rows))
+    assert low <= model.predict(frame("scored_events", rows[1:])).first().harm_probability <= high
