@@ -28,8 +28,10 @@ def build_queue(lake: Lakehouse, rag_insights: DataFrame, run_time: datetime) ->
 
 def top_up_queue(lake: Lakehouse, rag_insights: DataFrame, run_time: datetime) -> DataFrame:
     """Queue the events without a review whose latest answer is risky, and return the new rows."""
-    queue = lake.queue.read()
     reviews = open_reviews(latest_answers(rag_insights), run_time)
+    if not lake.queue.exists():
+        return lake.queue.replace(reviews)
+    queue = lake.queue.read()
     unqueued = reviews.join(queue.select("event_id").distinct(), "event_id", "left_anti")
     added = checkpoint(unqueued.select(*dict.fromkeys([*queue.columns, "response_id"])))
     lake.queue.append(added, new_columns=True)

@@ -11,6 +11,7 @@ from clickmere.jobs.events import rebuild_silver
 from clickmere.plans.catalog import named_queries
 from clickmere.plans.events_sql import BRONZE_NEWEST_EVENTS, HOURLY_INGEST_WORKFLOW
 from clickmere.plans.scores_sql import TOP_ANOMALIES
+from clickmere.sources.inputs import read_input
 from clickmere.sources.models import HostedModel
 from tests.comparison import assert_same_rows, run_sql
 from tests.fakes import FakeModel
@@ -134,5 +135,16 @@ def test_the_other_models_and_the_preview_run_from_the_command_line(lake, data,
     run("score-recent", "--run-time", NOW.isoformat())
     assert "anomaly_flag" in run("score-by-type")
     assert "harm_probability" in run("predict-harm", "--training-end", "2025-03-10")
-    assert "priority_score" in run("answers-to-impact")
     assert lake.recent_labels.exists() and lake.type_forests.exists() and lake.harm_models.exists()
+
+
+def test_deciding_by_rule_replaces_its_own_queue_but_not_an_adopted_one(spark, lake, data, run):
+    for name in ("scored_events", "insight_responses"):
+        lake.tables()[name].append(read_input(spark, data, name))
+    for _ in range(2):
+        assert "priority_score" in run("answers-to-impact")
+
+    adopted = lake.queue.replace(read_input(spark, data, "review_queue"))
+    with pytest.raises(SystemExit, match="response_id"):
+        run("answers-to-impact")
+    assert_same_rows(lake.queue.read(), adopted)

@@ -163,3 +163,11 @@ def test_the_automatic_rule_does_not_count_as_agreeing_with_itself(frame):
     ]
     found = review_reports.agreement_with_rule(frame("review_queue", rows))
     assert tuples(found, "decided_reviews", "agreement_rate") == [(2, 0.5)]
+
+
+def test_a_top_up_starts_the_queue_if_there_is_none(frame, lake):
+    anomalies = current_anomalies(frame("scored_events", [prediction("e")]))
+    responses = frame("insight_responses", [response(1, answer()), response(2, answer())])
+    insights = enrich_with_context(lake, responses, anomalies)
+    added = [tuples(jobs.top_up_queue(lake, insights, NOW), "response_id") for _ in range(2)]
+    assert added == [[(2,)], []]
