@@ -12,6 +12,7 @@ from clickmere.session import checkpoint
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+BITMAP_WORDS = 2**18
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
@@ -34,6 +35,28 @@ def lookup(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_sparse(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, for wide ``facts`` of which few have a partner.
+
+    The dimension's keys are hashed into a bitmap of at most ``BITMAP_WORDS`` 64-bit words, which
+    is broadcast. Only facts whose bit is set are shuffled. A fuller bitmap lets more of them
+    through but changes no result. Left and anti joins scan ``facts`` twice.
+    """
+    dimension = checkpoint(dimension)
+    place = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(place, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(dimension.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+    joined = lookup(facts.join(bitmap, is_set, "left_semi"), dimension, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(facts.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
 def lookup_small(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
