@@ -59,8 +59,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """
     rows = _with_blocks(pages.drop("text", "n_chars").select("html", F.struct("*").alias("row")))
     kept = F.filter("blocks", lambda block, place: tree_verdict(tree, _features(block, place)))
-    texts = rows.select("row.*", F.array_join(kept["text"], "\n").alias("text"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    texts = rows.select("row", F.array_join(kept["text"], "\n").alias("text"))
+    return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def _features(block: Column, place: Column) -> dict[str, Column]:
     features = {flag: block[flag].cast("int") for flag in FLAGS}
     features["page_has_article"] = F.col("has_article").cast("int")
     for prefix, step in NEIGHBOURS.items():
+        neighbour = F.get("blocks", place + step)
         for measure in ("words", "link_density"):
-            features[prefix + measure] = F.coalesce(F.get("blocks", place + step)[measure], F.lit(0))
+            features[prefix + measure] = F.coalesce(neighbour[measure], F.lit(0))
     return features
