@@ -1,5 +1,7 @@
 """Strict JSON parsing: a text is exactly one well-formed object, or it is nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,30 +13,61 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_NEXT_NUMBER = rf'\G(?<before>(?:[^"\d-]++|{_STRING_LITERAL})*+)(?<number>[\d.eE+-]++)'
+_UP_TO_PUNCTUATION = rf'\G(?:[^"\[\]{{}},:]++|{_STRING_LITERAL})*+.'
 _REPRINTED_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
 _IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 
-def parse_object(text: Column, ddl_type: str) -> Column:
-    """``text`` as the struct or map ``ddl_type``; null unless it is exactly one JSON object.
+def parse_object(text: Column, names: Sequence[str], member_type: str) -> Column:
+    """The members ``names`` of ``text`` as a struct; null unless it is exactly one JSON object."""
+    fields = ", ".join(f"{name}: {member_type}" for name in names)
+    return _parse_sealed(text, f"struct<{fields}>", names[0])
 
-    ``from_json`` stops reading after the first value and so accepts trailing prose. Inside an
-    envelope that continues after it, anything that trails the object breaks the parse. Texts
-    without outer braces skip the parser, for which failing is far more work than succeeding.
+
+def may_be_reprinted(text: Column, members: Column) -> Column:
+    """Whether one of the ``members`` of ``text``, read as strings, may differ from its source.
+
+    Spark prints numbers and nested values afresh, which turns 12.50 into 12.5 and 1e3 into 1000.0.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit(",null]}")),
-        f"body array<{ddl_type}>, corrupt string",
-        _STRICT,
-    )
+    is_nested = F.exists(members, lambda member: F.left(member, F.lit(1)).isin("{", "["))
+    return is_nested | text.rlike(_REPRINTED_NUMBER)
 
-    def unwrap(parsed: Column) -> Column:
-        body = parsed["body"]
-        whole = parsed["corrupt"].isNull() & (F.size(body) == 2) & F.get(body, 1).isNull()
-        return F.when(whole, F.get(body, 0))
 
-    return F.when(text.rlike(_IN_BRACES), let(envelope, unwrap))
+def member_sources(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the text that spells each of these members of a well-formed object.
+
+    One walk over the punctuation keeps the depth and notes where the top-level values lie. Of a
+    repeated key the last value counts, and a missing one gives an empty text.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        end, at_top = state["end"] + F.length(piece), state["depth"] == 1
+        opens = piece.endswith("{") | piece.endswith("[")
+        closes = piece.endswith("}") | piece.endswith("]")
+        ends_key, ends_value = at_top & piece.endswith(":"), at_top & (closes | piece.endswith(","))
+        key = F.get(F.json_object_keys(F.concat(F.lit("{"), piece, F.lit("0}"))), 0)
+        span = F.array(state["start"] + 1, end - state["start"] - 1)
+        spans = (
+            F.when(state["key"] == name, span).otherwise(state["spans"][place])
+            for place, name in enumerate(names)
+        )
+        return named_struct(
+            depth=state["depth"] + opens.cast("int") - closes.cast("int"),
+            end=end,
+            key=F.when(ends_key, key).otherwise(state["key"]),
+            start=F.when(ends_key, end).otherwise(state["start"]),
+            spans=F.when(ends_value, F.array(*spans)).otherwise(state["spans"]),
+        )
+
+    def cut(state: Column) -> Column:
+        spans = {name: state["spans"][place] for place, name in enumerate(names)}
+        padded = {name: F.substr(text, span[0], span[1]) for name, span in spans.items()}
+        return named_struct(**{name: F.btrim(p, F.lit(" \t\n\r")) for name, p in padded.items()})
+
+    zero = F.lit(0)
+    nowhere = F.array_repeat(F.array(zero, zero), len(names))
+    start = named_struct(depth=zero, end=zero, key=F.lit(""), start=zero, spans=nowhere)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0), start, step, cut)
 
 
 def has_type(member: Column, variant_type: str) -> Column:
@@ -47,22 +80,6 @@ def is_absent(member: Column) -> Column:
     return member.isNull() | F.is_variant_null(member)
 
 
-def parse_spellings(text: Column, ddl_type: str) -> Column:
-    """Like ``parse_object``, with every number read as the string that spells it.
-
-    Spark prints numbers afresh, which turns 12.50 into 12.5 and 1e3 into 1000.0. The result is
-    null, and costs no parse, if no member of ``text`` is a number that this could happen to.
-    """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '${before}"${number}"')
-    return F.when(text.rlike(_REPRINTED_NUMBER), parse_object(quoted, ddl_type))
-
-
-def as_written(member: Column, spelling: Column) -> Column:
-    """A string member from ``parse_object``, or its ``spelling`` if it was a number."""
-    is_nested = F.left(member, F.lit(1)).isin("{", "[")
-    return F.when(~is_nested & spelling.isNotNull(), spelling).otherwise(member)
-
-
 def member_types(text: Column) -> Column:
     """An array of ``(field_name, json_type)`` for the top-level keys of a JSON object.
 
@@ -89,5 +106,29 @@ def member_types(text: Column) -> Column:
             F.filter(members, lambda member, i: F.array_position(keys, member["key"]) == i + 1)
         )
 
-    last_first = F.reverse(F.map_entries(parse_object(marked, "map<string, string>")))
+    last_first = F.reverse(F.map_entries(_parse_sealed(marked, "map<string, string>", "seal")))
     return F.transform(let(last_first, first_of_each_key), describe)
+
+
+def _parse_sealed(text: Column, ddl_type: str, key: str) -> Column:
+    """``text`` as ``ddl_type``, which must be able to hold a string under ``key``.
+
+    ``from_json`` stops reading after the first value and so accepts trailing prose. The text is
+    therefore parsed as the middle of an array of three. Its neighbours carry its digest, which it
+    cannot contain, so a text that closes the array or opens another one loses a neighbour. Texts
+    without outer braces skip the parser, for which failing is far more work than succeeding.
+    """
+
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit(f'{{"{key}":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"body":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+
+        def unwrap(parsed: Column) -> Column:
+            body = parsed["body"]
+            first, last = (F.get(body, place)[key].cast("string") == digest for place in (0, 2))
+            return F.when(parsed["corrupt"].isNull() & first & last, F.get(body, 1))
+
+        schema = f"body array<{ddl_type}>, corrupt string"
+        return let(F.from_json(envelope, schema, _STRICT), unwrap)
+
+    return F.when(text.rlike(_IN_BRACES), let(F.sha2(text, 256), parse))

@@ -102,9 +102,8 @@ def validate(responses: DataFrame, schema: AnswerSchema) -> DataFrame:
     names the first thing wrong with it. No row is dropped. Works on streams too.
     """
     raw, cleaned, body = F.col("raw_response"), F.col("_cleaned"), F.col("_body")
-    ddl_type = "struct<" + ", ".join(f"{name}: variant" for name in schema) + ">"
     parsed = responses.withColumn("_cleaned", strip_code_fences(raw))
-    parsed = parsed.withColumn("_body", parse_object(cleaned, ddl_type))
+    parsed = parsed.withColumn("_body", parse_object(cleaned, list(schema), "variant"))
     members = {name: F.col(f"_body.{name}") for name in schema}
     malformed = (
         F.when(cleaned.isNull() | (cleaned == ""), "empty")

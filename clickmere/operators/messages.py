@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from clickmere.functions.compose import named_struct
 from clickmere.functions.numbers import is_finite, read_double
 from clickmere.functions.strict_json import (
-    as_written,
-    has_type,
+    may_be_reprinted,
+    member_sources,
     member_types,
     parse_object,
-    parse_spellings,
 )
 from clickmere.functions.times import from_epoch_seconds, read_iso_time
 from clickmere.operators.cleansing import has_known_type
 from clickmere.operators.columns import with_columns_once
 from clickmere.schemas import EVENT_COLUMNS
 
-# The time is kept as a variant, because its JSON type decides how it is read.
-PAYLOAD_TYPE = "struct<event_id: string, event_type: string, timestamp: variant, value: string>"
+_INTEGER = r"\A-?\d++\z"
 
 # The plain layout of nearly all payloads: just the declared keys, in order and without escapes.
 _TEXT = r'"[^"\\\x00-\x1f]*"'
@@ -40,16 +38,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parser in a fraction of the time.
     """
     text, is_plain, body = F.col("_text"), F.col("_is_plain"), F.col("_body")
+    sources = F.col("_sources")
+    members = F.array(*(body[name] for name in EVENT_COLUMNS))
+    needs_sources = body["timestamp"].rlike(_INTEGER) | may_be_reprinted(text, members)
+    spelled = F.when(body.isNotNull() & needs_sources, member_sources(text, EVENT_COLUMNS))
     decoded = (
         messages.withColumn("_text", _payload_text())
         .withColumn("_is_plain", text.isNotNull() & text.rlike(_PLAIN_PAYLOAD))
-        .withColumn("_body", F.when(~is_plain, parse_object(text, PAYLOAD_TYPE)))
-        .withColumn("_spellings", F.when(~is_plain, parse_spellings(text, PAYLOAD_TYPE)))
+        .withColumn("_body", F.when(~is_plain, parse_object(text, EVENT_COLUMNS, "string")))
+        .withColumn("_sources", spelled)
     )
-    cut, parsed = _cut_fields(F.when(is_plain, text)), _parsed_fields(body, F.col("_spellings"))
-    fields = {name: F.coalesce(cut[name], parsed[name]) for name in EVENT_COLUMNS}
-    time = body["timestamp"]
-    seconds = F.when(has_type(time, "BIGINT"), time.try_cast("bigint"))
+    cut = _cut_fields(F.when(is_plain, text))
+    fields = {
+        name: F.coalesce(cut[name], _as_written(body[name], sources[name]))
+        for name in EVENT_COLUMNS
+    }
+    time = sources["timestamp"]
+    seconds = F.when(time.rlike(_INTEGER), time.try_cast("bigint"))
     event = with_columns_once(
         decoded.withColumns({f"_{name}": field for name, field in fields.items()}),
         event_id=F.col("_event_id"),
@@ -105,10 +110,9 @@ def _cut_fields(plain_text: Column) -> dict[str, Column]:
     return {**fields, "value": F.coalesce(fields["value"], bare_number)}
 
 
-def _parsed_fields(body: Column, spellings: Column) -> dict[str, Column]:
-    texts = (name for name in EVENT_COLUMNS if name != "timestamp")
-    fields = {name: as_written(body[name], spellings[name]) for name in texts}
-    return {**fields, "timestamp": body["timestamp"].cast("string")}
+def _as_written(member: Column, source: Column) -> Column:
+    """A string as parsed, and any other value but null as its ``source`` spells it."""
+    return F.when(member.isNotNull() & ~source.startswith('"'), source).otherwise(member)
 
 
 def _plain_types(text: Column) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 NOW = datetime(2025, 4, 8, tzinfo=UTC)
 
+# What a text may put after an object in order to end, or to begin anew, an array around it.
+ENVELOPE_ENDINGS = (",null]} any prose }", ',null],"x":[{}', '],"x":[{}', '],"body":[{},{}')
+
 
 def at(**offset):
     """The instant at an offset from ``NOW``."""

@@ -5,7 +5,18 @@ import json
 from clickmere.jobs import enrichment as jobs
 from clickmere.operators import answers, enrichment, evaluation, prompts
 from clickmere.operators.scores import current_anomalies
-from tests.rows import NOW, answer, at, chunk, judgement, prediction, response, tuples, verdict
+from tests.rows import (
+    ENVELOPE_ENDINGS,
+    NOW,
+    answer,
+    at,
+    chunk,
+    judgement,
+    prediction,
+    response,
+    tuples,
+    verdict,
+)
 
 
 def outcomes(frame, schema, texts, *columns):
@@ -23,6 +34,7 @@ def test_an_invalid_answer_is_named_by_its_first_fault(frame):
     not_objects = [good + " Done.", f"Here: {good}", good + good, f"[{good}]", good + "]", "null"]
     not_objects += [good[:-1], good[:-1] + ",}", good.replace('"', "'"), f"```JSON\n{good}\n```"]
     not_objects += [answer(confidence=float("nan")), good.replace("why", "line\nbreak")]
+    not_objects += [good + ending for ending in ENVELOPE_ENDINGS]
     cases = {
         **dict.fromkeys([None, "", " \n", "```json\n```"], "empty"),
         **dict.fromkeys(not_objects, "not_an_object"),

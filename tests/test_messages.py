@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from clickmere.jobs.events import sort_out_messages
 from clickmere.operators.messages import parse_messages, schema_drift
 from clickmere.schemas import EVENT_COLUMNS
-from tests.rows import NOW, message, payload, tuples
+from tests.rows import ENVELOPE_ENDINGS, NOW, message, payload, tuples
 
 NOTHING = (None, None, None, None)
 
@@ -33,11 +33,13 @@ def test_fields_are_read_independently(frame):
     }
     for unreadable in (b'"1744070400"', b"1744070400.5", b"9" * 18, b"true", b"[1]", b'"soon"'):
         cases[b'{"timestamp":%s,"event_id":"e"}' % unreadable] = ("e", None, None, None)
+    cases[b'{"timestamp":{"a":1,"a":2},"event_id":"e"}'] = ("e", None, None, None)
     assert_parsed(frame, cases)
 
 
 def test_other_json_values_keep_their_text(frame):
     spellings = ["50", "12.50", "1e3", "-0", "12345678.9", "true", "[1,2]", '{"value":1.5}']
+    spellings += ['{"amount": 12.50, "n": 1e3}', '[ 12345678901234567890.5,\n"😀\\u0061]:,\\"" ]']
     cases = {
         f'{{"event_id":{text},"value": {text}}}'.encode(): (text, None, None, text)
         for text in spellings
@@ -85,9 +87,29 @@ def test_anything_but_one_object_gives_nulls(frame):
     broken += [b"[%s]" % whole, whole + b" ok", whole + whole, whole + b"," + whole, whole + b"]"]
     broken += [b"{'event_id':'e'}", b'{"event_id":"e",}', b'{"event_id":"e","value":NaN}']
     broken += [b'{"event_id":"e","value":"cut\n}', b'{"event_id":"\xff"}', b'{"event_id":"\\x"}']
+    broken += [whole + ending.encode() for ending in ENVELOPE_ENDINGS]
     assert_parsed(frame, dict.fromkeys(broken, NOTHING))
 
 
+def test_mutated_objects_are_accepted_exactly_if_a_strict_parser_accepts_them(frame):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    chance, texts = random.Random(3), []
+    splinters = [*'{}[],:"\\ 0', "", "null", "NaN", '"body":', '"event_id":', *ENVELOPE_ENDINGS]
+    for _ in range(5_000):
+        text = '{"event_id":"e","value":{"a":[1.50,{}]},"x":[null,"}"]}'
+        for _ in range(chance.randint(1, 3)):
+            place = chance.choice([len(text), chance.randrange(len(text))])
+            text = text[:place] + chance.choice(splinters) + text[place + chance.randrange(2) :]
+        texts.append(text)
+    parsed = parse_messages(topic(frame, map(str.encode, texts)))
+    assert tuples(parsed, "msg_offset", "is_object") == list(enumerate(map(is_object, texts)))
+
+
 def test_every_message_is_quarantined_or_accepted_once(frame, lake):
     cases = [
         (None, "no_payload"),
