@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from clickmere.session import checkpoint
 
@@ -14,11 +24,51 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 BITMAP_WORDS = 2**18
 
+_SLOT_BYTES = 8
+
+
+class Measured(NamedTuple):
+    """A checkpointed table and its size."""
+
+    table: DataFrame
+    rows: int
+    bytes: int
+
+    def fits_a_broadcast(self) -> bool:
+        return self.rows <= MAX_BROADCAST_ROWS and self.bytes <= MAX_BROADCAST_BYTES
+
+
+def measure(df: DataFrame) -> Measured:
+    """Checkpoint ``df``, and add up its size while it is being written."""
+    size = Observation()
+    totals = F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
+    table = checkpoint(df.observe(size, *totals))
+    return Measured(table, size.get["rows"], size.get["bytes"] or 0)
+
 
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of ``df`` if they are few and small enough to broadcast, otherwise ``None``."""
-    head = df.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+    """All rows of ``df`` if they are few and small enough to broadcast, otherwise ``None``.
+
+    Collecting ends with the first row that is beyond either limit.
+    """
+    size = F.col("_bytes")
+    so_far = Window.partitionBy(size >= 0).orderBy(size).rowsBetween(Window.unboundedPreceding, 0)
+    head = df.limit(max_rows + 1).withColumn("_bytes", _row_bytes(df))
+    head = head.withColumn("_before", F.sum(size).over(so_far) - size)
+    rows = head.where(F.col("_before") <= MAX_BROADCAST_BYTES).toArrow()
+    fits = len(rows) <= max_rows and rows["_bytes"].to_numpy().sum() <= MAX_BROADCAST_BYTES
+    return rows.select(df.columns) if fits else None
+
+
+def collect_in_blocks(df: DataFrame, keys: Sequence[str], max_rows: int) -> Iterator[pa.Table]:
+    """All rows of ``df``, in blocks of a size to broadcast. Equal ``keys`` share their block."""
+    if (rows := collect_if_small(df, max_rows)) is not None:
+        yield rows
+        return
+    whole = measure(df)
+    blocks = max(whole.rows // max_rows, whole.bytes // MAX_BROADCAST_BYTES) + 1
+    for block in range(blocks):
+        yield whole.table.where(F.pmod(F.xxhash64(*keys), F.lit(blocks)) == block).toArrow()
 
 
 def lookup(
@@ -65,13 +115,31 @@ def lookup_small(
     The dimension is checkpointed and measured first, and broadcast only if it is within the
     limits. That spares ``facts`` the shuffle which Spark would have started by the time it knew.
     """
-    dimension = checkpoint(dimension)
-    if _fits_a_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return lookup(facts, dimension, keys, how)
-
-
-def _fits_a_broadcast(df: DataFrame) -> bool:
-    """Rows are measured as JSON, whose keys stand in for the overhead of a row in memory."""
-    rows, size = df.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    measured = measure(dimension)
+    if measured.fits_a_broadcast():
+        return facts.join(F.broadcast(measured.table), list(keys), how)
+    return lookup(facts, measured.table, keys, how)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    return _bytes_of(F.struct("*"), df.schema)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes within a row."""
+    zero = F.lit(0).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[f.name], f.dataType) for f in kind), zero)
+        case ArrayType(elementType=NumericType()):
+            content = F.array_size(value) * _SLOT_BYTES
+        case ArrayType(elementType=item):
+            content = F.aggregate(value, zero, lambda total, each: total + _bytes_of(each, item))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), ArrayType(entry))
+        case _:
+            return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, zero) + _SLOT_BYTES

@@ -94,6 +94,28 @@ def test_a_dimension_is_broadcast_only_below_its_size_limit(spark, configure, mo
     assert "Broadcast" not in final_plan(joins.lookup_small(facts, dimension, ["id"]))
 
 
+def test_nested_values_count_towards_a_size_limit(spark, monkeypatch):
+    rows = spark.range(10).selectExpr("id", "map('k', array(struct(repeat('x', 1000)))) AS nested")
+    assert 10_000 < joins.measure(rows).bytes < 11_000
+    assert joins.measure(rows.where("id < 0").groupBy("id").count())[1:] == (0, 0)
+    assert joins.collect_if_small(rows, 10).num_rows == 10
+    assert joins.collect_if_small(rows, 9) is None
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 4_000)
+    assert joins.collect_if_small(rows, 10) is None
+    blocks = [block["id"].to_pylist() for block in joins.collect_in_blocks(rows, ["id"], 10)]
+    assert len(blocks) == 3 and sorted(sum(blocks, [])) == list(range(10))
+
+
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_bitmap_changes_no_join_however_full(spark, monkeypatch, words, how):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    facts = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id")
+    dimension = spark.range(0, 400, 7).selectExpr("nullif(id, 14) AS key", "string(id) AS text")
+    joined = joins.lookup_sparse(facts, dimension, ["key"], how)
+    assert_same_rows(joined, facts.join(dimension, "key", how))
+
+
 def test_salting_crowded_features_changes_no_match(spark, monkeypatch):
     monkeypatch.setattr(scores, "EVENTS_PER_SALT", 4)
     features = ["run_id", "value", "timestamp_unix"]
