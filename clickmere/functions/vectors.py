@@ -9,7 +9,7 @@ from clickmere.functions.numbers import is_finite
 SIMILARITY_STEPS = 1e9
 
 
-def is_usable(vector: Column, dimensions: int) -> Column:
+def is_usable(vector: Column, dimensions: Column | int) -> Column:
     """Whether ``vector`` has exactly ``dimensions`` elements, all present and finite."""
     return (F.size(vector) == dimensions) & F.forall(vector, is_finite)
 
@@ -26,9 +26,16 @@ def dot(left: Column, right: Column) -> Column:
 
 
 def cosine(left: Column, right: Column) -> Column:
-    """The cosine of the angle between two vectors; 0 if either is all zero."""
+    """The cosine of the angle between two vectors; 0 if either is all zero.
+
+    Vectors of unequal length come from different models, and fail the job.
+    """
+    sizes = F.size(left), F.size(right)
+    mismatch = F.format_string("Cannot compare vectors of the lengths %d and %d.", *sizes)
     lengths = F.sqrt(dot(left, left)) * F.sqrt(dot(right, right))
-    return F.coalesce(F.try_divide(dot(left, right), lengths), F.lit(0.0))
+    return F.when(sizes[0] != sizes[1], F.raise_error(mismatch)).otherwise(
+        F.coalesce(F.try_divide(dot(left, right), lengths), F.lit(0.0))
+    )
 
 
 def best_match_first() -> list[Column]:

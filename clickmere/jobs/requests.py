@@ -7,20 +7,22 @@ A run asks for nothing twice, even when it is resumed; what failed is left to th
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickmere.functions.vectors import is_usable
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators import prompts
 from clickmere.operators.answers import is_valid
 from clickmere.operators.enrichment import checked_responses, checked_verdicts
 from clickmere.operators.keywords import keyword_context
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS
 from clickmere.operators.model_calls import with_answers, with_embeddings
 from clickmere.session import checkpoint
 from clickmere.sources.models import ChatModel, EmbeddingModel
 from clickmere.sources.tables import Table
 
-REPLIES_PER_PART = 1_000_000
+REPLIES_PER_PART = 20_000
 
 
 def request_insights(
@@ -76,9 +78,13 @@ def request_verdicts(
 
 
 def request_chunk_embeddings(
-    lake: Lakehouse, chunks: DataFrame, model: EmbeddingModel, run_time: datetime
+    lake: Lakehouse,
+    chunks: DataFrame,
+    model: EmbeddingModel,
+    run_time: datetime,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> None:
-    """Embed every chunk that has received no vector since its text was written."""
+    """Embed every chunk that has received no usable vector since its text was written."""
 
     def ask(texts: DataFrame) -> DataFrame:
         return with_embeddings(texts, "chunk_text", model).select(
@@ -89,7 +95,7 @@ def request_chunk_embeddings(
     if table.exists():
         received = F.col("received_ts")
         calls = table.read().groupBy("chunk_id").agg(
-            F.max(F.when(F.size("embedding") > 0, received)).alias("embedded_ts"),
+            F.max(F.when(is_usable(F.col("embedding"), dimensions), received)).alias("embedded_ts"),
             F.bool_or(received == run_time).alias("in_this_run"),
         )
         waiting = chunks.join(calls, "chunk_id", "left").where(
@@ -137,8 +143,10 @@ def _ask_in_parts(
     """Append the replies to all ``waiting`` rows, with ids above those that the table has."""
     waiting = checkpoint(waiting)
     parts = waiting.count() // REPLIES_PER_PART + 1
+    greatest = (table.read().agg(F.max(id_name)).first()[0] if table.exists() else None) or 0
     for part in range(parts):
-        greatest = table.read().agg(F.max(id_name)).first()[0] if table.exists() else None
-        new_id = F.monotonically_increasing_id() + (greatest or 0) + 1
+        new_id, written = F.monotonically_increasing_id() + greatest + 1, Observation()
         replies = ask(waiting.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part))
-        table.append(replies.select(new_id.alias(id_name), "*"), new_columns=True)
+        replies = replies.select(new_id.alias(id_name), "*")
+        table.append(replies.observe(written, F.max(id_name).alias("id")), new_columns=True)
+        greatest = written.get["id"] or greatest

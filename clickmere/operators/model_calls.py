@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmere.operators.ordering import page_text, paginate
 from clickmere.operators.prompts import OPS_MERGE_TEMPLATE, for_operator
 from clickmere.session import checkpoint, setting
-from clickmere.sources.models import CallFailed, ChatModel, EmbeddingModel
+from clickmere.sources.models import CallFailed, CallRefused, ChatModel, EmbeddingModel
 
 REQUESTS_PER_TASK = 8
 TEXTS_PER_REQUEST = 64
@@ -50,8 +50,8 @@ def with_embeddings(texts: DataFrame, text: str, model: EmbeddingModel) -> DataF
         try:
             return [(vector, None) for vector in model.embed(group)]
         except CallFailed as error:
-            if len(group) == 1:
-                return [(None, str(error))]
+            if len(group) == 1 or not isinstance(error, CallRefused):
+                return [(None, str(error))] * len(group)
             # One refused text must not cost the others their vectors.
             return embed(group[: len(group) // 2]) + embed(group[len(group) // 2 :])
 
@@ -76,8 +76,13 @@ def answer_from_pages(pages: DataFrame, question: str, model: ChatModel) -> Data
     """
 
     def ask(prompts: DataFrame) -> DataFrame:
-        failed = F.col("failed_calls") + F.col("raw_response").isNull().cast("bigint")
-        answers = with_answers(prompts, model).withColumn("failed_calls", failed)
+        failed = F.col("raw_response").isNull()
+        answers = with_answers(prompts, model).withColumns(
+            {
+                "reviews": F.when(failed, 0).otherwise(F.col("reviews")),
+                "failed_calls": F.col("failed_calls") + failed.cast("bigint"),
+            }
+        )
         return checkpoint(answers.select("order", "raw_response", "reviews", "failed_calls"))
 
     place = F.struct("recommended_escalation", "page_no")

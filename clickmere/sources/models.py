@@ -26,6 +26,10 @@ class CallFailed(RuntimeError):
     """One request got no answer. Other requests may still succeed."""
 
 
+class CallRefused(CallFailed):
+    """The model turned a request down for its content, and would do so again."""
+
+
 class ChatModel(Protocol):
     """Anything that answers prompts. It is pickled to the executors and used from threads."""
 
@@ -98,7 +102,7 @@ class HostedModel:
                     return json.load(reply)
             except HTTPError as error:
                 if error.code in _REFUSED:
-                    raise CallFailed(f"{self.name} refused the request: {error}") from error
+                    raise CallRefused(f"{self.name} refused the request: {error}") from error
                 if error.code not in _TRANSIENT:
                     raise
                 failure = error

@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from clickmere.sources.models import CallFailed
+from clickmere.sources.models import CallRefused
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -19,7 +19,7 @@ class FakeModel:
 
     def chat(self, prompt, system_prompt=None):
         if self.refused in prompt:
-            raise CallFailed("refused")
+            raise CallRefused("refused")
         return self.reply or prompt
 
     def embed(self, texts):

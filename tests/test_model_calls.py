@@ -120,10 +120,10 @@ def test_refused_and_revised_chunks_are_embedded_by_the_next_run(frame, lake, co
     configure({"spark.clickmere.model.tasks": "1"})
     rows = [chunk("a.md", index, text) for index, text in enumerate(["one", "tricky", "three"])]
     chunks = frame("knowledge_chunks", rows)
-    requests.request_chunk_embeddings(lake, chunks, FakeModel(refused="tricky"), NOW)
+    requests.request_chunk_embeddings(lake, chunks, FakeModel(refused="tricky"), NOW, dimensions=1)
     rows[2] = (*rows[2][:-2], "3", at(hours=1))
     revised = frame("knowledge_chunks", rows)
-    requests.request_chunk_embeddings(lake, revised, FakeModel(), at(hours=2))
+    requests.request_chunk_embeddings(lake, revised, FakeModel(), at(hours=2), dimensions=1)
 
     assert tuples(lake.embedding_responses.read(), "received_ts", "chunk_id", "embedding") == [
         (NOW, "a_0", [3.0]),
@@ -134,6 +134,24 @@ def test_refused_and_revised_chunks_are_embedded_by_the_next_run(frame, lake, co
     ]
 
 
+def test_a_vector_of_the_wrong_length_is_requested_again(frame, lake):
+    chunks = frame("knowledge_chunks", [chunk("a.md", index, "text") for index in range(2)])
+    earlier = [(1, "a_0", [1.0], NOW), (2, "a_1", [1.0, 2.0], NOW)]
+    lake.embedding_responses.append(frame("embedding_responses", earlier))
+    requests.request_chunk_embeddings(lake, chunks, FakeModel(), at(hours=1), dimensions=2)
+    assert tuples(lake.embedding_responses.read().where("call_id > 2"), "chunk_id") == [("a_0",)]
+
+
+def test_an_outage_does_not_split_a_request(frame, configure):
+    class Unreachable:
+        def embed(self, texts):
+            raise CallFailed(f"no answer for {len(texts)} texts")
+
+    configure({"spark.clickmere.model.tasks": "1"})
+    replies = model_calls.with_embeddings(frame("text string", [("a",)] * 8), "text", Unreachable())
+    assert tuples(replies, "embedding", "call_error") == [(None, "no answer for 8 texts")] * 8
+
+
 def test_every_page_reaches_the_final_answer_in_order(frame, monkeypatch):
     monkeypatch.setattr(model_calls, "NOTES_PER_PROMPT", 4)
     schema = "recommended_escalation string, page_no long, reviews long, ops_context string"
@@ -142,7 +160,7 @@ def test_every_page_reaches_the_final_answer_in_order(frame, monkeypatch):
         model_calls.answer_from_pages(pages, "What {now}?", FakeModel(refused="<3>"))
     )
     assert re.findall(r"<(\d+)>", text) == [str(n) for n in range(1, 12) if n != 3]
-    assert (question, reviews, failed) == ("What {now}?", 550, 1)
+    assert (question, reviews, failed) == ("What {now}?", 500, 1)
 
 
 def test_the_hosted_queries_cover_their_whole_inputs(spark, data_dir):
