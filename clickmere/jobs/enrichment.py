@@ -56,7 +56,7 @@ def log_evaluation(
         F.lit(notes).alias("notes"),
     )
     lake.evaluation_log.append(entries, batch=run_id)
-    lake.save_artifact(run_id, "enrichment_metrics", entries)
+    lake.save_artifact(run_id, "enrichment_metrics", entries.toArrow().to_pylist())
     return lake.evaluation_log.read_batch(run_id)
 
 

@@ -4,7 +4,7 @@ import logging
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickmere.lakehouse import Lakehouse, run_id_for
@@ -19,18 +19,18 @@ log = logging.getLogger(__name__)
 
 def rebuild_silver(lake: Lakehouse, bronze: DataFrame, run_time: datetime) -> DataFrame:
     """Replace Silver with the cleansed ``bronze``, log how long that took, and return it."""
-    started = time.perf_counter()
-    silver = lake.silver.replace(cleanse(bronze))
+    started, written = time.perf_counter(), Observation()
+    silver = lake.silver.replace(cleanse(bronze).observe(written, F.count("*").alias("rows")))
     timing = lake.row(
         task="silver_write", elapsed_seconds=time.perf_counter() - started, run_time=run_time
     )
     lake.benchmark_log.append(timing)
-    log.info("Cleansed %d Bronze rows into %d Silver rows.", bronze.count(), silver.count())
+    log.info("Cleansed %d Bronze rows into %d Silver rows.", bronze.count(), written.get["rows"])
     return silver
 
 
 def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> DataFrame:
-    """Upsert raw events into Silver, writing only the rows that change it, and return those."""
+    """Upsert raw events into Silver, and return the rows that changed it."""
     changes = checkpoint(winning_changes(lake.silver.read(), cleanse(raw)))
     if not changes.isEmpty():
         lake.silver.upsert(changes.drop("action"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from os import PathLike
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clickmere.operators.cleansing import latest_versions
 from clickmere.operators.lateness import combine_traffic
-from clickmere.session import shared_folder
+from clickmere.session import setting, shared_folder
 from clickmere.sources.files import Files
-from clickmere.sources.tables import FreelyPartitionedTable, Table
+from clickmere.sources.tables import DailyTable, FreelyPartitionedTable, KeyedTable, Table
 
 
 class Lakehouse:
@@ -26,16 +27,25 @@ class Lakehouse:
         def table(name: str, kind: type[Table] = Table, **layout) -> Table:
             return kind(spark, f"{self.root}/{name}", **layout)
 
+        def daily(name: str, time_column: str) -> Table:
+            return table(name, DailyTable, time_column=time_column)
+
         self.bronze = table("bronze_events")
         self.value_feed = table("value_feed")
         self.accepted_messages = table("accepted_messages")
         self.quarantined_messages = table("quarantined_messages")
-        self.first_deliveries = table("first_deliveries")
+        self.first_deliveries = daily("first_deliveries", "timestamp")
         self.late_messages = table("late_messages")
-        self.fresh_events = table("fresh_events")
-        self.traffic = table("traffic_windows", combine=combine_traffic)
+        self.traffic = table(
+            "traffic_windows",
+            KeyedTable,
+            keys=["window_start", "event_type"],
+            combine=combine_traffic,
+        )
         self.silver = table(
             "silver_events",
+            KeyedTable,
+            keys=["event_id"],
             partition_by=["event_type"],
             sort_by=["timestamp"],
             combine=latest_versions,
@@ -51,20 +61,18 @@ class Lakehouse:
         self.chunks = table("knowledge_chunks")
         self.chunk_changes = table("knowledge_chunk_changes")
         self.chunk_vectors = table("knowledge_chunks_vectorized")
-        self.bucket_weights = table("tfidf_bucket_weights")
         self.embedding_responses = table("embedding_responses")
         self.embeddings = table("knowledge_chunk_embeddings")
         self.unembedded_chunks = table("knowledge_chunks_unembedded")
         self.questions = table("search_questions")
         self.search_results = table("semantic_search_embedding_results")
-        self.index_cells = table("vector_index_cells")
-        self.index_members = table("vector_index_members")
+        self.vector_index = table("vector_index", partition_by=["level"], sort_by=["cell"])
 
         self.insight_responses = table("insight_responses")
         self.judge_responses = table("judge_responses")
         self.insights = table("gold_events_enriched")
         self.rag_insights = table("gold_events_enriched_rag")
-        self.quarantined_answers = table("quarantined_answers")
+        self.quarantined_answers = daily("quarantined_answers", "enrichment_ts")
         self.quality = table("ai_quality_eval_metrics")
         self.quarantined_verdicts = table("quarantined_verdicts")
 
@@ -75,8 +83,8 @@ class Lakehouse:
 
         self.anomaly_alerts = table("anomaly_alerts")
         self.hallucination_alerts = table("hallucination_alerts")
-        self.seen_answers = table("hallucination_alerts_seen_answers")
-        self.seen_verdicts = table("hallucination_alerts_seen_verdicts")
+        self.seen_answers = daily("hallucination_alerts_seen_answers", "enrichment_ts")
+        self.seen_verdicts = daily("hallucination_alerts_seen_verdicts", "evaluation_ts")
 
         self.benchmark_log = table("benchmark_logs")
         self.monitor_log = table("monitor_logs")
@@ -89,6 +97,12 @@ class Lakehouse:
         """A new, empty lakehouse in the shared folder, which lasts as long as the application."""
         return cls(spark, Files(spark, shared_folder(spark)).make_temporary_folder("lakehouse"))
 
+    @classmethod
+    def for_queries(cls, spark: SparkSession) -> Lakehouse:
+        """Where named queries store tables: in the setting ``query.lakehouse``, or in scratch."""
+        root = setting(spark, "query.lakehouse")
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def tables(self) -> dict[str, Table]:
         """All tables, written or not, by the name of their folder."""
         tables = (value for value in vars(self).values() if isinstance(value, Table))
@@ -131,14 +145,14 @@ class Lakehouse:
         self.cluster_log.append(entry)
 
     def artifact_path(self, run_id: str, name: str) -> str:
-        """The folder of a run's JSON artifact."""
-        return f"{self.root}/artifacts/{run_id}/{name}"
-
-    def save_artifact(self, run_id: str, name: str, summary: DataFrame) -> None:
-        """Save a few rows as one JSON file under the run id, unless the run already did."""
-        path = self.artifact_path(run_id, name)
-        if not Files(self.spark, path).exists("_SUCCESS"):
-            summary.repartition(1).write.json(path, mode="append", ignoreNullFields=False)
+        """The file of a run's artifact."""
+        return f"{self.root}/artifacts/{run_id}/{name}.json"
+
+    def save_artifact(self, run_id: str, name: str, records: Sequence[Mapping]) -> None:
+        """Save a few records under the run id, as JSON with one to a line."""
+        folder, _, file = self.artifact_path(run_id, name).rpartition("/")
+        lines = (json.dumps(record, default=datetime.isoformat) + "\n" for record in records)
+        Files(self.spark, folder).write(file, "".join(lines))
 
 
 def run_id_for(job: str, run_time: datetime) -> str:

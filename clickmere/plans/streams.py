@@ -12,49 +12,42 @@ from clickmere.streaming.runner import drain
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into Bronze: one parsed row per message, exactly once."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     drain(events.start_bronze_ingest(lake, stream_topic(spark, data_dir)))
     return lake.bronze.read()
 
 
 def stream_value_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed of the messages that carry a value."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     drain(events.start_value_feed(lake, stream_topic(spark, data_dir)))
     return lake.value_feed.read()
 
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event version that arrived on time, once; late messages go to a side table."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     drain(events.start_redelivery_filter(lake, stream_topic(spark, data_dir)))
     return lake.first_deliveries.read()
 
 
-def stream_watermark_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event version that passes a five-minute watermark, without its redeliveries."""
-    lake = Lakehouse.scratch(spark)
-    drain(events.start_watermark_filter(lake, stream_topic(spark, data_dir)))
-    return lake.fresh_events.read()
-
-
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Silver table kept up to date from the topic, batch by batch."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     drain(events.start_silver_upsert(lake, stream_topic(spark, data_dir)))
     return lake.silver.read()
 
 
 def stream_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and late arrivals per event type and five minutes of event time."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     drain(events.start_traffic_monitor(lake, stream_topic(spark, data_dir)))
     return lake.traffic.read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each message that the newest registered forest finds anomalous."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     registry = views.table(spark, data_dir, "forest_nodes")
     drain(events.start_anomaly_alerts(lake, stream_topic(spark, data_dir), registry))
     return lake.anomaly_alerts.read()
@@ -62,7 +55,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews opened for risky retrieval-augmented answers as these arrive."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     responses = stream_input(spark, data_dir, "insight_responses")
     drain(answers.start_review_routing(lake, responses, views.anomalies(spark, data_dir)))
     return lake.queue.read().select(
@@ -80,7 +73,7 @@ def stream_review_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hallucination_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each verdict that finds a hallucination within a day of the answer."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     responses = stream_input(spark, data_dir, "insight_responses")
     verdicts = stream_input(spark, data_dir, "judge_responses")
     drain(answers.start_hallucination_alerts(lake, responses, verdicts))

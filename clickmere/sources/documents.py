@@ -1,21 +1,53 @@
 """Markdown documents in a folder tree."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickmere.sources.files import Files
+from clickmere.sources.files import Files, arrow_location
+
+FILES_PER_BATCH = 64
+
+_LISTED = "file_path string, modified_ts timestamp"
 
 
 def read_document_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read every ``.md`` file below ``root`` whole, in the layout of ``knowledge_files``.
 
-    Like all Spark file sources, this passes over files of zero bytes and names that start with
-    a dot or an underscore. To withdraw a document, leave a blank line in its file.
+    Spark's file sources pass over empty files and names that start with a dot or an underscore,
+    which would keep an emptied document searchable. So one task lists the names, and all tasks
+    read the files.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.md")
-    prefix = Files(spark, root).root_uri() + "/"
-    return files.load(root).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        F.col("modificationTime").alias("modified_ts"),
+    address = Files(spark, root).encoded_uri()
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = arrow_location(address)
+        found = system.get_file_info(FileSelector(folder, recursive=True))
+        files = [file for file in found if file.is_file and file.path.endswith(".md")]
+        paths = pa.array([file.path.removeprefix(f"{folder}/") for file in files], pa.string())
+        times = pa.array([file.mtime_ns // 1_000 for file in files], pa.timestamp("us", "UTC"))
+        yield pa.record_batch({"file_path": paths, "modified_ts": times})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = arrow_location(address)
+
+        def text_of(path: str) -> str:
+            with system.open_input_stream(f"{folder}/{path}") as stream:
+                return stream.read().decode(errors="replace")
+
+        for batch in batches:
+            for rows in batched(range(batch.num_rows), FILES_PER_BATCH):
+                files = batch.take(list(rows))
+                texts = map(text_of, files["file_path"].to_pylist())
+                yield files.append_column("file_text", pa.array(texts, pa.string()))
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_files, _LISTED)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(read_files, f"{_LISTED}, file_text string")
+        .select("file_path", "file_text", "modified_ts")
     )

@@ -1,12 +1,24 @@
 """Small metadata files, on any file system that Spark can reach."""
 
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names of file systems that PyArrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task opens a percent-encoded address."""
+    scheme, host, path, _, _ = urlsplit(uri)
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return FileSystem.from_uri(f"{scheme}://{host}{quote(unquote(path))}")
+
 
 class Files:
-    """Lists, reads and creates text files below one folder."""
+    """Lists, reads and writes text files below one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         apache = spark._jvm.org.apache
@@ -16,11 +28,16 @@ class Files:
         self._print_array = apache.commons.lang3.ArrayUtils.toString
         self._root = self._path(root)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def root_uri(self) -> str:
         """The folder's full address, as Spark reports it for the files below it."""
         return self._system.makeQualified(self._root).toString()
 
+    def encoded_uri(self) -> str:
+        """The same, percent-encoded for ``arrow_location``."""
+        return quote(self.root_uri(), safe=":/@")
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._path(self._root, name))
@@ -32,9 +49,15 @@ class Files:
         printed = self._print_array(self._paths_of(matches))
         return sorted(entry[:-1] for entry in printed.split(f"{self.root_uri()}/")[1:])
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(self._root, name)).getLength()
+    def make_folder(self, name: str) -> None:
+        """Make a new subfolder."""
+        self._system.mkdirs(self._path(self._root, name))
+        self._made.add(name)
+
+    def remove_folder(self, name: str) -> None:
+        """Remove a subfolder with its contents. Only one from ``make_folder`` is accepted."""
+        self._made.remove(name)
+        self._system.delete(self._path(self._root, name), True)
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a new random name, to be removed when the application ends."""
@@ -45,19 +68,21 @@ class Files:
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._system.open(self._path(self._root, name))
+        stream = self._unchecked_system().open(self._path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = self._path(self._root, f"{name}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a file. A stop in between may leave only its beginning."""
+        stream = self._unchecked_system().create(self._path(self._root, name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(self._root, name)):
-            raise OSError(f"Could not create {name} in {self.root_uri()}.")
+
+    def _unchecked_system(self) -> object:
+        """Locally, checksums lie in a second file, which a stop would leave out of step."""
+        is_local = self._system.getUri().getScheme() == "file"
+        return self._system.getRawFileSystem() if is_local else self._system

@@ -1,180 +1,188 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Plain ``mode("overwrite")`` deletes a table before its replacement exists, and cannot read the
-table that it replaces. Here every write goes to a new folder and counts only once its schema
-file lies beside the data. A table is its last replacement plus the appends since. Nothing is
-ever deleted, so running readers keep their view. A table has one writer at a time; a write
-that finds itself overtaken by another one fails instead of hiding it.
+table that it replaces. Here every write goes to a new numbered folder, and counts once a small
+pointer file says so. Readers see plain Parquet, and no write looks at the earlier folders. A
+table has one writer at a time; a write that finds itself overtaken fails instead of hiding it.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import cached_property
 from hashlib import sha256
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from clickmere.errors import ConcurrentWrite, MissingTable, SchemaChanged
+from clickmere.functions.times import utc_date
+from clickmere.operators.joins import lookup_sparse
+from clickmere.session import checkpoint
+from clickmere.sources.catalog import publish_view, quoted
 from clickmere.sources.files import Files
 
-_SCHEMA_FILE = "_schema.json"
-_REPLACE, _APPEND = "replace", "append"
+# How long readers may go on using a folder that a later write has superseded.
+GRACE_SECONDS = 3_600
 
-# Each time this many upserts have piled up, the table is rewritten with one row per key, provided
-# that they amount to the share below of the rest. A large table thus waits for enough changes.
-MAX_PENDING_UPSERTS = 16
-COMPACTION_SHARE = 0.25
+_POINTER_FILES = ("_pointer.0.json", "_pointer.1.json")
+_WRITE = StructField("write", IntegerType())
 
 
-class Write(NamedTuple):
-    """One finished write of a table."""
+class Pointer(NamedTuple):
+    """A table is its writes from ``starts`` (one per bucket) to ``last``, but for failed ones."""
 
-    version: int
-    mode: str
-    batch_tag: str
-    folder: str
+    schema: dict | None = None
+    starts: Sequence[int] = (1,)
+    last: int = 0
+    failed: Sequence[int] = ()
+    view: str | None = None
+
+    def writes(self) -> list[int]:
+        return sorted(set(range(min(self.starts), self.last + 1)) - set(self.failed))
 
 
 class Table:
     """A table at ``path``.
 
     ``batch`` names a unit of work, such as a run or a micro-batch: the second write of a batch
-    does nothing. ``combine`` reduces rows to one per key and makes ``upsert`` available.
-    ``sort_by`` orders each file, so that filters on those columns skip most of it.
+    does nothing. ``sort_by`` orders each file, so that filters on those columns skip most of it.
     """
 
+    # Columns that only the layout needs: those that name folders, and those kept in the files.
+    _own_folders: Sequence[StructField] = ()
+    _own_columns: Sequence[StructField] = ()
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
+        self._partition_by = [*(field.name for field in self._own_folders), *partition_by]
         self._sort_by = list(sort_by)
-        self._combine = combine
-        self._finished: set[str] = set()
-
-    def history(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        writes = []
-        for folder in self._files.names("write=*"):
-            if folder in self._finished or self._files.exists(f"{folder}/{_SCHEMA_FILE}"):
-                self._finished.add(folder)
-                version, mode, batch_tag, _ = folder.removeprefix("write=").split("-")
-                writes.append(Write(int(version), mode, batch_tag, folder))
-        return writes
-
-    def live_writes(self, version: int | None = None) -> list[Write]:
-        """The writes that make up the table now, or at ``version``."""
-        writes = [write for write in self.history() if version is None or write.version <= version]
-        start = max((i for i, write in enumerate(writes) if write.mode == _REPLACE), default=0)
-        return writes[start:]
-
-    def version(self) -> int:
-        """The number of the latest write, 0 before the first."""
-        return max((write.version for write in self.history()), default=0)
+        self._last_used: dict[int, float] = {}
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self.version() > 0
+        return self._pointer().last > 0
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether this unit of work is already stored."""
-        return batch is not None and _tag(batch) in {write.batch_tag for write in self.history()}
+        return batch is not None and self._write_of(batch) is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the write numbered ``version``."""
-        writes = self.live_writes(version)
-        if not writes:
-            raise MissingTable(f"No table has been written to {self.path}.")
-        rows = self._scan(writes, self._schema_after(writes[-1]))
-        return self._combine(rows) if self._combine and len(writes) > 1 else rows
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._scan(self._pointer())
+
+    def read_between(self, column: str, first: Column, last: Column) -> DataFrame:
+        """The rows whose time ``column`` lies between two constants, both included."""
+        return self.read().where(F.col(column).between(first, last))
 
     def read_batch(self, batch: str) -> DataFrame:
-        """Just the rows that this unit of work stored."""
-        writes = [write for write in self.history() if write.batch_tag == _tag(batch)]
-        if not writes:
+        """Just the rows that this unit of work appended."""
+        if (number := self._write_of(batch)) is None:
             raise MissingTable(f"The table at {self.path} has no batch {batch!r}.")
-        return self._scan(writes, self._schema_after(writes[-1]))
+        return self._scan(self._pointer()._replace(starts=[number], last=number))
 
     def replace(self, rows: DataFrame, keep_schema: bool = False) -> DataFrame:
         """Replace all rows and return the stored table; ``rows`` may be derived from it."""
+        before = self._pointer()
         if keep_schema:
-            self._widened_schema(rows, new_columns=False)
-        self._write(rows, _REPLACE, rows.schema)
+            self._widened_schema(before, rows, new_columns=False)
+        self._write(before, rows, rows.schema, [None] * self._fresh_buckets())
         return self.read()
 
     def append(self, rows: DataFrame, batch: str | None = None, new_columns: bool = False) -> None:
         """Add rows. With ``new_columns``, columns that only one side has read as null."""
         if not self.has_batch(batch):
-            self._write(rows, _APPEND, self._widened_schema(rows, new_columns), batch)
-
-    def missing(
-        self, rows: DataFrame, keys: Sequence[str], among: Column | None = None
-    ) -> DataFrame:
-        """The rows whose keys are not stored; ``among`` narrows the stored rows to search."""
-        if not self.exists():
-            return rows
-        stored = self.read() if among is None else self.read().where(among)
-        return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+            before = self._pointer()
+            starts = before.starts if before.last else [None] * self._fresh_buckets()
+            schema = self._widened_schema(before, rows, new_columns)
+            self._write(before, rows, schema, starts, batch)
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], new_columns: bool = False
     ) -> None:
         """Add the rows, one per key, whose keys are not stored. Stored rows never change."""
-        self.append(self.missing(rows, keys), new_columns=new_columns)
+        if self.exists():
+            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
+        self.append(rows, new_columns=new_columns)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Combine ``rows``, one per key, with the stored rows.
+    def publish(self, view: str) -> None:
+        """Let plain SQL read the table as ``database.name``, now and after every later write."""
+        pointer = self._existing(self._pointer())._replace(view=view)
+        self._write(pointer, self.read().limit(0), self.read().schema, pointer.starts)
 
-        An upsert writes only its own rows, and readers do the combining. The whole table is
-        rewritten so rarely that this, too, costs in proportion to the upserted rows.
-        """
-        if self._combine is None:
-            raise TypeError(f"The table at {self.path} has no rule for combining rows.")
-        self.append(rows, batch)
-        if self._is_due_for_compaction():
-            self.compact()
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, which may be removed.
 
-    def compact(self) -> None:
-        """Rewrite the appends since the last replacement as one write, with the same rows."""
-        if len(self.live_writes()) > 1:
-            self.replace(self.read())
+        A run removes its own after ``GRACE_SECONDS``, but never those of another run.
+        """
+        pointer = self._pointer()
+        unused = set(map(_folder, range(1, pointer.last))) - set(map(_folder, pointer.writes()))
+        return [f"{self.path}/{name}" for name in self._files.names("write=*") if name in unused]
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
-    def _is_due_for_compaction(self) -> bool:
-        base, *pending = (write.folder for write in self.live_writes())
-        if not pending or len(pending) % MAX_PENDING_UPSERTS:
-            return False
-        return sum(map(self._files.size, pending)) >= COMPACTION_SHARE * self._files.size(base)
-
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def _fresh_buckets(self) -> int:
+        return 1
+
+    def _laid_out(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        """The rows with the layout's own columns."""
+        return rows
+
+    def _selection(self, pointer: Pointer) -> list[tuple[str, list[str]]]:
+        """The table as a union of SQL conditions and columns over the files of all writes."""
+        is_live = f"write BETWEEN {min(pointer.starts)} AND {pointer.last}"
+        is_live += "".join(f" AND write != {number}" for number in pointer.failed)
+        return [(is_live, [quoted(field["name"]) for field in pointer.schema["fields"]])]
+
+    def _file_schema(self, pointer: Pointer) -> StructType:
+        own = [*self._own_columns, _WRITE, *self._own_folders]
+        return StructType([*StructType.fromJson(pointer.schema), *own])
+
+    def _scan(self, pointer: Pointer, narrowed: Column | str = "true") -> DataFrame:
+        reader = self.spark.read.schema(self._file_schema(self._existing(pointer)))
+        folders = (f"{self.path}/{_folder(number)}" for number in pointer.writes())
+        files = reader.option("basePath", self.path).parquet(*folders).where(narrowed)
+        rows, *more = (files.where(c).selectExpr(*names) for c, names in self._selection(pointer))
+        return rows.union(*more) if more else rows
+
+    def _pointer(self) -> Pointer:
+        """Two files take turns, so that a stop while writing one leaves the other whole."""
+        found = [Pointer()]
+        for name in filter(self._files.exists, _POINTER_FILES):
+            with suppress(json.JSONDecodeError):
+                found.append(Pointer(**json.loads(self._files.read(name))))
+        return max(found, key=lambda pointer: pointer.last)
+
+    def _existing(self, pointer: Pointer) -> Pointer:
+        if not pointer.last:
+            raise MissingTable(f"No table has been written to {self.path}.")
+        return pointer
 
-    def _schema_after(self, write: Write) -> StructType:
-        return StructType.fromJson(json.loads(self._files.read(f"{write.folder}/{_SCHEMA_FILE}")))
+    def _write_of(self, batch: str) -> int | None:
+        if not self._files.exists(_receipt(batch)):
+            return None
+        number, pointer = int(self._files.read(_receipt(batch)) or 0), self._pointer()
+        return number if 0 < number <= pointer.last and number not in pointer.failed else None
 
-    def _widened_schema(self, rows: DataFrame, new_columns: bool) -> StructType:
+    def _widened_schema(self, pointer: Pointer, rows: DataFrame, new_columns: bool) -> StructType:
         """The stored schema plus the columns that ``rows`` adds, if the two are compatible."""
-        history = self.history()
-        if not history:
+        if not pointer.last:
             return rows.schema
-        stored = self._schema_after(history[-1])
+        stored = StructType.fromJson(pointer.schema)
         old, new = _column_types(stored), _column_types(rows.schema)
         compared = old.keys() & new.keys() if new_columns else old.keys() | new.keys()
         if changed := sorted(name for name in compared if old.get(name) != new.get(name)):
@@ -182,17 +190,117 @@ class Table:
         return StructType(stored.fields + [f for f in rows.schema.fields if f.name not in old])
 
     def _write(
-        self, rows: DataFrame, mode: str, schema: StructType, batch: str | None = None
+        self,
+        before: Pointer,
+        rows: DataFrame,
+        schema: StructType,
+        starts: Sequence[int | None],
+        batch: str | None = None,
     ) -> None:
-        before = self.version()
-        # The random ending keeps a retry apart from whatever a failed attempt left behind.
-        folder = f"write={before + 1:010d}-{mode}-{_tag(batch)}-{uuid4().hex[:8]}"
+        """Store ``rows`` as the next write. The buckets without a start begin anew with it."""
+        number = before.last + 1
+        while self._files.exists(_folder(number)):
+            number += 1
+        self._files.make_folder(_folder(number))
+        failed = [*before.failed, *range(before.last + 1, number)]
+        starts = [start or number for start in starts]
+        after = Pointer(schema.jsonValue(), starts, number, failed, before.view)
+
+        rows = self._laid_out(rows, after)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
-        if self.version() != before:
+        writer = rows.write.mode("append").partitionBy(*self._partition_by)
+        writer.parquet(f"{self.path}/{_folder(number)}")
+        if self._pointer().last != before.last:
             raise ConcurrentWrite(f"The table at {self.path} changed during this write.")
-        self._files.create(f"{folder}/{_SCHEMA_FILE}", schema.json())
+        if batch is not None:
+            self._files.write(_receipt(batch), str(number))
+        self._files.write(_POINTER_FILES[(number - len(failed)) % 2], json.dumps(after._asdict()))
+
+        if after.view:
+            layout = self._file_schema(after), [_WRITE.name, *self._partition_by]
+            publish_view(self.spark, after.view, self.path, *layout, self._selection(after))
+        self._retire_own_writes(before, after)
+
+    def _retire_own_writes(self, before: Pointer, after: Pointer) -> None:
+        now, first_used = time.monotonic(), min(before.starts)
+        for number in [*self._last_used, after.last]:
+            if number >= first_used:
+                self._last_used[number] = now
+            elif now - self._last_used[number] >= GRACE_SECONDS:
+                self._files.remove_folder(_folder(number))
+                del self._last_used[number]
+
+
+class KeyedTable(Table):
+    """A table with one row per ``keys``, to which ``combine`` reduces any rows.
+
+    Rows are bucketed by the hash of their keys, into as many buckets as the session had shuffle
+    partitions when the table was last replaced. ``combine`` thus leaves them in bucket order.
+    """
+
+    _own_folders = [StructField("key_bucket", IntegerType())]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        **layout: Sequence[str],
+    ):
+        super().__init__(spark, path, **layout)
+        self._keys = list(keys)
+        self._combine = combine
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Merge in ``rows``, one per key: new keys are appended, known ones rewrite a bucket."""
+        before = self._pointer()
+        if not before.last:
+            self.append(rows, batch)
+        elif not self.has_batch(batch):
+            rows = checkpoint(rows)
+            keys = [side.select(*self._keys) for side in (self._scan(before), rows)]
+            known = lookup_sparse(*keys, self._keys, "left_semi")
+            touched = {row[0] for row in known.select(self._bucket(before)).distinct().collect()}
+            merged = self._scan(before, F.col("key_bucket").isin(touched)).unionByName(rows)
+            starts = [None if bucket in touched else n for bucket, n in enumerate(before.starts)]
+            schema = self._widened_schema(before, rows, new_columns=False)
+            self._write(before, self._combine(merged), schema, starts, batch)
+
+    def _fresh_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, pointer: Pointer) -> Column:
+        return F.pmod(F.hash(*self._keys), F.lit(len(pointer.starts)))
+
+    def _laid_out(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        return rows.withColumn("key_bucket", self._bucket(pointer))
+
+    def _selection(self, pointer: Pointer) -> list[tuple[str, list[str]]]:
+        ((is_live, columns),) = super()._selection(pointer)
+        if len(set(pointer.starts)) > 1:
+            is_live += f" AND write >= get(array{tuple(pointer.starts)}, key_bucket)"
+        return [(is_live, columns)]
+
+
+class DailyTable(Table):
+    """A table with a folder per UTC day of ``time_column``, so that time ranges open few files."""
+
+    _own_folders = [StructField("epoch_day", IntegerType())]
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str):
+        super().__init__(spark, path, sort_by=[time_column])
+        self._time_column = time_column
+
+    def read_between(self, column: str, first: Column, last: Column) -> DataFrame:
+        """The rows whose time ``column`` lies between two constants, both included."""
+        days = F.col("epoch_day").between(_epoch_day(first), _epoch_day(last))
+        rows = self._scan(self._pointer(), days if column == self._time_column else "true")
+        return rows.where(F.col(column).between(first, last))
+
+    def _laid_out(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        return rows.withColumn("epoch_day", _epoch_day(F.col(self._time_column)))
 
 
 class FreelyPartitionedTable(Table):
@@ -202,27 +310,33 @@ class FreelyPartitionedTable(Table):
     for nulls and travels in a hidden column. Filters on the column still skip other partitions.
     """
 
-    _FOLDER_NAME = r"\A[\w-]{1,64}\z"
-    _HIDDEN = "_partition_text"
-
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        (name,) = self._partition_by
-        rows = super()._scan(writes, StructType([*schema, StructField(self._HIDDEN, StringType())]))
-        restored = rows.where(F.col(name).isNull()).withColumn(name, F.col(self._HIDDEN))
-        return rows.where(F.col(name).isNotNull()).union(restored).drop(self._HIDDEN)
+    _own_columns = [StructField("_partition_text", StringType())]
 
-    def _write(
-        self, rows: DataFrame, mode: str, schema: StructType, batch: str | None = None
-    ) -> None:
+    def _laid_out(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
         (name,) = self._partition_by
         text = F.col(name)
-        fits = text.rlike(self._FOLDER_NAME) & ~text.startswith("_")
-        stored = rows.withColumns({name: F.when(fits, text), self._HIDDEN: F.when(~fits, text)})
-        super()._write(stored, mode, schema, batch)
+        fits = text.rlike(r"\A[\w-]{1,64}\z") & ~text.startswith("_")
+        return rows.withColumns({name: F.when(fits, text), "_partition_text": F.when(~fits, text)})
+
+    def _selection(self, pointer: Pointer) -> list[tuple[str, list[str]]]:
+        ((is_live, columns),), name = super()._selection(pointer), quoted(*self._partition_by)
+        restored = [f"_partition_text AS {c}" if c == name else c for c in columns]
+        return [
+            (f"{is_live} AND {name} IS NOT NULL", columns),
+            (f"{is_live} AND {name} IS NULL", restored),
+        ]
+
+
+def _folder(number: int) -> str:
+    return f"write={number}"
+
+
+def _receipt(batch: str) -> str:
+    return f"_batches/{sha256(batch.encode()).hexdigest()}"
 
 
-def _tag(batch: str | None) -> str:
-    return "none" if batch is None else sha256(batch.encode()).hexdigest()[:24]
+def _epoch_day(moment: Column) -> Column:
+    return F.unix_date(utc_date(moment))
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

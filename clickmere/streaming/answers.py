@@ -16,7 +16,7 @@ from clickmere.operators.joins import lookup, lookup_small
 from clickmere.operators.reviews import open_reviews
 from clickmere.schemas import SCORED_COLUMNS
 from clickmere.session import checkpoint
-from clickmere.streaming.runner import append_unseen, near_times, start_stream
+from clickmere.streaming.runner import append_unseen, start_stream, stored_near
 
 # A verdict raises an alert only if it follows its answer within this time.
 ALERT_WINDOW = timedelta(hours=24)
@@ -78,12 +78,9 @@ def _pairs_completed_by(lake: Lakehouse, batch: str) -> DataFrame:
     """The timely pairs of answer and verdict of which this batch brought at least one side."""
     new_answers = lake.seen_answers.read_batch(batch)
     new_verdicts = lake.seen_verdicts.read_batch(batch)
-    answers = lake.seen_answers.read().where(
-        near_times(new_verdicts, "evaluation_ts", "enrichment_ts", ALERT_WINDOW)
-    )
-    verdicts = lake.seen_verdicts.read().where(
-        near_times(new_answers, "enrichment_ts", "evaluation_ts", ALERT_WINDOW)
-    )
+    answered, judged = "enrichment_ts", "evaluation_ts"
+    answers = stored_near(lake.seen_answers, answered, new_verdicts, judged, ALERT_WINDOW)
+    verdicts = stored_near(lake.seen_verdicts, judged, new_answers, answered, ALERT_WINDOW)
     pairs = lookup(new_verdicts, answers, ["response_id"]).unionByName(
         lookup(verdicts, new_answers, ["response_id"])
     )

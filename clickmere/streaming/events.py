@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.cleansing import cleanse, valid_events
 from clickmere.operators.forest import load_scorer, newest_version, with_features
-from clickmere.operators.lateness import LATENESS_LIMIT, arrived_late, traffic_windows
+from clickmere.operators.lateness import arrived_late, traffic_windows
 from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import is_anomalous
 from clickmere.schemas import EVENT_COLUMNS, POSITION_COLUMNS
@@ -92,31 +92,6 @@ def start_redelivery_filter(
     return start_stream(lake, "redelivery_filter", events, store, interval)
 
 
-def start_watermark_filter(
-    lake: Lakehouse, messages: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Drop redeliveries from memory alone, for consumers that want speed over completeness.
-
-    State lasts only as long as the lateness limit, and Spark discards what arrives after it;
-    ``rows_lost_to_watermark`` tells how much. An event dated ahead counts from its arrival, or
-    one wrong clock would push the watermark past all other events.
-    """
-    events = (
-        valid_events(parse_messages(messages))
-        .select(*EVENT_COLUMNS, F.least("timestamp", "broker_ts").alias("happened_by"))
-        .withWatermark("happened_by", f"{LATENESS_LIMIT.seconds} seconds")
-        .dropDuplicatesWithinWatermark(_DELIVERY_KEY)
-        .drop("happened_by")
-    )
-    return start_stream(lake, "watermark_filter", events, lake.fresh_events.append, interval)
-
-
-def rows_lost_to_watermark(query: StreamingQuery) -> int:
-    """The rows that the recent batches of a stream discarded for being too late."""
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in states)
-
-
 def start_anomaly_alerts(
     lake: Lakehouse, messages: DataFrame, registry: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,19 +59,15 @@ def stop_all(spark: SparkSession) -> None:
             query.stop()
 
 
-def near_times(
-    batch: DataFrame, time: str, stored_time: str, margin: timedelta = timedelta()
-) -> Column:
-    """Whether ``stored_time`` lies within ``margin`` of the span of ``time`` in the batch.
-
-    ``append_unseen`` writes its files in time order, so Parquet statistics let this filter skip
-    the pages outside that span.
-    """
+def stored_near(
+    table: Table, stored_time: str, batch: DataFrame, time: str, margin: timedelta = timedelta()
+) -> DataFrame:
+    """The rows whose ``stored_time`` is within ``margin`` of the span of ``time`` in the batch."""
     first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     if first is None:
-        return F.lit(False)
+        return table.read().limit(0)
     bounds = (first - micros(margin), last + micros(margin))
-    return F.col(stored_time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    return table.read_between(stored_time, *(F.timestamp_micros(F.lit(bound)) for bound in bounds))
 
 
 def append_unseen(
@@ -84,5 +80,6 @@ def append_unseen(
     """
     unseen = one_per_key(rows, keys)
     if table.exists():
-        unseen = table.missing(unseen, keys, among=near_times(rows, time, time))
+        seen = stored_near(table, time, rows, time)
+        unseen = unseen.join(seen, list(keys), "left_anti").select(*rows.columns)
     table.append(unseen.sortWithinPartitions(time), batch, new_columns=True)

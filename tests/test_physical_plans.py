@@ -43,8 +43,7 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parsing(spark, data_dir):
     answers = validate(read_input(spark, data_dir, "insight_responses"), RAG_SCHEMA)
     risky = answers.where(is_valid()).where("risk_level = 'high'")
     assert final_plan(risky).count("from_json(") == 1
-    # Messages have a second parse, for the few that hold a number whose spelling needs it.
-    assert final_plan(events).count("from_json(") == 2
+    assert final_plan(events).count("from_json(") == 1
 
 
 def test_scoring_is_one_pass_through_python_without_a_shuffle(spark, data_dir):
@@ -56,11 +55,12 @@ def test_scoring_is_one_pass_through_python_without_a_shuffle(spark, data_dir):
 
 
 def test_a_filter_on_the_event_type_skips_the_other_partitions(spark, data_dir, lake):
-    lake.silver.replace(views.silver(spark, data_dir))
+    silver = lake.silver.replace(views.silver(spark, data_dir))
+    lake.silver.upsert(silver.limit(1))
     append_scores(lake, read_input(spark, data_dir, "scored_events"))
     for table in (lake.silver, lake.scored):
         plan = final_plan(table.read().where("event_type = 'click'"))
-        assert "PartitionFilters: []" not in plan
+        assert "PartitionFilters: []" not in plan and "Exchange" not in plan
         assert "= click)]" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
 

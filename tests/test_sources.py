@@ -76,10 +76,11 @@ def test_kafka_records_get_the_layout_of_the_archive(frame):
 def test_documents_are_read_whole_with_their_relative_paths(spark, tmp_path):
     root = tmp_path / "knowledge base"
     files = {"incidents/a 5%+ü.md": "one\r\n\r\ntwo 🛒\n", "x/playbooks/b.md": "\n", "c.txt": "no"}
+    files |= {"_hidden/_b.md": "underscore", ".dot.md": "dot", "folder.md/empty.md": ""}
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(text.encode())
         os.utime(root / name, (0, NOW.timestamp()))
 
     expected = [(name, text, NOW) for name, text in files.items() if name.endswith(".md")]
-    assert tuples(read_document_tree(spark, str(root))) == expected
+    assert tuples(read_document_tree(spark, str(root))) == sorted(expected)

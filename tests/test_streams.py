@@ -1,5 +1,7 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,11 +9,12 @@ from clickmere.jobs.workflows import run_hourly_ingest
 from clickmere.operators.cleansing import valid_events
 from clickmere.operators.forest import UnknownModel
 from clickmere.operators.scores import current_anomalies
-from clickmere.plans import streams, views
+from clickmere.plans import streams, streams_sql, views
 from clickmere.schemas import EVENT_COLUMNS
-from clickmere.sources.inputs import stream_input
+from clickmere.sources.inputs import read_input, stream_input
 from clickmere.streaming import answers, events
 from clickmere.streaming.runner import drain, stop_all
+from tests.comparison import assert_same_rows, run_sql
 from tests.rows import (
     NOW,
     answer,
@@ -65,7 +68,7 @@ def test_bronze_gets_each_message_once_across_a_crash(lake, arrive, crash_after_
     drain(events.start_bronze_ingest(lake, topic))
 
     assert tuples(lake.bronze.read(), "msg_offset", "event_id") == [(0, "e"), (1, None), (2, "e")]
-    assert lake.bronze.version() == 2
+    assert len(list(Path(lake.bronze.path).glob("write=*"))) == 2
 
 
 def test_the_hourly_run_can_be_repeated(lake, frame, arrive):
@@ -126,35 +129,35 @@ def test_redeliveries_are_recognised_in_any_later_batch(lake, arrive, crash_afte
     assert tuples(lake.late_messages.read(), "msg_offset") == [(2,)]
 
 
-@pytest.mark.parametrize(
-    "query, max_delay_seconds",
-    [(streams.stream_redelivery_dedup, 300), (streams.stream_watermark_dedup, float("inf"))],
-)
+@pytest.fixture(scope="module")
+def in_four_files(spark, data_dir, tmp_path_factory):
+    """The sample topic, dealt out so that every file has messages of all times."""
+    folder = tmp_path_factory.mktemp("four")
+    messages = read_input(spark, data_dir, "topic_messages")
+    messages.repartition(4).write.parquet(str(folder / "topic_messages.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("files_per_batch", ["1", "4"])
 def test_deduplication_keeps_one_real_message_per_version(
-    spark, data_dir, query, max_delay_seconds
+    spark, in_four_files, configure, files_per_batch
 ):
+    configure({"spark.clickmere.stream.max_files": files_per_batch})
     sent = {
         tuple(row[name] for name in EVENT_COLUMNS)
-        for row in records(valid_events(views.parsed_messages(spark, data_dir)))
-        if (row["broker_ts"] - row["timestamp"]).total_seconds() <= max_delay_seconds
+        for row in records(valid_events(views.parsed_messages(spark, in_four_files)))
+        if (row["broker_ts"] - row["timestamp"]).total_seconds() <= 300
     }
-    kept = tuples(query(spark, data_dir))
+    kept = tuples(streams.stream_redelivery_dedup(spark, in_four_files))
     assert set(kept) <= sent
     assert sorted(row[::2] for row in kept) == sorted({row[::2] for row in sent})
 
 
-def test_the_watermark_drops_stragglers_but_ignores_wrong_clocks(lake, arrive):
-    first = [message(0, payload("a")), message(1, payload("ahead", timestamp=at(days=400)))]
-    drain(events.start_watermark_filter(lake, arrive("topic_messages", first)))
-    second = [
-        message(2, payload("a")),
-        message(3, payload("in time", timestamp=at(minutes=-4))),
-        message(4, payload("straggler", timestamp=at(minutes=-6))),
-    ]
-    query = events.start_watermark_filter(lake, arrive("topic_messages", second))
-    drain(query)
-    assert tuples(lake.fresh_events.read(), "event_id") == [("a",), ("ahead",), ("in time",)]
-    assert events.rows_lost_to_watermark(query) == 1
+@pytest.mark.parametrize("query", [streams.stream_silver_upsert, streams.stream_late_windows])
+def test_merging_four_batches_gives_the_table_of_one(spark, in_four_files, configure, query):
+    configure({"spark.clickmere.stream.max_files": "1"})
+    statement = getattr(streams_sql, query.__name__.upper())
+    assert_same_rows(query(spark, in_four_files), run_sql(statement, in_four_files))
 
 
 def test_alerts_use_the_newest_forest_and_need_one(lake, frame, arrive, crash_after_write):

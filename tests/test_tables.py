@@ -1,5 +1,6 @@
-"""Stored tables: whole writes, repeated writes and schema checks."""
+"""Stored tables: whole and repeated writes, schema checks, upserts, upkeep and names."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from clickmere.errors import ConcurrentWrite, SchemaChanged
 from clickmere.sources import tables
-from clickmere.sources.tables import Table
-from tests.rows import NOW, tuples
+from clickmere.sources.tables import DailyTable, FreelyPartitionedTable, KeyedTable, Table
+from tests.comparison import final_plan
+from tests.rows import NOW, at, tuples
 
 COUNTS = "key string, n bigint"
 
@@ -20,13 +22,21 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), partition_by=["key"])
 
 
+@pytest.fixture
+def totals(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return KeyedTable(spark, str(tmp_path / "totals"), ["key"], add_up)
+
+
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(table, frame):
     before = table.replace(frame(COUNTS, [("01", 1), ("b", 2)]))
     table.replace(before.withColumn("n", F.col("n") * 10))
 
     assert tuples(table.read()) == [("01", 10), ("b", 20)]
-    assert tuples(before) == tuples(table.read(version=1)) == [("01", 1), ("b", 2)]
-    assert Path(table.path, table.history()[-1].folder, "key=b").is_dir()
+    assert tuples(before) == [("01", 1), ("b", 2)]
+    assert Path(table.path, "write=2", "key=b").is_dir()
 
 
 def test_a_failed_write_leaves_the_old_table(table, frame):
@@ -36,20 +46,52 @@ def test_a_failed_write_leaves_the_old_table(table, frame):
     assert tuples(table.read()) == [("a", 1), ("b", 0)]
 
 
-def test_data_whose_write_was_not_finished_stays_unseen(table, frame, monkeypatch):
+@pytest.mark.parametrize("stopped_file", ["_batches", "_pointer"])
+def test_data_whose_write_was_not_finished_stays_unseen(table, frame, monkeypatch, stopped_file):
     table.append(frame(COUNTS, [("a", 1)]))
+    write = tables.Files.write
 
-    def stop(*_):
-        raise OSError("stopped")
+    def write_half_and_stop(files, name, text):
+        write(files, name, text[: len(text) // 2] if name.startswith(stopped_file) else text)
+        if name.startswith(stopped_file):
+            raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables.Files, "create", stop)
-        table.append(frame(COUNTS, [("b", 2)]), batch="second")
-    assert tuples(table.read()) == [("a", 1)]
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(tables.Files, "write", write_half_and_stop)
+            table.append(frame(COUNTS, [("b", 2)]), batch="second")
+        assert tuples(table.read()) == [("a", 1)]
 
+    table.append(frame(COUNTS, [("c", 3)]))
     for _ in range(2):
         table.append(frame(COUNTS, [("b", 2)]), batch="second")
-    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert tuples(table.read_batch("second")) == [("b", 2)]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["write=2", "write=3"]
+
+
+def test_an_append_after_ten_thousand_others_looks_at_none_of_them(table, frame, monkeypatch):
+    table.append(frame(COUNTS, [("a", 1)]))
+    (pointer,) = Path(table.path).glob("_pointer.*")
+    pointer.write_text(json.dumps(json.loads(pointer.read_text()) | {"last": 10_001}))
+    probed, exists = [], tables.Files.exists
+    monkeypatch.delattr(tables.Files, "names")
+    monkeypatch.setattr(tables.Files, "exists", lambda *call: probed.append(call) or exists(*call))
+
+    table.append(frame(COUNTS, [("b", 2)]), batch="next")
+    assert len(probed) < 10
+    assert max(file.stat().st_size for file in Path(table.path).glob("_pointer.*")) < 400
+    assert tuples(table.read_batch("next")) == [("b", 2)]
+
+
+def test_a_run_retires_its_own_superseded_writes_but_no_others(spark, table, frame, monkeypatch):
+    Table(spark, table.path, ["key"]).replace(frame(COUNTS, [("earlier run", 0)]))
+    for n, grace in enumerate([3_600, 3_600, 3_600, 0]):
+        assert len(table.unused_folders()) == n
+        monkeypatch.setattr(tables, "GRACE_SECONDS", grace)
+        table.replace(frame(COUNTS, [("a", n)]))
+    assert [Path(folder).name for folder in table.unused_folders()] == ["write=1", "write=4"]
+    assert tuples(table.read()) == [("a", 3)]
 
 
 def test_an_empty_table_keeps_its_columns_and_an_absent_one_says_so(table, frame):
@@ -75,27 +117,51 @@ def test_schema_changes_need_permission(table, frame):
     assert table.replace(wider.drop("n")).columns == ["key", "note"]
 
 
-def test_upserts_are_combined_and_compaction_still_knows_their_batches(
-    spark, tmp_path, frame, monkeypatch
-):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    totals = Table(spark, str(tmp_path / "totals"), combine=add_up)
-    for batch in ("0", "1", "1", "2", "2", "3"):
+def test_upserts_are_combined_once_per_batch(totals, frame):
+    for batch in ("0", "1", "1", "2", "2", "3", "0"):
         totals.upsert(frame(COUNTS, [("all", 1), (batch, 1)]), batch)
-
     assert tuples(totals.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
-    assert [write.mode for write in totals.history()].count("replace") == 1
-
-
-def test_a_large_table_is_not_rewritten_for_a_few_upserts(spark, tmp_path, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
-    large = Table(spark, str(tmp_path / "large"), combine=lambda rows: rows.distinct())
-    large.replace(spark.range(5_000).selectExpr("md5(string(id)) AS key", "id AS n"))
-    large.upsert(frame(COUNTS, [("new", 1)]))
-    assert [write.mode for write in large.history()] == ["replace", "append"]
+    assert "Exchange" not in final_plan(totals.read())
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_known_keys(spark, totals, frame, configure):
+    totals.replace(spark.range(800).selectExpr("string(id) AS key", "1L AS n"))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    totals.upsert(frame(COUNTS, [("new", 1), ("newer", 1)]))
+    totals.upsert(frame(COUNTS, [("7", 1), ("newest", 1)]))
+
+    inserted, rewritten = (pq.read_table(f"{totals.path}/write={n}").num_rows for n in (2, 3))
+    assert inserted == 2 and 50 < rewritten < 150
+    figures = totals.read().selectExpr("count(*)", "sum(n)", "max_by(key, n)")
+    assert figures.first() == (803, 804, "7")
+
+
+def test_a_time_range_opens_only_the_files_of_its_days(spark, tmp_path, frame):
+    daily = DailyTable(spark, str(tmp_path / "daily"), "time")
+    daily.append(frame("time timestamp", [(None,), (at(seconds=-1),), (NOW,), (at(hours=25),)]))
+    found = daily.read_between("time", F.lit(NOW), F.lit(at(hours=1)))
+    assert tuples(found) == [(NOW,)] and daily.read().count() == 4
+    assert "(epoch_day" in final_plan(found).partition("PartitionFilters")[2]
+
+
+def test_sql_reads_a_published_table_through_later_writes_and_runs(spark, tmp_path, frame, totals):
+    def reopened():
+        return FreelyPartitionedTable(spark, str(tmp_path / "it's 100%"), partition_by=["key"])
+
+    reader = spark.newSession()
+    reopened().append(frame(COUNTS, []))
+    reopened().publish("shown.counts")
+    assert tuples(reader.sql("SELECT * FROM shown.counts")) == []
+    reopened().append(frame(f"{COUNTS}, note int", [("01", 1, 5), ("", 2, 6)]), new_columns=True)
+    assert tuples(reader.sql("SELECT * FROM shown.counts")) == [("", 2, 6), ("01", 1, 5)]
+    reopened().replace(frame("note int, key string", [(7, None)]))
+    assert tuples(reader.sql("SELECT * FROM shown.counts")) == [(7, None)]
+
+    totals.upsert(frame(COUNTS, [("a", 1), ("b", 1)]))
+    totals.publish("shown.totals")
+    totals.upsert(frame(COUNTS, [("a", 1)]))
+    assert tuples(reader.sql("SELECT * FROM shown.totals")) == [("a", 2), ("b", 1)]
+    assert reader.sql("SHOW TABLES IN shown").count() == 4
 
 
 def test_an_overtaken_write_fails_and_hides_nothing(spark, table, frame, monkeypatch):
