@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import asdict
 from datetime import datetime
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickmere.errors import NoTrainingData
 from clickmere.lakehouse import Lakehouse, constant_map, run_id_for
-from clickmere.operators.cleansing import missing_features, recent_or_newest
+from clickmere.operators.cleansing import feature_counts, recent_or_newest
 from clickmere.operators.forest import (
     ForestScorer,
     ForestSettings,
@@ -21,7 +23,8 @@ from clickmere.operators.forest import (
     with_features,
 )
 from clickmere.operators.isolation_trees import FEATURES
-from clickmere.operators.labels import area_under_roc, confirmed, confusion_counts, fit_harm_model
+from clickmere.operators.joins import lookup_small
+from clickmere.operators.labels import LABELS, area_under_roc, confirmed, fit_harm_model
 from clickmere.operators.ranking import one_per_key
 from clickmere.operators.scores import predicted_label
 from clickmere.schemas import EVENT_COLUMNS, SCORED_COLUMNS
@@ -40,22 +43,27 @@ def train_and_register(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit a forest on Silver, register it as the next version and return its nodes."""
-    newest = newest_version(lake.forests.read()) if lake.forests.exists() else None
-    version = F.lit((newest or 0) + 1).cast("bigint").alias("model_version")
-    silver = checkpoint(silver.select(version, "event_id", "timestamp", "value"))
-    audit = missing_features(silver).first()
-    log.info("Feature audit before training: %s", audit.asDict())
-    if not audit.usable_rows:
-        raise NoTrainingData(f"None of {audit.total_rows} events has a time and a finite value.")
-
     run_id = run_id_for("training", run_time)
+    if lake.forests.has_batch(run_id):
+        version = newest_version(lake.forests.read_batch(run_id))
+    else:
+        newest = newest_version(lake.forests.read()) if lake.forests.exists() else None
+        version = (newest or 0) + 1
+
+    observed = Observation()
+    silver = silver.select("event_id", "timestamp", "value").observe(observed, *feature_counts())
+    silver = checkpoint(silver.withColumn("model_version", F.lit(version).cast("bigint")))
+    log.info("Feature audit before training: %s", observed.get)
+    usable, total = observed.get["usable_rows"], observed.get["total_rows"]
+    if not usable:
+        raise NoTrainingData(f"None of {total} events has a time and a finite value.")
+
     if not lake.forests.has_batch(run_id):
-        forest = fit_forests(with_features(silver), "model_version", settings)
+        forest = fit_forests(with_features(silver), "model_version", F.lit(usable), settings)
         lake.forests.append(forest, batch=run_id)
-    nodes = lake.forests.read_batch(run_id)
-    parameters = {"model_version": nodes.first().model_version, **_parameters(settings)}
-    lake.log_run(run_id, run_time, parameters, {"training_rows": audit.usable_rows})
-    return nodes
+    parameters = {"model_version": version, **_parameters(settings)}
+    lake.log_run(run_id, run_time, parameters, {"training_rows": usable})
+    return lake.forests.read_batch(run_id)
 
 
 def publish_predictions(
@@ -67,10 +75,11 @@ def publish_predictions(
 ) -> DataFrame:
     """Score Silver with a registered forest, replace the predictions table and return it."""
     score = load_scorer(registry, version)
-    predictions = lake.predictions.replace(score(with_features(silver)))
+    written = Observation()
+    scored = score(with_features(silver)).observe(written, F.count("*").alias("scored_rows"))
+    predictions = lake.predictions.replace(scored)
     parameters = {"model_version": version, "features": ",".join(FEATURES)}
-    metrics = {"scored_rows": predictions.count()}
-    lake.log_run(run_id_for("inference", run_time), run_time, parameters, metrics)
+    lake.log_run(run_id_for("inference", run_time), run_time, parameters, written.get)
     return predictions
 
 
@@ -102,7 +111,8 @@ def label_recent_events(
     run_id = run_id_for("recent", run_time)
     if not lake.recent_labels.has_batch(run_id):
         recent = with_features(recent_or_newest(silver.withColumn("forest", F.lit(0)), run_time))
-        scored = ForestScorer(fit_forests(recent, "forest", settings), "forest").score(recent)
+        nodes = fit_forests(recent, "forest", F.lit(recent.count()), settings)
+        scored = ForestScorer(nodes, "forest").score(recent)
         rows = scored.select(
             *EVENT_COLUMNS,
             F.array(*FEATURES).alias("features_array"),
@@ -115,11 +125,7 @@ def label_recent_events(
         lake.recent_labels.append(rows, batch=run_id, new_columns=True)
 
     labelled = lake.recent_labels.read_batch(run_id)
-    metrics = labelled.selectExpr("count(*) AS num_rows", "avg(anomaly_score) AS avg_anomaly_score")
-    lake.log_run(run_id, run_time, _parameters(settings), metrics.first().asDict())
-    lake.save_artifact(run_id, "sample_predictions", labelled.orderBy("event_id").limit(5))
-    lake.save_artifact(run_id, "confusion_matrix", confusion_counts(labelled))
-    lake.save_artifact(run_id, "score_distribution", labelled.groupBy("anomaly_score").count())
+    _record_labelling(lake, labelled, run_time, settings)
     return labelled
 
 
@@ -129,7 +135,9 @@ def score_per_event_type(
     """Fit and store one forest per event type, and return Silver as those forests score it."""
     events = checkpoint(with_features(silver))
     sizes = events.groupBy("event_type").agg(F.count("*").alias("training_rows"))
-    forests = fit_forests(events, "event_type", settings).join(sizes, "event_type")
+    sized = lookup_small(events, sizes, ["event_type"])
+    forests = fit_forests(sized, "event_type", F.col("training_rows"), settings)
+    forests = forests.join(sizes, "event_type")
     scorer = ForestScorer(lake.type_forests.replace(forests), "event_type")
     return scorer.score(events).select(*SCORED_COLUMNS)
 
@@ -160,5 +168,32 @@ def predict_harm(lake: Lakehouse, current: DataFrame, training_end: datetime) ->
     return predicted
 
 
+def _record_labelling(
+    lake: Lakehouse, labelled: DataFrame, run_time: datetime, settings: ForestSettings
+) -> None:
+    """Log the run and save its artifacts; all counts come from one row per pair of labels."""
+    run_id = run_id_for("recent", run_time)
+    groups = labelled.groupBy("anomaly_score", "true_label", "predicted_label").count().collect()
+    by_score, by_labels = Counter(), Counter(dict.fromkeys(product(LABELS, LABELS), 0))
+    for score, true, predicted, count in groups:
+        by_score[score] += count
+        by_labels[true, predicted] += count
+
+    rows = by_score.total()
+    mean = sum(score * count for score, count in by_score.items()) / rows if rows else None
+    metrics = {"num_rows": rows, "avg_anomaly_score": mean}
+    lake.log_run(run_id, run_time, _parameters(settings), metrics)
+    artifacts = {
+        "sample_predictions": labelled.orderBy("event_id").limit(5).toArrow().to_pylist(),
+        "confusion_matrix": [
+            {"true_label": true, "predicted_label": predicted, "event_count": count}
+            for (true, predicted), count in by_labels.items()
+        ],
+        "score_distribution": [{"anomaly_score": s, "count": n} for s, n in by_score.items()],
+    }
+    for name, records in artifacts.items():
+        lake.save_artifact(run_id, name, records)
+
+
 def _parameters(settings: ForestSettings) -> dict[str, object]:
     return {"features": ",".join(FEATURES), **asdict(settings)}

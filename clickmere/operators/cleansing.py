@@ -33,10 +33,14 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return kept.withColumn("value", read_double(F.col("value")))
 
 
+def best_per_key(events: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the latest, then the first type by name, then the largest value."""
+    return first_per_key(events, keys, *(merit.desc() for merit in _merits()))
+
+
 def latest_versions(events: DataFrame) -> DataFrame:
-    """One row per event id: the latest, then the first type by name, then the largest value."""
-    order = (merit.desc() for merit in _merits())
-    return first_per_key(events.select(*EVENT_COLUMNS), ["event_id"], *order)
+    """The ``best_per_key`` of each event id."""
+    return best_per_key(events.select(*EVENT_COLUMNS), ["event_id"])
 
 
 def cleanse(raw: DataFrame) -> DataFrame:
@@ -128,15 +132,20 @@ def account_for_rows(raw: DataFrame, group: list[str], rules: dict[str, Column])
     )
 
 
-def missing_features(events: DataFrame) -> DataFrame:
-    """One row that counts the events lacking a numeric value or a time, and the usable ones."""
+def feature_counts() -> list[Column]:
+    """Aggregates that count the events lacking a numeric value or a time, and the usable ones."""
     value, timestamp = F.col("value"), F.col("timestamp")
-    return events.agg(
+    return [
         F.count("*").alias("total_rows"),
         F.count_if(value.isNull()).alias("null_value"),
         F.count_if(timestamp.isNull()).alias("null_timestamp"),
         F.count_if(timestamp.isNotNull() & is_finite(value)).alias("usable_rows"),
-    )
+    ]
+
+
+def missing_features(events: DataFrame) -> DataFrame:
+    """One row with the ``feature_counts`` of the events."""
+    return events.agg(*feature_counts())
 
 
 def _merits() -> list[Column]:

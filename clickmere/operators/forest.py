@@ -8,34 +8,39 @@ any number of forests are trained or applied in the same pass.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmere.errors import UnknownModel
 from clickmere.functions.numbers import is_finite, uniform_hash
 from clickmere.operators.columns import with_columns_once
 from clickmere.operators.isolation_trees import (
-    EULER_GAMMA,
     FEATURES,
-    LEAF,
     Node,
     TreeGrid,
     grow_tree,
-    raw_scores,
+    relative_depths,
     to_grid,
 )
-from clickmere.operators.joins import collect_if_small, lookup, lookup_small
-from clickmere.operators.ordering import exact_quantiles
+from clickmere.operators.joins import collect_in_blocks
 from clickmere.operators.scores import ANOMALOUS, NORMAL
 from clickmere.session import checkpoint
 
-MAX_BROADCAST_NODES = 500_000
-MAX_BROADCAST_CELLS = 8_000_000
+# The most nodes that are collected at once, and the most grid cells in one broadcast.
+NODES_PER_BLOCK = 500_000
+CELLS_PER_BLOCK = 8_000_000
+
+# Scores lie between -1 and 0. When the threshold is placed, those within one step count as tied.
+SCORE_STEPS = 1_000_000
+
+# Some trees of some forests: per key their grids, ``max_samples`` and ``score_offset``.
+_Block = dict[object, tuple[list[TreeGrid], int, float]]
 
 _NODE_SCHEMA = """
     node_index bigint, feature string, split_value double, left_index bigint, right_index bigint,
@@ -59,11 +64,10 @@ def newest_version(registry: DataFrame) -> int | None:
 
 def load_scorer(registry: DataFrame, version: int | None) -> Callable[[DataFrame], DataFrame]:
     """A function that scores events with one model version; ``UnknownModel`` if it is absent."""
-    nodes = registry.where(F.col("model_version") == version)
-    if nodes.isEmpty():
+    scorer = ForestScorer(registry.where(F.col("model_version") == version), "model_version")
+    if scorer.is_empty():
         wanted = "any forest" if version is None else f"version {version}"
         raise UnknownModel(f"The model registry does not hold {wanted}.")
-    scorer = ForestScorer(nodes, "model_version")
 
     def score(events: DataFrame) -> DataFrame:
         addressed = events.withColumn("model_version", F.lit(version).cast("bigint"))
@@ -79,13 +83,14 @@ def with_features(events: DataFrame) -> DataFrame:
 
 
 def fit_forests(
-    events: DataFrame, key: str, settings: ForestSettings = ForestSettings()
+    events: DataFrame, key: str, size: Column, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Fit one forest per ``key`` and return their nodes.
 
-    ``events`` needs unique ids and the features. It is read three times (to count, to sample and
-    to place the threshold), so it should be checkpointed, key included. Samples are drawn by
-    hashing the ids: the forests depend on the rows alone, not on their order or partitioning.
+    ``events`` needs unique ids and the features, and ``size`` is the number of events with a
+    row's key. They are read twice (to sample and to place the threshold), so they should be
+    checkpointed, key included. Samples are drawn by hashing the ids: the forests depend on the
+    rows alone, not on their order or partitioning.
     """
     key_type = events.schema[key].dataType.simpleString()
 
@@ -98,7 +103,7 @@ def fit_forests(
 
     tasks = min(settings.trees, events.sparkSession.sparkContext.defaultParallelism)
     nodes = checkpoint(
-        _sample_candidates(events, key, settings)
+        _sample_candidates(events.withColumn("count", size), key, settings)
         .repartition(tasks, key, "tree_index")
         .groupBy(key, "tree_index")
         .applyInPandas(
@@ -106,91 +111,94 @@ def fit_forests(
         )
     )
     unshifted = ForestScorer(nodes.withColumn("score_offset", F.lit(0.0)), key).score(events)
-    offsets = exact_quantiles(unshifted, [key], "anomaly_score", [settings.contamination])
-    return lookup_small(nodes, offsets.selectExpr(key, "quantiles[0] AS score_offset"), [key])
+    offsets = _score_offsets(unshifted, key, settings.contamination)
+    return nodes.join(offsets, key)
 
 
 class ForestScorer:
     """Scores events with the forests in ``nodes``, which are loaded once.
 
-    Forests of ordinary size are broadcast as lookup grids, and scoring shuffles nothing. Larger
-    ones stay distributed, and events descend their trees by joins.
+    Trees are broadcast as lookup grids, in blocks of bounded size, and scoring shuffles nothing.
+    Ordinary forests are a single block; with more, events are checkpointed between them.
     """
 
     def __init__(self, nodes: DataFrame, key: str):
-        self._nodes = nodes
         self._key = key
-        forests = _load_if_small(nodes, key)
-        context = nodes.sparkSession.sparkContext
-        self._broadcast = None if forests is None else context.broadcast(forests)
+        self._blocks = list(map(nodes.sparkSession.sparkContext.broadcast, _load(nodes, key)))
+
+    def is_empty(self) -> bool:
+        """Whether there is no forest at all."""
+        return not self._blocks
 
     def score(self, events: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, which is negative for anomalies, and ``anomaly_flag``."""
-        scored = self._score_by_joins(events) if self._broadcast is None else self._look_up(events)
+        """Add ``anomaly_score``, which is negative for anomalies, and ``anomaly_flag``.
+
+        An event whose key has no forest fails the job.
+        """
+        totals = {"_depth": F.lit(0.0), "_trees": F.lit(0), "_offset": F.lit(None).cast("double")}
+        rows = events.withColumns(totals)
+        for number, block in enumerate(self._blocks):
+            rows = checkpoint(rows.drop("_part")) if number else rows
+            rows = with_columns_once(rows, _part=_descend(block, self._key)).withColumns(
+                {
+                    "_depth": F.col("_depth") + F.col("_part.depth"),
+                    "_trees": F.col("_trees") + F.col("_part.trees"),
+                    "_offset": F.coalesce("_offset", "_part.offset"),
+                }
+            )
+        unknown = F.format_string(f"There is no forest for the {self._key} %s.", self._key)
+        score = F.when(F.col("_trees") == 0, F.raise_error(unknown)).otherwise(
+            -F.pow(2, -F.try_divide("_depth", "_trees")) - F.col("_offset")
+        )
+        scored = rows.select(*events.columns, score.alias("anomaly_score"))
         flag = F.when(F.col("anomaly_score") < 0, ANOMALOUS).otherwise(NORMAL)
         return scored.withColumn("anomaly_flag", flag)
 
-    def _look_up(self, events: DataFrame) -> DataFrame:
-        forests = self._broadcast
-
-        @F.pandas_udf("double")
-        def anomaly_score(keys: pd.Series, value: pd.Series, seconds: pd.Series) -> pd.Series:
-            points = np.column_stack([value, seconds])
-            scores = np.empty(len(points))
-            for key, rows in keys.groupby(keys).indices.items():
-                grids, max_samples, offset = forests.value[key]
-                scores[rows] = raw_scores(grids, max_samples, points[rows]) - offset
-            return pd.Series(scores)
-
-        return with_columns_once(events, anomaly_score=anomaly_score(self._key, *FEATURES))
-
-    def _score_by_joins(self, events: DataFrame) -> DataFrame:
-        point = [self._key, *FEATURES]
-        place = [self._key, "tree_index", "node_index"]
-        roots = self._nodes.where(F.col("node_index") == 0).select(*place)
-        walkers = lookup(events.select(*point).distinct(), roots, [self._key])
-
-        at_split = F.col("feature") != LEAF
-        tested = F.coalesce(*(F.when(F.col("feature") == name, F.col(name)) for name in FEATURES))
-        next_node = (
-            F.when(~at_split, F.col("node_index"))
-            .when(tested <= F.col("split_value"), F.col("left_index"))
-            .otherwise(F.col("right_index"))
-        )
-        placed = checkpoint(lookup(walkers.withColumn("moves", F.lit(0)), self._nodes, place))
-        while not placed.where(at_split).isEmpty():
-            moves = (F.col("moves") + at_split.cast("int")).alias("moves")
-            walkers = placed.select(*point, "tree_index", next_node.alias("node_index"), moves)
-            placed = checkpoint(lookup(walkers, self._nodes, place))
-
-        path_length = F.avg(F.col("moves") + _expected_depth(F.col("sample_count")))
-        depth = F.try_divide(path_length, _expected_depth(F.col("max_samples")))
-        score = -F.pow(2, -F.coalesce(depth, F.lit(1))) - F.col("score_offset")
-        scores = placed.groupBy(*point, "max_samples", "score_offset").agg(
-            score.alias("anomaly_score")
-        )
-        return lookup(events, scores, point).select(*events.columns, "anomaly_score")
-
 
-def _load_if_small(
-    nodes: DataFrame, key: str
-) -> dict[object, tuple[list[TreeGrid], int, float]] | None:
-    """Per key the grids, ``max_samples`` and ``score_offset``, unless they are too large."""
+def _load(nodes: DataFrame, key: str) -> Iterator[_Block]:
     header = [key, "tree_index", "max_samples", "score_offset"]
-    table = collect_if_small(nodes.select(*header, *Node._fields), MAX_BROADCAST_NODES)
-    if table is None:
-        return None
-    trees = defaultdict(list)
-    for row in zip(*(column.to_numpy().tolist() for column in table.columns)):
-        trees[row[: len(header)]].append(Node(*row[len(header) :]))
-    # Half of a tree's nodes are splits, and its grid is largest if the features share them evenly.
-    if sum((len(tree) / 4 + 1) ** 2 for tree in trees.values()) > MAX_BROADCAST_CELLS:
-        return None
-    forests = {}
-    for (forest, _, max_samples, offset), tree in sorted(trees.items()):
-        grids, _, _ = forests.setdefault(forest, ([], max_samples, offset))
-        grids.append(to_grid(tree))
-    return forests
+    listed = nodes.select(*header, *Node._fields)
+    block, cells = {}, 0
+    for table in collect_in_blocks(listed, [key, "tree_index"], NODES_PER_BLOCK):
+        trees = defaultdict(list)
+        for row in zip(*(column.to_numpy().tolist() for column in table.columns)):
+            trees[row[: len(header)]].append(Node(*row[len(header) :]))
+        for (forest, _, max_samples, offset), tree in sorted(trees.items()):
+            cuts, path_lengths = to_grid(tree)
+            if block and cells + path_lengths.size > CELLS_PER_BLOCK:
+                yield block
+                block, cells = {}, 0
+            block.setdefault(forest, ([], max_samples, offset))[0].append((cuts, path_lengths))
+            cells += path_lengths.size
+    if block:
+        yield block
+
+
+def _descend(block: Broadcast, key: str) -> Column:
+    """How many of the block's ``trees`` are meant for an event, and its ``depth`` in them."""
+
+    @F.pandas_udf("depth double, trees double, offset double")
+    def descend(keys: pd.Series, value: pd.Series, seconds: pd.Series) -> pd.DataFrame:
+        points = np.column_stack([value, seconds])
+        parts = np.tile([0, 0, np.nan], (len(points), 1))
+        for forest, rows in keys.groupby(keys).indices.items():
+            grids, max_samples, offset = block.value.get(forest, ([], 0, np.nan))
+            parts[rows, 0] = relative_depths(grids, max_samples, points[rows])
+            parts[rows, 1:] = len(grids), offset
+        return pd.DataFrame(parts, columns=["depth", "trees", "offset"])
+
+    return descend(key, *FEATURES)
+
+
+def _score_offsets(scored: DataFrame, key: str, share: float) -> DataFrame:
+    """Per key the score below which ``share`` of the rows lie, from a histogram of fixed steps."""
+    steps = scored.groupBy(key, F.floor(F.col("anomaly_score") * SCORE_STEPS)).agg(
+        F.count("*").alias("rows"), F.min("anomaly_score").alias("lowest")
+    )
+    of_key = Window.partitionBy(key)
+    so_far = F.sum("rows").over(of_key.orderBy("lowest")) / F.sum("rows").over(of_key)
+    reached = steps.withColumn("so_far", so_far).where(F.col("so_far") >= share)
+    return reached.groupBy(key).agg(F.min("lowest").alias("score_offset"))
 
 
 def _sample_candidates(events: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
@@ -202,16 +210,10 @@ def _sample_candidates(events: DataFrame, key: str, settings: ForestSettings) ->
     dealt = 2 * settings.max_samples + 128
     pool_size = F.least(F.col("count"), F.lit(max(dealt, settings.trees * settings.max_samples)))
     return (
-        lookup_small(events, events.groupBy(key).count(), [key])
-        .withColumn("ticket", uniform_hash(F.lit(settings.seed), "event_id"))
+        events.withColumn("ticket", uniform_hash(F.lit(settings.seed), "event_id"))
         .where(F.col("ticket") < pool_size / F.col("count"))
         .withColumn("tree_index", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
         .withColumn("draw", uniform_hash("ticket", "tree_index"))
         .where(F.col("draw") < dealt / pool_size)
         .select(key, "tree_index", "draw", *FEATURES)
     )
-
-
-def _expected_depth(rows: Column) -> Column:
-    estimate = 2 * (F.ln(rows - 1) + EULER_GAMMA) - F.try_divide(2 * (rows - 1), rows)
-    return F.when(rows > 2, estimate).otherwise((rows == 2).cast("double"))

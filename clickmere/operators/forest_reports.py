@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clickmere.operators.forest import ForestScorer, load_scorer
 from clickmere.operators.isolation_trees import FEATURES
-from clickmere.operators.joins import lookup_small
 from clickmere.operators.ordering import exact_quantiles
 from clickmere.operators.scores import is_anomalous
+from clickmere.schemas import EVENT_COLUMNS
 from clickmere.session import checkpoint
 
 
@@ -34,23 +34,30 @@ def compare_versions(events: DataFrame, registry: DataFrame, pinned: int) -> Dat
 
 
 def anomaly_causes(events: DataFrame, registry: DataFrame, version: int) -> DataFrame:
-    """Each anomaly with the feature that is its ``cause``.
+    """Each anomaly with the ``cause`` of its flag.
 
-    The anomaly is scored again with the median value of its event type. If that clears it, its
-    value was the cause; if not, its time is enough to have any ordinary event flagged.
+    It is scored again with the median value of all events, and again with their median time. The
+    cause is ``value`` or ``timestamp`` if only that change clears it, ``either`` if each does,
+    and ``both`` if neither is enough alone.
     """
     score = load_scorer(registry, version)
     events = checkpoint(events)
-    medians = exact_quantiles(events, ["event_type"], "value", [0.5])
-    usual = medians.selectExpr("event_type", "quantiles[0] AS value")
-    anomalies = score(events).where(is_anomalous())
-    seen = anomalies.withColumnsRenamed({"value": "seen_value", "anomaly_score": "seen_score"})
-    return score(lookup_small(seen, usual, ["event_type"])).select(
-        "event_id",
-        "event_type",
-        F.col("seen_value").alias("value"),
+    readings = events.unpivot([], list(FEATURES), "feature", "reading")
+    medians = exact_quantiles(readings, ["feature"], "reading", [0.5])
+    usual = dict(medians.selectExpr("feature", "quantiles[0]").collect())
+
+    rows = score(events).where(is_anomalous()).withColumnRenamed("anomaly_score", "seen_score")
+    for feature, result in zip(FEATURES, ("score_at_usual_value", "score_at_usual_time")):
+        changed = rows.withColumns({"seen": F.col(feature), feature: F.lit(usual.get(feature, 0))})
+        rows = score(changed).withColumn(feature, F.col("seen"))
+        rows = rows.withColumnRenamed("anomaly_score", result)
+
+    by_value, by_time = F.col("score_at_usual_value") >= 0, F.col("score_at_usual_time") >= 0
+    cause = F.when(by_value & by_time, "either").when(by_value, "value").when(by_time, "timestamp")
+    return rows.select(
+        *EVENT_COLUMNS,
         F.col("seen_score").alias("anomaly_score"),
-        F.col("value").alias("usual_value"),
-        F.col("anomaly_score").alias("score_at_usual_value"),
-        F.when(is_anomalous(), "timestamp").otherwise("value").alias("cause"),
+        "score_at_usual_value",
+        "score_at_usual_time",
+        cause.otherwise("both").alias("cause"),
     )

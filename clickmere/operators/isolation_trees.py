@@ -76,16 +76,16 @@ def to_grid(nodes: Sequence[Node]) -> TreeGrid:
     return list(map(np.array, cuts)), path_lengths
 
 
-def raw_scores(grids: Sequence[TreeGrid], max_samples: int, points: np.ndarray) -> np.ndarray:
-    """From -1 for a point that every tree isolates at once, towards 0 for one in a crowd."""
+def relative_depths(grids: Sequence[TreeGrid], max_samples: int, points: np.ndarray) -> np.ndarray:
+    """Each point's path lengths as multiples of the expected one, summed over the trees."""
     if max_samples < 2:
         # A forest grown on a single row has no splits and finds every point equally usual.
-        return np.full(len(points), -0.5)
-    return -np.exp2(-_mean_path_length(grids, points) / expected_depth(max_samples))
+        return np.full(len(points), float(len(grids)))
+    return _total_path_length(grids, points) / expected_depth(max_samples)
 
 
-def _mean_path_length(grids: Sequence[TreeGrid], points: np.ndarray) -> np.ndarray:
-    """Each point's path length, averaged over the trees.
+def _total_path_length(grids: Sequence[TreeGrid], points: np.ndarray) -> np.ndarray:
+    """Each point's path length, summed over the trees.
 
     The points are sorted once per feature. A tree then only has to place its few splits among
     them, which is about ten times faster than walking every point down the tree.
@@ -98,4 +98,4 @@ def _mean_path_length(grids: Sequence[TreeGrid], points: np.ndarray) -> np.ndarr
             borders = np.concatenate([[0], values.searchsorted(cuts, "right"), [len(values)]])
             cell = cell * (len(cuts) + 1) + np.arange(len(cuts) + 1).repeat(np.diff(borders))[rank]
         total += path_lengths.take(cell)
-    return total / len(grids)
+    return total

@@ -61,14 +61,19 @@ MODEL_VERSION_COMPARISON = f"""
         FROM ({forest_scores(SILVER, "true")}))
     WHERE model_version <> 9 GROUP BY ALL"""
 
-_AT_USUAL_VALUE = f"""
-    SELECT event_id, timestamp, quantile_disc(value, 0.5) OVER (PARTITION BY event_type) AS value
-    FROM ({SILVER}) AS silver WHERE isfinite(silver.value)"""
+
+def _pinned_scores_with(change: str) -> str:
+    usable = f"SELECT * FROM ({SILVER}) WHERE isfinite(value)"
+    return forest_scores(f"SELECT * REPLACE ({change}) FROM ({usable})", "model_version = 9")
+
 
 ANOMALY_FEATURE_CAUSES = f"""
-    SELECT event_id, event_type, seen.value, seen.anomaly_score, usual.value AS usual_value,
-        usual.anomaly_score AS score_at_usual_value,
-        if(usual.anomaly_score < 0, 'timestamp', 'value') AS cause
+    SELECT event_id, seen.event_type, seen.timestamp, seen.value, seen.anomaly_score,
+        a.anomaly_score AS score_at_usual_value, b.anomaly_score AS score_at_usual_time,
+        if(a.anomaly_score >= 0, if(b.anomaly_score >= 0, 'either', 'value'),
+            if(b.anomaly_score >= 0, 'timestamp', 'both')) AS cause
     FROM ({GOLD_BATCH_INFERENCE}) AS seen
-    JOIN ({forest_scores(_AT_USUAL_VALUE, "model_version = 9")}) AS usual USING (event_id)
+    JOIN ({_pinned_scores_with("quantile_disc(value, 0.5) OVER () AS value")}) a USING (event_id)
+    JOIN ({_pinned_scores_with("quantile_disc(timestamp, 0.5) OVER () AS timestamp")}) b
+        USING (event_id)
     WHERE anomaly_flag = -1"""
