@@ -1,23 +1,24 @@
 """Jobs that keep the knowledge base and its search indexes."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.functions.vectors import best_match_first
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators import semantic, tfidf
 from clickmere.operators.knowledge import (
     EMBEDDING_DIMENSIONS,
     chunk_changes,
     chunk_documents,
-    embedded_chunks,
     select_documents,
     usable_embeddings,
 )
-from clickmere.operators.vector_index import VectorIndex, build_index
+from clickmere.operators.similarity import with_similarity
+from clickmere.operators.vector_index import IndexSettings, VectorIndex, build_index
 from clickmere.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -44,31 +45,38 @@ def refresh_knowledge_base(lake: Lakehouse, files: DataFrame, run_time: datetime
 
 
 def publish_tfidf_index(lake: Lakehouse, chunks: DataFrame) -> DataFrame:
-    """Replace the table of hashed TF-IDF vectors, keep the fitted weights, and return it."""
-    index = tfidf.hashed_index(chunks.drop("created_at"))
-    vectors = lake.chunk_vectors.replace(index.vectors)
-    fitted = {"idf": [index.bucket_weights], "vectors_version": [lake.chunk_vectors.version()]}
-    lake.bucket_weights.replace(lake.spark.createDataFrame(pa.table(fitted)))
-    return vectors
+    """Replace the table of hashed TF-IDF vectors and return it.
+
+    The fitted weights are metadata of the vector column, so the two never get out of step.
+    """
+    vectors, weights = tfidf.hashed_index(chunks.drop("created_at"))
+    return lake.chunk_vectors.replace(vectors.withMetadata("normalized_features", {"idf": weights}))
 
 
 def search_tfidf_index(lake: Lakehouse, query: str) -> DataFrame:
     """All chunks of the published TF-IDF index by their similarity to ``query``, best first."""
-    fitted = lake.bucket_weights.read().first()
-    vectors = lake.chunk_vectors.read(fitted.vectors_version)
-    return tfidf.rank_by_text(tfidf.HashedIndex(vectors, fitted.idf), query)
+    vectors = lake.chunk_vectors.read()
+    weights = vectors.schema["normalized_features"].metadata["idf"]
+    return tfidf.rank_by_text(tfidf.HashedIndex(vectors, weights), query)
 
 
-def publish_embeddings(
-    lake: Lakehouse, chunks: DataFrame, responses: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS
-) -> DataFrame:
-    """Replace the embedding table and the list of chunks without one; return the former."""
-    embedded = lake.embeddings.replace(embedded_chunks(chunks, responses, dimensions))
+def publish_embeddings(lake: Lakehouse, chunks: DataFrame, embedded: DataFrame) -> DataFrame:
+    """Replace the embedding table and the list of the other ``chunks``; return the former."""
+    embedded = lake.embeddings.replace(embedded)
     lacking = chunks.select("chunk_id", "source_doc").join(embedded, "chunk_id", "left_anti")
     lake.unembedded_chunks.replace(lacking)
     return embedded
 
 
+def publish_ranking(
+    lake: Lakehouse, question: str, vector: Sequence[float], embedded: DataFrame
+) -> DataFrame:
+    """Replace the search results with all chunks' similarity to one question; best first."""
+    ranking = with_similarity(embedded, vector).drop("call_id")
+    stored = lake.search_results.replace(ranking.select(F.lit(question).alias("query_text"), "*"))
+    return stored.orderBy(*best_match_first())
+
+
 def publish_search_results(
     lake: Lakehouse,
     questions: DataFrame,
@@ -80,18 +88,25 @@ def publish_search_results(
     return lake.search_results.replace(semantic.search(usable, embedded))
 
 
-def publish_vector_index(lake: Lakehouse, embedded: DataFrame) -> None:
-    """Store the index for approximate search, sorted so that closed cells are not even read."""
-    cells, members, reach = build_index(embedded)
-    order = ["cell", "chunk_id"]
-    lake.index_members.replace(members.repartitionByRange(*order).sortWithinPartitions(*order))
-    header = {"members_version": F.lit(lake.index_members.version()), "reach": F.lit(reach)}
-    lake.index_cells.replace(cells.withColumns(header))
-    log.info("A search of the vector index will look at about %d vectors.", reach)
+def publish_vector_index(
+    lake: Lakehouse, embedded: DataFrame, settings: IndexSettings = IndexSettings()
+) -> None:
+    """Store the index for approximate search, sorted so that closed cells are not even read.
+
+    Its levels are partitions of one table, so a half-done rebuild stays unseen.
+    """
+    index = build_index(embedded, settings)
+    members = index.members.repartitionByRange("cell", "chunk_id")
+    rows = members.withColumn("level", F.lit("members"))
+    for level, part in (("cells", index.cells), ("regions", index.regions)):
+        rows = rows.unionByName(part.withColumn("level", F.lit(level)), allowMissingColumns=True)
+    limits = {"reach": index.reach, "open_cells": index.open_cells}
+    lake.vector_index.replace(rows.withMetadata("embedding", limits))
+    log.info("A search of the vector index will open %d cells.", index.open_cells)
 
 
 def stored_vector_index(lake: Lakehouse) -> VectorIndex:
-    """The published index. The cells name their members, so a half-done rebuild stays unseen."""
-    cells = lake.index_cells.read()
-    version, reach = cells.select("members_version", "reach").first() or (None, 0)
-    return VectorIndex(cells, lake.index_members.read(version), reach)
+    """The published index."""
+    rows = lake.vector_index.read()
+    levels = (rows.where(F.col("level") == name) for name in ("regions", "cells", "members"))
+    return VectorIndex(*levels, **rows.schema["embedding"].metadata)

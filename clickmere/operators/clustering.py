@@ -7,6 +7,7 @@ seeds are picked by hash, so equal input gives equal clusters, and no cluster is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -43,12 +44,13 @@ def topic_clusters(embedded: DataFrame, count: int = TOPICS) -> DataFrame:
 
 
 def fit_clusters(
-    vectors: DataFrame, count: int, tolerance: float = 0.001, max_passes: int = 100
+    vectors: DataFrame, count: int, tolerance: float = 0.001, passes: int | None = None
 ) -> Clusters:
     """Find ``count`` clusters, or one per direction if there are fewer.
 
     Each pass over the stored ``vectors`` shuffles only per-task sums. Fitting ends when moving
     the anchors to the centres would change the cluster of at most a ``tolerance`` share of rows.
+    A caller that needs no stable clusters may end it earlier, after a number of ``passes``.
     """
     sample = distinct_sample(vectors, count * _SAMPLE_PER_CLUSTER)
     if not len(sample):
@@ -56,7 +58,7 @@ def fit_clusters(
 
     anchors = _spread_seeds(unit_rows(sample), count)
     clusters = None
-    for _ in range(max_passes):
+    for _ in islice(repeat(None), passes):
         sums, sizes, moved = _tally(vectors, anchors, clusters.anchors if clusters else anchors)
         if clusters and len(clusters.anchors) == len(anchors) and moved <= tolerance * sizes.sum():
             break

@@ -9,8 +9,9 @@ _SOURCE_LABEL = "Source: "
 
 
 def in_rank_order(value: Column) -> Column:
-    """Aggregate the few top-ranked rows of a group into an array, by ``rank_no``."""
-    return F.sort_array(F.collect_list(F.struct("rank_no", value.alias("value"))))["value"]
+    """Aggregate the few rows of a group that have a ``rank_no`` into an array in that order."""
+    ranked = F.when(F.col("rank_no").isNotNull(), F.struct("rank_no", value.alias("value")))
+    return F.sort_array(F.collect_list(ranked))["value"]
 
 
 def context_text() -> Column:

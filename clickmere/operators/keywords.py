@@ -1,16 +1,18 @@
 """Keyword retrieval: finding the chunks that contain search terms as plain substrings."""
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickmere.functions.text import words
 from clickmere.operators.columns import with_columns_once
 from clickmere.operators.context import CONTEXT_CHUNKS, context_text, in_rank_order
 from clickmere.operators.joins import collect_if_small, lookup_small
-from clickmere.operators.ranking import first_per_key, top_per_key, top_rows
+from clickmere.operators.ranking import top_per_key, top_rows
 from clickmere.operators.scores import is_anomalous
 from clickmere.session import checkpoint
 
@@ -18,8 +20,8 @@ from clickmere.session import checkpoint
 HIGH_VALUE = 60
 HIGH_VALUE_TERMS = ["high", "suspicious", "fraud", "repeated"]
 
-# Up to this many terms, it is cheapest to look for each of them in every chunk.
-MAX_SCANNED_TERMS = 256
+# Up to this many terms in all searches, it is cheapest to look for each of them in every chunk.
+MAX_SCANNED_TERMS = 1_024
 
 # The length of the word fragments on which terms meet the vocabulary.
 _FRAGMENT_CHARS = 8
@@ -33,24 +35,15 @@ def matching_documents(chunks: DataFrame, searches: DataFrame, key: str) -> Data
     ``searches`` has one row per ``key``, and lower-case terms. The result has one row per search
     and document: its first matching chunk, and the numbers of matching chunks and terms.
     """
-    # Each term of a search is a bit, so the terms found in a document merge without being listed.
     longest = searches.agg(F.max(F.size("query_terms"))).first()[0] or 0
-    bit_sets = {
-        f"terms_{n}": F.expr(f"if(term_no div 64 = {n}, shiftleft(1L, term_no), 0)")
-        for n in range(longest // 64 + 1)
-    }
-    matches = _matches(chunks, searches, key).withColumns(bit_sets)
-    per_chunk = matches.groupBy(key, "chunk_id", *_PLACE).agg(
-        *(F.bit_or(name).alias(name) for name in bit_sets)
-    )
-    documents = per_chunk.groupBy(key, "source_doc").agg(
-        F.min("chunk_index").alias("chunk_index"),
+    # One row per chunk is shuffled here, so that grouping its many matches needs no shuffle.
+    per_chunk = _matches(chunks, searches, key, by_chunk=True).groupBy(key, "chunk_id", *_PLACE)
+    bit_sets = _term_bits(longest)
+    per_chunk = per_chunk.agg(*(F.bit_or(bits).alias(name) for name, bits in bit_sets.items()))
+    return per_chunk.groupBy(key, "source_doc").agg(
+        _first_chunk().alias("first_chunk_id"),
         F.count("*").alias("matching_chunks"),
-        sum(F.bit_count(F.bit_or(name)) for name in bit_sets).cast("bigint").alias("matched_terms"),
-    )
-    ids = chunks.groupBy(*_PLACE).agg(F.min("chunk_id").alias("first_chunk_id"))
-    return lookup_small(documents, ids, _PLACE).select(
-        key, "source_doc", "first_chunk_id", "matching_chunks", "matched_terms"
+        _count_terms(bit_sets).alias("matched_terms"),
     )
 
 
@@ -72,22 +65,31 @@ def term_reach(events: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def event_contexts(
-    events: DataFrame, chunks: DataFrame, keep: Sequence[str] = ("event_id",)
+    events: DataFrame,
+    chunks: DataFrame,
+    keep: Sequence[str] = ("event_id",),
+    most_terms_first: bool = False,
 ) -> DataFrame:
     """Prompt context per event: the first matching chunk of its first matching documents.
 
-    Of the events' own columns, the result has those in ``keep``.
+    Documents go by name, or with ``most_terms_first`` by the number of the event's terms that they
+    contain and then by name. Of the events' own columns, the result has those in ``keep``.
     """
     events, searches = _searches_of(events, keep)
-    matches = _matches(chunks, searches, "profile").select("profile", "chunk_id", *_PLACE)
-    documents = first_per_key(matches, ["profile", "source_doc"], "chunk_index", "chunk_id")
-    documents = checkpoint(documents)
-    shown = top_per_key(documents, ["profile"], CONTEXT_CHUNKS, "source_doc")
+    terms = _count_terms(_term_bits(len(HIGH_VALUE_TERMS) + 2).values())
+    documents = _matches(chunks, searches, "profile").groupBy("profile", "source_doc")
+    documents = checkpoint(documents.agg(_first_chunk().alias("chunk_id"), terms.alias("terms")))
+    order = [F.desc("terms"), "source_doc"] if most_terms_first else ["source_doc"]
+    shown = top_per_key(documents, ["profile"], CONTEXT_CHUNKS, *order)
     contexts = (
         lookup_small(chunks, shown.select("profile", "rank_no", "chunk_id"), ["chunk_id"])
+        .unionByName(documents.select("profile"), allowMissingColumns=True)
         .groupBy("profile")
-        .agg(in_rank_order(F.col("source_doc")).alias("source_docs"), context_text())
-        .join(documents.groupBy("profile").count(), "profile")
+        .agg(
+            F.count_if(F.col("rank_no").isNull()).alias("count"),
+            in_rank_order(F.col("source_doc")).alias("source_docs"),
+            context_text(),
+        )
     )
     return lookup_small(events, contexts, ["profile"], "left").selectExpr(
         *keep,
@@ -123,27 +125,43 @@ def _searches_of(events: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Dat
     )
     profiled = checkpoint(events.select(*keep, profile.alias("profile")))
     searches = profiled.select("profile").distinct().withColumn("query_terms", terms)
-    return profiled, checkpoint(searches)
+    return profiled, searches
+
 
+def _term_bits(longest: int) -> dict[str, Column]:
+    """Each term of a search as a bit, so that the terms found merge without being listed."""
+    return {
+        f"terms_{n}": F.expr(f"if(term_no div 64 = {n}, shiftleft(1L, term_no), 0)")
+        for n in range(longest // 64 + 1)
+    }
 
-def _matches(chunks: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+
+def _count_terms(bit_sets: Iterable[Column | str]) -> Column:
+    return sum(F.bit_count(F.bit_or(bits)) for bits in bit_sets).cast("bigint")
+
+
+def _first_chunk() -> Column:
+    return F.min(F.struct("chunk_index", "chunk_id"))["chunk_id"]
+
+
+def _matches(chunks: DataFrame, searches: DataFrame, key: str, by_chunk: bool = False) -> DataFrame:
     """A row for each search, term of that search (``term_no``) and chunk that contains it."""
     terms = F.posexplode(F.array_distinct("query_terms")).alias("term_no", "term")
     wanted = searches.select(key, terms)
-    return lookup_small(_term_hits(chunks, wanted.select("term").distinct()), wanted, ["term"])
-
-
-def _term_hits(chunks: DataFrame, terms: DataFrame) -> DataFrame:
-    """The chunks, repeated for each ``term`` that they contain."""
-    few = collect_if_small(terms, MAX_SCANNED_TERMS)
+    few = collect_if_small(wanted, MAX_SCANNED_TERMS)
     if few is None:
-        return _hits_through_vocabulary(chunks, terms)
-    listed = F.from_json(F.lit(json.dumps(few["term"].to_pylist())), "array<string>")
+        hits = _hits_through_vocabulary(chunks, wanted.select("term").distinct())
+        return lookup_small(hits, wanted, ["term"])
+
+    uses = defaultdict(list)
+    for use in few.to_pylist():
+        uses[use["term"]].append(use)
+    listed = F.from_json(F.lit(json.dumps([*uses.values()])), ArrayType(ArrayType(wanted.schema)))
     lowered = with_columns_once(chunks, lowered=F.lower("chunk_text"))
-    found = F.filter(listed, lambda term: F.col("lowered").contains(term))
-    # One row per chunk is shuffled here, so that grouping its many matches needs no shuffle.
+    found = F.flatten(F.filter(listed, lambda same: F.col("lowered").contains(same[0]["term"])))
     per_chunk = with_columns_once(lowered, found=found).select("chunk_id", *_PLACE, "found")
-    return per_chunk.repartition("chunk_id").withColumn("term", F.explode("found")).drop("found")
+    per_chunk = per_chunk.repartition("chunk_id") if by_chunk else per_chunk
+    return per_chunk.select("chunk_id", *_PLACE, F.inline("found"))
 
 
 def _hits_through_vocabulary(chunks: DataFrame, terms: DataFrame) -> DataFrame:

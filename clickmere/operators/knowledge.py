@@ -77,12 +77,22 @@ def usable_embeddings(rows: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -
     return rows.where(is_usable(F.col("embedding"), dimensions))
 
 
+def newest_embeddings(responses: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+    """Per ``chunk_id``, the newest usable ``embedding`` and the ``call_id`` that brought it."""
+    usable = usable_embeddings(responses, dimensions)
+    newest = latest_per_key(usable, ["chunk_id"], "received_ts", "call_id")
+    return newest.select("chunk_id", "embedding", "call_id")
+
+
 def embedded_chunks(
     chunks: DataFrame, responses: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS
 ) -> DataFrame:
-    """Each chunk with the newest usable embedding that the service returned for it, if any."""
-    usable = usable_embeddings(responses, dimensions)
-    newest = latest_per_key(usable, ["chunk_id"], "received_ts", "call_id")
-    return chunks.join(newest, "chunk_id").select(
-        "chunk_id", "source_doc", "doc_type", "chunk_text", "embedding"
-    )
+    """Each chunk that has one of the ``newest_embeddings``, with it."""
+    described = chunks.select("chunk_id", "source_doc", "doc_type", "chunk_text")
+    return described.join(newest_embeddings(responses, dimensions), "chunk_id")
+
+
+def still_embedded(chunks: DataFrame, embedded: DataFrame) -> DataFrame:
+    """The ``embedded_chunks`` whose text is still exactly that of their chunk in ``chunks``."""
+    vectors = embedded.select("chunk_id", "chunk_text", "embedding", "call_id")
+    return chunks.join(vectors, ["chunk_id", "chunk_text"]).select(*embedded.columns)

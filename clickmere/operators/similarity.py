@@ -8,7 +8,6 @@ equal cells meet. Exact search has one cell; an index has many.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmere.functions.vectors import SIMILARITY_STEPS, best_match_first, cosine
-from clickmere.operators.joins import collect_if_small
+from clickmere.operators.joins import collect_if_small, lookup_small
 from clickmere.operators.ranking import first_per_key, top_per_key
+from clickmere.session import checkpoint
 
 MAX_BROADCAST_QUESTIONS = 50_000
 
@@ -29,7 +29,7 @@ MAX_BROADCAST_QUESTIONS = 50_000
 QUESTIONS_PER_BLOCK = 512
 CHUNKS_PER_BLOCK = 10_000
 
-_MATCH_SCHEMA = "question_id bigint, chunk_id string, unit string, cosine_similarity double"
+MATCH_SCHEMA = "question_id bigint, chunk_id string, unit string, cosine_similarity double"
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,11 +39,16 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.where(lengths == 0, 1, lengths)
 
 
-def rank_by_vector(embedded: DataFrame, vector: Sequence[float]) -> DataFrame:
-    """All chunks by their ``cosine_similarity`` to one vector, best first."""
+def with_similarity(embedded: DataFrame, vector: Sequence[float]) -> DataFrame:
+    """All chunks with their ``cosine_similarity`` to one vector in place of their embedding."""
     asked = F.from_json(F.lit(json.dumps(list(vector))), "array<double>")
-    scored = embedded.withColumn("cosine_similarity", cosine(F.col("embedding"), asked))
-    return scored.drop("embedding").orderBy(*best_match_first())
+    similarity = cosine(F.col("embedding"), asked)
+    return embedded.withColumn("cosine_similarity", similarity).drop("embedding")
+
+
+def rank_by_vector(embedded: DataFrame, vector: Sequence[float]) -> DataFrame:
+    """Like ``with_similarity``, best first."""
+    return with_similarity(embedded, vector).orderBy(*best_match_first())
 
 
 def nearest_chunks(
@@ -74,6 +79,34 @@ def nearest_within_cells(
     return best.select("question_id", "rank_no", "chunk_id", "cosine_similarity")
 
 
+def best_of_matrix(
+    similarity: np.ndarray, question_ids: pa.Array | pa.ChunkedArray, chunks: pa.Table, count: int
+) -> pa.Table:
+    """``MATCH_SCHEMA`` for the ``count`` best chunks in each row, at most one per ``unit``."""
+    by_id = pc.array_sort_indices(chunks["chunk_id"], order="descending").to_numpy()
+    # One integer orders by similarity, then by chunk id, and still names the chunk.
+    steps = np.rint(similarity * SIMILARITY_STEPS).astype(np.int64)
+    merit = steps * len(chunks) + by_id.argsort()
+
+    units = chunks["unit"].combine_chunks().dictionary_encode().indices.to_numpy()
+    by_unit = np.argsort(units)
+    unit_starts = np.flatnonzero(np.diff(units[by_unit], prepend=-1))
+    if len(unit_starts) < len(chunks):
+        merit = np.maximum.reduceat(merit[:, by_unit], unit_starts, axis=1)
+
+    kept = min(count, merit.shape[1])
+    columns = by_id[np.partition(merit, -kept, axis=1)[:, -kept:].ravel() % len(chunks)]
+    rows = np.arange(len(question_ids)).repeat(kept)
+    return pa.table(
+        {
+            "question_id": question_ids.take(rows),
+            "chunk_id": chunks["chunk_id"].take(columns),
+            "unit": chunks["unit"].take(columns),
+            "cosine_similarity": similarity[rows, columns],
+        }
+    )
+
+
 def _match_by_broadcast(questions: pa.Table, chunks: DataFrame, count: int) -> DataFrame:
     """Send the questions to the chunks, which stay where they are."""
     by_cell = dict(_split_by_cell(questions))
@@ -87,13 +120,15 @@ def _match_by_broadcast(questions: pa.Table, chunks: DataFrame, count: int) -> D
                     block = asking.slice(start, QUESTIONS_PER_BLOCK)
                     yield from _best_matches(block, members, count).to_batches()
 
-    return chunks.where(F.col("cell").isin(list(by_cell))).mapInArrow(match, _MATCH_SCHEMA)
+    return chunks.where(F.col("cell").isin(list(by_cell))).mapInArrow(match, MATCH_SCHEMA)
 
 
 def _match_by_tiles(questions: DataFrame, chunks: DataFrame, count: int) -> DataFrame:
     """Cut both sides of each cell into blocks, and give every combination to its own group."""
-    question_blocks = _blocks_per_cell(questions, QUESTIONS_PER_BLOCK)
-    chunk_blocks = _blocks_per_cell(chunks, CHUNKS_PER_BLOCK)
+    blocks = _blocks_per_cell(questions, QUESTIONS_PER_BLOCK, "question_blocks")
+    blocks = checkpoint(blocks.join(_blocks_per_cell(chunks, CHUNKS_PER_BLOCK, "blocks"), "cell"))
+    questions, chunks = (lookup_small(side, blocks, ["cell"]) for side in (questions, chunks))
+    question_blocks, chunk_blocks = F.col("question_blocks"), F.col("blocks")
 
     def one_of(blocks: Column, key: str) -> Column:
         return F.pmod(F.hash(key), blocks)
@@ -106,22 +141,17 @@ def _match_by_tiles(questions: DataFrame, chunks: DataFrame, count: int) -> Data
             return no_matches
         return _best_matches(asking, members, count)
 
-    no_matches = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA)).empty_table()
+    no_matches = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA)).empty_table()
     tile = ["cell", "question_block", "chunk_block"]
     questions = questions.withColumn("question_block", one_of(question_blocks, "question_id"))
     chunks = chunks.withColumn("chunk_block", one_of(chunk_blocks, "chunk_id"))
     left = questions.withColumn("chunk_block", each_of(chunk_blocks)).groupBy(*tile)
     right = chunks.withColumn("question_block", each_of(question_blocks)).groupBy(*tile)
-    return left.cogroup(right).applyInArrow(match, _MATCH_SCHEMA)
+    return left.cogroup(right).applyInArrow(match, MATCH_SCHEMA)
 
 
-def _blocks_per_cell(rows: DataFrame, rows_per_block: int) -> Column:
-    """The number of blocks in a row's cell, null for a cell without rows. Cells are few."""
-    sizes = rows.groupBy("cell").count().collect()
-    blocks = json.dumps({cell: math.ceil(size / rows_per_block) for cell, size in sizes})
-    return F.try_element_at(
-        F.from_json(F.lit(blocks), "map<string, int>"), F.col("cell").cast("string")
-    )
+def _blocks_per_cell(rows: DataFrame, rows_per_block: int, name: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_block).alias(name))
 
 
 def _split_by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -131,27 +161,5 @@ def _split_by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 
 def _best_matches(questions: pa.Table, chunks: pa.Table, count: int) -> pa.Table:
-    """Each question's ``count`` best chunks, with at most one chunk per ``unit``."""
-    chunks = chunks.sort_by([("chunk_id", "descending")])
     similarity = unit_rows(questions["embedding"]) @ unit_rows(chunks["embedding"]).T + 0.0
-    # One integer orders by similarity, then by chunk id, and still names the chunk's column.
-    steps = np.rint(similarity * SIMILARITY_STEPS).astype(np.int64)
-    merit = steps * len(chunks) + np.arange(len(chunks))
-
-    units = chunks["unit"].combine_chunks().dictionary_encode().indices.to_numpy()
-    by_unit = np.argsort(units)
-    unit_starts = np.flatnonzero(np.diff(units[by_unit], prepend=-1))
-    if len(unit_starts) < len(chunks):
-        merit = np.maximum.reduceat(merit[:, by_unit], unit_starts, axis=1)
-
-    kept = min(count, merit.shape[1])
-    columns = np.partition(merit, -kept, axis=1)[:, -kept:].ravel() % len(chunks)
-    rows = np.arange(len(questions)).repeat(kept)
-    return pa.table(
-        {
-            "question_id": questions["question_id"].take(rows),
-            "chunk_id": chunks["chunk_id"].take(columns),
-            "unit": chunks["unit"].take(columns),
-            "cosine_similarity": similarity[rows, columns],
-        }
-    )
+    return best_of_matrix(similarity, questions["question_id"], chunks, count)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, Tokenizer
 from pyspark.ml.functions import vector_to_array
@@ -13,11 +18,17 @@ from pyspark.sql import functions as F
 
 from clickmere.functions.text import words
 from clickmere.functions.vectors import best_match_first
-from clickmere.operators.joins import lookup_small
+from clickmere.operators.joins import Measured, collect_in_blocks, lookup, measure
 from clickmere.operators.ranking import top_per_key
+from clickmere.operators.similarity import MATCH_SCHEMA, QUESTIONS_PER_BLOCK, best_of_matrix
 from clickmere.session import checkpoint
 
 HASH_BUCKETS = 256
+ASKED_TERMS_PER_BLOCK = 500_000
+
+# Of a large vocabulary, this many of the commonest terms of up to this length are broadcast.
+COMMON_TERMS = 100_000
+COMMON_TERM_BYTES = 64
 
 
 class HashedIndex(NamedTuple):
@@ -52,48 +63,95 @@ def rank_by_text(index: HashedIndex, query: str) -> DataFrame:
     ).orderBy(F.desc("cosine_similarity"), "chunk_id")
 
 
-def vocabulary(chunks: DataFrame) -> DataFrame:
+def vocabulary(chunks: DataFrame) -> Measured:
     """Every ``term``, the number ``df`` of chunks that contain it, and its ``idf``."""
     terms = chunks.select(F.explode(F.array_distinct(words(F.col("chunk_text")))).alias("term"))
     idf = F.ln((chunks.count() + 1) / (F.count("*") + 1))
-    return checkpoint(terms.groupBy("term").agg(F.count("*").alias("df"), idf.alias("idf")))
+    return measure(terms.groupBy("term").agg(F.count("*").alias("df"), idf.alias("idf")))
 
 
-def term_weights(texts: DataFrame, key: str, text: str, terms: DataFrame) -> DataFrame:
+def term_weights(texts: DataFrame, keys: Sequence[str], text: str, terms: Measured) -> DataFrame:
     """Per text and known term: its count ``tf``, its ``df``, and its unit-length ``weight``.
 
-    Shuffling and sorting the texts by their key costs far less than doing so with their words,
+    Shuffling and sorting the texts by their keys costs far less than doing so with their words,
     and serves both the counting and the normalising.
     """
     counts = (
-        texts.select(key, text)
-        .repartition(key)
-        .sortWithinPartitions(key)
-        .select(key, F.explode(words(F.col(text))).alias("term"))
-        .groupBy(key, "term")
+        texts.select(*keys, text)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .select(*keys, F.explode(words(F.col(text))).alias("term"))
+        .groupBy(*keys, "term")
         .agg(F.count("*").alias("tf"))
     )
     raw = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
     weight = F.coalesce(F.try_divide(raw, length), F.lit(0.0))
-    weighted = lookup_small(counts, terms, ["term"])
-    return weighted.select(key, "term", "tf", "df", weight.alias("weight"))
+    return _with_rarity(counts, terms).select(*keys, "term", "tf", "df", weight.alias("weight"))
 
 
 def search_by_words(questions: DataFrame, chunks: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best chunks for each question, among those that share a word with it."""
+    """The ``count`` best chunks for each question, among those that share a word with it.
+
+    The questions' weights are broadcast in blocks of bounded size. A task scores its chunks
+    against a block and emits only each question's best few, so pairs never become rows.
+    """
     terms = vocabulary(chunks)
-    asked = term_weights(questions, "question_id", "query_text", terms).where("weight > 0")
-    asked = asked.selectExpr("question_id", "term", "weight AS asked_weight")
-    similarities = (
-        lookup_small(term_weights(chunks, "chunk_id", "chunk_text", terms), asked, ["term"])
-        .groupBy("question_id", "chunk_id")
-        .agg(F.sum(F.col("weight") * F.col("asked_weight")).alias("cosine_similarity"))
-    )
-    best = top_per_key(similarities, ["question_id"], count, *best_match_first())
-    return lookup_small(chunks, best, ["chunk_id"]).select(
-        "question_id", "rank_no", "chunk_id", "source_doc", "cosine_similarity"
-    )
+    asked = term_weights(questions, ["question_id"], "query_text", terms).where("weight > 0")
+    blocks = collect_in_blocks(asked, ["question_id"], ASKED_TERMS_PER_BLOCK)
+    shared = list(map(chunks.sparkSession.sparkContext.broadcast, blocks))
+
+    place = ["chunk_id", "source_doc"]
+    vectors = term_weights(chunks, place, "chunk_text", terms).groupBy(*place)
+    vectors = vectors.agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
+    vectors = checkpoint(vectors) if len(shared) > 1 else vectors
+    matches = reduce(DataFrame.union, (_best_in_tasks(vectors, block, count) for block in shared))
+    matches = matches.where("cosine_similarity > 0")
+    best = top_per_key(matches, ["question_id"], count, *best_match_first())
+    return best.select("question_id", "rank_no", *place, "cosine_similarity")
+
+
+def _with_rarity(counts: DataFrame, terms: Measured) -> DataFrame:
+    """Join the vocabulary. Of one too large to broadcast, only the rare terms' uses shuffle."""
+    if terms.fits_a_broadcast():
+        return counts.join(F.broadcast(terms.table), "term")
+    short = terms.table.where(F.octet_length("term") <= COMMON_TERM_BYTES)
+    common = F.broadcast(checkpoint(short.orderBy(F.desc("df"), "term").limit(COMMON_TERMS)))
+    rare = lookup(counts.join(common, "term", "left_anti"), terms.table, ["term"])
+    return counts.join(common, "term").unionByName(rare)
+
+
+def _best_in_tasks(vectors: DataFrame, asked: Broadcast, count: int) -> DataFrame:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        question_ids = asked.value["question_id"].unique()
+        for batch in batches:
+            chunks = pa.table({"chunk_id": batch["chunk_id"], "unit": batch["chunk_id"]})
+            for start in range(0, len(question_ids), QUESTIONS_PER_BLOCK):
+                some = question_ids.slice(start, QUESTIONS_PER_BLOCK)
+                similarity = _dot_products(some, asked.value, batch["weights"])
+                best = best_of_matrix(similarity, some, chunks, count)
+                sources = batch["source_doc"].take(pc.index_in(best["chunk_id"], batch["chunk_id"]))
+                yield from best.append_column("source_doc", sources).to_batches()
+
+    return vectors.mapInArrow(match, f"{MATCH_SCHEMA}, source_doc string")
+
+
+def _dot_products(question_ids: pa.Array, asked: pa.Table, vectors: pa.Array) -> np.ndarray:
+    """A row per question and a column per vector, summed up over the uses of each asked term."""
+    asked = asked.filter(pc.is_in(asked["question_id"], question_ids))
+    terms, uses = asked["term"].combine_chunks().dictionary_encode(), vectors.flatten()
+    term_of_use = pc.index_in(uses.field("term"), terms.dictionary).fill_null(-1).to_numpy()
+    by_term = np.argsort(term_of_use)
+    starts = np.searchsorted(term_of_use[by_term], np.arange(len(terms.dictionary) + 1))
+    columns = np.repeat(np.arange(len(vectors)), vectors.value_lengths())[by_term]
+    weights = uses.field("weight").to_numpy()[by_term]
+
+    products = np.zeros((len(question_ids), len(vectors)))
+    rows = pc.index_in(asked["question_id"], question_ids).to_pylist()
+    for row, term, weight in zip(rows, terms.indices.to_pylist(), asked["weight"].to_pylist()):
+        of_term = slice(starts[term], starts[term + 1])
+        products[row, columns[of_term]] += weight * weights[of_term]
+    return products
 
 
 def _with_bucket_counts(chunks: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
-"""An inverted-file index for approximate search by meaning.
+"""An inverted-file index of two levels for approximate search by meaning.
 
-The vectors are grouped into cells of similar direction, and a question opens only the cells
-nearest to it. How many that must be depends on how well the vectors cluster, so the index
-measures it when it is built.
+The vectors are grouped into *cells* of a fixed size, and the cells into *regions*, of which there
+are as many as a region has cells. A question opens its nearest regions, and of their cells only
+the nearest, so its work grows with the square root of the corpus. How many of each that must be
+depends on how well the vectors cluster, so the index measures it when it is built.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -28,93 +31,159 @@ from clickmere.operators.semantic import RESULTS_PER_QUESTION
 from clickmere.operators.similarity import nearest_chunks, nearest_within_cells, unit_rows
 from clickmere.session import checkpoint
 
-# An index has the square root of its rows as cells, up to this number.
-MAX_CELLS = 2_048
+# A task cuts about this many vectors of one region into cells; a larger region takes several.
+VECTORS_PER_TASK = 16_384
 
-# This many of the indexed vectors try out the index, and should find this share of their exact
-# results. Real questions need not resemble them, and so search further by the margin.
-_TRIAL_QUESTIONS = 128
-_TRIAL_RECALL = 0.98
-_MARGIN = 1.5
+_MEMBER_SCHEMA = """
+    region int, cell bigint, chunk_id string, embedding array<float>, anchor array<float>"""
 
-# However well the trial went, a question is compared with this many vectors per wanted result.
-_MIN_REACH_PER_RESULT = 12
+
+@dataclass(frozen=True)
+class IndexSettings:
+    """How an index is built. Every vector is indexed, whatever these are.
+
+    ``fit_passes`` of k-means shape regions and cells; more make searches cheaper, not better.
+    Then ``trial_questions`` of the indexed vectors try out the index, which opens enough for them
+    to find ``trial_recall`` of their exact results on each level. Real questions need not
+    resemble them, and so search further by the ``margin``.
+    """
+
+    cell_size: int = 32
+    fit_passes: int = 3
+    trial_questions: int = 128
+    trial_recall: float = 0.98
+    margin: float = 1.5
 
 
 class VectorIndex(NamedTuple):
-    """``members`` has the vectors with their cells, ``cells`` each cell's anchor and size.
+    """``members`` has the vectors; ``cells`` and ``regions`` have their centres as ``embedding``.
 
-    A question opens cells until they hold ``reach`` vectors.
+    A question opens regions until they hold ``reach`` vectors, and ``open_cells`` cells in those.
     """
 
+    regions: DataFrame
     cells: DataFrame
     members: DataFrame
     reach: int
+    open_cells: int
 
 
-class _Cells(NamedTuple):
-    """The cells of an index, of which there are at most ``MAX_CELLS``, as arrays."""
-
+class _Regions(NamedTuple):
     numbers: np.ndarray
     anchors: np.ndarray
     sizes: np.ndarray
 
 
-def build_index(embedded: DataFrame) -> VectorIndex:
+def build_index(embedded: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Index the embedded chunks, without regard to any question."""
     vectors = checkpoint(embedded.select("chunk_id", "embedding"))
-    cell_count = min(math.isqrt(vectors.count()) + 1, MAX_CELLS)
-    centres = fit_clusters(vectors, cell_count, max_passes=2).centres
+    region_count = math.isqrt(vectors.count() // settings.cell_size) + 1
+    centres = fit_clusters(vectors, region_count, passes=settings.fit_passes).centres
     placed = with_cluster(vectors, Clusters(centres, centres))
-    members = checkpoint(placed.selectExpr("cluster_no AS cell", "chunk_id", "embedding"))
-
-    sizes = members.groupBy("cell").count().toArrow().sort_by("cell")
-    numbers = sizes["cell"].to_numpy()
-    cells = _Cells(numbers, centres[numbers], sizes["count"].to_numpy())
-    listed = pa.table({"cell": numbers, "anchor": cells.anchors.tolist(), "size": cells.sizes})
-    schema = "cell int, anchor array<double>, size bigint"
-    reach = _measure_reach(cells, members)
-    return VectorIndex(embedded.sparkSession.createDataFrame(listed, schema), members, reach)
+    placed = placed.selectExpr("cluster_no AS region", "chunk_id", "embedding")
+
+    sizes = placed.groupBy("region").count().toArrow().sort_by("region")
+    numbers = sizes["region"].to_numpy()
+    regions = _Regions(numbers, centres[numbers].astype(np.float32), sizes["count"].to_numpy())
+    listed = embedded.sparkSession.createDataFrame(
+        pa.table({"region": numbers, "embedding": regions.anchors.tolist(), "size": regions.sizes}),
+        "region int, embedding array<float>, size bigint",
+    )
+    members = checkpoint(_cut_into_cells(placed, listed, settings))
+    cells = members.where("anchor IS NOT NULL").selectExpr("region", "cell", "anchor AS embedding")
+    members = members.drop("anchor")
+    return VectorIndex(listed, cells, members, *_measure_reach(regions, cells, members, settings))
 
 
 def search_index(
     questions: DataFrame, index: VectorIndex, count: int = RESULTS_PER_QUESTION
 ) -> DataFrame:
     """Approximately the ``count`` closest chunks of each question, with their true similarities."""
-    listed = index.cells.select("cell", "anchor", "size").toArrow().sort_by("cell")
-    cells = _Cells(*(np.array(column.to_pylist()) for column in listed.columns))
-    reach = max(index.reach, count * _MIN_REACH_PER_RESULT)
-    shared = questions.sparkSession.sparkContext.broadcast(tuple(cells))
+    listed = index.regions.select("region", "embedding", "size").toArrow().sort_by("region")
+    regions = tuple(np.array(column.to_pylist()) for column in listed.columns)
+    shared, reach = questions.sparkSession.sparkContext.broadcast(regions), max(index.reach, count)
 
     @F.arrow_udf("array<int>")
-    def cells_to_open(embedding: pa.Array) -> pa.Array:
-        cells = _Cells(*shared.value)
-        is_opened = _vectors_before(cells, embedding) < reach
-        return pa.array([cells.numbers[row].tolist() for row in is_opened], pa.list_(pa.int32()))
-
-    opened = cells_to_open("embedding") if len(listed) else F.array().cast("array<int>")
-    probes = questions.withColumn("cell", F.explode(opened))
-    return nearest_within_cells(probes, index.members, count)
-
-
-def _vectors_before(cells: _Cells, questions: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Per question and cell, the number of vectors in the cells that it opens earlier."""
-    order = np.argsort(-closeness(unit_rows(questions), cells.anchors), axis=1, kind="stable")
-    opened = cells.sizes[order]
+    def regions_to_open(embedding: pa.Array) -> pa.Array:
+        regions = _Regions(*shared.value)
+        is_opened = _vectors_before(regions, embedding) < reach
+        return pa.array([regions.numbers[row].tolist() for row in is_opened], pa.list_(pa.int32()))
+
+    opened = regions_to_open("embedding") if len(listed) else F.array().cast("array<int>")
+    nearest_cells = nearest_within_cells(
+        questions.withColumn("cell", F.explode(opened)),
+        index.cells.selectExpr("region AS cell", "string(cell) AS chunk_id", "embedding"),
+        max(index.open_cells, count),
+    )
+    probes = nearest_cells.selectExpr("question_id", "bigint(chunk_id) AS cell")
+    return nearest_within_cells(probes.join(questions, "question_id"), index.members, count)
+
+
+def _cut_into_cells(placed: DataFrame, regions: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Add each vector's ``cell``, and to the first of each cell the cell's ``anchor``."""
+
+    def cut(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("chunk_id").select(["region", "chunk_id", "embedding"])
+        points = unit_rows(rows["embedding"])
+        anchors = points[:: settings.cell_size]
+        for _ in range(settings.fit_passes):
+            nearest = closeness(points, anchors).argmax(axis=1)
+            _, firsts, cells, sizes = np.unique(nearest, True, True, True)
+            anchors = np.zeros((len(sizes), points.shape[1]))
+            np.add.at(anchors, cells, points / sizes[cells, None])
+        carried = dict(zip(firsts.tolist(), anchors.tolist()))
+        column = pa.array(map(carried.get, range(len(points))), pa.list_(pa.float32()))
+        # Cells are numbered in the order of their regions, which keeps near ones in one file.
+        first_cell = key[0].as_py() << 42 | key[1].as_py() << 16
+        return rows.add_column(1, "cell", [first_cell + cells]).append_column("anchor", column)
+
+    sized = placed.join(F.broadcast(regions.select("region", "size")), "region")
+    task = F.pmod(F.xxhash64("chunk_id"), F.ceil(F.col("size") / VECTORS_PER_TASK))
+    tasks = sized.withColumn("task", task).groupBy("region", "task")
+    return tasks.applyInArrow(cut, _MEMBER_SCHEMA)
+
+
+def _vectors_before(regions: _Regions, questions: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Per question and region, the number of vectors in the regions that it opens earlier."""
+    order = np.argsort(-closeness(unit_rows(questions), regions.anchors), axis=1, kind="stable")
+    opened = regions.sizes[order]
     return np.take_along_axis(opened.cumsum(axis=1) - opened, order.argsort(axis=1), axis=1)
 
 
-def _measure_reach(cells: _Cells, members: DataFrame) -> int:
+def _measure_reach(
+    regions: _Regions, cells: DataFrame, members: DataFrame, settings: IndexSettings
+) -> tuple[int, int]:
     """Search exactly for some of the indexed vectors, and see how far off their results lie."""
-    trial = distinct_sample(members.where(is_nonzero(F.col("embedding"))), _TRIAL_QUESTIONS)
+    directed = members.where(is_nonzero(F.col("embedding")))
+    trial = distinct_sample(directed, settings.trial_questions)
     if not len(trial):
-        return 0
+        return 0, 0
     questions = pa.table({"question_id": range(len(trial)), "embedding": trial})
     # The first result of each is the vector itself.
     exact = nearest_chunks(
         members.sparkSession.createDataFrame(questions), members, RESULTS_PER_QUESTION + 1
     )
-    found = lookup_small(members, exact, ["chunk_id"]).select("question_id", "cell").toArrow()
-    places = cells.numbers.searchsorted(found["cell"])
-    needed = _vectors_before(cells, trial)[found["question_id"].to_numpy(), places] + 1
-    return math.ceil(np.quantile(needed, _TRIAL_RECALL) * _MARGIN)
+    found = lookup_small(members, exact, ["chunk_id"]).select("question_id", "cell")
+    found = lookup_small(cells, found, ["cell"]).toArrow()
+    asked, places = found["question_id"].to_numpy(), regions.numbers.searchsorted(found["region"])
+
+    def enough(passed_over: np.ndarray) -> int:
+        return math.ceil(np.quantile(passed_over + 1, settings.trial_recall) * settings.margin)
+
+    nearer_cells = _count_nearer(cells, unit_rows(trial)[asked], unit_rows(found["embedding"]))
+    return enough(_vectors_before(regions, trial)[asked, places]), enough(nearer_cells)
+
+
+def _count_nearer(cells: DataFrame, questions: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """For each question, the number of cells that are nearer to it than the anchor beside it."""
+    to_beat = (questions * anchors).sum(axis=1) + 1e-9
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearer = np.zeros(len(questions), np.int64)
+        for batch in batches:
+            nearer += (unit_rows(batch["embedding"]) @ questions.T > to_beat).sum(axis=0)
+        yield pa.record_batch({"entry": np.arange(len(nearer)), "nearer": nearer})
+
+    partial = cells.select("embedding").mapInArrow(count, "entry bigint, nearer bigint")
+    totals = partial.groupBy("entry").agg(F.sum("nearer").alias("nearer")).toArrow()
+    return totals.sort_by("entry")["nearer"].to_numpy()
