@@ -6,20 +6,17 @@ both know: HDFS, S3, Google Cloud Storage, Azure, or a path mounted on every mac
 
 from collections.abc import Callable, Iterator
 from itertools import chain
-from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmere.session import checkpoint, shared_folder
-from clickmere.sources.files import Files
+from clickmere.sources.files import Files, arrow_location
 
 WRITE_BUFFER_BYTES = 2**20
-# Hadoop's names of file systems that PyArrow calls otherwise.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 ShardWriter = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], Iterator[pa.RecordBatch]]
 
@@ -47,7 +44,7 @@ def byte_ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open for random access a ``file`` that ``byte_ranges`` names."""
-    system, path = _locate(uri)
+    system, path = arrow_location(uri)
     return system.open_input_file(path)
 
 
@@ -59,19 +56,19 @@ def write_shards(
     Every attempt of a task writes a hidden draft of its own. Only the drafts of the attempts that
     Spark accepted are then renamed, so lost and speculative tasks leave nothing that readers see.
     """
-    root = quote(Files(rows.sparkSession, folder).root_uri(), safe=":/@")
+    root = Files(rows.sparkSession, folder).encoded_uri()
 
     def write_draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        (system, path), name = _locate(root), f"part-{uuid4().hex}{suffix}"
+        (system, path), name = arrow_location(root), f"part-{uuid4().hex}{suffix}"
         system.create_dir(path)
         with system.open_output_stream(f"{path}/_{name}", None, WRITE_BUFFER_BYTES) as draft:
             for report in write(chain([first], batches), draft):
                 yield report.append_column("file_name", pa.repeat(name, report.num_rows))
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _locate(root)
+        system, path = arrow_location(root)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 if system.get_file_info(f"{path}/{name}").type == FileType.NotFound:
@@ -83,9 +80,3 @@ def write_shards(
     names = names.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     names.mapInArrow(publish, names.schema).write.format("noop").mode("append").save()
     return reports
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, host, path, _, _ = urlsplit(uri)
-    scheme = ARROW_SCHEMES.get(scheme, scheme)
-    return FileSystem.from_uri(f"{scheme}://{host}{quote(unquote(path))}")
