@@ -35,6 +35,7 @@ _OPTIONS = {
     "data": {"help": "folder of the input tables; for a query also the root of a lakehouse"},
     "documents": {"help": "folder tree of Markdown files"},
     "output": {"help": "Parquet folder to create"},
+    "keep": {"help": "lakehouse in which the query keeps its tables, logs, models and index"},
     "run_time": {"type": _instant, "default": "now", "help": "ISO 8601, in UTC if without zone"},
     "interval": {"help": 'time between micro-batches, such as "1 minute"'},
     "first_run": {"type": _instant, "help": "time of the earliest run to add"},

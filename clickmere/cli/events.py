@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from clickmere.cli.choices import pick
 from clickmere.jobs import events as jobs
-from clickmere.jobs.workflows import run_hourly_ingest
+from clickmere.jobs.workflows import run_hourly_ingest, run_topic_to_gold
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import current_anomalies
@@ -23,6 +23,12 @@ def hourly_ingest(lake: Lakehouse, data: str, run_time: datetime) -> DataFrame:
     return jobs.monitor_history(lake)
 
 
+def topic_to_gold(lake: Lakehouse, data: str, run_time: datetime) -> DataFrame:
+    """Ingest the topic, rebuild Silver, train a forest, and print its most unusual events."""
+    predictions = run_topic_to_gold(lake, stream_topic(lake.spark, data), run_time)
+    return predictions.orderBy("anomaly_score")
+
+
 def merge_messages(lake: Lakehouse, data: str) -> DataFrame:
     """Upsert archived messages into Silver, and print how many events that changed."""
     messages = read_input(lake.spark, data, "topic_messages")
@@ -57,7 +63,6 @@ def stream(lake: Lakehouse, name: str, data: str, interval: str | None = None) -
         "preview": lambda: event_streams.start_console_preview(topic(), interval),
         "traffic": lambda: event_streams.start_traffic_monitor(lake, topic(), interval),
         "redeliveries": lambda: event_streams.start_redelivery_filter(lake, topic(), interval),
-        "watermark": lambda: event_streams.start_watermark_filter(lake, topic(), interval),
         "anomalies": lambda: event_streams.start_anomaly_alerts(
             lake, topic(), lake.forests.read(), interval
         ),
@@ -71,4 +76,4 @@ def stream(lake: Lakehouse, name: str, data: str, interval: str | None = None) -
     drain(pick(starters, name)())
 
 
-COMMANDS = (hourly_ingest, merge_messages, quarantine, backfill_monitor, stream)
+COMMANDS = (hourly_ingest, topic_to_gold, merge_messages, quarantine, backfill_monitor, stream)

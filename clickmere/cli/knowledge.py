@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame
 
 from clickmere.jobs import knowledge as jobs
 from clickmere.jobs import requests
+from clickmere.jobs.workflows import run_knowledge_refresh
 from clickmere.lakehouse import Lakehouse
-from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS
-from clickmere.operators.similarity import rank_by_vector
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS, embedded_chunks
 from clickmere.sources.documents import read_document_tree
 from clickmere.sources.models import HostedModel
 
 
 def chunk(lake: Lakehouse, documents: str, run_time: datetime) -> None:
     """Build the knowledge base from a tree of Markdown files, or merge them into it."""
-    job = jobs.refresh_knowledge_base if lake.chunks.exists() else jobs.build_knowledge_base
-    job(lake, read_document_tree(lake.spark, documents), run_time)
-    jobs.publish_tfidf_index(lake, lake.chunks.read())
+    files = read_document_tree(lake.spark, documents)
+    if lake.chunks.exists():
+        embedded = lake.embeddings.read() if lake.embeddings.exists() else None
+        run_knowledge_refresh(lake, files, embedded, run_time)
+    else:
+        jobs.publish_tfidf_index(lake, jobs.build_knowledge_base(lake, files, run_time))
 
 
 def embed(lake: Lakehouse, run_time: datetime, dimensions: int = EMBEDDING_DIMENSIONS) -> None:
     """Embed new and changed chunks, then publish the embedding table and the vector index."""
     chunks, model = lake.chunks.read(), HostedModel.from_settings(lake.spark, "embedding")
-    requests.request_chunk_embeddings(lake, chunks, model, run_time)
-    embedded = jobs.publish_embeddings(lake, chunks, lake.embedding_responses.read(), dimensions)
-    jobs.publish_vector_index(lake, embedded)
+    requests.request_chunk_embeddings(lake, chunks, model, run_time, dimensions)
+    embedded = embedded_chunks(chunks, lake.embedding_responses.read(), dimensions)
+    jobs.publish_vector_index(lake, jobs.publish_embeddings(lake, chunks, embedded))
 
 
 def search_words(lake: Lakehouse, text: str) -> DataFrame:
@@ -34,9 +37,9 @@ def search_words(lake: Lakehouse, text: str) -> DataFrame:
 
 
 def search_meaning(lake: Lakehouse, text: str) -> DataFrame:
-    """Rank the knowledge base against a text by embedding."""
+    """Rank the knowledge base against a text by embedding, and store the results."""
     (vector,) = HostedModel.from_settings(lake.spark, "embedding").embed([text])
-    return rank_by_vector(lake.embeddings.read(), vector)
+    return jobs.publish_ranking(lake, text, vector, lake.embeddings.read())
 
 
 def search_saved(lake: Lakehouse, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:

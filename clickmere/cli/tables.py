@@ -11,8 +11,13 @@ from clickmere.sources.files import Files
 from clickmere.sources.inputs import read_input
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, keep: str | None = None
+) -> DataFrame | None:
     """Run a named query; print its result, or save it to a new Parquet folder."""
+    if keep:
+        spark = spark.newSession()
+        spark.conf.set("spark.clickmere.query.lakehouse", keep)
     result = pick(named_queries(), name)(spark, data)
     if output is None:
         return result
@@ -28,26 +33,33 @@ def load(lake: Lakehouse, data: str) -> None:
             table.append(read_input(lake.spark, data, name), batch=f"load {folder.root_uri()}")
 
 
-def show(
-    lake: Lakehouse, name: str, version: int | None = None, newest_by: str | None = None
-) -> DataFrame:
-    """Print a table of the lakehouse, as it is or as it was at a version."""
-    rows = pick(lake.tables(), name).read(version)
+def show(lake: Lakehouse, name: str, newest_by: str | None = None) -> DataFrame:
+    """Print a table of the lakehouse."""
+    rows = pick(lake.tables(), name).read()
     return rows.orderBy(F.desc(newest_by)) if newest_by else rows
 
 
-def history(lake: Lakehouse, name: str) -> DataFrame:
-    """Print the writes of a table, newest first, and whether each is still a part of it."""
-    table = pick(lake.tables(), name)
-    live = set(table.live_writes())
-    writes = [(w.version, w.mode, w in live, w.folder) for w in reversed(table.history())]
-    schema = "version int, mode string, in_use boolean, folder string"
-    return lake.spark.createDataFrame(writes, schema)
+def publish(lake: Lakehouse, database: str) -> None:
+    """Name every written table in a database of Spark's catalog; later writes keep it current."""
+    for name, table in lake.tables().items():
+        if table.exists():
+            table.publish(f"{database}.{name}")
+
+
+def sql(lake: Lakehouse, statement: str) -> DataFrame:
+    """Print the result of an SQL query over the written tables, with no need for a catalog."""
+    session = lake.spark.newSession()
+    for name, table in Lakehouse(session, lake.root).tables().items():
+        if name in statement.lower() and table.exists():
+            table.read().createTempView(name)
+    return session.sql(statement)
 
 
-def compact(lake: Lakehouse, name: str) -> None:
-    """Rewrite a table that has grown by many small appends, so that it is faster to read."""
-    pick(lake.tables(), name).compact()
+def unused(lake: Lakehouse) -> None:
+    """Print the folders of superseded and failed writes, which may be removed."""
+    for table in lake.tables().values():
+        for folder in table.unused_folders():
+            print(folder)
 
 
-COMMANDS = (query, load, show, history, compact)
+COMMANDS = (query, load, show, publish, sql, unused)

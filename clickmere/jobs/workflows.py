@@ -7,11 +7,16 @@ resumed by running it again.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmere.jobs.enrichment import enrich_with_context
 from clickmere.jobs.events import monitor_silver, rebuild_silver
+from clickmere.jobs.knowledge import publish_embeddings, publish_tfidf_index, refresh_knowledge_base
 from clickmere.jobs.reviews import auto_decide, build_queue, publish_impact
+from clickmere.jobs.scoring import publish_predictions, train_and_register
 from clickmere.lakehouse import Lakehouse
+from clickmere.operators.forest import newest_version
+from clickmere.operators.knowledge import still_embedded
 from clickmere.streaming.events import start_bronze_ingest
 from clickmere.streaming.runner import drain
 
@@ -24,6 +29,31 @@ def run_hourly_ingest(lake: Lakehouse, messages: DataFrame, run_time: datetime)
     return silver
 
 
+def run_topic_to_gold(lake: Lakehouse, messages: DataFrame, run_time: datetime) -> DataFrame:
+    """Ingest, rebuild Silver, register a forest trained on it, and return its predictions."""
+    drain(start_bronze_ingest(lake, messages))
+    silver = rebuild_silver(lake, lake.bronze.read(), run_time)
+    forest = train_and_register(lake, silver, run_time)
+    version = newest_version(forest)
+    predictions = publish_predictions(lake, silver, forest, run_time, version)
+    return predictions.withColumn("model_version", F.lit(version).cast("bigint"))
+
+
+def run_knowledge_refresh(
+    lake: Lakehouse, files: DataFrame, embedded: DataFrame | None, run_time: datetime
+) -> None:
+    """Merge ``files`` into the chunks, and bring both search tables in line with them.
+
+    Of the chunks ``embedded`` so far, if any, those whose text has changed or gone lose their
+    vector, and are listed with the new ones as needing one.
+    """
+    refresh_knowledge_base(lake, files, run_time)
+    chunks = lake.chunks.read()
+    publish_tfidf_index(lake, chunks)
+    if embedded is not None:
+        publish_embeddings(lake, chunks, still_embedded(chunks, embedded))
+
+
 def run_answers_to_impact(
     lake: Lakehouse, responses: DataFrame, anomalies: DataFrame, run_time: datetime
 ) -> DataFrame:

@@ -42,8 +42,9 @@ name from the Source line into source_document.
 
 JUDGE_TEMPLATE = f"""Another model explained a clickstream anomaly with the help of retrieved \
 documents. Grade its answer for relevance, groundedness in those documents and completeness, each \
-on a scale from 1 to 5: 1 is poor, 2 weak, 3 acceptable, 4 strong and 5 excellent. Count any \
-claim that the documents do not support as a hallucination.
+from 1 to 5. Give 5 if an analyst could act on it as it stands, 4 if only a detail is amiss, 3 if \
+it must be checked before use, 2 if most of it fails, and 1 if it would mislead. Count any claim \
+that the documents do not support as a hallucination.
 
 {{answer_block}}
 

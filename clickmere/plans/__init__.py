@@ -1,6 +1,7 @@
 """Named queries: functions of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder of input tables or the root of a lakehouse, and is only read. A query
-that runs a job does so in a temporary lakehouse in the shared folder and returns what the job
-stored. The ``*_sql`` modules state the same results in DuckDB SQL, as an independent check.
+that runs a job does so in ``Lakehouse.for_queries``, which is temporary unless the setting
+``query.lakehouse`` names one, and returns what the job stored. The ``*_sql`` modules state the
+same results in DuckDB SQL, as an independent check.
 """

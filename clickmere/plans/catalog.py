@@ -5,12 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmere.plans import enrichment, events, hosted, knowledge, models, reviews, scores, streams
+from clickmere.plans import (
+    enrichment,
+    events,
+    hosted,
+    knowledge,
+    models,
+    reviews,
+    scores,
+    sessions,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules, by name."""
-    modules = (events, streams, models, scores, knowledge, enrichment, reviews, hosted)
+    modules = (events, sessions, streams, models, scores, knowledge, enrichment, reviews, hosted)
     return {
         name: function
         for module in modules

@@ -30,9 +30,9 @@ def rag_prompts(
 
 
 def incident_rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retrieval-augmented prompt for every anomaly, with context found by its own terms."""
+    """Each anomaly's retrieval-augmented prompt, from the documents with most of its terms."""
     anomalies, chunks = views.anomalies(spark, data_dir), views.chunks(spark, data_dir)
-    with_context = event_contexts(anomalies, chunks, keep=SCORED_COLUMNS)
+    with_context = event_contexts(anomalies, chunks, SCORED_COLUMNS, most_terms_first=True)
     return prompts.for_rag(with_context, F.col("rag_context"))
 
 
@@ -44,13 +44,13 @@ def judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the plain explanations of anomalies and publish them, valid or not."""
     responses, anomalies = views.responses(spark, data_dir), views.anomalies(spark, data_dir)
-    return jobs.enrich_anomalies(Lakehouse.scratch(spark), responses, anomalies)
+    return jobs.enrich_anomalies(Lakehouse.for_queries(spark), responses, anomalies)
 
 
 def rag_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the retrieval-augmented explanations of anomalies and publish the valid ones."""
     responses, anomalies = views.responses(spark, data_dir), views.anomalies(spark, data_dir)
-    return jobs.enrich_with_context(Lakehouse.scratch(spark), responses, anomalies)
+    return jobs.enrich_with_context(Lakehouse.for_queries(spark), responses, anomalies)
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def enrichment_eval_log(
 ) -> DataFrame:
     """Measure validity and confidence per model and prompt version, and log the evaluation."""
     insights = views.insights(spark, data_dir)
-    entries = jobs.log_evaluation(Lakehouse.scratch(spark), insights, run_time)
+    entries = jobs.log_evaluation(Lakehouse.for_queries(spark), insights, run_time)
     return entries.drop("total_runtime_seconds", "notes")
 
 
@@ -114,7 +114,7 @@ def knowledge_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the judge's verdicts and publish them with an overall score, best first."""
     verdicts, answers = views.judge_responses(spark, data_dir), views.rag_insights(spark, data_dir)
-    return jobs.publish_quality(Lakehouse.scratch(spark), verdicts, answers)
+    return jobs.publish_quality(Lakehouse.for_queries(spark), verdicts, answers)
 
 
 def judge_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from string import Formatter
 
 from clickmere.operators import prompts
-from clickmere.plans.knowledge_sql import CONTEXT_BLOCK, EVENT_CONTEXTS
+from clickmere.plans.knowledge_sql import CONTEXT_BLOCK, event_contexts
 from clickmere.plans.views_sql import (
     ANOMALIES,
     CHECKED_RESPONSES,
@@ -50,7 +50,8 @@ RAG_PROMPTS = rf"""
 
 INCIDENT_RAG_PROMPTS = f"""
     SELECT event_id, event_block, rag_context, {_filled(prompts.RAG_TEMPLATE)} AS prompt
-    FROM ({_EVENT_BLOCKS}) JOIN ({EVENT_CONTEXTS}) USING (event_id)"""
+    FROM ({_EVENT_BLOCKS})
+    JOIN ({event_contexts("matched_terms DESC, source_doc")}) USING (event_id)"""
 
 JUDGE_PROMPTS = rf"""
     SELECT *, {_filled(prompts.JUDGE_TEMPLATE)} AS prompt

@@ -13,7 +13,7 @@ from clickmere.operators import cleansing, duplication, lateness, offsets
 from clickmere.operators.messages import schema_drift
 from clickmere.operators.ranking import top_rows
 from clickmere.plans import views
-from clickmere.plans.views import RUN_TIME
+from clickmere.plans.views import INGEST_TIME, RUN_TIME
 from clickmere.session import checkpoint
 from clickmere.sources.topic import stream_topic
 
@@ -28,12 +28,12 @@ def bronze_newest_events(spark: SparkSession, data_dir: str, count: int = 20) ->
 def silver_cleanse(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild the Silver table: the latest valid version of every Bronze event."""
     bronze = views.table(spark, data_dir, "bronze_events")
-    return jobs.rebuild_silver(Lakehouse.scratch(spark), bronze, run_time)
+    return jobs.rebuild_silver(Lakehouse.for_queries(spark), bronze, run_time)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic into a stored Silver table; ``action`` tells what happened to each event."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     lake.silver.replace(views.silver(spark, data_dir))
     changes = jobs.merge_into_silver(lake, views.parsed_messages(spark, data_dir))
     merged = lake.silver.read().join(changes.select("event_id", "action"), "event_id", "left")
@@ -44,17 +44,16 @@ def silver_late_monitor(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Count the Silver events that are over five minutes old, and list the monitor log."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     jobs.monitor_silver(lake, views.silver(spark, data_dir), run_time)
     return jobs.monitor_history(lake)
 
 
 def hourly_ingest_workflow(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 4, 11, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, run_time: datetime = INGEST_TIME
 ) -> DataFrame:
     """One hourly run on top of the existing Bronze rows; returns Silver with late events marked."""
-    lake = Lakehouse.scratch(spark)
-    lake.bronze.append(views.table(spark, data_dir, "bronze_events"))
+    lake = views.lake_holding(spark, data_dir, "bronze_events")
     silver = run_hourly_ingest(lake, stream_topic(spark, data_dir), run_time)
     return silver.withColumn("is_late", lateness.is_stale(run_time))
 
@@ -71,7 +70,7 @@ def silver_recent_clicks(
     count: int = 50,
 ) -> DataFrame:
     """The newest clicks since a date, read from just the click partition of a stored Silver."""
-    silver = Lakehouse.scratch(spark).silver.replace(views.silver(spark, data_dir))
+    silver = Lakehouse.for_queries(spark).silver.replace(views.silver(spark, data_dir))
     clicks = silver.where((F.col("event_type") == "click") & (F.col("timestamp") >= since))
     return top_rows(clicks, count, F.desc("timestamp"), "event_id")
 
@@ -122,7 +121,7 @@ def approx_hot_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort messages into accepted and quarantined ones, and list the latter with their reasons."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     jobs.sort_out_messages(lake, views.messages(spark, data_dir))
     size = F.length("payload").cast("bigint")
     return lake.quarantined_messages.read().withColumn("payload_bytes", size).drop("payload")
@@ -164,6 +163,6 @@ def monitor_history_backfill(
     runs: int = 72,
 ) -> DataFrame:
     """Rebuild the hourly monitor log from the messages that each past run would have seen."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     jobs.backfill_monitor_log(lake, views.messages(spark, data_dir), first_run, runs)
     return lake.monitor_log.read().drop("healthy")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmere.jobs import requests
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.impact import context_pages
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS
 from clickmere.operators.model_calls import answer_from_pages
 from clickmere.plans import views
 from clickmere.plans.reviews import DEFAULT_QUESTION
@@ -25,7 +26,7 @@ def model_prompt_calls(
 ) -> DataFrame:
     """Send all insight, retrieval-augmented and judge prompts; one row per stored raw answer."""
     model = model or HostedModel.from_settings(spark, "chat")
-    lake, anomalies = Lakehouse.scratch(spark), checkpoint(views.anomalies(spark, data_dir))
+    lake, anomalies = Lakehouse.for_queries(spark), checkpoint(views.anomalies(spark, data_dir))
     chunks = views.table(spark, data_dir, "knowledge_chunks")
     requests.request_insights(lake, anomalies, model, run_time)
     requests.request_rag_insights(lake, anomalies, chunks, model, run_time)
@@ -46,12 +47,13 @@ def chunk_embedding_calls(
     data_dir: str,
     model: EmbeddingModel | None = None,
     run_time: datetime = RUN_TIME,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Embed every knowledge chunk and saved question; one row per stored vector."""
     model = model or HostedModel.from_settings(spark, "embedding")
-    lake, questions = Lakehouse.scratch(spark), views.table(spark, data_dir, "search_questions")
+    lake, questions = Lakehouse.for_queries(spark), views.table(spark, data_dir, "search_questions")
     texts = views.table(spark, data_dir, "knowledge_chunks")
-    requests.request_chunk_embeddings(lake, texts, model, run_time)
+    requests.request_chunk_embeddings(lake, texts, model, run_time, dimensions)
     questions = requests.request_question_embeddings(lake, questions, model)
 
     reply = ["embedding", "call_error"]

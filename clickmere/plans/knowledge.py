@@ -1,42 +1,74 @@
 """Queries that build the knowledge base and search it by keywords, words and meaning."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmere.functions.text import words
+from clickmere.functions.vectors import is_usable
 from clickmere.jobs import knowledge as jobs
+from clickmere.jobs.workflows import run_knowledge_refresh
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators import keywords, semantic, tfidf
 from clickmere.operators.clustering import topic_clusters
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS
+from clickmere.operators.ranking import first_per_key
 from clickmere.operators.similarity import rank_by_vector
 from clickmere.operators.vector_index import search_index
 from clickmere.plans import views
 from clickmere.plans.views import RUN_TIME
+from clickmere.session import checkpoint
 
 DEFAULT_SEARCH = "suspicious high value click activity with possible fraud"
 
+_RANKINGS_SCHEMA = """
+    embedding_length int, query_text string, chunk_id string, source_doc string, doc_type string,
+    chunk_text string, cosine_similarity double"""
+
 
 def knowledge_base_build(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Cut incident reports and playbooks into paragraph chunks and publish the chunk table."""
     files = views.table(spark, data_dir, "knowledge_files")
-    return jobs.build_knowledge_base(Lakehouse.scratch(spark), files, run_time)
+    return jobs.build_knowledge_base(Lakehouse.for_queries(spark), files, run_time)
 
 
 def knowledge_chunks_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge new and revised files into the chunk table; ``action`` tells what to embed again."""
-    lake = Lakehouse.scratch(spark)
-    lake.chunks.append(views.table(spark, data_dir, "knowledge_chunks"))
+    lake = views.lake_holding(spark, data_dir, "knowledge_chunks")
     files = views.table(spark, data_dir, "knowledge_files")
     changes = jobs.refresh_knowledge_base(lake, files, run_time)
     return changes.select("source_doc", "chunk_index", "doc_type", "chunk_text", "action")
 
 
+def knowledge_refresh_workflow(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    query: str = DEFAULT_SEARCH,
+    dimensions: int = EMBEDDING_DIMENSIONS,
+) -> DataFrame:
+    """Merge the files, update both search tables, and show each chunk as the searches see it."""
+    lake = views.lake_holding(spark, data_dir, "knowledge_chunks")
+    files = views.table(spark, data_dir, "knowledge_files")
+    run_knowledge_refresh(lake, files, views.embedded(spark, data_dir, dimensions), run_time)
+
+    ranking = jobs.search_tfidf_index(lake, query).select("chunk_id", "cosine_similarity")
+    calls = lake.embeddings.read().select("chunk_id", "call_id")
+    chunks = lake.chunks.read().join(ranking, "chunk_id").join(calls, "chunk_id", "left")
+    return chunks.selectExpr(
+        *("source_doc", "chunk_index", "chunk_id", "doc_type", "chunk_text"),
+        "call_id AS embedding_call_id",
+        "call_id IS NULL AS needs_embedding",
+        "cosine_similarity",
+    )
+
+
 def retrieval_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search terms of every scored event, and how much of the knowledge base they reach."""
     return keywords.term_reach(views.current(spark, data_dir), views.chunks(spark, data_dir))
@@ -45,7 +77,7 @@ def retrieval_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident and playbook context, found by keywords, for every high-value anomaly."""
     high_value = views.anomalies(spark, data_dir).where(F.col("value") >= keywords.HIGH_VALUE)
-    return keywords.event_contexts(high_value, views.chunks(spark, data_dir))
+    return keywords.event_contexts(high_value, views.table(spark, data_dir, "knowledge_chunks"))
 
 
 def keyword_chunk_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +89,7 @@ def keyword_chunk_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every chunk as a hashed TF-IDF vector of unit length."""
-    vectors = jobs.publish_tfidf_index(Lakehouse.scratch(spark), views.chunks(spark, data_dir))
+    vectors = jobs.publish_tfidf_index(Lakehouse.for_queries(spark), views.chunks(spark, data_dir))
     return vectors.drop("chunk_text")
 
 
@@ -69,7 +101,7 @@ def tfidf_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH
 def tfidf_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable TF-IDF index: the weight of every word in every chunk."""
     chunks = views.chunks(spark, data_dir)
-    return tfidf.term_weights(chunks, "chunk_id", "chunk_text", tfidf.vocabulary(chunks))
+    return tfidf.term_weights(chunks, ["chunk_id"], "chunk_text", tfidf.vocabulary(chunks))
 
 
 def tfidf_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,58 +111,93 @@ def tfidf_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.search_by_words(questions, chunks, semantic.RESULTS_PER_QUESTION)
 
 
-def embedding_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_table_build(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """Publish each chunk with its newest usable embedding."""
     chunks = views.table(spark, data_dir, "knowledge_chunks")
-    responses = views.table(spark, data_dir, "embedding_responses")
-    return jobs.publish_embeddings(Lakehouse.scratch(spark), chunks, responses)
+    embedded = views.embedded(spark, data_dir, dimensions)
+    return jobs.publish_embeddings(Lakehouse.for_queries(spark), chunks, embedded).drop("call_id")
 
 
-def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_search(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """Publish the ten chunks closest in meaning to each saved question."""
-    questions = views.table(spark, data_dir, "search_questions")
-    embedded = views.embedded(spark, data_dir)
-    return jobs.publish_search_results(Lakehouse.scratch(spark), questions, embedded)
-
-
-def embedding_full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake, questions = Lakehouse.for_queries(spark), views.table(spark, data_dir, "search_questions")
+    embedded = views.embedded(spark, data_dir, dimensions)
+    return jobs.publish_search_results(lake, questions, embedded, dimensions)
+
+
+def adhoc_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each length of embedding, the stored ranking of all chunks against its first question."""
+    lake, questions = Lakehouse.for_queries(spark), views.table(spark, data_dir, "search_questions")
+    length = F.size("embedding")
+    usable = questions.where((length > 0) & is_usable(F.col("embedding"), length))
+    rankings = [spark.createDataFrame([], _RANKINGS_SCHEMA)]
+    for asked in first_per_key(usable.withColumn("n", length), ["n"], "question_id").collect():
+        embedded = views.embedded(spark, data_dir, asked.n)
+        stored = jobs.publish_ranking(lake, asked.query_text, asked.embedding, embedded)
+        # The next search replaces the table, so this one's rows are set aside.
+        rankings.append(checkpoint(stored.select(F.lit(asked.n), "*")))
+    return reduce(DataFrame.union, rankings)
+
+
+def embedding_full_ranking(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """The whole knowledge base ranked by meaning against the question saved last, best first."""
-    question = views.embedded_questions(spark, data_dir).orderBy(F.desc("question_id")).first()
+    questions = views.embedded_questions(spark, data_dir, dimensions)
+    question = questions.orderBy(F.desc("question_id")).first()
     text, vector = (question.query_text, question.embedding) if question else ("", [])
-    ranking = rank_by_vector(views.embedded(spark, data_dir), vector)
+    ranking = rank_by_vector(views.embedded(spark, data_dir, dimensions).drop("call_id"), vector)
     return ranking.select(F.lit(text).alias("query_text"), "*").where(F.lit(question is not None))
 
 
-def approx_embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a vector index, then answer the saved questions from a small part of it each."""
-    lake = Lakehouse.scratch(spark)
-    jobs.publish_vector_index(lake, views.embedded(spark, data_dir))
-    questions = views.embedded_questions(spark, data_dir)
+def approx_embedding_search(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
+    """Answer the saved questions from a vector index, which is published if there is none."""
+    lake = Lakehouse.for_queries(spark)
+    if not lake.vector_index.exists():
+        jobs.publish_vector_index(lake, views.embedded(spark, data_dir, dimensions))
+    questions = views.embedded_questions(spark, data_dir, dimensions)
     return search_index(questions, jobs.stored_vector_index(lake))
 
 
-def semantic_context_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_context_retrieve(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """Prompt context for each saved question, from the three documents closest in meaning."""
-    questions = views.embedded_questions(spark, data_dir)
-    return semantic.question_contexts(questions, views.embedded(spark, data_dir))
+    return semantic.question_contexts(*_with_embeddings(spark, data_dir, dimensions))
 
 
-def search_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_method_overlap(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """Question by question, how far word search and embedding search agree."""
     questions = views.table(spark, data_dir, "search_questions")
-    return semantic.method_overlap(questions, *_results_of_both_methods(spark, data_dir))
+    by_meaning = semantic.search(*_with_embeddings(spark, data_dir, dimensions))
+    return semantic.method_overlap(questions, tfidf_batch_search(spark, data_dir), by_meaning)
 
 
-def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_search(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """The ten best chunks for each saved question by words and by meaning together."""
-    return semantic.fuse_rankings(*_results_of_both_methods(spark, data_dir))
+    by_meaning = semantic.search(*_with_embeddings(spark, data_dir, dimensions))
+    return semantic.fuse_rankings(tfidf_batch_search(spark, data_dir), by_meaning)
 
 
-def embedding_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_topic_clusters(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """The chunks grouped into sixteen topics by meaning, to browse and to narrow searches."""
-    return topic_clusters(views.embedded(spark, data_dir))
+    return topic_clusters(views.embedded(spark, data_dir, dimensions))
 
 
-def _results_of_both_methods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    questions, embedded = views.embedded_questions(spark, data_dir), views.embedded(spark, data_dir)
-    return tfidf_batch_search(spark, data_dir), semantic.search(questions, embedded)
+def _with_embeddings(
+    spark: SparkSession, data_dir: str, dimensions: int
+) -> tuple[DataFrame, DataFrame]:
+    questions = views.embedded_questions(spark, data_dir, dimensions)
+    return questions, views.embedded(spark, data_dir, dimensions)

@@ -49,9 +49,9 @@ _SEARCHES = f"""
     FROM ({CURRENT})"""
 
 _CHUNKS_PER_TERM_LIST = f"""
-    SELECT DISTINCT query_terms, knowledge_chunks.*
+    SELECT query_terms, knowledge_chunks.*, list(term) AS found
     FROM (SELECT DISTINCT query_terms, unnest(query_terms) AS term FROM ({_SEARCHES}))
-    JOIN knowledge_chunks ON contains(lower(chunk_text), term)"""
+    JOIN knowledge_chunks ON contains(lower(chunk_text), term) GROUP BY ALL"""
 
 RETRIEVAL_TERMS = f"""
     SELECT event_id, query_terms, coalesce(chunks, 0) AS matching_chunks,
@@ -60,20 +60,25 @@ RETRIEVAL_TERMS = f"""
         SELECT query_terms, count(*) AS chunks, count(DISTINCT source_doc) AS docs
         FROM ({_CHUNKS_PER_TERM_LIST}) GROUP BY query_terms) USING (query_terms)"""
 
-EVENT_CONTEXTS = rf"""
-    SELECT event_id, value, anomaly_flag, coalesce(len(docs), 0) AS matching_docs,
-        coalesce(docs[:3], []) AS source_docs,
-        coalesce(array_to_string(blocks[:3], E'\n\n'), '') AS rag_context
-    FROM ({_SEARCHES}) LEFT JOIN (
-        SELECT query_terms, list(source_doc ORDER BY source_doc) AS docs,
-            list(block ORDER BY source_doc)[:3] AS blocks
-        FROM (
-            SELECT query_terms, source_doc, arg_min({CONTEXT_BLOCK}, chunk_index) AS block
-            FROM ({_CHUNKS_PER_TERM_LIST}) GROUP BY ALL)
-        GROUP BY query_terms) USING (query_terms)"""
+
+def event_contexts(order: str) -> str:
+    """A statement for each event's context, from the first documents in ``order``."""
+    return rf"""
+        SELECT event_id, value, anomaly_flag, coalesce(len(docs), 0) AS matching_docs,
+            coalesce(docs[:3], []) AS source_docs,
+            coalesce(array_to_string(blocks[:3], E'\n\n'), '') AS rag_context
+        FROM ({_SEARCHES}) LEFT JOIN (
+            SELECT query_terms, list(source_doc ORDER BY {order}) AS docs,
+                list(block ORDER BY {order})[:3] AS blocks
+            FROM (
+                SELECT query_terms, source_doc, arg_min({CONTEXT_BLOCK}, chunk_index) AS block,
+                    len(list_distinct(flatten(list(found)))) AS matched_terms
+                FROM ({_CHUNKS_PER_TERM_LIST}) GROUP BY ALL)
+            GROUP BY query_terms) USING (query_terms)"""
+
 
 INCIDENT_CONTEXT_RETRIEVE = f"""
-    SELECT event_id, matching_docs, source_docs, rag_context FROM ({EVENT_CONTEXTS})
+    SELECT event_id, matching_docs, source_docs, rag_context FROM ({event_contexts("source_doc")})
     WHERE anomaly_flag = -1 AND value >= 60"""
 
 
@@ -177,3 +182,20 @@ HYBRID_SEARCH = f"""
         FROM ({TFIDF_BATCH_SEARCH}) AS words
         FULL JOIN ({EMBEDDING_SEARCH}) AS meaning USING (question_id, chunk_id, source_doc))
     QUALIFY rank_no <= 10"""
+
+ADHOC_VECTOR_SEARCH = """
+    WITH asked AS (
+        SELECT len(embedding)::INT AS embedding_length, query_text, embedding::DOUBLE[] AS q
+        FROM search_questions
+        WHERE len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        QUALIFY row_number() OVER (PARTITION BY embedding_length ORDER BY question_id) = 1),
+    found AS (
+        SELECT len(embedding)::INT AS embedding_length, chunk_id, embedding::DOUBLE[] AS c
+        FROM embedding_responses WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        QUALIFY row_number() OVER (
+            PARTITION BY embedding_length, chunk_id ORDER BY received_ts DESC, call_id DESC) = 1)
+    SELECT embedding_length, query_text, chunk_id, source_doc, doc_type, chunk_text,
+        coalesce(list_dot_product(q, c)
+            / nullif(sqrt(list_dot_product(q, q)) * sqrt(list_dot_product(c, c)), 0), 0)
+            AS cosine_similarity
+    FROM asked JOIN found USING (embedding_length) JOIN knowledge_chunks USING (chunk_id)"""

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from clickmere.jobs import scoring
 from clickmere.jobs.scoring import PINNED_VERSION
+from clickmere.jobs.workflows import run_topic_to_gold
 from clickmere.lakehouse import Lakehouse
 from clickmere.operators.forest import with_features
 from clickmere.operators.forest_reports import anomaly_causes, compare_versions
 from clickmere.operators.isolation_trees import FEATURES
 from clickmere.plans import views
-from clickmere.plans.views import RUN_TIME
+from clickmere.plans.views import INGEST_TIME, RUN_TIME
+from clickmere.schemas import EVENT_COLUMNS
+from clickmere.sources.topic import stream_topic
 
 
 def silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +28,7 @@ def forest_train_register(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Train an isolation forest on Silver and register it as the next version; one row per node."""
-    lake = Lakehouse.scratch(spark)
-    lake.forests.append(views.table(spark, data_dir, "forest_nodes"))
+    lake = views.lake_holding(spark, data_dir, "forest_nodes")
     return scoring.train_and_register(lake, views.silver(spark, data_dir), run_time)
 
 
@@ -35,7 +37,7 @@ def gold_batch_inference(
 ) -> DataFrame:
     """Publish the score and flag that a registered forest gives each Silver event."""
     silver, registry = views.silver(spark, data_dir), views.table(spark, data_dir, "forest_nodes")
-    lake = Lakehouse.scratch(spark)
+    lake = Lakehouse.for_queries(spark)
     return scoring.publish_predictions(lake, silver, registry, run_time, version)
 
 
@@ -44,12 +46,22 @@ def gold_recent_fit_score(
 ) -> DataFrame:
     """Label the last day's events with a forest fitted on just them, and record the run."""
     silver = views.silver(spark, data_dir)
-    return scoring.label_recent_events(Lakehouse.scratch(spark), silver, run_time)
+    return scoring.label_recent_events(Lakehouse.for_queries(spark), silver, run_time)
+
+
+def topic_to_gold_workflow(
+    spark: SparkSession, data_dir: str, run_time: datetime = INGEST_TIME
+) -> DataFrame:
+    """Ingest the topic, rebuild Silver, register a forest trained on it and publish its scores."""
+    lake = views.lake_holding(spark, data_dir, "bronze_events", "forest_nodes")
+    return run_topic_to_gold(lake, stream_topic(spark, data_dir), run_time).select(
+        *EVENT_COLUMNS, "timestamp_unix", "model_version", "anomaly_score", "anomaly_flag"
+    )
 
 
 def forest_per_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score events against their own type, so that a purchase is not odd for outweighing views."""
-    return scoring.score_per_event_type(Lakehouse.scratch(spark), views.silver(spark, data_dir))
+    return scoring.score_per_event_type(Lakehouse.for_queries(spark), views.silver(spark, data_dir))
 
 
 def model_version_comparison(
@@ -63,7 +75,7 @@ def model_version_comparison(
 def anomaly_feature_causes(
     spark: SparkSession, data_dir: str, version: int = PINNED_VERSION
 ) -> DataFrame:
-    """Whether each anomaly is flagged for its value or for its time; the latter means retrain."""
+    """Whether each anomaly is flagged for its value, its time, either of them or both."""
     registry = views.table(spark, data_dir, "forest_nodes")
     return anomaly_causes(with_features(views.silver(spark, data_dir)), registry, version)
 
@@ -73,5 +85,5 @@ def anomaly_label_classifier(
 ) -> DataFrame:
     """How likely each later event is to be harmful, learned from earlier confirmed labels."""
     current = views.current(spark, data_dir)
-    predicted = scoring.predict_harm(Lakehouse.scratch(spark), current, training_end)
+    predicted = scoring.predict_harm(Lakehouse.for_queries(spark), current, training_end)
     return predicted.select("event_id", "true_label", "harm_probability", "predicted_label")

@@ -37,7 +37,7 @@ def review_queue_build(
 ) -> DataFrame:
     """Publish a fresh queue with a pending review for each medium- or high-risk answer."""
     answers = views.rag_insights(spark, data_dir)
-    queue = jobs.build_queue(Lakehouse.scratch(spark), answers, run_time)
+    queue = jobs.build_queue(Lakehouse.for_queries(spark), answers, run_time)
     return queue.select("response_id", "review_id", *_FINDING, "recommended_action", *_REVIEW)
 
 
@@ -46,7 +46,8 @@ def review_queue_top_up(
 ) -> DataFrame:
     """Add newly explained risky anomalies to the stored queue; returns the added reviews."""
     answers = views.rag_insights(spark, data_dir)
-    added = jobs.top_up_queue(_lake_with_queue(spark, data_dir), answers, run_time)
+    lake = views.lake_holding(spark, data_dir, "review_queue")
+    added = jobs.top_up_queue(lake, answers, run_time)
     ids = ["event_id", "response_id", "review_id"]
     return added.select(*ids, "risk_level", "confidence", *_REVIEW)
 
@@ -55,14 +56,14 @@ def review_auto_decide(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Escalate pending high-risk reviews and approve medium-risk ones; returns the whole queue."""
-    queue = jobs.auto_decide(_lake_with_queue(spark, data_dir), run_time)
+    queue = jobs.auto_decide(views.lake_holding(spark, data_dir, "review_queue"), run_time)
     return queue.select("review_id", *_FINDING, "recommended_action", *_REVIEW)
 
 
 def review_decisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge analysts' decisions into the stored queue; returns the whole queue."""
     decisions = views.table(spark, data_dir, "review_decisions")
-    merged = jobs.merge_decisions(_lake_with_queue(spark, data_dir), decisions)
+    merged = jobs.merge_decisions(views.lake_holding(spark, data_dir, "review_queue"), decisions)
     return merged.select("review_id", "event_id", *_REVIEW, "applied_decision_id")
 
 
@@ -110,7 +111,7 @@ def business_impact_build(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish each review's revenue and sessions at risk, its priority and the advice."""
-    impact = jobs.publish_impact(Lakehouse.scratch(spark), _queue(spark, data_dir), run_time)
+    impact = jobs.publish_impact(Lakehouse.for_queries(spark), _queue(spark, data_dir), run_time)
     return impact.select("review_id", *_FINDING, "review_status", *_IMPACT)
 
 
@@ -124,7 +125,7 @@ def ops_assistant_context(
 ) -> DataFrame:
     """The impact report as pages of fifty reviews; a prompt per page is stored beside them."""
     impact = views.impact(spark, data_dir)
-    pages = jobs.publish_ops_prompts(Lakehouse.scratch(spark), impact, question)
+    pages = jobs.publish_ops_prompts(Lakehouse.for_queries(spark), impact, question)
     return pages.drop("question", "prompt")
 
 
@@ -133,15 +134,9 @@ def anomaly_to_impact_workflow(
 ) -> DataFrame:
     """The whole chain from raw answers through queue and decisions to the impact table."""
     responses, anomalies = views.responses(spark, data_dir), views.anomalies(spark, data_dir)
-    impact = run_answers_to_impact(Lakehouse.scratch(spark), responses, anomalies, run_time)
+    impact = run_answers_to_impact(Lakehouse.for_queries(spark), responses, anomalies, run_time)
     return impact.select("response_id", *_FINDING, "review_status", "review_priority", *_IMPACT)
 
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.table(spark, data_dir, "review_queue")
-
-
-def _lake_with_queue(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    lake.queue.append(_queue(spark, data_dir))
-    return lake

@@ -9,7 +9,7 @@ from clickmere.lakehouse import Lakehouse
 from clickmere.operators import enrichment
 from clickmere.operators.cleansing import cleanse
 from clickmere.operators.impact import with_impact
-from clickmere.operators.knowledge import embedded_chunks, usable_embeddings
+from clickmere.operators.knowledge import EMBEDDING_DIMENSIONS, embedded_chunks, usable_embeddings
 from clickmere.operators.messages import parse_messages
 from clickmere.operators.scores import current_anomalies, current_scores
 from clickmere.schemas import INPUT_SCHEMAS
@@ -17,6 +17,8 @@ from clickmere.sources.inputs import read_input, spread
 
 # The default run time of the queries. It is fixed, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 4, 8, tzinfo=UTC)
+# The same for queries that first ingest the topic.
+INGEST_TIME = datetime(2025, 4, 11, tzinfo=UTC)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, data_dir, name)
 
 
+def lake_holding(spark: SparkSession, data_dir: str, *names: str) -> Lakehouse:
+    """The lakehouse of the queries, in which these tables start as copies of the input tables."""
+    lake = Lakehouse.for_queries(spark)
+    for name in names:
+        if not lake.tables()[name].exists():
+            lake.tables()[name].append(table(spark, data_dir, name))
+    return lake
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, spread over the cores for parsing."""
     return spread(table(spark, data_dir, "topic_messages"))
@@ -58,15 +69,19 @@ def chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "knowledge_chunks"))
 
 
-def embedded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The knowledge chunks that have a usable embedding, with it."""
+def embedded(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
+    """The knowledge chunks that have a usable embedding of this length, with it."""
     vectors = table(spark, data_dir, "embedding_responses")
-    return embedded_chunks(table(spark, data_dir, "knowledge_chunks"), vectors)
+    return embedded_chunks(table(spark, data_dir, "knowledge_chunks"), vectors, dimensions)
 
 
-def embedded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved questions that have a usable embedding."""
-    return usable_embeddings(table(spark, data_dir, "search_questions"))
+def embedded_questions(
+    spark: SparkSession, data_dir: str, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
+    """The saved questions that have a usable embedding of this length."""
+    return usable_embeddings(table(spark, data_dir, "search_questions"), dimensions)
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:

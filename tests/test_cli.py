@@ -62,6 +62,12 @@ def test_a_query_can_be_saved_and_an_unknown_one_is_refused(spark, data_dir, tmp
         cli.main(["query", "top", "--data", data_dir])
 
 
+def test_queries_extend_the_logs_of_a_kept_lakehouse(data, lake):
+    for _ in range(2):
+        cli.main(["query", "silver_cleanse", "--data", data, "--keep", lake.root])
+    assert lake.benchmark_log.read().count() == 2
+
+
 def test_the_commands_feed_each_other(lake, tmp_path, data, run):
     documents = tmp_path / "kb"
     (documents / "playbooks").mkdir(parents=True)
@@ -89,17 +95,25 @@ def test_the_commands_feed_each_other(lake, tmp_path, data, run):
     assert set(tuples(flagged, "event_id")) < set(tuples(lake.quality.read(), "event_id"))
     assert "all calm" in run("ask", "Anything urgent?", model=FakeModel("all calm"))
 
-    assert "append" in run("history", "cluster_logs")
-    assert "hourly_ingest" in run("show", "cluster_logs", "--version", "1")
+    assert "knowledge_chunks/write=1\n" in run("unused")
+    assert "update_queue" in run("show", "cluster_logs", "--newest-by", "start_time")
+    assert "zebra" in run("sql", "SELECT chunk_text FROM knowledge_chunks WHERE chunk_id = 'new_0'")
+
+    (documents / "playbooks" / "new.md").write_text("")
+    (documents / "playbooks" / "_draft.md").write_text("pelican crossing")
+    run("chunk", "--documents", str(documents))
+    crossings = lake.chunks.read().where("chunk_text LIKE '% crossing'")
+    assert tuples(crossings, "chunk_id") == [("_draft_0",)]
+    assert lake.embeddings.read().where("chunk_id = 'new_0'").isEmpty()
 
 
 def test_archived_messages_are_merged_sorted_out_and_replayed(lake, data, run):
     run("load", "--data", data)
     rebuild_silver(lake, lake.bronze.read(), NOW)
+    run("publish", "merged")
     run("merge-messages", "--data", data)
-    run("compact", "silver_events")
-    assert [write.mode for write in lake.silver.history()] == ["replace", "append", "replace"]
-    assert_same_rows(lake.silver.read(), run_sql(HOURLY_INGEST_WORKFLOW, data).drop(["is_late"]))
+    for silver in (lake.silver.read(), lake.spark.sql("SELECT * FROM merged.silver_events")):
+        assert_same_rows(silver, run_sql(HOURLY_INGEST_WORKFLOW, data).drop(["is_late"]))
 
     assert "reason" in run("quarantine", "--data", data)
     run("backfill-monitor", "--data", data, "--first-run", "2025-04-09T12:00", "--runs", "3")
@@ -130,7 +144,7 @@ def test_a_command_that_lacks_a_table_or_a_setting_says_which(data, lake, monkey
 
 def test_the_other_models_and_the_preview_run_from_the_command_line(lake, data, run):
     run("load", "--data", data)
-    rebuild_silver(lake, lake.bronze.read(), NOW)
+    assert "model_version" in run("topic-to-gold", "--data", data)
     run("stream", "preview", "--data", data)
     run("score-recent", "--run-time", NOW.isoformat())
     assert "anomaly_flag" in run("score-by-type")

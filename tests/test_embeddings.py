@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from clickmere.jobs import knowledge as jobs
 from clickmere.operators import semantic, similarity, vector_index
 from clickmere.operators.clustering import topic_clusters
+from clickmere.operators.knowledge import embedded_chunks
 from clickmere.plans import knowledge as plans
 from clickmere.plans import views
 from tests.comparison import assert_same_rows
@@ -77,7 +79,8 @@ def test_a_newer_unusable_embedding_does_not_hide_an_older_one(frame, lake):
         (4, "a_1", [1.0, None], NOW),
         (5, "unknown", [1.0, 1.0], NOW),
     ]
-    embedded = jobs.publish_embeddings(lake, chunks, frame("embedding_responses", calls * 2), 2)
+    embedded = embedded_chunks(chunks, frame("embedding_responses", calls * 2), 2)
+    embedded = jobs.publish_embeddings(lake, chunks, embedded)
     assert tuples(embedded, "chunk_id", "embedding") == [("a_0", [0.0, 0.0])]
     assert tuples(lake.unembedded_chunks.read(), "chunk_id") == [("a_1",), ("a_2",)]
 
@@ -96,13 +99,13 @@ def test_an_index_opened_fully_gives_the_exact_results(
 ):
     jobs.publish_vector_index(lake, frame(EMBEDDED, odd_chunks))
     questions = frame("search_questions", odd_questions)
-    index = jobs.stored_vector_index(lake)._replace(reach=len(odd_chunks))
+    index = jobs.stored_vector_index(lake)._replace(reach=90, open_cells=90)
     found = vector_index.search_index(questions, index, 4)
     assert_same_rows(found, frame(RESULTS, compare_all(odd_questions, odd_chunks, 4)))
 
 
-@pytest.mark.parametrize("subject_weight, most_reach", [(2, 400), (0, math.inf)])
-def test_an_index_searches_as_far_as_its_vectors_require(frame, subject_weight, most_reach):
+@pytest.mark.parametrize("subject_weight, most_compared", [(2, 400), (0, math.inf)])
+def test_an_index_searches_as_far_as_its_vectors_require(frame, subject_weight, most_compared):
     random = np.random.default_rng(5)
     subjects = random.normal(size=(20, 32)) * subject_weight
     vectors = subjects[random.integers(20, size=2_030)] + random.normal(size=(2_030, 32))
@@ -114,7 +117,43 @@ def test_an_index_searches_as_far_as_its_vectors_require(frame, subject_weight,
     found = vector_index.search_index(frame("search_questions", questions), index)
     exact = {(row[0], row[2]) for row in compare_all(questions, chunks, 10)}
     assert len(exact & set(tuples(found, "question_id", "chunk_id"))) >= 0.9 * len(exact)
-    assert index.reach <= most_reach
+    assert index.open_cells * len(chunks) / index.cells.count() <= most_compared
+
+
+def test_cells_keep_their_size_as_the_corpus_and_its_regions_grow(frame, monkeypatch):
+    monkeypatch.setattr(vector_index, "VECTORS_PER_TASK", 100)
+    vectors = np.random.default_rng(2).normal(size=(12_000, 4)).astype(np.float32).tolist()
+    chunks = frame(EMBEDDED, [(f"c{i}", "a.md", vector) for i, vector in enumerate(vectors)])
+    index = vector_index.build_index(chunks, vector_index.IndexSettings(cell_size=4))
+    assert 2_800 < index.cells.count() == index.members.select("cell").distinct().count() < 3_200
+    assert index.members.count() == 12_000 and index.open_cells < 100
+
+
+def test_a_second_search_reuses_the_index_of_a_kept_lakehouse(
+    spark, data_dir, tmp_path, configure, monkeypatch
+):
+    configure({"spark.clickmere.query.lakehouse": str(tmp_path)})
+    first = tuples(plans.approx_embedding_search(spark, data_dir))
+    monkeypatch.delattr(jobs, "build_index")
+    assert tuples(plans.approx_embedding_search(spark, data_dir)) == first
+
+
+def test_vectors_of_unequal_length_are_not_compared(frame, odd_chunks):
+    with pytest.raises(SparkRuntimeException, match="lengths 6 and 2"):
+        similarity.rank_by_vector(frame(EMBEDDED, odd_chunks), [1.0, 0.0]).collect()
+
+
+def test_the_named_searches_take_any_length_of_embedding(spark, frame, tmp_path):
+    tables = {
+        "knowledge_chunks": [chunk("a.md", index, "text") for index in range(2)],
+        "embedding_responses": [(1, "a_0", [1.0, 0.0], NOW), (2, "a_1", [0.0, 2.0], NOW)],
+        "search_questions": [(1, "up", [0.0, 1.0])],
+    }
+    for name, rows in tables.items():
+        frame(name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = plans.embedding_search(spark, str(tmp_path), dimensions=2)
+    ranking = tuples(found, "rank_no", "chunk_id", "cosine_similarity")
+    assert ranking == [(1, "a_1", 1.0), (2, "a_0", 0.0)]
 
 
 def test_a_chunk_that_both_methods_find_leads_the_fused_ranking(frame):

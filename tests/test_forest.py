@@ -5,15 +5,17 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmere.errors import NoTrainingData, UnknownModel
 from clickmere.jobs import scoring
+from clickmere.lakehouse import Lakehouse
 from clickmere.operators import forest
 from clickmere.operators.forest import ForestScorer, ForestSettings, with_features
 from clickmere.operators.forest_reports import anomaly_causes
 from clickmere.plans import models, views
-from tests.odd_tables import forest_nodes
 from tests.rows import NOW, at, records, tuples
 
 SILVER = "event_id string, event_type string, timestamp timestamp, value double"
@@ -29,6 +31,11 @@ def featured(frame, rows):
     return with_features(frame(SILVER, rows))
 
 
+def fit_per_type(events):
+    size = F.count("*").over(Window.partitionBy("event_type"))
+    return forest.fit_forests(events, "event_type", size, SMALL)
+
+
 def trees_of(nodes):
     trees = defaultdict(dict)
     for node in nodes:
@@ -107,27 +114,31 @@ def test_each_event_type_has_its_own_unusual_tenth(spark, data_dir):
 
 def test_a_forest_depends_on_its_own_rows_only(frame):
     clicks = ordinary_events(1_000)
-    alone = forest.fit_forests(featured(frame, clicks), "event_type", SMALL)
+    alone = fit_per_type(featured(frame, clicks))
     mixed = featured(frame, ordinary_events(300, "view", 5.0) + clicks[::-1]).repartition(5)
-    together = forest.fit_forests(mixed, "event_type", SMALL)
+    together = fit_per_type(mixed)
     assert tuples(alone) == tuples(together.where("event_type = 'click'"))
 
 
-@pytest.mark.parametrize("max_nodes", [forest.MAX_BROADCAST_NODES, 0], ids=["grids", "joins"])
-def test_scores_equal_a_walk_down_the_trees_also_on_the_splits(frame, monkeypatch, max_nodes):
+@pytest.mark.parametrize("limit", [forest.NODES_PER_BLOCK, 150], ids=["one block", "many"])
+def test_scores_equal_a_walk_down_the_trees_also_on_the_splits(frame, monkeypatch, limit):
     extremes = [("low", "click", NOW, -1.7e308), ("high", "click", NOW, 1.7e308)]
-    nodes = forest.fit_forests(featured(frame, ordinary_events(28) + extremes), "event_type", SMALL)
+    nodes = fit_per_type(featured(frame, ordinary_events(28) + extremes))
     trees = trees_of(records(nodes))
     assert_whole_trees(trees, SMALL.trees, 30)
 
     splits = [node["split_value"] for node in trees[0].values() if node["feature"] == "value"]
     on_splits = [(f"split{i}", "click", NOW, value) for i, value in enumerate(splits)]
     rows = ordinary_events(60) + extremes + on_splits
-    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", max_nodes)
-    scored = records(ForestScorer(nodes, "event_type").score(featured(frame, rows)))
+    monkeypatch.setattr(forest, "NODES_PER_BLOCK", limit)
+    monkeypatch.setattr(forest, "CELLS_PER_BLOCK", limit)
+    scorer = ForestScorer(nodes, "event_type")
+    scored = records(scorer.score(featured(frame, rows)))
     assert len(scored) == len(rows)
     for event in scored:
         assert event["anomaly_score"] == pytest.approx(walked_score(trees, event), abs=1e-12)
+    with pytest.raises(SparkRuntimeException, match="no forest for the event_type view"):
+        scorer.score(featured(frame, ordinary_events(1, "view"))).collect()
 
 
 def test_single_and_identical_rows_score_zero(frame, lake):
@@ -175,8 +186,35 @@ def test_a_repeated_labelling_run_stores_its_rows_and_records_once(spark, frame,
         assert spark.read.json(lake.artifact_path(extreme.run_id, name)).count() == rows
 
 
-def test_an_anomaly_is_put_down_to_its_value_only_if_a_usual_value_clears_it(frame):
-    rows = ordinary_events(9, mean=20.0)
-    rows += [("large", "click", NOW, 500.0), ("far ahead", "click", at(days=9_000), 20.0)]
-    found = anomaly_causes(featured(frame, rows), frame("forest_nodes", forest_nodes()), 9)
-    assert tuples(found, "event_id", "cause") == [("far ahead", "timestamp"), ("large", "value")]
+def test_each_cause_of_an_anomaly_is_told_apart(frame):
+    def tree(index, feature, high, extreme):
+        """Paths are about 10.3 long up to ``high``, 4.3 up to ``extreme`` and 1 beyond."""
+        nodes = [(feature, extreme, 1, 2, 100), (feature, high, 3, 4, 99)]
+        nodes += [("leaf", 0.0, -1, -1, size) for size in (1, 94, 5)]
+        return [(9, index, number, *node, 100, -0.58) for number, node in enumerate(nodes)]
+
+    later, far_ahead = at(days=2), at(days=20)
+    registry = tree(0, "value", 100.0, 1_000.0)
+    registry += tree(1, "timestamp_unix", at(days=1).timestamp(), at(days=10).timestamp())
+    rows = ordinary_events(9, mean=20.0) + [
+        ("both", "purchase", far_ahead, 5_000.0),
+        ("either", "click", later, 500.0),
+        ("timestamp", "click", far_ahead, 20.0),
+        ("value", "purchase", NOW, 5_000.0),
+    ]
+    found = anomaly_causes(featured(frame, rows), frame("forest_nodes", registry), 9)
+    assert tuples(found, "event_id", "cause") == [(row[0], row[0]) for row in rows[9:]]
+
+
+def test_a_repeated_run_from_topic_to_gold_keeps_its_model(spark, data_dir, tmp_path, configure):
+    configure({"spark.clickmere.query.lakehouse": str(tmp_path)})
+    first, second = (models.topic_to_gold_workflow(spark, data_dir) for _ in range(2))
+    assert tuples(first) == tuples(second)
+
+    lake, events = Lakehouse(spark, tmp_path), records(second)
+    assert tuples(lake.forests.read().select("model_version").distinct())[-2:] == [(10,), (11,)]
+    assert len(events) == with_features(lake.silver.read()).count()
+    assert_flags_the_unusual_tenth(events, lambda event: event["anomaly_flag"] == -1)
+    trees = trees_of(records(lake.forests.read().where("model_version = 11")))
+    for event in events[:50]:
+        assert event["anomaly_score"] == pytest.approx(walked_score(trees, event), abs=1e-12)

@@ -140,9 +140,50 @@ def test_contexts_show_the_first_match_of_the_first_three_documents(frame):
     assert keywords.keyword_context(frame("knowledge_chunks", chunks), "click") == ""
 
 
+def test_contexts_can_prefer_the_documents_with_most_terms(frame):
+    texts = {"a": ["click"] * 3, "b": ["click"], "y": ["fraud", "High"], "z": ["high click fraud"]}
+    chunks = [chunk(f"{name}.md", *part) for name in texts for part in enumerate(texts[name])]
+    events = frame("scored_events", [prediction("high", value=60.0), prediction("low")])
+    knowledge = frame("knowledge_chunks", chunks)
+    found = keywords.event_contexts(events, knowledge, most_terms_first=True)
+    assert tuples(found, "event_id", "source_docs") == [
+        ("high", ["z.md", "y.md", "a.md"]),
+        ("low", ["a.md", "b.md", "z.md"]),
+    ]
+
+
+def test_a_refresh_leaves_no_outdated_text_in_either_search(spark, frame, tmp_path, configure):
+    names = ("same", "moved", "changed", "emptied")
+    files = {"playbooks/moved": "fraud", "incidents/changed": "click", "incidents/emptied": ""}
+    tables = {
+        "knowledge_chunks": [chunk(f"{name}.md", 0, "fraud") for name in names],
+        "embedding_responses": [(i, f"{name}_0", [1.0] * 64, NOW) for i, name in enumerate(names)],
+        "knowledge_files": [(f"{path}.md", text, NOW) for path, text in files.items()],
+    }
+    tables["knowledge_files"].append(("incidents/added.md", "high value", NOW))
+    for name, rows in tables.items():
+        frame(name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    configure({"spark.clickmere.query.lakehouse": str(tmp_path / "lake")})
+    texts = ["high value", "click", "fraud", "fraud"]
+    expected = hashed_vectors(texts, texts) @ hashed_vectors([plans.DEFAULT_SEARCH], texts)[0]
+    for _ in range(2):
+        found = tuples(plans.knowledge_refresh_workflow(spark, str(tmp_path)))
+        assert [row[2:-1] for row in found] == [
+            ("added_0", "incident", "high value", None, True),
+            ("changed_0", "incident", "click", None, True),
+            ("moved_0", "playbook", "fraud", 1, False),
+            ("same_0", "incident", "fraud", 0, False),
+        ]
+        assert [row[-1] for row in found] == pytest.approx(expected)
+
+
 def test_searches_give_the_same_results_when_nothing_is_small(spark, data_dir, monkeypatch):
     monkeypatch.setattr(keywords, "MAX_SCANNED_TERMS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tfidf, "COMMON_TERMS", 20)
+    monkeypatch.setattr(tfidf, "ASKED_TERMS_PER_BLOCK", 150)
+    monkeypatch.setattr(tfidf, "QUESTIONS_PER_BLOCK", 7)
     for query, statement in (
         (plans.keyword_chunk_filter, KEYWORD_CHUNK_FILTER),
         (plans.tfidf_batch_search, TFIDF_BATCH_SEARCH),
@@ -179,7 +220,7 @@ def test_the_hashed_queries_equal_a_computation_text_by_text(spark, data_dir):
 
 def test_words_in_every_chunk_weigh_nothing_and_find_nothing(frame):
     chunks = frame("knowledge_chunks", [chunk("a.md", 0, "the The"), chunk("a.md", 1, "the end")])
-    weights = tfidf.term_weights(chunks, "chunk_id", "chunk_text", tfidf.vocabulary(chunks))
+    weights = tfidf.term_weights(chunks, ["chunk_id"], "chunk_text", tfidf.vocabulary(chunks))
     assert tuples(weights) == [
         ("a_0", "the", 2, 2, 0.0),
         ("a_1", "end", 1, 1, 1.0),
