@@ -12,17 +12,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from clickmere.schemas import INPUT_SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
