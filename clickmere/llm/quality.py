@@ -2,7 +2,7 @@
 
 Prose in one language has a stable mix of character classes and of its commonest words. Menus,
 shouting, symbol noise and keyword lists do not. A document is kept if both of its histograms lie
-within a Jensen-Shannon distance of the reference of some language.
+within a Jensen-Shannon distance of the reference of its language.
 """
 
 import string
@@ -134,7 +134,8 @@ def judge_quality(
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words within any five-word window that occurs twice. ``base_failed`` marks texts of under ten
     words or with over a fifth of repeated words. The others are ``kept`` if within both limits of
-    ``nearest_lang``; the row's own language label plays no part.
+    ``nearest_lang``: the language whose common words the text uses most, or without any, whose
+    characters it resembles most. The row's own language label plays no part.
 
     A null text counts as empty and fails. A distance is null if the text is too short for it or
     there are no references, and then rejects nothing. Equally near languages go by their order in
@@ -175,16 +176,20 @@ def _judge(
     repeats = _repeated_words(words)
     bare = _bare(words.vocabulary)
 
-    least_used = np.full(len(texts), np.inf if references else 0.0)
+    best_likeness, used = np.full(len(texts), -np.inf), np.zeros(len(texts))
     nearest = np.full(len(texts), None)
     distances = np.full((2, len(texts)), np.nan)
     for reference in references:
         word_counts = _common_word_counts(words, bare, reference.common_words)
         by_class, class_used = limits[0].judge(classes, reference.class_shares)
         by_word, word_used = limits[1].judge(word_counts, reference.word_shares)
-        used = np.maximum(class_used, word_used)
-        nearer = used < least_used
-        least_used[nearer], nearest[nearer] = used[nearer], reference.lang
+        expected = words.counts[:, None] * reference.word_shares
+        shared = np.minimum(word_counts, expected)[:, :-1].sum(axis=1)
+        likeness = np.where(shared > 0, shared, -class_used)
+
+        nearer = likeness > best_likeness
+        best_likeness[nearer], nearest[nearer] = likeness[nearer], reference.lang
+        used[nearer] = np.maximum(class_used, word_used)[nearer]
         distances[:, nearer] = by_class[nearer], by_word[nearer]
 
     base_failed = _fails_base(words.counts, repeats)
@@ -195,7 +200,7 @@ def _judge(
         "n_dup_lines": _duplicate_lines(texts),
         "n_repeat_words": repeats,
         "base_failed": base_failed,
-        "kept": ~base_failed & (least_used <= 1),
+        "kept": ~base_failed & (used <= 1),
         "nearest_lang": pa.array(nearest, pa.string(), mask=np.isnan(distances).all(axis=0)),
         "char_distance": pa.array(distances[0], from_pandas=True),
         "word_distance": pa.array(distances[1], from_pandas=True),

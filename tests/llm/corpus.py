@@ -3,8 +3,6 @@
 import re
 from random import Random
 
-import duckdb
-
 from clickmere.llm.tables import SCHEMAS
 
 DOCS = SCHEMAS["documents"]
@@ -45,11 +43,3 @@ def clean_documents(per_language=20):
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def run_sql(statement, data_dir):
-    """The result of a DuckDB statement over the input tables in ``data_dir``."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(statement).to_arrow_table()

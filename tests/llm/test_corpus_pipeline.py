@@ -22,7 +22,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, frame, folder)
     clean = [*clean_documents(), (None, prose(5), None, None, None), document(6, prose(6, 9_000))]
     planted = {
         "quality_rules": [(1, None), (2, ""), (3, "ka ki " * 90), (4, prose(4, 300).upper())],
-        "language_id": [(10, mixed_prose(64))],
+        "language_id": [(10, mixed_prose(64), None)],
         "near_duplicates": [(2_000, clean[0][1]), (2_001, clean[3][1] + " Kaki."), clean[6][:2]],
         "decontamination": [(30, f"{prose(30)} {ITEM.replace('a', 'e', 3)}")],
     }

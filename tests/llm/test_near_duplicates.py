@@ -13,8 +13,8 @@ from clickmere.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from clickmere.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from clickmere.llm.queries import near_duplicate_documents
 from clickmere.llm.queries_sql import NEAR_DUPLICATE_DOCUMENTS
-from tests.comparison import assert_same_rows
-from tests.llm.corpus import TEXTS, prose, run_sql, words_of
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import TEXTS, prose, words_of
 from tests.rows import tuples
 
 

@@ -12,8 +12,8 @@ from clickmere.llm.quality import drop_low_quality, fit_references, jensen_shann
 from clickmere.llm.queries import document_quality
 from clickmere.llm.queries_sql import BASE_QUALITY_MEASURES
 from clickmere.llm.tables import read_table
-from tests.comparison import assert_same_rows, final_plan
-from tests.llm.corpus import DOCS, TEXTS, clean_documents, document, prose, run_sql
+from tests.comparison import assert_same_rows, final_plan, run_sql
+from tests.llm.corpus import DOCS, TEXTS, clean_documents, document, prose
 from tests.rows import make_frame, tuples
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -54,7 +54,7 @@ def test_junk_goes_and_prose_stays_whatever_its_label(frame, references):
     words = prose(1, 300).split()
     cases = [
         (prose(1), "north"),
-        (prose(2, 12, "south"), ...),
+        (prose(2, 12, "south"), "south"),
         (prose(3, 50_000, "east"), "east"),
         (" ".join(f"{word.upper()}!!" for word in words), None),
         (" ".join(f"{word}###" for word in words), None),
@@ -65,7 +65,7 @@ def test_junk_goes_and_prose_stays_whatever_its_label(frame, references):
     verdicts = tuples(judge_quality(docs, references), "doc_id", "kept", "nearest_lang")
     for (_, kept, nearest), (_, lang) in zip(verdicts, cases, strict=True):
         assert kept == (lang is not None)
-        assert nearest == lang or lang in (None, ...)
+        assert lang in (None, nearest)
 
 
 def test_a_histogram_that_is_too_small_is_not_judged(frame, references):
