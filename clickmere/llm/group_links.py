@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmere.functions.numbers import uniform_hash
 from clickmere.operators.joins import lookup
 from clickmere.session import checkpoint
 
@@ -48,7 +49,7 @@ def link_within_groups(
         hosts = lookup(crowded, parties, ["group"])
         hosts = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
         links = links.union(_compare(visitors.unionByName(hosts), payloads, find_roots))
-    return links.select("doc_id", "root")
+    return _one_link_per_document(links)
 
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -70,11 +71,16 @@ def _lot(among: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(among)), F.col(among))
 
 
+def _seniority() -> Column:
+    """A random order that is the same in all groups, so that those which overlap share roots."""
+    return uniform_hash("doc_id")
+
+
 def _deal_into_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), _n_parts(block_weight).alias("n_blocks")
     )
-    is_anchor = (F.col("n_blocks") > 1) & (_lot("size") < ANCHORS)
+    is_anchor = (F.col("n_blocks") > 1) & (_seniority() * F.col("size") < ANCHORS)
     return (
         lookup(members, groups.where("size > 1"), ["group"])
         .withColumns({"block": _lot("n_blocks"), "is_anchor": is_anchor})
@@ -90,6 +96,13 @@ def _strays(crowded: DataFrame, links: DataFrame) -> DataFrame:
     return crowded.join(settled.distinct(), ["group", "doc_id"], "left_anti")
 
 
+def _one_link_per_document(links: DataFrame) -> DataFrame:
+    """Link a document to one of its roots and the others to that one, as many do alike."""
+    roots = links.groupBy("doc_id").agg(F.collect_set("root").alias("roots"))
+    ends = F.explode(F.array_append("roots", F.col("doc_id"))).alias("doc_id")
+    return roots.select(ends, F.array_min("roots").alias("root")).where("doc_id != root")
+
+
 def _compare(seats: DataFrame, payloads: DataFrame, find_roots: RootFinder) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
@@ -98,9 +111,9 @@ def _compare(seats: DataFrame, payloads: DataFrame, find_roots: RootFinder) -> D
 
     tile = F.xxhash64("group", "block", "party").alias("tile")
     return (
-        lookup(seats.select(tile, "group", "n_blocks", "is_anchor", "doc_id"), payloads, ["doc_id"])
+        lookup(seats.select(tile, "group", "n_blocks", "doc_id"), payloads, ["doc_id"])
         .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("is_anchor"), "doc_id")
+        .sortWithinPartitions("tile", _seniority())
         .mapInArrow(link, "group long, n_blocks long, doc_id long, root long")
         .where("doc_id != root")
     )
