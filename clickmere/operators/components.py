@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmere.operators.joins import lookup
-from clickmere.session import checkpoint
+from clickmere.operators.joins import checkpoint_compactly, lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     ).where("node != root")
     while True:
-        edges = checkpoint(edges.distinct().mapInPandas(_shorten_chains, edges.schema))
+        edges = checkpoint_compactly(edges.distinct().mapInPandas(_shorten_chains, edges.schema))
         if _is_settled(edges):
             return edges
         edges = _small_star(_large_star(edges))

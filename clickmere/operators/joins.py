@@ -23,6 +23,7 @@ from clickmere.session import checkpoint
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 BITMAP_WORDS = 2**18
+TASK_BYTES = 16 * 2**20
 
 _SLOT_BYTES = 8
 
@@ -46,6 +47,12 @@ def measure(df: DataFrame) -> Measured:
     return Measured(table, size.get["rows"], size.get["bytes"] or 0)
 
 
+def checkpoint_compactly(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that is read many times, and read it in no more tasks than it needs."""
+    table, _, size = measure(df)
+    return table.coalesce(max(size // TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of ``df`` if they are few and small enough to broadcast, otherwise ``None``.
 
