@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmere.functions.numbers import uniform_hash
-from clickmere.operators.joins import lookup
-from clickmere.session import checkpoint
+from clickmere.operators.joins import checkpoint_compactly, lookup
 
 ANCHORS = 16
 
@@ -34,15 +33,15 @@ def link_within_groups(
     ``members`` has ``group``, ``doc_id`` and a positive ``weight``; ``payloads`` has ``doc_id``
     and the ``payload`` to compare, which moves only for members of groups of two or more.
     """
-    placed = checkpoint(_deal_into_blocks(members, block_weight))
+    placed = checkpoint_compactly(_deal_into_blocks(members, block_weight))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     home = F.when(F.col("is_anchor"), every_block).otherwise(F.array("block"))
     own_tiles = placed.withColumn("block", F.explode(home)).withColumn("party", F.lit(0))
-    links = checkpoint(_compare(own_tiles, payloads, find_roots))
+    links = checkpoint_compactly(_compare(own_tiles, payloads, find_roots))
 
     crowded = placed.where("n_blocks > 1")
     if not crowded.isEmpty():
-        strays = checkpoint(_strays(crowded, links.where("n_blocks > 1")))
+        strays = checkpoint_compactly(_strays(crowded, links.where("n_blocks > 1")))
         parties = strays.groupBy("group").agg(_n_parts(block_weight).alias("n_parties"))
         visitors = lookup(strays, parties, ["group"]).withColumn("block", F.explode(every_block))
         visitors = visitors.withColumn("party", _lot("n_parties"))

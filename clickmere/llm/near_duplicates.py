@@ -22,8 +22,7 @@ from clickmere.llm.batches import binary_array, flat_bytes, runs, text_or_empty,
 from clickmere.llm.group_links import join_trees, link_within_groups
 from clickmere.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from clickmere.operators.components import connected_components
-from clickmere.operators.joins import lookup, lookup_sparse
-from clickmere.session import checkpoint
+from clickmere.operators.joins import checkpoint_compactly, lookup, lookup_sparse
 
 # A candidate is dismissed only if its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5
@@ -53,11 +52,11 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text"))
     sketch = partial(_sketch, shingle_words=shingle_words, hasher=hasher)
-    sketches = checkpoint(with_text_columns(texts, sketch, SKETCH_COLUMNS).drop("text"))
+    sketches = checkpoint_compactly(with_text_columns(texts, sketch, SKETCH_COLUMNS).drop("text"))
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = F.min(F.struct("doc_id", "bands", "signature")).alias("first")
-    sets = checkpoint(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+    sets = checkpoint_compactly(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     copies = lookup(linkable, sets.select("digest", F.col("doc_id").alias("root")), ["digest"])
 
     clusters = _candidate_clusters(sets, min_percent, hasher, block_size)
@@ -76,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Of several rows with the kept id, that with the first text stays. Rows without an id all stay.
     """
     ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    affected = ids.where("NOT kept OR count > 1").select("doc_id", "kept")
+    affected = checkpoint_compactly(ids.where("NOT kept OR count > 1").select("doc_id", "kept"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
 
     repeated = lookup_sparse(rows, affected.where("kept"), ["doc_id"], "left_semi")
@@ -117,7 +116,7 @@ def _candidate_clusters(
 def _confirmed_links(
     clusters: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, block_size: int
 ) -> DataFrame:
-    members = checkpoint(lookup_sparse(texts, clusters, ["doc_id"]).distinct())
+    members = checkpoint_compactly(lookup_sparse(texts, clusters, ["doc_id"]).distinct())
     weight = F.greatest(F.octet_length("text"), F.lit(TEXT_UNIT_BYTES)).alias("weight")
     return link_within_groups(
         members.select("group", "doc_id", weight),
