@@ -36,8 +36,10 @@ FURNITURE_HINTS = frozenset(
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-# The core of a page is its innermost container that has this share of the plain words.
-CORE_SHARE = 0.6
+# The core of a page is its smallest container with this share of the plain words, or with the
+# title, some text below it and the smaller share.
+CORE_SHARE, TITLED_CORE_SHARE = 0.6, 0.15
+TITLED_CORE_WORDS = 40
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -123,9 +125,7 @@ class _Page:
             element.in_furniture = element.parent.in_furniture or is_furniture
 
         self._count_words()
-        enough = CORE_SHARE * self.elements[0].words
-        containers = (e for e in reversed(self.elements) if e.tag not in TEXT_PARTS)
-        next(container for container in containers if container.words >= enough).in_core = True
+        self._core().in_core = True
         for element in self.elements[1:]:
             element.in_core |= element.parent.in_core
 
@@ -143,6 +143,16 @@ class _Page:
             for element, text, words, linked in self.blocks
         ]
 
+    def _core(self) -> _Element:
+        total = self.elements[0].words
+
+        def is_enough(element: _Element) -> bool:
+            is_titled = element.has_title and element.words >= TITLED_CORE_WORDS
+            return element.words >= total * (TITLED_CORE_SHARE if is_titled else CORE_SHARE)
+
+        containers = (e for e in reversed(self.elements) if e.tag not in TEXT_PARTS)
+        return min(filter(is_enough, containers), key=lambda container: container.words)
+
     def _end_block(self) -> None:
         if words := "".join(self.parts).split():
             linked = min(self.link_words, len(words))

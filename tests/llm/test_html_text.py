@@ -36,6 +36,7 @@ LAYOUTS = [
     f"<div class=x1><p>We use cookies here.</p></div><div class=x2>{BODY}</div><p>{NOISE[:90]}</p>",
     f"<nav>{MENU}</nav>{BODY}<form><p>{NOISE}</p><input name=q><button>Send</button></form>",
     f"<div class=a><p>{NOISE}</p></div><article>{BODY}</article><div class=b><p>{NOISE}</p></div>",
+    f"<div>{MENU}<div>{BODY}</div><div>{f'<div><b>Ann</b><p>{NOISE}</p></div>' * 9}</div></div>",
     BODY,
 ]
 
