@@ -36,7 +36,7 @@ def publish_view(
     session.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
     session.catalog.setCurrentDatabase(quoted(database))
 
-    earlier = session.sql(f"SHOW TABLES LIKE {_literal(f'{name}__files_*')}").collect()
+    earlier = session.catalog.listTables(pattern=f"{name}__files_*")
     files = quoted(f"{name}__files_{uuid4().hex}")
     session.sql(
         f"""CREATE EXTERNAL TABLE {files} ({schema.toNullable().toDDL()}) USING parquet
@@ -46,7 +46,8 @@ def publish_view(
     verb = "ALTER" if session.catalog.tableExists(quoted(name)) else "CREATE"
     session.sql(f"{verb} VIEW {quoted(name)} AS {' UNION ALL '.join(parts)}")
     for table in earlier:
-        session.sql(f"DROP TABLE {quoted(table.tableName)}")
+        if table.tableType == "EXTERNAL":
+            session.sql(f"DROP TABLE {quoted(table.name)}")
 
 
 def _literal(text: str) -> str:

@@ -235,8 +235,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per ``keys``, to which ``combine`` reduces any rows.
 
-    Rows are bucketed by the hash of their keys, into as many buckets as the session had shuffle
-    partitions when the table was last replaced. ``combine`` thus leaves them in bucket order.
+    Rows are bucketed by the hash of their keys. Replacing the table makes up to one bucket per
+    core, in a number that lets each shuffle partition of ``combine`` fall into a single bucket.
     """
 
     _own_folders = [StructField("key_bucket", IntegerType())]
@@ -269,7 +269,9 @@ class KeyedTable(Table):
             self._write(before, self._combine(merged), schema, starts, batch)
 
     def _fresh_buckets(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(count for count in range(1, cores + 1) if partitions % count == 0)
 
     def _bucket(self, pointer: Pointer) -> Column:
         return F.pmod(F.hash(*self._keys), F.lit(len(pointer.starts)))
