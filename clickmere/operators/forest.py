@@ -211,9 +211,9 @@ def _sample_candidates(events: DataFrame, key: str, settings: ForestSettings) ->
     pool_size = F.least(F.col("count"), F.lit(max(dealt, settings.trees * settings.max_samples)))
     return (
         events.withColumn("ticket", uniform_hash(F.lit(settings.seed), "event_id"))
-        .where(F.col("ticket") < pool_size / F.col("count"))
+        .where(F.col("ticket") < F.try_divide(pool_size, "count"))
         .withColumn("tree_index", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
         .withColumn("draw", uniform_hash("ticket", "tree_index"))
-        .where(F.col("draw") < dealt / pool_size)
+        .where(F.col("draw") < F.try_divide(F.lit(dealt), pool_size))
         .select(key, "tree_index", "draw", *FEATURES)
     )

@@ -60,7 +60,7 @@ def test_query_matches_its_statement(result_of, folders, query, tables):
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("query", OTHER_QUERIES)
 def test_query_without_a_statement_has_rows_if_its_input_does(result_of, query, tables):
-    if (query, tables) == (models.forest_train_register, "empty"):
+    if tables == "empty" and query in (models.forest_train_register, models.topic_to_gold_workflow):
         with pytest.raises(NoTrainingData):
             result_of(query=query, tables=tables)
     else:
