@@ -84,7 +84,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def drop_unclear_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that are mostly in one learned language, with their own columns unchanged."""
+    """The rows that are mostly in one learned language, with their own columns unchanged.
+
+    A model that has learned nothing has no grounds to reject anything, and keeps all rows.
+    """
+    if not model.languages:
+        return docs
     rows = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return rows.where(clear).select("row.*")

@@ -78,9 +78,10 @@ def test_training_ignores_partitioning_and_keeps_a_rare_language(frame):
     assert np.array_equal(first.network.filters, second.network.filters)
 
 
-def test_without_labels_everything_is_undetermined(frame):
+def test_without_labels_everything_is_undetermined_and_nothing_is_dropped(frame):
     unlearned = fit_language_model(frame(DOCS, []))
     assert predictions(frame, unlearned, [prose(1)]) == [("und", 0.0)]
+    assert drop_unclear_languages(frame(TEXTS, [(1, prose(1))]), unlearned).count() == 1
 
 
 def test_the_filter_drops_mixed_texts_and_keeps_columns(frame, model):
