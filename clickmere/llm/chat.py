@@ -11,9 +11,10 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmere.functions.compose import named_struct
 from clickmere.llm.batches import arrow_schema, small_batches, text_or_empty
 from clickmere.llm.chat_template import PLAIN_TEMPLATE, ChatTemplate
 
@@ -36,65 +37,98 @@ def format_turns(
     A null role or text is empty, and all rows without ``conv_id`` are one conversation. Other
     columns are ignored, and an empty table stays empty.
     """
-    conv_id, turn = F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long")
-    stretch = F.struct(conv_id, F.floor(turn / stretch_turns).alias("number")).alias("stretch")
-    rows = turns.select(stretch, turn.alias("turn"), text_or_empty("role"), text_or_empty("text"))
+    formatted = _run_machine(turns, template, stretch_turns)
+    return formatted.select("stretch.conv_id", "position", "role", "valid", "segments")
 
-    last = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
-    summaries = rows.groupBy("stretch").agg(F.count("*").alias("n"), last.alias("last"))
-    in_order = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
-    carried = summaries.select(
-        "stretch",
-        (F.sum("n").over(in_order) - F.col("n")).alias("turns_before"),
-        F.lag("last").over(in_order).alias("state_before"),
-    )
 
-    within = Window.partitionBy("stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    position = F.coalesce("turns_before", F.lit(0)) + F.row_number().over(within) - 1
-    state = F.coalesce(F.lag("role").over(within), "state_before")
-    return (
-        rows.join(carried.where("turns_before > 0"), "stretch", "left")
-        .withColumns({"position": position, "state": state})
-        .select(
-            "stretch.conv_id",
-            "position",
-            "role",
-            template.allows(F.col("position") == 0, F.col("state"), F.col("role")).alias("valid"),
-            template.segments(F.col("role"), F.col("text")).alias("segments"),
-        )
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE, stretch_turns: int = 1_024
+) -> DataFrame:
+    """The segments of ``format_turns`` as one ``text`` per conversation, with its ``loss_spans``.
+
+    Spans have a ``start`` and a ``stop`` in characters, and ``n_misplaced`` counts the turns that
+    are not valid. So that no row grows without bound, a conversation of several stretches
+    ``is_split`` into rows of at most ``stretch_turns`` turns, which go by ``position``.
+    """
+    turn = F.struct("position", "segments")
+    parts = _run_machine(turns, template, stretch_turns).groupBy("stretch", "part", "is_split")
+    parts = parts.agg(
+        F.min("position").alias("position"),
+        F.flatten(F.sort_array(F.collect_list(turn))["segments"]).alias("segments"),
+        F.count_if(~F.col("valid")).alias("n_misplaced"),
+    )
+    return parts.select(
+        *("stretch.conv_id", "position", "is_split", "n_misplaced"),
+        F.array_join("segments.text", "").alias("text"),
+        _loss_spans(F.col("segments")).alias("loss_spans"),
     )
 
 
 def audit_formatting(formatted: DataFrame, template: ChatTemplate = PLAIN_TEMPLATE) -> DataFrame:
-    """Parse the output of ``format_turns`` back, and give ``AUDIT_COLUMNS`` per conversation.
+    """Parse the output of ``format_conversations``, and give ``AUDIT_COLUMNS`` for each one.
 
     ``turns_sha256`` digests role, newline, text and newline of each parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss flags. Equal digests of the input
-    prove that formatting lost nothing. A digest is sequential by nature, so a conversation passes
-    through one task, but as a sorted stream that is never held in memory.
+    and ``loss_sha256`` cover the unescaped text in the loss spans. Equal digests of the input
+    prove that formatting lost nothing. A digest is sequential by nature, so the rows of a split
+    conversation meet in one task, but as a sorted stream that is never held in memory.
     """
     schema = arrow_schema(AUDIT_COLUMNS)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = (turn for batch in small_batches(batches) for turn in batch.to_pylist())
+        parts = (part for batch in small_batches(batches) for part in batch.to_pylist())
         audits = (
             {"conv_id": conv_id, **_audit(rows, template)}
-            for conv_id, rows in groupby(turns, itemgetter("conv_id"))
+            for conv_id, rows in groupby(parts, itemgetter("conv_id"))
         )
         for rows in batched(audits, AUDITS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    return (
-        formatted.selectExpr(
-            *("conv_id", "position", "valid"),
-            "array_join(segments.text, '') AS text",
-            "array_join(filter(segments, segment -> segment.loss).text, '') AS learned",
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(audit, AUDIT_COLUMNS)
+    split = formatted.where("is_split").repartition("conv_id")
+    in_order = split.sortWithinPartitions("conv_id", "position")
+    return formatted.where("NOT is_split").union(in_order).mapInArrow(audit, AUDIT_COLUMNS)
+
+
+def _run_machine(turns: DataFrame, template: ChatTemplate, stretch_turns: int) -> DataFrame:
+    conv_id, turn = F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long")
+    stretch = F.struct(conv_id, F.floor(turn / stretch_turns).alias("number")).alias("stretch")
+    rows = turns.select(stretch, turn.alias("turn"), text_or_empty("role"), text_or_empty("text"))
+
+    last = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
+    summaries = rows.groupBy("stretch").agg(F.count("*").alias("n"), last.alias("last"))
+    whole = Window.partitionBy("stretch.conv_id")
+    in_order = whole.orderBy(F.asc_nulls_last("stretch.number"))
+    carried = summaries.select(
+        "stretch",
+        (F.sum("n").over(in_order) - F.col("n")).alias("turns_before"),
+        F.lag("last").over(in_order).alias("state_before"),
+        (F.sum("n").over(whole) > F.least("n", F.lit(stretch_turns))).alias("is_split"),
     )
 
+    within = Window.partitionBy("stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    place = F.row_number().over(within) - 1
+    placed = rows.join(carried.where("is_split"), "stretch", "left").withColumns(
+        {
+            "position": F.coalesce("turns_before", F.lit(0)) + place,
+            "part": F.floor(place / stretch_turns),
+            "state": F.coalesce(F.lag("role").over(within), "state_before"),
+            "is_split": F.col("is_split").isNotNull(),
+        }
+    )
+    valid = template.allows(F.col("position") == 0, F.col("state"), F.col("role"))
+    segments = template.segments(F.col("role"), F.col("text"))
+    return placed.withColumns({"valid": valid, "segments": segments})
+
+
+def _loss_spans(segments: Column) -> Column:
+    def add(so_far: Column, segment: Column) -> Column:
+        stop = so_far["stop"] + F.length(segment["text"])
+        more = F.array_append(so_far["spans"], named_struct(start=so_far["stop"], stop=stop))
+        spans = F.when(segment["loss"], more).otherwise(so_far["spans"])
+        return named_struct(stop=stop, spans=spans)
+
+    none = F.array().cast("array<struct<start: int, stop: int>>")
+    return F.aggregate(segments, named_struct(stop=F.lit(0), spans=none), add)["spans"]
+
 
 def _audit(rows: Iterator[dict], template: ChatTemplate) -> dict:
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_misplaced"], 0)
@@ -103,9 +137,10 @@ def _audit(rows: Iterator[dict], template: ChatTemplate) -> dict:
         for role, text in template.parse(row["text"]):
             of_turns.update(f"{role}\n{text}\n".encode())
             counts["n_turns"] += 1
-        learned = template.unescape(row["learned"])
-        of_loss.update(learned.encode())
-        counts["loss_chars"] += len(learned)
+        for span in row["loss_spans"]:
+            learned = template.unescape(row["text"][span["start"] : span["stop"]])
+            of_loss.update(learned.encode())
+            counts["loss_chars"] += len(learned)
         counts["formatted_chars"] += len(row["text"])
-        counts["n_misplaced"] += not row["valid"]
+        counts["n_misplaced"] += row["n_misplaced"]
     return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clickmere.llm.chat import audit_formatting, format_turns
+from clickmere.llm.chat import audit_formatting, format_conversations, format_turns
 from clickmere.llm.chat_template import PLAIN_TEMPLATE, ChatTemplate, Role
 from clickmere.llm.tables import SCHEMAS
 from tests.rows import tuples
@@ -72,23 +72,35 @@ def test_the_state_carries_over_between_stretches(frame, many_partitions, stretc
 def test_a_very_long_conversation_spreads_over_tasks_and_is_audited_whole(spark, many_partitions):
     role = "if(id % 2 = 0, 'user', 'assistant') AS role"
     turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", role, "string(id) AS text")
-    formatted = format_turns(turns)
+    formatted = format_conversations(turns)
+    assert formatted.count() == 30
     assert formatted.groupBy(F.spark_partition_id()).agg(F.max("position")).count() > 4
     learned = "".join(map(str, range(1, 30_000, 2)))
     audit = tuples(audit_formatting(formatted), "n_turns", "loss_sha256", "n_misplaced")
     assert audit == [(30_000, digest(learned), 0)]
 
 
+def test_conversations_are_texts_with_spans_and_are_split_even_among_equal_turns(frame):
+    rows = [(1, 0, "user", "😀"), (1, 1, "assistant", "ab"), *[(2, 0, "assistant", "c")] * 3]
+    found = format_conversations(frame(TURNS, rows), BRACKETS, stretch_turns=2)
+    spans = found.selectExpr("* EXCEPT (loss_spans)", "loss_spans.start", "loss_spans.stop")
+    assert tuples(spans) == [
+        (1, 0, False, 0, "<|user|>😀<|end|><|bot|>ab<|end|>", [23, 25], [25, 32]),
+        (2, 0, True, 2, "<|bot|>c<|end|>" * 2, [7, 8, 22, 23], [8, 15, 23, 30]),
+        (2, 2, True, 1, "<|bot|>c<|end|>", [7, 8], [8, 15]),
+    ]
+
+
 def test_the_audit_digests_what_went_in(frame):
     rows = [(1, 0, "user", None), *[(1, 1, "assistant", "😀###\\")] * 2, (None, None, None, None)]
     turns = frame(TURNS, rows).withColumns({"position": F.lit(9), "stretch": F.lit("mine")})
     whole, learned = "user\n\n" + "assistant\n😀###\\\n" * 2, "😀###\\" * 2
     written = "### User: </turn>\n" + "### Assistant: 😀#\\##\\\\</turn>\n" * 2
-    assert tuples(audit_formatting(format_turns(turns))) == [
+    assert tuples(audit_formatting(format_conversations(turns))) == [
         (None, 1, digest("\n\n"), 0, digest(""), len("### Role: </turn></turn>\n"), 1),
         (1, 3, digest(whole), 10, digest(learned), len(written), 1),
     ]
-    assert audit_formatting(format_turns(turns.limit(0))).isEmpty()
+    assert audit_formatting(format_conversations(turns.limit(0))).isEmpty()
 
 
 @pytest.mark.parametrize(
