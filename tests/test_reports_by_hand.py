@@ -59,6 +59,8 @@ def test_every_bronze_row_counts_under_the_first_rule_that_it_breaks(run):
     rows += [("a", "view", NOW, None), ("a", "view", NOW, "1"), ("a", "click", NOW, "2")]
     rows += [("a", "view", at(days=1), "x"), ("b", "view", NOW, "inf"), ("c", "view", NOW, "3")]
     assert tuples(run(events.layer_row_counts, bronze_events=rows)) == [(9, 1, 1, 1, 1, 1, 1, 3)]
+    audit = tuples(run(events.feature_null_audit, bronze_events=rows))
+    assert audit == [("bronze", 9, 5, 2, 3), ("silver", 3, 1, 0, 1)]
 
 
 def test_senders_are_charged_only_with_their_own_repeats(run):
@@ -172,6 +174,33 @@ def test_reports_on_answers_and_their_verdicts(run):
     assert {query: tuples(run(query, **tables)) for query in expected} == expected
 
 
+def test_prompts_show_the_event_and_the_answer_in_a_fixed_form(run):
+    tables = {
+        "scored_events": [prediction("e", -0.0000005, time=at(seconds=1.25), value=7.0)],
+        "insight_responses": [response(1, answer())],
+    }
+    assert run(enrichment.insight_prompts, **tables).first().event_block == (
+        "event_id: e\nevent_type: click\ntimestamp: 2025-04-08 00:00:01.250000\n"
+        "value: 7.000000\nanomaly_score: -0.000001\nanomaly_flag: -1"
+    )
+    block = run(enrichment.judge_prompts, **tables).first().answer_block
+    assert block.startswith("Event summary:\nsummary\n\nRisk explanation:\nwhy\n\n")
+    assert block.endswith(f"Retrieved RAG context:\nNone\n\nRaw model response:\n{answer()}")
+
+
+def test_an_anomaly_is_traced_through_all_tables_without_counting_copies(run):
+    tables = {
+        "scored_events": [prediction("e", 0.1), *[prediction("e", -0.5, 1)] * 2, prediction("new")],
+        "insight_responses": [response(1, None), response(2, None, task="insight")] * 2,
+        "judge_responses": [judgement(7, 1, None), judgement(8, 1, None), judgement(9, 2, None)],
+        "review_queue": [review("a"), review("b", review_status="dismissed")],
+    }
+    assert tuples(run(reviews.anomaly_audit_trail, **tables)) == [
+        ("e", "run-1", -0.5, 2, 1, 1, 2, 2, "dismissed"),
+        ("new", "run-0", -0.1, 1, 0, 0, 0, 0, None),
+    ]
+
+
 def test_urgent_reviews_come_first_and_waits_are_whole_seconds(run):
     decided = {"review_status": "approved", "review_created_ts": at(days=-1)}
     queue = [
