@@ -38,6 +38,8 @@ BLANKS, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 # The class of all other characters, by their Unicode category or its first letter.
 CATEGORIES = {"Ll": LOWER, "Lu": UPPER, "L": CASELESS, "M": CASELESS, "N": DIGIT, "P": PUNCTUATION}
 
+# A rarer word is not common in any case, which leaves at most 500 per language to rank.
+MIN_COMMON_SHARE = 0.002
 # Shares are tallied on this grid, which makes their median exact under any partitioning.
 SHARE_STEPS = 1_000
 TALLY_KEYS = ["lang", "word", "class", "step"]
@@ -99,9 +101,12 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[LanguageRefe
     tallies = checkpoint(tallies.groupBy(*TALLY_KEYS).agg(F.sum("n").alias("n")))
 
     words = tallies.where("word IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    commonest = words.withColumn("rank", rank).where(F.col("rank") <= common_words)
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = docs.sparkSession.createDataFrame(collect_at_most(totals, MAX_LANGUAGES, "languages"))
+    least = F.broadcast(totals.selectExpr("lang AS of", f"total * {MIN_COMMON_SHARE} AS least"))
+    frequent = words.join(least, F.expr("lang <=> of AND n >= least"), "left_semi")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    commonest = frequent.withColumn("rank", rank).where(F.col("rank") <= common_words)
 
     of_class = Window.partitionBy("lang", "class")
     past_half = 2 * F.sum("n").over(of_class.orderBy("step")) >= F.sum("n").over(of_class)
@@ -118,8 +123,7 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[LanguageRefe
         .groupBy("lang")
         .agg(listed("median", "class"), listed("word", "rank"), listed("n", "rank"), F.max("total"))
     )
-    rows = collect_at_most(languages, MAX_LANGUAGES, "languages").sort_by("lang").to_pylist()
-    return [_reference(*row.values()) for row in rows]
+    return [_reference(*row.values()) for row in languages.toArrow().sort_by("lang").to_pylist()]
 
 
 def judge_quality(
