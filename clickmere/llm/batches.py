@@ -43,7 +43,9 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], ddl:
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold at most ``SLICE_BYTES`` beyond their first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return runs(ends // SLICE_BYTES)
+    yield from runs(ends // SLICE_BYTES)
+    # A worker outlives its task, and would otherwise hold its peak through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from clickmere.llm.batches import (
     code_points,
     flat_bytes,
-    slices,
+    small_batches,
     starts_run,
     text_or_empty,
     with_text_columns,
@@ -43,6 +44,7 @@ MIN_COMMON_SHARE = 0.002
 # Shares are tallied on this grid, which makes their median exact under any partitioning.
 SHARE_STEPS = 1_000
 TALLY_KEYS = ["lang", "word", "class", "step"]
+SLICES_PER_TALLY = 3
 
 VERDICT_COLUMNS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -213,8 +215,8 @@ def _judge(
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count per language the uses of each word, and the documents at each share of each class."""
-    for batch in batches:
-        parts = [part for rows in slices(batch["text"]) for part in _tally_slice(batch[rows])]
+    for some in batched(small_batches(batches), SLICES_PER_TALLY):
+        parts = [part for batch in some for part in _tally_slice(batch)]
         merged = pa.concat_tables(parts, promote_options="default")
         summed = merged.group_by(TALLY_KEYS, use_threads=False).aggregate([("n", "sum")])
         yield from summed.rename_columns([*TALLY_KEYS, "n"]).to_batches()
