@@ -85,9 +85,9 @@ def test_only_strictly_better_changes_are_merged_and_a_replay_writes_nothing(fra
         ("d", "view", 4.0),
     ]
 
-    version = lake.silver.version()
+    files = set(lake.silver.read().inputFiles())
     assert jobs.merge_into_silver(lake, frame("bronze_events", raw)).isEmpty()
-    assert lake.silver.version() == version
+    assert set(lake.silver.read().inputFiles()) == files
 
 
 def test_the_monitor_logs_each_run_once_and_lists_the_newest_first(frame, lake):
