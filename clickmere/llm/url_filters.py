@@ -5,6 +5,8 @@ through equi-joins: listed ones on the suffixes of the host, mined ones on their
 """
 
 import string
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,8 +62,11 @@ def mine_block_rules(
     FP-growth finds the ``tokens`` shared by ``min_support`` of the blocked addresses, and by at
     least ``min_count``. A set is a rule if ``min_confidence`` of all labelled addresses with it
     are blocked and no subset is a rule. Its ``support`` (a count) and ``confidence`` are exact.
-    As ``n`` tokens have ``2**n`` subsets, an address proposes sets only from its ``max_tokens``
-    most telling ones. ``key`` is the rule's rarest token, under which it is indexed.
+    ``key`` is the rule's rarest token, under which it is indexed.
+
+    FP-growth would list all ``2**n`` subsets of ``n`` tokens that go together. So the sets of an
+    address with over ``max_tokens`` frequent tokens are grown one token at a time instead, for as
+    long as they can still become a rule. Every rule is found, whatever ``max_tokens`` is.
 
     Repeated rows count once, conflicting labels once each, and rows with a null not at all.
     Without blocked addresses there are no rules.
@@ -69,21 +74,31 @@ def mine_block_rules(
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = checkpoint(examples.withColumn("held", url_tokens(F.col("url"))))
     needed = max(min_count, min_support * examples.where("blocked").count())
-
-    uses = examples.select("url", "blocked", F.explode("held").alias("token"))
-    frequent = uses.groupBy("token").agg(*_rule_measures()).where(F.col("support") >= needed)
-    frequent = checkpoint(frequent)
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    baskets = lookup(uses.where("blocked"), frequent, ["token"]).groupBy("url")
-    baskets = checkpoint(baskets.agg(F.slice(ranked["token"], 1, max_tokens).alias("items")))
-
-    sets = _frequent_sets(baskets, needed).withColumn("token", F.explode("tokens"))
-    rarest = F.min(F.struct(F.col("support") / F.col("confidence"), "token"))["token"]
-    candidates = lookup(sets, frequent, ["token"]).groupBy("tokens").agg(rarest.alias("key"))
-    measured = _matches(examples, candidates).groupBy("key", "tokens").agg(*_rule_measures())
-    rules = checkpoint(
-        measured.where((F.col("confidence") >= min_confidence) & (F.col("support") >= needed))
-    )
+    is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
+
+    uses = examples.select("url", "blocked", F.explode("held").alias("key"))
+    singles = uses.groupBy("key", F.array("key").alias("tokens")).agg(*_set_measures())
+    singles = checkpoint(singles.where(is_frequent))
+
+    def measure(sets: DataFrame) -> DataFrame:
+        members = sets.select("tokens", F.explode("tokens").alias("key"))
+        rarest = F.min(F.struct("holders", "key"))["key"].alias("key")
+        keyed = lookup(members, singles.drop("tokens"), ["key"]).groupBy("tokens").agg(rarest)
+        measured = _matches(examples, keyed).groupBy("key", "tokens").agg(*_set_measures())
+        return measured.where(is_frequent)
+
+    # A token that is a rule on its own is part of no other smallest rule.
+    undecided = singles.where(~is_confident)
+    baskets = lookup(uses.where("blocked"), undecided, ["key"], "left_semi").groupBy("url")
+    baskets = checkpoint(baskets.agg(F.sort_array(F.collect_list("key")).alias("held")).drop("url"))
+    is_long = F.size("held") > max_tokens
+    proposals = [
+        singles,
+        measure(_frequent_sets(baskets.where(~is_long), needed).where("size(tokens) > 1")),
+        *_grown_sets(baskets.where(is_long), undecided, measure, is_confident),
+    ]
+    rules = reduce(DataFrame.unionByName, proposals).where(is_confident)
+    rules = checkpoint(rules.drop("holders").distinct())
 
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where("held != tokens")
     return rules.join(implied.select(F.col("held").alias("tokens")), "tokens", "left_anti")
@@ -125,17 +140,49 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFr
     )
 
 
-def _rule_measures() -> tuple[Column, Column]:
-    blocked = F.count_if("blocked")
-    return blocked.alias("support"), (blocked / F.count("*")).alias("confidence")
+def _set_measures() -> tuple[Column, Column, Column]:
+    blocked, holders = F.count_if("blocked"), F.count("*")
+    confidence = blocked / holders
+    return blocked.alias("support"), confidence.alias("confidence"), holders.alias("holders")
 
 
 def _frequent_sets(baskets: DataFrame, needed: float) -> DataFrame:
-    n_baskets = baskets.count()
-    if n_baskets:
+    sets, n_baskets = baskets.select(F.col("held").alias("items")), baskets.count()
+    if n_baskets >= max(needed, 1):
         # Half a basket less keeps rounding from raising the count that Spark derives.
-        baskets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
-    return baskets.select(F.sort_array("items").alias("tokens"))
+        sets = FPGrowth(minSupport=max(needed - 0.5, 0) / n_baskets).fit(sets).freqItemsets
+    else:
+        sets = sets.limit(0)
+    return sets.select(F.sort_array("items").alias("tokens"))
+
+
+def _grown_sets(
+    baskets: DataFrame,
+    seeds: DataFrame,
+    measure: Callable[[DataFrame], DataFrame],
+    is_confident: Column,
+) -> Iterator[DataFrame]:
+    """Size by size, the frequent sets in ``baskets`` that can be, or be part of, a smallest rule.
+
+    No subset of such a set is confident, and each of its tokens narrows the addresses that hold
+    it: a token that does not could be left out of any rule (Bastide et al., 2000).
+    """
+    if baskets.isEmpty():
+        return
+    baskets = checkpoint(baskets.distinct())
+    while not seeds.isEmpty():
+        added = F.explode(F.array_except("held", "tokens")).alias("added")
+        steps = _matches(baskets, seeds).select("tokens", "holders", added).distinct()
+        larger = (
+            steps.groupBy(F.sort_array(F.array_append("tokens", F.col("added"))).alias("tokens"))
+            .agg(F.count("*").alias("n_subsets"), F.min("holders").alias("fewest"))
+            .where("n_subsets = size(tokens)")
+        )
+        larger = checkpoint(larger)
+        narrower = measure(larger).join(larger, "tokens").where("holders < fewest")
+        narrower = checkpoint(narrower.select(*seeds.columns))
+        yield narrower
+        seeds = narrower.where(~is_confident)
 
 
 def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:

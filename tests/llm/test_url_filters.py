@@ -61,7 +61,8 @@ def test_only_the_telling_combination_becomes_a_rule(mined):
     assert tuples(mined, "tokens", "support", "confidence") == [rule]
 
 
-def test_mined_rules_equal_the_smallest_confident_sets(frame, many_partitions):
+@pytest.mark.parametrize("max_tokens", [10, 4, 1])
+def test_mined_rules_equal_the_smallest_confident_sets(frame, many_partitions, max_tokens):
     chance, examples = Random(4), []
     for _ in range(400):
         words = set(chance.sample("abcdefg", chance.randint(1, 5)))
@@ -76,7 +77,8 @@ def test_mined_rules_equal_the_smallest_confident_sets(frame, many_partitions):
             expected.append((subset, sum(labels)))
 
     rows = [(f"x://{i}/{'-'.join(words)}", blocked) for i, (words, blocked) in enumerate(examples)]
-    rules = tuples(mine_block_rules(frame(LABELLED, rows), min_count=6), "tokens", "support")
+    mined = mine_block_rules(frame(LABELLED, rows), min_count=6, max_tokens=max_tokens)
+    rules = tuples(mined, "tokens", "support")
     assert rules == sorted(([f"path:{w}" for w in sorted(words)], n) for words, n in expected)
     assert len(rules) >= 2
 
@@ -84,7 +86,17 @@ def test_mined_rules_equal_the_smallest_confident_sets(frame, many_partitions):
 def test_addresses_with_many_tokens_in_common_do_not_explode(frame):
     path = "/".join(f"w{number}" for number in range(60))
     labelled = frame(LABELLED, [(f"x://1/{path}/{i}", True) for i in range(4)])
-    assert mine_block_rules(labelled, max_tokens=5).count() == 5
+    assert mine_block_rules(labelled, max_tokens=5).count() == 60
+
+
+def test_a_rule_is_found_behind_many_more_telling_tokens(frame):
+    path = "/".join(f"w{number}" for number in range(60))
+    labels = {f"{path}/free/chips": True, path: False}
+    labels |= {f"{page}/{word}": False for page in range(3) for word in ("free", "chips")}
+    rows = [(f"x://{i}/{url}", blocked) for url, blocked in labels.items() for i in range(4)]
+    rules = tuples(mine_block_rules(frame(LABELLED, rows)), "tokens")
+    pairs = [[f"path:{word}", f"path:w{n}"] for word in ("chips", "free") for n in range(60)]
+    assert rules == sorted((tokens,) for tokens in [["path:chips", "path:free"], *pairs])
 
 
 def test_without_labels_nothing_is_blocked(spark, frame):
