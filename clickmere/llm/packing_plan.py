@@ -3,7 +3,7 @@
 1. Lengths are rounded to a few hundred classes, and every pattern of a few classes that exactly
    fills a sequence is enumerated.
 2. Non-negative least squares fits how often to repeat each pattern to match the histogram.
-3. The counts are rounded, and each pattern is filled with real lengths while they last.
+3. The counts are rounded, and each pattern is filled exactly with real lengths while they last.
 4. The residual pieces are packed by best fit, longest first.
 
 Sequences with equal contents are handled as one lot, so the work and the size of the plan depend
@@ -119,18 +119,23 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
 
 
 def _pick_lengths(pattern: tuple[int, ...], stock: np.ndarray, class_of: np.ndarray) -> Counter:
-    """Real lengths for a pattern, or none if the stock lacks them.
+    """The best stocked real lengths that fill a sequence exactly, or none if there are none.
 
-    The last place also draws on the neighbouring classes, to make up for the rounding of lengths.
+    The last place takes whatever length is left, which makes up for the rounding into classes. A
+    gap of a few tokens would be lost for good, as hardly any piece is that short.
     """
     picked, left, room = Counter(), stock.copy(), len(stock) - 1
-    for place, wanted in enumerate(pattern, 1):
-        fitting = np.abs(class_of - wanted) <= (place == len(pattern))
-        choices = np.flatnonzero((fitting & (left > 0))[: room + 1])
-        if not len(choices):
+    if len(pattern) == 1:
+        return Counter([room] if left[room] else [])
+    for place, wanted in enumerate(pattern[:-1], 2):
+        supply = np.where(class_of == wanted, left, 0)[: room + 1]
+        if place == len(pattern):
+            supply = np.minimum(supply, left[room::-1])
+            supply[2 * np.arange(room + 1) == room] //= 2
+        if not supply.any():
             return Counter()
-        length = int(choices[-1])
+        length = int(supply.argmax())
         picked[length] += 1
         left[length] -= 1
         room -= length
-    return picked
+    return picked + Counter([room])

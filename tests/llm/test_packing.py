@@ -18,6 +18,7 @@ from clickmere.llm.packing_plan import (
     add_by_best_fit,
     non_negative_least_squares,
     partitions,
+    pattern_lots,
     plan_sequences,
 )
 from clickmere.llm.queries import packed_sequences
@@ -100,6 +101,15 @@ def test_patterns_find_what_best_fit_alone_misses():
     assert sum(lot.count for lot in add_by_best_fit([], stock)) > 1.1 * 10**12
 
 
+def test_patterns_place_most_pieces_and_leave_no_gaps():
+    lengths = np.random.default_rng(5).lognormal(6.3, 0.9, 50_000).astype(int) % 2_048 + 1
+    stock = np.bincount(lengths, minlength=2_049)
+    lots = list(pattern_lots(stock, max_depth=3, n_classes=256))
+    assert {sum(lot.contents.elements()) for lot in lots} == {2_048}
+    assert stock.sum() < 0.3 * len(lengths)
+    assert sum(lot.count for lot in add_by_best_fit(lots, stock)) < 1.002 * lengths.sum() / 2_048
+
+
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**11) | st.integers(1, 4)))
 @settings(deadline=None, max_examples=300)
 def test_a_plan_places_every_piece_once(histogram):
