@@ -1,45 +1,36 @@
 """Cutting a page into flat text blocks in one pass, however broken its markup is."""
 
-from __future__ import annotations
-
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 
+from clickmere.llm.html_regions import (
+    ADVERT_HINTS,
+    HEADINGS,
+    PROSE,
+    Element,
+    attach_headings,
+    hints_of,
+    kind_of,
+    mark_regions,
+)
+
 BLOCK_FIELDS = """
     text string, words int, link_density double, is_prose boolean, is_heading boolean,
     in_article boolean, in_furniture boolean, in_core boolean"""
 
 # Elements by what they mean for the text; all others only start and end blocks.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
+    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+)
+VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
 )
-VOID = frozenset("area base col embed frame hr input link meta param source track".split())
 RAW_TEXT = "script|style|title|textarea|noscript|noframes|iframe"
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # These end without an end tag where the next of their kind begins.
 SIBLING_CLOSED = frozenset("dd dt li td th tr".split())
-# Parts of a text rather than containers of texts.
-TEXT_PARTS = HEADINGS | PROSE - {"td"} | frozenset("dl figure ol ul".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-
-# Words in class, id and role attributes that announce an article, or what surrounds one.
-ARTICLE_HINTS = frozenset("article entry post story".split())
-FURNITURE_HINTS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion footer "
-    "header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-# The core of a page is its smallest container with this share of the plain words, or with the
-# title, some text below it and the smaller share.
-CORE_SHARE, TITLED_CORE_SHARE = 0.6, 0.15
-TITLED_CORE_WORDS = 40
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -52,20 +43,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
-
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: _Element | None = None
-    unseen: bool = False
-    in_article: bool = False
-    marks_furniture: bool = False
-    in_furniture: bool = False
-    in_core: bool = False
-    has_title: bool = False
-    words: int = 0
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def text_blocks(html: str) -> list[dict]:
@@ -85,50 +63,56 @@ def _decode_references(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text))
 
 
+def _parse_attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
 class _Page:
     """Collects blocks while tracking the open elements, then marks the regions of the page."""
 
     def __init__(self):
-        self.current = _Element("")
+        self.current = Element("")
         self.elements, self.open_tags, self.blocks = [self.current], Counter(), []
         self.parts, self.link_words = [], 0
         self.in_link = self.after_break = False
+        # The name of an open inline element that is hidden or an advert, and how often it is open.
+        self.muted_tag, self.muted_depth = None, 0
 
     def add_text(self, text: str) -> None:
-        if text and not self.current.unseen:
+        if text and not self.current.unseen and not self.muted_depth:
             self.parts.append(_decode_references(text) if "&" in text else text)
             self.link_words += len(self.parts[-1].split()) if self.in_link else 0
             self.after_break = self.after_break and text.isspace()
 
-    def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
-        if tag == "a":
-            self.in_link = not closing and "href" in attributes.lower()
-        elif tag == "br" and not self.after_break:
+    def add_tag(self, tag: str, source: str, closing: bool) -> None:
+        attributes = _parse_attributes(source) if source else {}
+        # The slash that ends an unquoted address belongs to that address.
+        closes_itself = source.endswith("/") and not any(
+            value and source.endswith(value) for value in attributes.values()
+        )
+        is_empty = tag in VOID or closes_itself
+        if tag == "br" and not self.after_break:
             self.parts.append(" ")
             self.after_break = True
-        elif tag not in INLINE:
+        elif self._is_inline(tag):
+            if not is_empty:
+                self._add_inline(tag, attributes, closing)
+        else:
             if tag not in UNSEEN and not self.current.unseen:
                 self._end_block()
             if closing:
                 self._close(tag)
-            elif tag != "br" and tag not in VOID and not attributes.endswith("/"):
+            elif not is_empty:
                 self._open(tag, attributes)
 
     def finish(self) -> list[dict]:
         self._end_block()
-        self._count_words()
-        # What looks like furniture but holds the title and most of the text wraps the page.
-        half = self.elements[0].words / 2
-        for element in self.elements[1:]:
-            is_wrapper = element.has_title and element.words > half and element.tag != "header"
-            is_furniture = element.marks_furniture and not is_wrapper
-            element.in_furniture = element.parent.in_furniture or is_furniture
-
-        self._count_words()
-        self._core().in_core = True
-        for element in self.elements[1:]:
-            element.in_core |= element.parent.in_core
-
+        mark_regions(self.elements)
+        attach_headings([element for element, *_ in self.blocks])
         return [
             {
                 "text": text,
@@ -143,43 +127,35 @@ class _Page:
             for element, text, words, linked in self.blocks
         ]
 
-    def _core(self) -> _Element:
-        total = self.elements[0].words
-
-        def is_enough(element: _Element) -> bool:
-            is_titled = element.has_title and element.words >= TITLED_CORE_WORDS
-            return element.words >= total * (TITLED_CORE_SHARE if is_titled else CORE_SHARE)
+    def _is_inline(self, tag: str) -> bool:
+        """Custom elements are inline within a paragraph, and containers elsewhere."""
+        is_custom = ("-" in tag or ":" in tag) and not self.open_tags[tag]
+        return tag in INLINE or (is_custom and self.current.tag in PROSE | HEADINGS)
 
-        containers = (e for e in reversed(self.elements) if e.tag not in TEXT_PARTS)
-        return min(filter(is_enough, containers), key=lambda container: container.words)
+    def _add_inline(self, tag: str, attributes: dict[str, str], closing: bool) -> None:
+        if tag == "a":
+            self.in_link = not closing and "href" in attributes
+        if self.muted_depth:
+            if tag == self.muted_tag:
+                self.muted_depth += -1 if closing else 1
+        elif attributes and not closing:
+            if _is_hidden(attributes) or hints_of(attributes) & ADVERT_HINTS:
+                self.muted_tag, self.muted_depth = tag, 1
 
     def _end_block(self) -> None:
         if words := "".join(self.parts).split():
             linked = min(self.link_words, len(words))
             self.blocks.append((self.current, " ".join(words), len(words), linked))
-        self.parts, self.link_words = [], 0
+            self.current.own_words += len(words) - linked
+            self.current.own_links += linked
+        self.parts, self.link_words, self.muted_depth = [], 0, 0
 
-    def _open(self, tag: str, attributes: str) -> None:
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
         ends_paragraph = self.current.tag == "p" and tag not in UNSEEN
         if ends_paragraph or (self.current.tag == tag and tag in SIBLING_CLOSED):
             self._close(self.current.tag)
-        parent = self.current
-        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        hints = {word.lower() for word in _NAME_WORD.findall(names) if tag not in ("html", "body")}
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-
-        marks = {tag} & FURNITURE | hints & FURNITURE_HINTS
-        if parent.in_article:
-            marks.discard("header")
-        self.current = _Element(
-            tag,
-            parent,
-            unseen=parent.unseen or hidden or tag in UNSEEN,
-            in_article=parent.in_article or tag == "article" or bool(hints & ARTICLE_HINTS),
-            marks_furniture=bool(marks),
-            has_title=tag in ("h1", "main"),
-        )
+        unseen = self.current.unseen or tag in UNSEEN or _is_hidden(attributes)
+        self.current = Element(tag, self.current, kind_of(tag, attributes), unseen)
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 
@@ -190,13 +166,3 @@ class _Page:
             self.open_tags[self.current.tag] -= 1
             self.current = self.current.parent
         self.in_link = False
-
-    def _count_words(self) -> None:
-        """Sum up for each element the words below it that are in no link and no furniture."""
-        for element in self.elements:
-            element.words = 0
-        for element, _, words, linked in self.blocks:
-            element.words += 0 if element.in_furniture else words - linked
-        for element in self.elements[:0:-1]:
-            element.parent.words += element.words
-            element.parent.has_title |= element.has_title

@@ -43,20 +43,24 @@ SURROUNDINGS = (
     ("<div><a href='/1'>{}</a> | <a href='/2'>{}</a> | <a href='/3'>{}</a></div>", 1, 2),
     ("<div><p>{} <a href='/terms'>{}</a></p></div>", 2, 8),
     ("<div>{}</div>", 2, 20),
+    ("<div>" + "<article><h3><a href='/'>{}</a></h3><p>{}</p></article>" * 3 + "</div>", 4, 8),
 )
-# Where the title and the body stand, and the fewest parts that such an article has.
+TITLES = ("<h1>{}</h1>", "<h1>{}</h1>", "<h1><a href='/here'>{}</a></h1>")
+# Where the title, the body and further inserts stand, and the fewest parts that such an article has.
 LAYOUTS = (
     ("{before}<article>{title}{body}</article>{after}", 1),
     ("{before}<main><article><header>{title}</header>{body}</article>{after}</main>", 1),
+    ("{before}{title}<article><div>{body}</div>{inserts}</article>{after}", 1),
     ("{before}<div class='post'>{title}<div>{body}</div></div>{after}", 1),
-    ("{before}<main>{title}{body}</main>{after}", 5),
+    ("{before}<main>{title}{body}</main>{after}", 1),
+    ("{before}<div role='main'><header>{title}</header>{body}</div>{after}", 1),
     ("<div>{before}</div><div>{title}{body}</div><div>{after}</div>", 5),
     ("{before}<div>{title}<div>{body}</div></div>{after}", 5),
     ("<table><tr><td>{before}</td><td>{title}{body}</td><td>{after}</td></tr></table>", 5),
 )
 
 
-def example_pages(count: int = 210, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 360, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     random = Random(seed)
 
@@ -71,11 +75,12 @@ def example_pages(count: int = 210, seed: int = 0) -> list[tuple[str, str]]:
         return "".join(filled(*part)[0] for part in parts).upper()
 
     def page(layout: str, fewest_parts: int) -> tuple[str, str]:
-        title, title_text = filled("<h1>{}</h1>", 1, 12)
+        title, title_text = filled(random.choice(TITLES), 1, 12)
         kinds = random.choices(ARTICLE_PARTS, k=fewest_parts + random.randrange(8))
         parts = [filled(*kind) for kind in kinds]
         body = "".join(markup + clutter(INSERTS, random.random() < 0.3) for markup, _ in parts)
         around = {"before": clutter(SURROUNDINGS, 4), "after": clutter(SURROUNDINGS, 4)}
+        around["inserts"] = clutter(INSERTS, 3)
         main_text = "\n".join([title_text, *(text for _, text in parts)])
         return layout.format(title=title, body=body, **around), main_text
 

@@ -62,8 +62,11 @@ def texts_of(frame, tree, pages):
         ("<p>a<svg><path/><text>no</text></svg>b<div hidden><p>no</div>c", ["ab", "c"]),
         ("</div></p>a<script src=x />b<script>never closed <p>no", ["ab"]),
         ("a<!-- never closed <p>no", ["a"]),
+        ("<p>a<span hidden>n<span>o</span>!</span>b<i style='DISPLAY: none'>no<p>c", ["ab", "c"]),
+        ("<x-card><p>a <x-term>b</x-term> <o:p>c</o:p></x-card>d", ["a b c", "d"]),
+        ("<div hidden data-from=/a/>no</div>a<div hidden/>b", ["a", "b"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_blocks_hold_the_visible_text(html, texts):
     assert [block["text"] for block in text_blocks(html)] == texts
@@ -79,6 +82,11 @@ def test_hostile_markup_takes_linear_time(unit):
     assert text_blocks("start<hr>" + unit * 100_000)[0]["text"] == "start"
 
 
+@pytest.mark.parametrize("unit", ["<article>x", "<form><h1>x", "<div class=post>x", "<main><h2>x"])
+def test_deeply_nested_regions_take_linear_time(unit):
+    assert len(text_blocks(unit * 30_000)) == 30_000
+
+
 @given(st.lists(st.sampled_from([*"<>/='\"& x", "<p", "</p>", "<nav>", "<li>", "<br>", "<a href"])))
 @settings(deadline=None)
 def test_any_markup_gives_tidy_blocks(parts):
