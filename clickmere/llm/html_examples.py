@@ -46,7 +46,7 @@ SURROUNDINGS = (
     ("<div>" + "<article><h3><a href='/'>{}</a></h3><p>{}</p></article>" * 3 + "</div>", 4, 8),
 )
 TITLES = ("<h1>{}</h1>", "<h1>{}</h1>", "<h1><a href='/here'>{}</a></h1>")
-# Where the title, the body and further inserts stand, and the fewest parts that such an article has.
+# Where title, body and further inserts stand, and the fewest parts that such an article has.
 LAYOUTS = (
     ("{before}<article>{title}{body}</article>{after}", 1),
     ("{before}<main><article><header>{title}</header>{body}</article>{after}</main>", 1),
