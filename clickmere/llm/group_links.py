@@ -28,10 +28,10 @@ RootFinder = Callable[[np.ndarray, pa.Array], np.ndarray]
 def link_within_groups(
     members: DataFrame, payloads: DataFrame, find_roots: RootFinder, block_weight: int
 ) -> DataFrame:
-    """Links ``(doc_id, root)`` that connect every two similar members of a group.
+    """Links ``(node, root)`` that connect every two similar members of a group.
 
-    ``members`` has ``group``, ``doc_id`` and a positive ``weight``; ``payloads`` has ``doc_id``
-    and the ``payload`` to compare, which moves only for members of groups of two or more.
+    ``members`` has ``group``, ``node`` and a positive ``weight``; ``payloads`` has one row per
+    ``node`` with the ``payload`` to compare, which moves only for members of groups of two or more.
     """
     placed = checkpoint_compactly(_deal_into_blocks(members, block_weight))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
@@ -48,7 +48,7 @@ def link_within_groups(
         hosts = lookup(crowded, parties, ["group"])
         hosts = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
         links = links.union(_compare(visitors.unionByName(hosts), payloads, find_roots))
-    return _one_link_per_document(links)
+    return _one_link_per_node(links)
 
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -66,13 +66,13 @@ def _n_parts(block_weight: int) -> Column:
 
 
 def _lot(among: str) -> Column:
-    """A number below the column ``among`` for each document, unrelated to those of other names."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(among)), F.col(among))
+    """A number below the column ``among`` for each node, unrelated to those of other names."""
+    return F.pmod(F.xxhash64("node", F.lit(among)), F.col(among))
 
 
 def _seniority() -> Column:
     """A random order that is the same in all groups, so that those which overlap share roots."""
-    return uniform_hash("doc_id")
+    return uniform_hash("node")
 
 
 def _deal_into_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -91,30 +91,30 @@ def _strays(crowded: DataFrame, links: DataFrame) -> DataFrame:
     followers = links.groupBy("group", "root").count()
     main = followers.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     settled = lookup(links, main, ["group", "root"])
-    settled = settled.select("group", F.explode(F.array("doc_id", "root")).alias("doc_id"))
-    return crowded.join(settled.distinct(), ["group", "doc_id"], "left_anti")
+    settled = settled.select("group", F.explode(F.array("node", "root")).alias("node"))
+    return crowded.join(settled.distinct(), ["group", "node"], "left_anti")
 
 
-def _one_link_per_document(links: DataFrame) -> DataFrame:
-    """Link a document to one of its roots and the others to that one, as many do alike."""
-    roots = links.groupBy("doc_id").agg(F.collect_set("root").alias("roots"))
-    ends = F.explode(F.array_append("roots", F.col("doc_id"))).alias("doc_id")
-    return roots.select(ends, F.array_min("roots").alias("root")).where("doc_id != root")
+def _one_link_per_node(links: DataFrame) -> DataFrame:
+    """Link a node to one of its roots and the others to that one, as many do alike."""
+    roots = links.groupBy("node").agg(F.collect_set("root").alias("roots"))
+    ends = F.explode(F.array_append("roots", F.col("node"))).alias("node")
+    return roots.select(ends, F.array_min("roots").alias("root")).where("node != root")
 
 
 def _compare(seats: DataFrame, payloads: DataFrame, find_roots: RootFinder) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            roots = rows["doc_id"].take(find_roots(rows["tile"].to_numpy(), rows["payload"]))
-            yield rows.select(["group", "n_blocks", "doc_id"]).append_column("root", roots)
+            roots = rows["node"].take(find_roots(rows["tile"].to_numpy(), rows["payload"]))
+            yield rows.select(["group", "n_blocks", "node"]).append_column("root", roots)
 
     tile = F.xxhash64("group", "block", "party").alias("tile")
     return (
-        lookup(seats.select(tile, "group", "n_blocks", "doc_id"), payloads, ["doc_id"])
+        lookup(seats.select(tile, "group", "n_blocks", "node"), payloads, ["node"])
         .repartition("tile")
         .sortWithinPartitions("tile", _seniority())
-        .mapInArrow(link, "group long, n_blocks long, doc_id long, root long")
-        .where("doc_id != root")
+        .mapInArrow(link, "group long, n_blocks long, node long, root long")
+        .where("node != root")
     )
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate detection with b-bit MinHash.
 
-1. One pass sketches every text. Documents with equal shingle sets go on as one.
+1. One pass sketches every text. Documents with equal shingle sets go on as one numbered *node*.
 2. Sets that share a band are candidates. Their packed signatures are compared by bit counts, and
    those that may be similar enough are connected into clusters.
 3. Only the texts in clusters are shuffled, and links are confirmed there on full shingle sets.
@@ -30,6 +30,8 @@ ESTIMATE_MARGIN = 5
 TEXT_UNIT_BYTES = 4_096
 
 SKETCH_COLUMNS = "n_shingles long, digest binary, bands array<long>, signature binary"
+# An id alone does not name a text, as any number of rows may share it.
+ROW_KEY = ("doc_id", "text_hash")
 
 
 def near_duplicate_groups(
@@ -51,15 +53,18 @@ def near_duplicate_groups(
     through any of its texts. Other columns are ignored, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketch = partial(_sketch, shingle_words=shingle_words, hasher=hasher)
     sketches = checkpoint_compactly(with_text_columns(texts, sketch, SKETCH_COLUMNS).drop("text"))
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    first = F.min(F.struct("doc_id", "bands", "signature")).alias("first")
-    sets = checkpoint_compactly(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+    first = F.min(F.struct(*ROW_KEY, "bands", "signature")).alias("first")
+    sets = linkable.groupBy("digest").agg(first).select("digest", "first.*")
+    sets = checkpoint_compactly(sets.withColumn("node", F.monotonically_increasing_id()))
     copies = lookup(linkable, sets.select("digest", F.col("doc_id").alias("root")), ["digest"])
 
     clusters = _candidate_clusters(sets, min_percent, hasher, block_size)
+    clusters = checkpoint_compactly(clusters.join(sets.select("node", *ROW_KEY), "node"))
     confirmed = _confirmed_links(clusters, texts, shingle_words, min_percent, block_size)
     roots = connected_components(confirmed.union(copies.select("doc_id", "root")))
 
@@ -100,30 +105,34 @@ def _sketch(texts: pa.Array, shingle_words: int, hasher: MinHasher) -> dict:
 def _candidate_clusters(
     sets: DataFrame, min_percent: int, hasher: MinHasher, block_size: int
 ) -> DataFrame:
-    """The ``group`` of each ``doc_id`` whose signature is close to another in one of its bands."""
+    """The ``group`` of each ``node`` whose signature is close to another in one of its bands."""
     threshold = min_percent / 100
     least = threshold - ESTIMATE_MARGIN * hasher.standard_error(threshold)
     links = link_within_groups(
-        sets.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).alias("weight")),
-        sets.select("doc_id", F.col("signature").alias("payload")),
+        sets.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight")),
+        sets.select("node", F.col("signature").alias("payload")),
         partial(_roots_by_estimate, hasher=hasher, least=least),
         block_size,
     )
-    ends = F.explode(F.array("node", "root")).alias("doc_id")
+    ends = F.explode(F.array("node", "root")).alias("node")
     return connected_components(links).select(F.col("root").alias("group"), ends).distinct()
 
 
 def _confirmed_links(
     clusters: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, block_size: int
 ) -> DataFrame:
-    members = checkpoint_compactly(lookup_sparse(texts, clusters, ["doc_id"]).distinct())
+    """Links between the ids of those nodes of a cluster whose full sets are similar."""
+    members = checkpoint_compactly(lookup_sparse(texts, clusters, ROW_KEY).distinct())
     weight = F.greatest(F.octet_length("text"), F.lit(TEXT_UNIT_BYTES)).alias("weight")
-    return link_within_groups(
-        members.select("group", "doc_id", weight),
-        members.select("doc_id", F.col("text").alias("payload")),
+    links = link_within_groups(
+        members.select("group", "node", weight),
+        members.select("node", F.col("text").alias("payload")),
         partial(_roots_by_overlap, shingle_words=shingle_words, min_percent=min_percent),
         block_size * TEXT_UNIT_BYTES,
     )
+    for end in ("node", "root"):
+        links = lookup(links, clusters.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), [end])
+    return links.select("node_id", "root_id")
 
 
 def _roots_by_estimate(

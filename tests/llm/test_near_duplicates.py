@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clickmere.llm import near_duplicates
 from clickmere.llm.group_links import link_within_groups
 from clickmere.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from clickmere.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -87,10 +88,10 @@ def test_a_mass_of_copies_takes_linear_work_in_bounded_tiles(spark):
         seats.add(len(tiles))
         return np.searchsorted(tiles, tiles)
 
-    members = spark.range(20_000).selectExpr("7L AS group", "id AS doc_id", "1 AS weight")
-    payloads = members.selectExpr("doc_id", "0 AS payload")
+    members = spark.range(20_000).selectExpr("7L AS group", "id AS node", "1 AS weight")
+    payloads = members.selectExpr("node", "0 AS payload")
     links = link_within_groups(members, payloads, all_alike, block_weight=200)
-    assert links.selectExpr("count(DISTINCT doc_id)", "count(DISTINCT root)").first() == (19_999, 1)
+    assert links.selectExpr("count(DISTINCT node)", "count(DISTINCT root)").first() == (19_999, 1)
     assert seats.value < 25_000
 
 
@@ -120,3 +121,17 @@ def test_intersections_are_exact_in_any_number_of_column_blocks(monkeypatch):
 def test_the_query_matches_its_statement(spark, data_dir):
     expected = run_sql(NEAR_DUPLICATE_DOCUMENTS, data_dir)
     assert_same_rows(near_duplicate_documents(spark, data_dir), expected)
+
+
+def test_an_id_shared_by_thousands_of_texts_fills_no_tile(frame, monkeypatch):
+    compare = near_duplicates._roots_by_estimate
+
+    def compare_small_tiles(tiles, *rest, **settings):
+        assert np.unique(tiles, return_counts=True)[1].max() < 100
+        return compare(tiles, *rest, **settings)
+
+    monkeypatch.setattr(near_duplicates, "_roots_by_estimate", compare_small_tiles)
+    rows = [(7, prose(seed, 60)) for seed in range(3_000)]
+    rows += [(100 + seed, f"{prose(seed, 60)} again") for seed in range(50)] + [(1, prose(9_999))]
+    groups = near_duplicate_groups(frame(TEXTS, rows)).groupBy("component_id", "kept").count()
+    assert tuples(groups) == [(1, True, 1), (7, False, 50), (7, True, 3_000)]
