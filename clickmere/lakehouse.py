@@ -76,7 +76,7 @@ class Lakehouse:
         self.quality = table("ai_quality_eval_metrics")
         self.quarantined_verdicts = table("quarantined_verdicts")
 
-        self.queue = table("review_queue")
+        self.queue = daily("review_queue", "enrichment_ts")
         self.quarantined_decisions = table("quarantined_decisions")
         self.impact = table("business_impact_metrics")
         self.ops_prompts = table("ops_assistant_prompts")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmere.errors import ConcurrentWrite, SchemaChanged
 from clickmere.sources import tables
 from clickmere.sources.tables import DailyTable, FreelyPartitionedTable, KeyedTable, Table
+from clickmere.streaming.runner import stored_near
 from tests.comparison import final_plan
 from tests.rows import NOW, at, tuples
 
@@ -144,6 +145,15 @@ def test_a_time_range_opens_only_the_files_of_its_days(spark, tmp_path, frame):
     assert "(epoch_day" in final_plan(found).partition("PartitionFilters")[2]
 
 
+def test_a_stream_looks_for_copies_only_in_the_queue_s_matching_days(lake, frame):
+    reviews = "review_id string, enrichment_ts timestamp"
+    lake.queue.append(frame(reviews, [("old", at(hours=-72)), ("new", NOW), ("undated", None)]))
+    batch = frame(reviews, [("new", NOW)])
+    near = stored_near(lake.queue, "enrichment_ts", batch, "enrichment_ts")
+    assert tuples(near) == [("new", NOW)]
+    assert "(epoch_day" in final_plan(near).partition("PartitionFilters")[2]
+
+
 def test_sql_reads_a_published_table_through_later_writes_and_runs(spark, tmp_path, frame, totals):
     def reopened():
         return FreelyPartitionedTable(spark, str(tmp_path / "it's 100%"), partition_by=["key"])
