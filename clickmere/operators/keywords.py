@@ -23,6 +23,12 @@ HIGH_VALUE_TERMS = ["high", "suspicious", "fraud", "repeated"]
 # Up to this many terms in all searches, it is cheapest to look for each of them in every chunk.
 MAX_SCANNED_TERMS = 1_024
 
+# One task is given about this many pairs of a search and a chunk to group, at most.
+PAIRS_PER_TASK = 250_000
+
+# Documents are dealt out in sections of this many chunks, so that a long one spreads over tasks.
+_SECTION_CHUNKS = 16
+
 # The length of the word fragments on which terms meet the vocabulary.
 _FRAGMENT_CHARS = 8
 
@@ -36,8 +42,9 @@ def matching_documents(chunks: DataFrame, searches: DataFrame, key: str) -> Data
     and document: its first matching chunk, and the numbers of matching chunks and terms.
     """
     longest = searches.agg(F.max(F.size("query_terms"))).first()[0] or 0
-    # One row per chunk is shuffled here, so that grouping its many matches needs no shuffle.
-    per_chunk = _matches(chunks, searches, key, by_chunk=True).groupBy(key, "chunk_id", *_PLACE)
+    matches = _matches(chunks, searches, key, by_section=True)
+    # With the section among the keys, grouping the many matches of a chunk needs no shuffle.
+    per_chunk = matches.groupBy(key, "chunk_id", *_PLACE, _section())
     bit_sets = _term_bits(longest)
     per_chunk = per_chunk.agg(*(F.bit_or(bits).alias(name) for name, bits in bit_sets.items()))
     return per_chunk.groupBy(key, "source_doc").agg(
@@ -144,24 +151,55 @@ def _first_chunk() -> Column:
     return F.min(F.struct("chunk_index", "chunk_id"))["chunk_id"]
 
 
-def _matches(chunks: DataFrame, searches: DataFrame, key: str, by_chunk: bool = False) -> DataFrame:
-    """A row for each search, term of that search (``term_no``) and chunk that contains it."""
+def _section() -> Column:
+    return F.expr(f"chunk_index div {_SECTION_CHUNKS}")
+
+
+def _in_sections(rows: DataFrame, pairs: int) -> DataFrame:
+    """Deal out rows that will turn into at most ``pairs`` pairs of a search and a chunk.
+
+    Left to itself, Spark would size the tasks by the shuffled bytes, which say little about how
+    far the rows multiply afterwards.
+    """
+    tasks = max(pairs // PAIRS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "source_doc", _section())
+
+
+def _matches(
+    chunks: DataFrame, searches: DataFrame, key: str, by_section: bool = False
+) -> DataFrame:
+    """A row for each search, term of that search (``term_no``) and chunk that contains it.
+
+    With ``by_section``, the rows of a document's section share a task, and more matches make more
+    tasks instead of larger ones.
+    """
     terms = F.posexplode(F.array_distinct("query_terms")).alias("term_no", "term")
     wanted = searches.select(key, terms)
     few = collect_if_small(wanted, MAX_SCANNED_TERMS)
     if few is None:
         hits = _hits_through_vocabulary(chunks, wanted.select("term").distinct())
-        return lookup_small(hits, wanted, ["term"])
+        if not by_section:
+            return lookup_small(hits, wanted, ["term"])
+        counted = lookup_small(hits, wanted.groupBy("term").count(), ["term"])
+        pairs = counted.agg(F.sum("count")).first()[0] or 0
+        # Spark skips the outer shuffle unless ``wanted`` is too large to broadcast.
+        return _in_sections(lookup_small(_in_sections(hits, pairs), wanted, ["term"]), pairs)
 
     uses = defaultdict(list)
     for use in few.to_pylist():
         uses[use["term"]].append(use)
     listed = F.from_json(F.lit(json.dumps([*uses.values()])), ArrayType(ArrayType(wanted.schema)))
     lowered = with_columns_once(chunks, lowered=F.lower("chunk_text"))
-    found = F.flatten(F.filter(listed, lambda same: F.col("lowered").contains(same[0]["term"])))
+    # A chunk carries only the positions of its terms, which keeps it small for the shuffle.
+    found = F.array_compact(
+        F.transform(listed, lambda same, n: F.when(F.col("lowered").contains(same[0]["term"]), n))
+    )
     per_chunk = with_columns_once(lowered, found=found).select("chunk_id", *_PLACE, "found")
-    per_chunk = per_chunk.repartition("chunk_id") if by_chunk else per_chunk
-    return per_chunk.select("chunk_id", *_PLACE, F.inline("found"))
+    if by_section:
+        searches_with_terms = few["term_no"].to_pylist().count(0)
+        per_chunk = _in_sections(per_chunk, chunks.count() * searches_with_terms)
+    hits = per_chunk.select("chunk_id", *_PLACE, F.explode("found").alias("position"))
+    return hits.select("chunk_id", *_PLACE, F.inline(listed[F.col("position")]))
 
 
 def _hits_through_vocabulary(chunks: DataFrame, terms: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmere.errors import SchemaChanged
 from clickmere.jobs import knowledge as jobs
@@ -11,7 +12,7 @@ from clickmere.operators import joins, keywords, tfidf
 from clickmere.plans import knowledge as plans
 from clickmere.plans.knowledge_sql import KEYWORD_CHUNK_FILTER, TFIDF_BATCH_SEARCH
 from clickmere.sources.inputs import read_input
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, final_plan, run_sql
 from tests.rows import NOW, at, chunk, prediction, records, tuples
 
 
@@ -130,6 +131,38 @@ def test_terms_match_as_plain_substrings(frame, either_matcher):
     assert tuples(found) == expected
 
 
+@pytest.mark.parametrize("max_rows", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_more_matches_make_more_tasks_and_not_larger_ones(
+    frame, either_matcher, monkeypatch, max_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(keywords, "PAIRS_PER_TASK", 1_000)
+    chunks = [chunk("long.md", i, "fraud") for i in range(2_000)]
+    chunks += [chunk(f"{i // 4}.md", i % 4, "fraud") for i in range(4_000)]
+    searches = frame("search int, query_terms array<string>", [(n, ["fraud"]) for n in range(10)])
+    matches = keywords._matches(frame("knowledge_chunks", chunks), searches, "search", True)
+    sizes = [size for _, size in tuples(matches.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 60_000
+    assert max(sizes) <= 2_000
+
+
+def test_the_sections_of_a_long_document_add_up(frame, either_matcher):
+    texts = {9: "fraud", 10: "fraud", 40: "click", 99: "click fraud alert"}
+    chunks = [chunk("long.md", i, texts.get(i, "none")) for i in range(100)]
+    chunks += [chunks[40], ("unplaced", None, "incident", None, "fraud", NOW)]
+    term_lists = [["fraud", "click", "absent"], ["click", "alert"], ["absent"]]
+    searches = frame("search int, query_terms array<string>", enumerate(term_lists))
+    found = keywords.matching_documents(frame("knowledge_chunks", chunks), searches, "search")
+    assert tuples(found) == [
+        (0, None, "unplaced", 1, 1),
+        (0, "long.md", "long_9", 4, 2),
+        (1, "long.md", "long_40", 2, 2),
+    ]
+    plan = final_plan(found)
+    assert plan.count("Exchange hashpartitioning(source_doc") == 1
+    assert plan.count("Exchange hashpartitioning(search") == 1
+
+
 def test_contexts_show_the_first_match_of_the_first_three_documents(frame):
     chunks = [chunk(f"{name}.md", i, f"Fraud {name}{i}") for name in "daCb" for i in (10, 2)]
     events = [prediction("high", value=60.0), prediction("low", value=59.9)]
